@@ -1,0 +1,9 @@
+-- Every date text of the sources that can be read strictly, with its time.
+SELECT date_text, try_strptime(date_text, '%m/%d/%Y %I:%M:%S %p') AS occurred_at
+FROM (
+    SELECT date_text FROM incidents
+    UNION SELECT date_text FROM arrests
+    UNION SELECT date_text FROM violence
+)
+WHERE regexp_full_match(date_text, '\d\d/\d\d/\d{4} (0[1-9]|1[0-2]):\d\d:\d\d [AP]M')
+    AND occurred_at IS NOT NULL
