@@ -8,6 +8,7 @@ It may select from the shared views in `beatwatch/operators`, which are filled i
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -15,21 +16,23 @@ _PACKAGE = Path(__file__).parent
 
 def sql_definitions() -> dict[str, str]:
     """A self-contained statement for every job that has one, by the job's name."""
-    views = _statements("operators")
     jobs = _statements("plans") | _statements("streaming")
-    return {name: _with_views(statement, views) for name, statement in jobs.items()}
+    return {name: with_views(statement) for name, statement in jobs.items()}
+
+
+def with_views(statement: str) -> str:
+    """The statement, preceded by the shared views that it selects from."""
+    views = _statements("operators")
+    used = ",\n".join(f"{name} AS (\n{views[name]})" for name in _used_views(statement, views))
+    return f"WITH {used}\nSELECT * FROM (\n{statement})" if used else statement
 
 
+@cache
 def _statements(folder: str) -> dict[str, str]:
     paths = sorted((_PACKAGE / folder).rglob("*.sql"))
     return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 
-def _with_views(statement: str, views: dict[str, str]) -> str:
-    used = ",\n".join(f"{name} AS (\n{views[name]})" for name in _used_views(statement, views))
-    return f"WITH {used}\nSELECT * FROM (\n{statement})" if used else statement
-
-
 def _used_views(statement: str, views: dict[str, str]) -> list[str]:
     """The views that a statement needs, each after those that it needs itself."""
     names = [name for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", statement) if name in views]

@@ -1,6 +1,10 @@
 -- Every incident row with its time, arrest flag, coordinates and map cell worked out.
 SELECT
     *,
+    CASE
+        WHEN regexp_full_match(date_text, '\d\d/\d\d/\d{4} (0[1-9]|1[0-2]):\d\d:\d\d [AP]M')
+        THEN try_strptime(date_text, '%m/%d/%Y %I:%M:%S %p')
+    END AS occurred_at,
     coalesce(arrest = 'true', false) AS arrested,
     try_cast(latitude AS DOUBLE) AS lat,
     try_cast(longitude AS DOUBLE) AS lon,
@@ -9,4 +13,3 @@ SELECT
     try_cast(floor(lat * 500) AS INT) AS cell_y,
     try_cast(floor(lon * 500) AS INT) AS cell_x
 FROM incidents
-LEFT JOIN crime_times USING (date_text)

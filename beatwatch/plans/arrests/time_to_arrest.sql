@@ -1,5 +1,8 @@
 WITH bookings AS (
-    SELECT * FROM arrests JOIN crime_times USING (date_text) WHERE case_number <> ''
+    SELECT *, try_strptime(date_text, '%m/%d/%Y %I:%M:%S %p') AS occurred_at
+    FROM arrests
+    WHERE regexp_full_match(date_text, '\d\d/\d\d/\d{4} (0[1-9]|1[0-2]):\d\d:\d\d [AP]M')
+        AND case_number <> ''
 ), waits AS (
     SELECT primary_type, date_diff('second', crime.occurred_at, bookings.occurred_at) AS seconds
     FROM current_incidents crime

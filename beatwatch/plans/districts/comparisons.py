@@ -99,12 +99,13 @@ def district_profile(spark: SparkSession, source: Source) -> DataFrame:
 
     Unlike in the comparisons, `007`, `7` and 7 are one district here.
     """
-    tables = _read_all(spark, source, **_COUNTED_TABLES, alert_count="stored_alerts")
+    further_tables = dict(alert_count="stored_alerts", station_count="stations")
+    tables = _read_all(spark, source, **_COUNTED_TABLES, **further_tables)
     number = whole_number("district")
     numbered = {name: rows.withColumn("district", number) for name, rows in tables.items()}
     arrests = numbered["crime_count"].where(is_arrest())
     counts = counts_side_by_side(["district"], **numbered, arrest_count=arrests)
-    stations = read_table(spark, source, "stations").groupBy(number.alias("district"))
+    stations = tables["station_count"].groupBy(number.alias("district"))
     names = stations.agg(F.min_by("station_name", "district").alias("station_name"))
     return counts.join(names, "district", "left").select(
         "district",

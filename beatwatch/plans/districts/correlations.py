@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beatwatch.functions.measures import pearson, percentage
 from beatwatch.operators.comparisons import counts_side_by_side
-from beatwatch.operators.frames import stack_labelled, top
+from beatwatch.operators.frames import stack, stack_labelled, top
 from beatwatch.operators.incidents import crime_totals, dated
 from beatwatch.plans.districts.comparisons import (
     LISTED_DISTRICTS,
@@ -79,13 +79,15 @@ def district_correlation_matrix(spark: SparkSession, source: Source) -> DataFram
         .groupBy("district")
         .agg(F.expr("map_from_entries(collect_list((measure, (value, rank)))) AS measured"))
     )
+    # A row without measures keeps every pair in the result when there are no districts.
+    padded = stack([ranked, spark.sql("SELECT NULL AS district")])
     names = ", ".join(map(str, combinations(MEASURES, 2)))
-    pairs = ranked.selectExpr("measured", f"inline(array({names})) AS (measure_x, measure_y)")
     return (
-        pairs.selectExpr("*", "measured[measure_x] AS x", "measured[measure_y] AS y")
+        padded.selectExpr("measured", f"inline(array({names})) AS (measure_x, measure_y)")
+        .selectExpr("*", "measured[measure_x] AS x", "measured[measure_y] AS y")
         .groupBy("measure_x", "measure_y")
         .agg(
-            F.count("*").alias("district_count"),
+            F.count("measured").alias("district_count"),
             pearson("x.value", "y.value").alias("pearson_r"),
             pearson("x.rank", "y.rank").alias("spearman_r"),
         )

@@ -3,6 +3,7 @@ WITH tagged AS (
     UNION ALL SELECT try_cast(district AS INT), 'violence', NULL FROM violence
     UNION ALL SELECT try_cast(district AS INT), 'offenders', NULL FROM offenders
     UNION ALL SELECT district, 'alerts', NULL FROM stored_alerts
+    UNION ALL SELECT try_cast(district AS INT), 'stations', NULL FROM stations
 )
 SELECT
     number AS district,

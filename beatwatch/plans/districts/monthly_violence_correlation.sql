@@ -1,11 +1,15 @@
-WITH monthly AS (
+WITH dated_violence AS (
+    SELECT *, try_strptime(date_text, '%m/%d/%Y %I:%M:%S %p') AS occurred_at
+    FROM violence
+    WHERE regexp_full_match(date_text, '\d\d/\d\d/\d{4} (0[1-9]|1[0-2]):\d\d:\d\d [AP]M')
+), monthly AS (
     SELECT district, year(occurred_at) * 12 + month(occurred_at) AS month,
         sum(is_crime) AS crimes, sum(1 - is_crime) AS victims
     FROM (
-        SELECT district, date_text, 1 AS is_crime FROM incidents
-        UNION ALL SELECT district, date_text, 0 FROM violence
+        SELECT district, occurred_at, 1 AS is_crime FROM typed_incidents
+        UNION ALL SELECT district, occurred_at, 0 FROM dated_violence
     )
-    JOIN crime_times USING (date_text)
+    WHERE occurred_at IS NOT NULL
     GROUP BY ALL
 ), calendar AS (
     SELECT district, unnest((SELECT generate_series(min(month), max(month)) FROM monthly)) AS month

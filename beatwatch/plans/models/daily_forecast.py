@@ -21,6 +21,7 @@ HORIZON_DAYS = 28
 YEAR_DAYS = 364
 # The number of crimes at which an estimate counts as much as the broader one it leans on.
 PRIOR_CRIMES = 250
+ONE_OFF_FACTOR = 10
 
 
 def district_daily_forecast(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,13 +56,18 @@ def forecast_days(daily: DataFrame, start: date) -> DataFrame:
 
 
 def _history(daily: DataFrame, start: date) -> DataFrame:
-    """Past `crimes` by `day`, -1 being the last. A one-off flood is damped: it will not recur."""
+    """Past `crimes` by `day`, -1 being the last.
+
+    A day that dwarfs all others around it is a one-off, such as a backlog filed under one date. It
+    is learnt from as if it had been an ordinary day.
+    """
     past = daily.withColumn("day", F.date_diff("crime_day", F.lit(start))).where("day < 0")
-    usual_peak = F.percentile("crime_count", 0.95).over(Window.partitionBy("district"))
-    return past.select(
+    around = "OVER (PARTITION BY district ORDER BY day RANGE BETWEEN 14 PRECEDING AND 14 FOLLOWING)"
+    ordinary = f"try_divide(sum(crime_count) {around} - crime_count, count(*) {around} - 1)"
+    return past.withColumn("ordinary", F.expr(f"coalesce({ordinary}, 1)")).select(
         "district",
         "day",
-        F.least("crime_count", 2 * usual_peak + 5).alias("crimes"),
+        F.expr(f"if(crime_count > {ONE_OFF_FACTOR} * ordinary, ordinary, crime_count) AS crimes"),
         past.agg(-F.min("day")).scalar().alias("known_days"),
     )
 
@@ -95,7 +101,7 @@ def _weekday_factors(history: DataFrame) -> DataFrame:
 
 
 def _season_factors(history: DataFrame) -> DataFrame:
-    """How each coming week compared with the four weeks before the start, in earlier years."""
+    """How each coming week compared with the four weeks before the start, in a typical year."""
     from_anniversary = f"pmod(day + {HORIZON_DAYS}, {YEAR_DAYS}) - {HORIZON_DAYS}"
     weeks = HORIZON_DAYS // 7
     that_week = "sum(if(floor(shift / 7) = week, crimes, 0))"
@@ -105,8 +111,10 @@ def _season_factors(history: DataFrame) -> DataFrame:
         .where(f"shift < {HORIZON_DAYS}")
         .where(f"shift - day BETWEEN {YEAR_DAYS} AND known_days - {HORIZON_DAYS}")
         .withColumn("week", F.expr(f"explode(sequence(0L, {weeks - 1}))"))
+        .groupBy("week", F.expr("day - shift AS anniversary"))
+        .agg(F.expr(_ratio(that_week, week_before)).alias("that_year"))
         .groupBy("week")
-        .agg(F.expr(_ratio(that_week, week_before)).alias("season_factor"))
+        .agg(F.median("that_year").alias("season_factor"))
     )
 
 

@@ -68,7 +68,10 @@ class FolderStore(Store):
     def deliver(self, name: str, rows: DataFrame, delivery: str, form: str = "parquet") -> str:
         """Write a delivery into a subfolder of its own, unless it is there, and return that."""
         folder = f"{self.path(name)}/delivery={delivery}"
-        if not files.is_complete(self.spark, folder):
+        if files.is_complete(self.spark, folder):
+            # A stateful stream saves its state while its rows are computed, so they still must be.
+            rows.write.save(format="noop", mode="overwrite")
+        else:
             rows.write.save(folder, form, mode="overwrite")
         return folder
 
