@@ -5,10 +5,10 @@ from __future__ import annotations
 from beatwatch.plans.alerts import backfills, history, repair
 from beatwatch.plans.arrests import bookings
 from beatwatch.plans.districts import comparisons, correlations
-from beatwatch.plans.events import live_cases
+from beatwatch.plans.events import feed_health, live_cases
 from beatwatch.plans.exports import audits, loading
 from beatwatch.plans.geography import grids, hotspots, near_repeats, stations
-from beatwatch.plans.incidents import profiles, samples, upkeep
+from beatwatch.plans.incidents import profiles, revisions, samples, upkeep
 from beatwatch.plans.models import arrest_likelihood, daily_forecast, missing_district
 from beatwatch.plans.reports import rankings, trends
 from beatwatch.plans.serving import dashboard, refresh
@@ -29,6 +29,8 @@ SUBJECTS = {
         profiles.incident_quality_profile,
         profiles.approx_distinct_cases,
         profiles.approx_frequent_blocks,
+        revisions.incident_revision_summary,
+        revisions.reporting_lag_profile,
         samples.sample_first_incidents,
         samples.stratified_incident_sample,
     ),
@@ -36,6 +38,7 @@ SUBJECTS = {
         rankings.incident_overview_report,
         rankings.incident_ranking_report,
         rankings.arrest_rate_by_district,
+        rankings.arrest_rate_by_type,
         rankings.arrest_rate_cube,
         rankings.top_types_per_district,
         trends.monthly_change_by_type,
@@ -55,6 +58,7 @@ SUBJECTS = {
         comparisons.side_table_comparison,
         comparisons.district_profile,
         comparisons.crime_per_offender_by_block,
+        comparisons.violence_case_audit,
         correlations.district_correlation_report,
         correlations.district_correlation_matrix,
         correlations.monthly_violence_correlation,
@@ -73,6 +77,7 @@ SUBJECTS = {
         stations.nearest_station_load,
         grids.incident_density_grid,
         grids.emerging_hot_cells,
+        grids.hot_cell_hit_rate,
         grids.contiguous_hot_zones,
         near_repeats.near_repeat_incidents,
         near_repeats.near_repeat_series,
@@ -85,7 +90,8 @@ SUBJECTS = {
     "Stored events": (
         live_cases.batch_and_live_view,
         live_cases.event_incident_reconciliation,
-        live_cases.approx_report_delay,
+        feed_health.approx_report_delay,
+        feed_health.event_feed_gaps,
     ),
     "Alert backfills and history": (
         backfills.running_district_counts,
@@ -101,6 +107,7 @@ SUBJECTS = {
     "Streams": (
         detectors.burst_alert_stream,
         detectors.window_breach_stream,
+        detectors.running_count_stream,
         detectors.cumulative_alert_stream,
         detectors.export_to_alerts_replay,
         windows.sliding_window_alert_stream,

@@ -46,7 +46,13 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     keep_layout = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser("beatwatch", epilog=_job_list(), formatter_class=keep_layout)
+    parser = argparse.ArgumentParser(
+        "beatwatch",
+        description="Run a job. @FILE reads further arguments from FILE, one per line.",
+        epilog=_job_list(),
+        formatter_class=keep_layout,
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB", help="see below")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)

@@ -7,20 +7,20 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _PUBLISHED_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def json_object(text: Column | str, fields: Iterable[str]) -> Column:
+def json_object(text: str, fields: Iterable[str]) -> Column:
     """The named top-level fields as a struct of strings; null unless `text` is one JSON object.
 
     `from_json` stops after the first value and overlooks whatever follows. The text is therefore
     parsed as the first of two array elements, where anything left over is an error.
     """
-    members = ", ".join(f"`{name}`: string" for name in fields)
-    wrapped = F.concat(F.lit("["), text, F.lit(",{}]"))
-    elements = F.from_json(wrapped, f"array<struct<{members}>>", _STANDARD_JSON)
-    return F.transform(F.array(elements), lambda both: F.when(F.size(both) == 2, both[0]))[0]
+    schema = f"array<struct<{', '.join(f'`{name}`: string' for name in fields)}>>"
+    elements = f"from_json(concat('[', {text}, ',{{}}]'), '{schema}', {_STANDARD_JSON})"
+    # The lambda gives the elements a name, so that they are parsed once and looked at twice.
+    return F.expr(f"transform(array({elements}), pair -> if(size(pair) = 2, pair[0], NULL))[0]")
 
 
 def json_document(*columns: Column | str) -> Column:

@@ -32,8 +32,6 @@ def pearson(x: str, y: str) -> Column:
     rounding can leave a constant with a tiny variance.
     """
     paired = f"FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
-    return F.expr(
-        f"""CASE WHEN min({x}) {paired} < max({x}) {paired} AND min({y}) {paired} < max({y}) {paired}
-            THEN round(try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x}))), 4)
-            END"""
-    )
+    both_vary = " AND ".join(f"min({name}) {paired} < max({name}) {paired}" for name in (x, y))
+    coefficient = f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))"
+    return F.expr(f"if({both_vary}, round({coefficient}, 4), NULL)")

@@ -8,7 +8,8 @@ SELECT
 FROM (
     SELECT *, try(decode(unhex(coalesce(array_to_string(bytes, ''), '')))) AS as_utf8
     FROM (
-        SELECT *, [byte FOR byte IN regexp_extract_all(hex(raw_line), '..') IF byte <> '00'] AS bytes
+        SELECT *,
+            [byte FOR byte IN regexp_extract_all(hex(raw_line), '..') IF byte <> '00'] AS bytes
         FROM export_lines
     )
 )

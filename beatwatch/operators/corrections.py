@@ -51,11 +51,11 @@ class CorrectedTotals:
         return stored.withColumn("arrest_rate", arrest_rate())
 
     def _changes(self, known: DataFrame, brought: DataFrame) -> DataFrame:
+        """A row of -1 for each version that is superseded, and of +1 for each that takes over."""
         record = F.struct(*self.version, *self.groups, "arrested")
-        versions = stack(
-            [known.select(*self.key, record.alias("old")), brought.select(*self.key, record.alias("new"))]
-        )
-        pairs = versions.groupBy(*self.key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        versions = stack([known.withColumn("old", record), brought.withColumn("new", record)])
+        newest = (F.max(side).alias(side) for side in ("old", "new"))
+        pairs = versions.groupBy(*self.key).agg(*newest)
         moves = pairs.where("old IS NULL OR new > old").selectExpr(
             "stack(2, old, -1L, new, 1L) AS (record, change)"
         )

@@ -25,8 +25,8 @@ def decoded_events(messages: DataFrame, *fields: str) -> DataFrame:
     The status is `parse_error` unless the payload is one standard JSON object, `missing_field` if
     that has no case number or no district, and otherwise `valid`.
     """
-    names = dict.fromkeys(("case_number", "district", *fields))
-    return with_computed(messages, event=json_object("payload", names)).selectExpr(
+    event = json_object("payload", dict.fromkeys(("case_number", "district", *fields)))
+    return with_computed(messages, event=event).selectExpr(
         "message_id",
         "arrived_at",
         "payload",

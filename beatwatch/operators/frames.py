@@ -6,9 +6,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from beatwatch.session import shuffle_partitions
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""
@@ -55,6 +57,11 @@ def latest(
     return grouped.select(*keys, "last_row.*", *aggregates)
 
 
+def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Like `groupBy`, for groups that are small but slow, which Spark would pack into few tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+
+
 def time_ranges(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
     """Cut `rows` into at most `parts` successive, about equal parts that never split an instant."""
     if parts < 1:

@@ -1,30 +1,40 @@
 """K-means on raw degrees of latitude and longitude.
 
 A single fit is left to MLlib. MLlib can neither start from given centres nor fit many models in
-the same passes, so those fits run Lloyd's iteration as aggregations.
+the same passes, so for those fits each pass of Lloyd's iteration is an aggregation over all points.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwatch.operators.joins import join_lookup
-from beatwatch.operators.places import DEGREES, squared_distances, with_nearest
+from beatwatch.operators.places import DEGREES, with_nearest
 from beatwatch.operators.seeding import starting_centres
 from beatwatch.workspace import checkpoint
 
+# The task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_ITERATIONS = 20
 # Fitting stops once no centre moves more than this many degrees: about 10 m, and about a block.
 FINE_TOLERANCE = 1e-4
 BLOCK_TOLERANCE = 1e-3
 
+_SUMS = ("weight", "latitude", "longitude", "cost")
+
 Centres = Sequence[Sequence[float]]
 
 
@@ -86,42 +96,62 @@ def assign(points: DataFrame, models: Sequence[Centres]) -> list[list[Cluster]]:
     """One pass that gives each point to its nearest centre in every model, ties to the first."""
     if not any(models):
         return [[] for _ in models]
-    per_model = F.posexplode(F.array(*map(squared_distances, models))).alias("model", "squares")
-    nearest = with_nearest(points.select("*", per_model), F.col("squares"))
+    sum_up = partial(_partition_sums, models=[np.array(centres) for centres in models])
+    sums = points.selectExpr(*DEGREES, "double(weight)").mapInArrow(
+        sum_up, f"model bigint, centre bigint, {', '.join(f'{name} double' for name in _SUMS)}"
+    )
     fits = [[Cluster(tuple(centre), tuple(centre)) for centre in centres] for centres in models]
-    for row in _cluster_totals(nearest, "model").collect():
-        fit, index = fits[row.model], row.cluster_id - 1
-        fit[index] = Cluster(fit[index].centre, tuple(row.mean), row.weight, row.cost)
+    for model, centre, *totals in sums.groupBy("model", "centre").sum(*_SUMS).collect():
+        weight, north, east, cost = totals
+        if weight:
+            mean = (north / weight, east / weight)
+            fits[model][centre] = Cluster(fits[model][centre].centre, mean, weight, cost)
     return fits
 
 
+def _partition_sums(
+    batches: Iterable[pa.RecordBatch], models: Sequence[np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Per model and centre, the weighted sums over a partition's points that are nearest to it."""
+    sums = [np.zeros((len(_SUMS), len(centres))) for centres in models]
+    for batch in batches:
+        north, east, weight = (column.to_numpy() for column in batch.columns)
+        for centres, totals in zip(models, sums):
+            nearest, least = np.zeros(len(batch), dtype=int), np.full(len(batch), np.inf)
+            for index, (latitude, longitude) in enumerate(centres):
+                square = (north - latitude) ** 2 + (east - longitude) ** 2
+                nearest[square < least] = index
+                np.minimum(least, square, out=least)
+            for total, value in zip(totals, (1, north, east, least)):
+                total += np.bincount(nearest, weight * value, len(centres))
+    for model, totals in enumerate(sums):
+        centres = np.arange(totals.shape[1])
+        labels = dict(model=np.full_like(centres, model), centre=centres)
+        yield pa.record_batch(labels | dict(zip(_SUMS, totals)))
+
+
 def fit_each_group(points: DataFrame, key: str, k: int, seed: int) -> DataFrame:
     """Cluster the weighted points of every non-null key, all keys in the same passes.
 
     Gives the key, `cluster_id` from south to north, the centre's `latitude` and `longitude`, and
     the `weight` nearest to it. The centres stay a DataFrame, so there can be any number of keys.
     """
-    gaps = [
-        [f"({axis} - get(centres, {index})[{place}])" for place, axis in enumerate(DEGREES)]
-        for index in range(k)
-    ]
-    squares = F.expr(f"array({', '.join(f'{y} * {y} + {x} * {x}' for y, x in gaps)})")
+    squares = F.array(*(_squared_distance_to(f"get(centres, {index})") for index in range(k)))
+    centre = F.expr("centres[cluster_id - 1][0] AS y"), F.expr("centres[cluster_id - 1][1] AS x")
+    weight = F.sum("weight")
+    mean = F.array(*(F.sum(F.col(axis) * F.col("weight")) / weight for axis in DEGREES))
+
     models = starting_centres(points, [key], [k], seed).drop("k")
     for _ in range(MAX_ITERATIONS):
-        nearest = with_nearest(join_lookup(points, models, [key]), squares).selectExpr(
-            "*", "centres[cluster_id - 1][0] AS north", "centres[cluster_id - 1][1] AS east"
-        )
-        clusters = checkpoint(_cluster_totals(nearest, key, "north", "east"))
-        if clusters.where(f"hypot(mean[0] - north, mean[1] - east) > {BLOCK_TOLERANCE}").isEmpty():
+        nearest = with_nearest(join_lookup(points, models, [key]), squares)
+        members = nearest.groupBy(key, "cluster_id", *centre)
+        clusters = checkpoint(members.agg(mean.alias("mean"), weight.alias("weight")))
+        if clusters.where(f"hypot(mean[0] - y, mean[1] - x) > {BLOCK_TOLERANCE}").isEmpty():
             break
         models = clusters.groupBy(key).agg(F.sort_array(F.collect_list("mean")).alias("centres"))
-    return clusters.selectExpr(key, "cluster_id", "north latitude", "east longitude", "weight")
+    return clusters.selectExpr(key, "cluster_id", "y AS latitude", "x AS longitude", "weight")
 
 
-def _cluster_totals(nearest: DataFrame, *keys: str) -> DataFrame:
-    means = (f"sum({axis} * weight) / sum(weight)" for axis in DEGREES)
-    return nearest.groupBy(*keys, "cluster_id").agg(
-        F.expr(f"array({', '.join(means)}) AS mean"),
-        F.expr("sum(squared_distance * weight) AS cost"),
-        F.expr("sum(weight) AS weight"),
-    )
+def _squared_distance_to(centre: str) -> Column:
+    north, east = f"(latitude - {centre}[0])", f"(longitude - {centre}[1])"
+    return F.expr(f"{north} * {north} + {east} * {east}")

@@ -78,7 +78,7 @@ def squared_distances(sites: Sequence[Sequence[float]], axes: Sequence[str] = DE
 
 
 def with_nearest(points: DataFrame, distances: Column, name: str = "cluster_id") -> DataFrame:
-    """Add the least of `distances` as `squared_distance`, and its place from 1, ties to the first."""
+    """Add the least of `distances` as `squared_distance`, and its first place in them, from 1."""
     return (
         points.withColumn("distances", distances)
         .withColumn("squared_distance", F.array_min("distances"))

@@ -1,38 +1,38 @@
 """Exact search for earlier incidents nearby, without pairing up the incidents of a busy place.
 
 Incidents are filed in cells of space and time, and each one probes the few cells within its reach.
-In a quiet cell the probe is compared with the members one by one. A crowded cell is judged by the
-box around its members:
+In a quiet cell, a probe is compared with the bounded number of members one by one.
 
-- if the box is out of reach, the probe is done with it;
-- if it is wholly within reach, only time matters, and running totals over the cell give the answer;
-- otherwise the probe moves on to smaller cells.
-
-Incidents at one address have a box with no extent, so they are never compared one by one.
+In a crowded cell, members and probes are sorted into blocks of neighbours, and the boxes around two
+blocks mostly settle the matter: either no member is a predecessor of any probe, or all are of all.
+Only the remaining pairs of blocks are looked into, each in a task of its own.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatwatch.functions.sphere import AXES, chord_length, position_in_space
-from beatwatch.operators.frames import stack
+from beatwatch.operators.block_search import FOUND_COLUMNS, search_blocks
+from beatwatch.operators.frames import spread_groups, stack
 from beatwatch.operators.joins import join_lookup, salted_join
-from beatwatch.operators.running import running
+from beatwatch.operators.running import SEQUENCE, sequenced
 from beatwatch.workspace import checkpoint
 
-MAX_QUIET_MEMBERS = 64
-# The first cells span this many reaches along each axis and in time, so most probes need just one.
+MAX_QUIET_MEMBERS = 128
+BLOCK_ROWS = 20_000
+# A cell spans this many reaches along each axis and in time, so that a probe needs only a few.
 REACHES_PER_CELL = 4
-SPLITS_PER_AXIS = 4
 
-_CELL = ("primary_type", "cell")
+_CELL = ["cell", "primary_type"]
+_BLOCK = [*_CELL, "is_probe", "block"]
 _POINT = ("incident_id", "primary_type", "second", *AXES)
-_FOUND = ("incident_id", "primary_type", "predecessors", "latest")
+_FOUND = ("incident_id", "primary_type", "patch", "predecessors", "latest")
 
 
 @dataclass(frozen=True)
@@ -70,106 +70,47 @@ def predecessor_groups(points: DataFrame, reach: Reach) -> DataFrame:
     """Find each incident's predecessors: those of its type within reach that come before it.
 
     Incidents are taken in order of time, then id. The result splits an incident's predecessors into
-    groups whose members are all within reach of each other. A row gives `incident_id`,
-    `primary_type`, the group's number of `predecessors`, and its `latest` as a struct of `second`,
-    `incident_id` and `patch`. Incidents in the same patch are within the distance of each other.
+    groups that each lie in one `patch`, a place too small to hold two points out of reach of each
+    other. A row also gives `incident_id`, `primary_type`, the group's number of `predecessors`, and
+    the `latest` of them as a struct of `second` and `incident_id`.
     """
-    side = reach.chord * REACHES_PER_CELL
-    members, probes = _first_cells(points, side, reach)
-
-    found, timelines = [], []
-    while not (crowded := checkpoint(_crowded_cells(members, side))).isEmpty():
-        members = join_lookup(members, crowded.select(*_CELL, "size"), _CELL, "left")
-        probes = checkpoint(_judged(join_lookup(probes, crowded, _CELL, "left"), reach))
-        quiet = _as_neighbours(members.where("size IS NULL"), reach)
-        pairs = salted_join(probes.where("verdict = 'compare'").drop("parts"), quiet, _CELL)
-        found.append(_compared(pairs, reach))
-
-        covering, undecided = probes.where("verdict = 'covers'"), probes.where("verdict = 'split'")
-        timelines.append(_timeline(_probed(members, covering), covering, reach))
-        side /= SPLITS_PER_AXIS
-        members, probes = _smaller_cells(_probed(members, undecided), undecided, side, reach)
-        members = checkpoint(members)
-
-    quiet = _as_neighbours(members, reach)
-    # Many probes can meet in one quiet cell only if they come from a crowded one.
-    pairs = salted_join(probes, quiet, _CELL) if timelines else probes.join(quiet, list(_CELL))
-    found.append(_compared(pairs, reach))
-    if timelines:
-        found.append(_looked_up(stack(timelines)))
-    return stack(found)
-
-
-def _first_cells(points: DataFrame, side: float, reach: Reach) -> tuple[DataFrame, DataFrame]:
-    """Each point as a member of one cell, and as a probe of every cell that it can reach."""
-    span = reach.seconds * REACHES_PER_CELL
-    members = points.selectExpr("*", f"xxhash64({_cube(side)}, floor(second / {span})) AS cell")
-    probes = points.selectExpr(
-        "*",
-        f"explode(sequence(floor((second - {reach.seconds}) / {span}), floor(second / {span}))) at",
-    )
-    for axis in AXES:
-        low, high = (f"floor(({axis} {sign} {reach.chord!r}D) / {side!r}D)" for sign in "-+")
-        probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS at_{axis}")
-    return members, probes.selectExpr(*_POINT, "xxhash64(struct(at_x, at_y, at_z), at) AS cell")
-
-
-def _smaller_cells(
-    members: DataFrame, probes: DataFrame, side: float, reach: Reach
-) -> tuple[DataFrame, DataFrame]:
-    """Move members into their part of the cell, and probes into every part that they can reach."""
-    gap = f"greatest(part.{{0}} * {side!r}D - {{0}}, {{0}} - (part.{{0}} + 1) * {side!r}D, 0D)"
-    # A millimetre of slack covers the rounding in a part's borders.
-    in_reach = f"{_squared(gap)} <= {(reach.chord + 0.001) ** 2!r}D"
-    parts = probes.selectExpr(*_POINT, "cell", "explode(parts) AS part").where(in_reach)
-    return (
-        members.selectExpr(*_POINT, f"xxhash64(cell, {_cube(side)}) AS cell"),
-        parts.selectExpr(*_POINT, "xxhash64(cell, part) AS cell"),
-    )
-
-
-def _crowded_cells(members: DataFrame, side: float) -> DataFrame:
-    """The crowded cells, each with its `size`, the box around its members and its filled `parts`."""
-    box = {f"low_{axis}": F.min for axis in AXES} | {f"high_{axis}": F.max for axis in AXES}
-    part = F.expr(f"{_cube(side / SPLITS_PER_AXIS)} AS part")
-    sizes = members.groupBy(*_CELL).agg(F.count("*").alias("size"))
-    crowded = checkpoint(sizes.where(f"size > {MAX_QUIET_MEMBERS}"))
+    members, probes = _filed(points, reach)
+    crowded = checkpoint(members.groupBy(*_CELL).count().where(f"count > {MAX_QUIET_MEMBERS}"))
     if crowded.isEmpty():
-        return crowded
-    in_crowds = join_lookup(members, crowded, _CELL)
-    parts = in_crowds.groupBy(*_CELL, "size", part).agg(
-        *(bound(name[-1]).alias(name) for name, bound in box.items())
-    )
-    return parts.groupBy(*_CELL, "size").agg(
-        *(bound(name).alias(name) for name, bound in box.items()),
-        F.collect_list("part").alias("parts"),
-    )
+        return _compared(probes.join(_as_neighbours(members), _CELL), reach)
 
+    filed = join_lookup(stack([members, probes]), crowded, _CELL, "left")
+    quiet, crowds = filed.where("count IS NULL"), filed.where("count IS NOT NULL").drop("count")
+    # A quiet cell can still be probed by all the members of a crowded one next to it.
+    neighbours = _as_neighbours(quiet.where("NOT is_probe"))
+    pairs = salted_join(quiet.where("is_probe").drop("patch"), neighbours, _CELL)
+    return _compared(pairs, reach).unionByName(_in_crowds(crowds, reach))
 
-def _judged(probes: DataFrame, reach: Reach) -> DataFrame:
-    """The probes with a `verdict` on their cell, less those whose cell is out of reach."""
-    limit = f"{reach.chord**2!r}D"
-    nearest = _squared("greatest(low_{0} - {0}, {0} - high_{0}, 0D)")
-    farthest = _squared("greatest({0} - low_{0}, high_{0} - {0})")
-    diagonal = _squared("(high_{0} - low_{0})")
-    judged = probes.where(f"size IS NULL OR {nearest} <= {limit}").selectExpr(
-        *_POINT,
-        "cell",
-        "parts",
-        f"""CASE WHEN size IS NULL THEN 'compare'
-                 WHEN {farthest} <= {limit} AND {diagonal} <= {limit} THEN 'covers'
-                 ELSE 'split' END AS verdict""",
-    )
-    return judged.withColumn("parts", F.expr("if(verdict = 'split', parts, NULL)"))
 
-
-def _probed(members: DataFrame, probes: DataFrame) -> DataFrame:
-    return join_lookup(members, probes.select(*_CELL).distinct(), _CELL, "left_semi")
+def _filed(points: DataFrame, reach: Reach) -> tuple[DataFrame, DataFrame]:
+    """Each point as a member of one cell, and as a probe of every cell that it can reach."""
+    chord = f"{reach.chord!r}D"
+    # How far a probe looks back and ahead along each axis.
+    sight = dict.fromkeys(AXES, (chord, chord)) | {"second": (reach.seconds, 0)}
+    probes, home = points, []
+    for axis, (back, ahead) in sight.items():
+        first, own, last = (
+            f"floor(({position}) / ({REACHES_PER_CELL} * {back}))"
+            for position in (f"{axis} - {back}", axis, f"{axis} + {ahead}")
+        )
+        home.append(own)
+        probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS probed_{axis}")
+    probed = ", ".join(f"probed_{axis}" for axis in sight)
+    patch = _cube(0.999 * reach.chord / math.sqrt(len(AXES)))
+    members = points.selectExpr(
+        "*", f"xxhash64({', '.join(home)}) AS cell", f"{patch} AS patch", "false AS is_probe"
+    )
+    return members, probes.selectExpr(*_POINT, f"xxhash64({probed}) AS cell", "true AS is_probe")
 
 
-def _as_neighbours(members: DataFrame, reach: Reach) -> DataFrame:
+def _as_neighbours(members: DataFrame) -> DataFrame:
     positions = (f"{axis} AS other_{axis}" for axis in AXES)
-    return members.selectExpr(*_CELL, *positions, f"{_mark(reach)} AS latest")
+    return members.selectExpr(*_CELL, *positions, "patch", "(second, incident_id) AS latest")
 
 
 def _compared(pairs: DataFrame, reach: Reach) -> DataFrame:
@@ -177,41 +118,78 @@ def _compared(pairs: DataFrame, reach: Reach) -> DataFrame:
     return (
         pairs.where(f"latest.second BETWEEN second - {reach.seconds} AND second")
         .where("latest.second < second OR latest.incident_id < incident_id")
-        .where(f"{_squared('({0} - other_{0})')} <= {reach.chord**2!r}D")
+        .where(_is_within("({0} - other_{0})", reach))
         .withColumn("predecessors", F.lit(1))
         .select(*_FOUND)
     )
 
 
-def _timeline(members: DataFrame, probes: DataFrame, reach: Reach) -> DataFrame:
-    """A ledger per cell: +1 when a member happens, -1 once it is too old, 0 for each probe."""
-    arrivals = members.selectExpr(
-        *_CELL, "second", "incident_id", "1 AS predecessors", f"{_mark(reach)} AS latest"
+def _in_crowds(rows: DataFrame, reach: Reach) -> DataFrame:
+    """The predecessor groups among the members and probes of crowded cells."""
+    ever_finer = [F.expr(_cube(reach.chord / parts)) for parts in (2, 8, 64)]
+    order = [*_CELL, "is_probe", "patch", *ever_finer, "second", "incident_id"]
+    rows = sequenced(rows, order).withColumn("block", F.expr(f"{SEQUENCE} div {BLOCK_ROWS}"))
+    meetings = checkpoint(_block_meetings(rows, reach))
+
+    wholesale = meetings.where("is_settled").groupBy(*_CELL, "probe_block", "patch")
+    totals = wholesale.agg(F.sum("size").alias("predecessors"), F.max("last").alias("latest"))
+    probes = rows.where("is_probe").selectExpr(*_CELL, "incident_id", "block AS probe_block")
+    settled = join_lookup(probes, totals, [*_CELL, "probe_block"])
+
+    both_blocks = "stack(2, true, probe_block, false, member_block) AS (is_probe, block)"
+    tasks = meetings.where("NOT is_settled").selectExpr(*_CELL, "probe_block", "member_block")
+    handed_out = join_lookup(rows, tasks.selectExpr("*", both_blocks), _BLOCK)
+    search = partial(search_blocks, chord=reach.chord, seconds=reach.seconds)
+    searched = (
+        spread_groups(handed_out, tasks.columns)
+        .applyInArrow(lambda blocks: search(blocks), FOUND_COLUMNS)
+        .withColumn("latest", F.expr("(latest_second AS second, latest_id AS incident_id)"))
     )
-    departures = members.selectExpr(
-        *_CELL, f"second + {reach.seconds} + 1 AS second", "-1 AS predecessors"
-    )
-    questions = probes.selectExpr(*_CELL, "second", "incident_id", "0 predecessors", "true is_probe")
-    return stack([arrivals, departures, questions])
-
+    return settled.select(*_FOUND).unionByName(searched.select(*_FOUND))
 
-def _looked_up(timelines: DataFrame) -> DataFrame:
-    # Departures have no id and sort first; an incident's probe sorts before its own arrival.
-    order = ["second", "incident_id", "predecessors"]
-    totals = running(timelines, _CELL, order, predecessors=F.sum, latest=F.max)
-    return totals.where("is_probe AND predecessors > 0").select(*_FOUND)
 
+def _block_meetings(rows: DataFrame, reach: Reach) -> DataFrame:
+    """Each block of probes with each block of members that can hold a predecessor of one of them.
 
-def _mark(reach: Reach) -> str:
-    patch_side = 0.999 * reach.chord / math.sqrt(len(AXES))
-    return f"struct(second, incident_id, {_cube(patch_side)} AS patch)"
+    The meeting `is_settled` if all the members lie in one patch and precede all the probes.
+    """
+    boxes = rows.groupBy(*_BLOCK).agg(
+        *(F.min(axis).alias(f"min_{axis}") for axis in AXES),
+        *(F.max(axis).alias(f"max_{axis}") for axis in AXES),
+        F.expr("min((second, incident_id)) AS first"),
+        F.expr("max((second, incident_id)) AS last"),
+        F.expr("if(min(patch) = max(patch), min(patch), NULL) AS patch"),
+        F.expr("count(*) AS size"),
+    )
+    boxes = checkpoint(boxes)
+    probes, members = boxes.where("is_probe").alias("p"), boxes.where("NOT is_probe").alias("m")
+    least_gap = "greatest(p.min_{0} - m.max_{0}, m.min_{0} - p.max_{0}, 0D)"
+    greatest_gap = "greatest(p.max_{0} - m.min_{0}, m.max_{0} - p.min_{0})"
+    some_in_time = f"m.first < p.last AND m.last.second >= p.first.second - {reach.seconds}"
+    all_in_time = f"m.last < p.first AND m.first.second >= p.last.second - {reach.seconds}"
+    all_in_reach = f"m.patch IS NOT NULL AND {_is_within(greatest_gap, reach)}"
+    return (
+        probes.join(members, _CELL)
+        .where(f"{some_in_time} AND {_is_within(least_gap, reach)}")
+        .selectExpr(
+            *_CELL,
+            "p.block AS probe_block",
+            "m.block AS member_block",
+            "m.patch",
+            "m.size",
+            "m.last",
+            f"{all_in_time} AND {all_in_reach} AS is_settled",
+        )
+    )
 
 
 def _cube(side: float) -> str:
-    """SQL for the indexes of the cube with that side in which a point lies."""
-    return f"struct({', '.join(f'floor({axis} / {side!r}D) AS {axis}' for axis in AXES)})"
+    """SQL for the id of the cube with that side in which a point lies."""
+    indexes = (f"floor({axis} / {side!r}D)" for axis in AXES)
+    return f"xxhash64({', '.join(indexes)})"
 
 
-def _squared(gap: str) -> str:
-    """SQL for a squared length, given its extent along the axis `{0}`."""
-    return " + ".join(f"{gap.format(axis)} * {gap.format(axis)}" for axis in AXES)
+def _is_within(gap: str, reach: Reach) -> str:
+    """SQL for whether a gap is within reach, given its extent along the axis `{0}`."""
+    squares = (f"{gap.format(axis)} * {gap.format(axis)}" for axis in AXES)
+    return f"{' + '.join(squares)} <= {reach.chord**2!r}D"

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from beatwatch.workspace import checkpoint
 
-SLICE_ROWS = 250_000
+SLICE_ROWS = 500_000
 
-# Added by `running`. Both rise in the order of the rows; a slice has at most SLICE_ROWS of them.
-SEQUENCE = "sequence_no"
-SLICE = "slice_no"
+# Columns that `running` adds, all rising in the order of the rows: a row's own number, the range
+# that it was sorted into, and its slice of that range.
+SEQUENCE, RANGE, SLICE = "sequence_no", "range_no", "slice_no"
+SLICING = (RANGE, SLICE)
 
 
 def running(
@@ -32,27 +33,22 @@ def running(
     The aggregate must be one that can be applied to its own results: `F.sum`, `F.min` or `F.max`.
     Null is a key like any other. Rows that tie in `order` are taken one after the other.
     """
-    # Sorting by origin last keeps a flood of identical rows as spread out as it came in.
-    ordering = [*keys, *order, "origin"]
-    in_order = (
-        rows.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(*ordering)
-        .sortWithinPartitions(*ordering)
-        .withColumn(SEQUENCE, F.monotonically_increasing_id())
-        .drop("origin")
+    # Above its 33 lowest bits, a monotonically increasing id is the partition it was made in.
+    sliced = sequenced(rows, [*keys, *order]).selectExpr(
+        "*", f"int({SEQUENCE} >> 33) AS {RANGE}", f"{SEQUENCE} div {SLICE_ROWS} AS {SLICE}"
     )
-    sliced = checkpoint(in_order).withColumn(SLICE, F.expr(f"{SEQUENCE} div {SLICE_ROWS}"))
-
     aggregates = {name: aggregate(name) for name, aggregate in measures.items()}
-    totals = sliced.groupBy(*keys, SLICE).agg(*(a.alias(name) for name, a in aggregates.items()))
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    brought_forward = totals.withColumns({name: a.over(earlier) for name, a in aggregates.items()})
 
-    in_slice = Window.partitionBy(SLICE, *keys).orderBy(F.asc_nulls_first(SEQUENCE))
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def over(window: WindowSpec, last_row: int) -> dict[str, Column]:
+        frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return {name: aggregate.over(frame) for name, aggregate in aggregates.items()}
+
+    totals = sliced.groupBy(*SLICING, *keys).agg(*(a.alias(name) for name, a in aggregates.items()))
+    brought_forward = totals.withColumns(over(Window.partitionBy(*keys).orderBy(SLICE), -1))
     return (
         sliced.unionByName(brought_forward, allowMissingColumns=True)
-        .withColumns({name: a.over(so_far) for name, a in aggregates.items()})
+        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), RANGE)
+        .withColumns(over(within_slice(keys), Window.currentRow))
         .where(f"{SEQUENCE} IS NOT NULL")
     )
 
@@ -62,4 +58,23 @@ def numbered(
 ) -> DataFrame:
     """Add each row's position within its key, from 1, as the bigint column `name`."""
     counted = running(rows.withColumn(name, F.lit(1)), keys, order, **{name: F.sum})
-    return counted.drop(SEQUENCE, SLICE)
+    return counted.drop(SEQUENCE, *SLICING)
+
+
+def within_slice(keys: Sequence[str]) -> WindowSpec:
+    """A window over a key's rows in one slice. On the output of `running` it needs no shuffle."""
+    return Window.partitionBy(*SLICING, *keys).orderBy(SEQUENCE)
+
+
+def sequenced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows into even ranges and add a `sequence_no` that rises, with gaps between ranges.
+
+    The ranges are drawn by sampling, so the result is fixed by a checkpoint.
+    """
+    # Ranging by origin last keeps a flood of identical rows as spread out as it came in.
+    return checkpoint(
+        rows.selectExpr("*", "spark_partition_id() AS origin")
+        .repartitionByRange(*order, "origin")
+        .sortWithinPartitions(*order)
+        .selectExpr("* EXCEPT (origin)", f"monotonically_increasing_id() AS {SEQUENCE}")
+    )

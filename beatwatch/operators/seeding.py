@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatwatch.operators.frames import spread_groups
 from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.places import DEGREES
 
@@ -40,28 +41,33 @@ def starting_centres(
     summary = _grid_summary(points, keys).withColumn("k", F.explode(F.lit(list(sizes))))
     fit = [*keys, "k"]
     schema = f"{summary.select(*fit).schema.toDDL()}, centres array<array<double>>"
-    return summary.groupBy(*fit).applyInArrow(lambda cells: _best_start(cells, fit, seed), schema)
+    groups = spread_groups(summary, fit)
+    return groups.applyInArrow(lambda cells: _best_start(cells, fit, seed), schema)
 
 
 def _grid_summary(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's weighted cell centroids, on the finest grid where it fills few enough cells."""
-    fitting = (
-        f"WHEN approx_count_distinct(xxhash64({_cell(f'{width!r}D')}), 0.15) <= {MAX_SUMMARY_CELLS} "
-        f"THEN {width!r}D"
-        for width in CELL_WIDTHS
+    candidates = (
+        f"if(approx_count_distinct({_cell(width)}, 0.15) <= {MAX_SUMMARY_CELLS}, {width}, NULL)"
+        for width in (f"{degrees!r}D" for degrees in CELL_WIDTHS)
     )
-    coarsest = "max(greatest(abs(latitude), abs(longitude))) / 16"
-    widths = points.groupBy(*keys).agg(F.expr(f"CASE {' '.join(fitting)} ELSE {coarsest} END width"))
-    gridded = join_lookup(points, widths, keys) if keys else points.withColumn("width", widths.scalar())
-    centroids = gridded.groupBy(*keys, F.expr(f"xxhash64({_cell('width')}) AS cell")).agg(
+    always_fits = "max(greatest(abs(latitude), abs(longitude))) / 16"
+    finest = F.expr(f"coalesce({', '.join(candidates)}, {always_fits}) AS width")
+    widths = points.groupBy(*keys).agg(finest)
+    if keys:
+        gridded = join_lookup(points, widths, keys)
+    else:
+        gridded = points.withColumn("width", widths.scalar())
+    return gridded.groupBy(*keys, F.expr(_cell("width")).alias("cell")).agg(
         *(F.expr(f"sum({axis} * weight) / sum(weight) AS {axis}") for axis in DEGREES),
         F.expr("double(sum(weight)) AS weight"),
     )
-    return centroids
 
 
 def _cell(width: str) -> str:
-    return ", ".join(f"if({width} = 0, {axis}, rint({axis} / {width})) + 0D" for axis in DEGREES)
+    """SQL for the id of a point's cell. Adding zero turns -0.0 into 0.0."""
+    indexes = (f"if({width} = 0, {axis}, rint({axis} / {width})) + 0D" for axis in DEGREES)
+    return f"xxhash64({', '.join(indexes)})"
 
 
 def _best_start(cells: pa.Table, fit: Sequence[str], seed: int) -> pa.Table:
@@ -69,7 +75,8 @@ def _best_start(cells: pa.Table, fit: Sequence[str], seed: int) -> pa.Table:
     places = cells["latitude"].to_numpy() + 1j * cells["longitude"].to_numpy()
     weights, k = cells["weight"].to_numpy(), cells["k"][0].as_py()
     random = np.random.default_rng(seed)
-    attempts = [_settle(places, weights, _scatter(places, weights, k, random)) for _ in range(ATTEMPTS)]
+    starts = (_scatter(places, weights, k, random) for _ in range(ATTEMPTS))
+    attempts = (_settle(places, weights, start) for start in starts)
     best = min(attempts, key=lambda centres: weights @ _squares(places, centres).min(axis=0))
     centres = sorted([centre.real, centre.imag] for centre in best)
     return cells.select(fit)[:1].append_column("centres", pa.array([centres]))
@@ -93,7 +100,7 @@ def _scatter(
 
 
 def _settle(places: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move centres to the mean of their places until they rest, or until one would be left empty."""
+    """Move centres to the mean of their places until they rest or one would be left empty."""
     nearest = _squares(places, centres).argmin(axis=0)
     for _ in range(MAX_STEPS):
         shares = (nearest == np.arange(len(centres))[:, None]) * weights

@@ -11,6 +11,8 @@ from beatwatch.functions.fields import microseconds
 
 GAPS_PER_BLOCK = 10_000
 
+Measures = Mapping[str, Callable[[str], Column]]
+
 
 def sessions(
     rows: DataFrame,
@@ -48,9 +50,7 @@ def sessions(
     )
 
 
-def _joined_up(
-    spans: DataFrame, keys: Sequence[str], gap: int, measures: Mapping[str, Callable]
-) -> DataFrame:
+def _joined_up(spans: DataFrame, keys: Sequence[str], gap: int, measures: Measures) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("first_micros")
     starts_run = F.col("first_micros") - F.lag("last_micros").over(in_order) > gap
     marked = spans.withColumn("starts_run", starts_run)
@@ -58,5 +58,5 @@ def _joined_up(
     return _aggregated(in_runs, [*keys, "run"], measures).drop("run")
 
 
-def _aggregated(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Callable]) -> DataFrame:
+def _aggregated(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
     return rows.groupBy(*keys).agg(*(apply(name).alias(name) for name, apply in measures.items()))

@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, lag(raised_at) OVER (PARTITION BY district ORDER BY raised_at, alert_id) AS previous_at
+    SELECT *,
+        lag(raised_at) OVER (PARTITION BY district ORDER BY raised_at, alert_id) AS previous_at
     FROM stored_alerts
     WHERE district IS NOT NULL AND raised_at IS NOT NULL
 ), numbered AS (

@@ -1,8 +1,8 @@
 WITH stored AS (
-    SELECT district, raised_at, alert_id, row_number() OVER (PARTITION BY district, raised_at) AS nth
+    SELECT *, row_number() OVER (PARTITION BY district, raised_at) AS nth
     FROM stored_alerts
 ), logged AS (
-    SELECT district, raised_at, log_id, row_number() OVER (PARTITION BY district, raised_at) AS nth
+    SELECT *, row_number() OVER (PARTITION BY district, raised_at) AS nth
     FROM logged_alerts
 )
 SELECT

@@ -15,7 +15,7 @@ from beatwatch.operators.cooldown import apply_cooldown
 from beatwatch.operators.events import ARRIVAL_ORDER, valid_events
 from beatwatch.operators.incidents import dated
 from beatwatch.operators.joins import join_lookup
-from beatwatch.operators.running import SEQUENCE, SLICE, numbered
+from beatwatch.operators.running import SEQUENCE, SLICING, numbered
 from beatwatch.schemas import ALERTS
 from beatwatch.sources.stores import Target, open_store
 from beatwatch.sources.tables import Source, read_table
@@ -27,7 +27,7 @@ _TRIAL = ("window_seconds", "threshold", "cooldown_seconds", "district")
 
 def running_district_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Give each valid stored event its all-time running count within its district."""
-    arrivals = _stored_events(spark, source).select(*_ARRIVAL)
+    arrivals = _stored_events(spark, source)
     return numbered(arrivals, ["district"], ARRIVAL_ORDER, "event_count")
 
 
@@ -35,9 +35,9 @@ def trailing_district_counts(
     spark: SparkSession, source: Source, *, window_seconds: float = 60
 ) -> DataFrame:
     """Give each valid stored event the trailing count that the detector saw when it arrived."""
-    arrivals = _stored_events(spark, source).select(*_ARRIVAL)
-    window = {"event_count": window_seconds}
-    return trailing_counts(arrivals, "arrived_at", ["message_id"], window).select(*_ARRIVAL, *window)
+    arrivals = _stored_events(spark, source)
+    counted = trailing_counts(arrivals, "arrived_at", ["message_id"], event_count=window_seconds)
+    return counted.select(*_ARRIVAL, "event_count")
 
 
 def burst_alert_backfill(
@@ -77,17 +77,17 @@ def alert_threshold_backtest(
     """
     if min(*windows, *cooldowns) <= 0:
         raise ValueError("Windows and cooldowns must be positive")
-    arrivals = _stored_events(spark, source).select(*_ARRIVAL)
+    arrivals = _stored_events(spark, source)
     lengths = {f"count_{seconds}": seconds for seconds in windows}
     settings = ", ".join(
         f"({window}, {least}, {cooldown}, {microseconds(cooldown)}L, count_{window} >= {least})"
         for window, least, cooldown in sorted(set(product(windows, thresholds, cooldowns)))
     )
-    trials = trailing_counts(arrivals, "arrived_at", ["message_id"], lengths).selectExpr(
+    trials = trailing_counts(arrivals, "arrived_at", ["message_id"], **lengths).selectExpr(
         "district",
         "micros",
         SEQUENCE,
-        SLICE,
+        *SLICING,
         f"""inline(array({settings}))
             AS (window_seconds, threshold, cooldown_seconds, cooldown_micros, is_breach)""",
     )
@@ -105,7 +105,7 @@ def alert_evidence(
     The cooldown bounds how many alerts can share an event, so the work stays in proportion to the
     evidence that is returned.
     """
-    events = checkpoint(_stored_events(spark, source, "primary_type"))
+    events = _stored_events(spark, source, "case_number", "primary_type")
     triggers = burst_alerts(events.select(*_ARRIVAL), "arrived_at", ["message_id"], rule)
     window = microseconds(rule.window_seconds)
     # In periods one window long, a window lies within its alert's period and the one before.
@@ -133,4 +133,6 @@ def alert_evidence(
 
 
 def _stored_events(spark: SparkSession, source: Source, *fields: str) -> DataFrame:
-    return valid_events(read_table(spark, source, "crime_events"), *fields)
+    """The valid events, parsed once: sorting them by range takes more than one pass."""
+    events = valid_events(read_table(spark, source, "crime_events"), *fields)
+    return checkpoint(events.select(*_ARRIVAL, *fields))

@@ -125,6 +125,33 @@ def crime_per_offender_by_block(spark: SparkSession, source: Source) -> DataFram
     return counts.where("block IS NOT NULL").withColumn("crime_per_offender", _crime_per_offender())
 
 
+def violence_case_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Check the district of each violence record against the incidents with its case number.
+
+    The comparisons match districts as text. This shows per district of the violence table how many
+    records they put in the wrong place, and whether only the spelling is to blame.
+    """
+    victims = read_table(spark, source, "violence").groupBy("case_number", "district").count()
+    incidents = read_table(spark, source, "incidents").where("case_number <> ''")
+    filed = incidents.selectExpr("case_number", "district AS filed_under", "true AS is_known")
+    grades = dict(
+        same_district=F.expr("district = filed_under"),
+        spelled_differently=whole_number("district") == whole_number("filed_under"),
+        other_district=F.col("is_known"),
+        unknown_case=F.lit(True),
+    )
+    graded = (
+        victims.join(filed.distinct(), "case_number", "left")
+        .groupBy(*victims.columns)
+        .agg(F.min(F.array_position(F.array(*grades.values()), True)).alias("best_grade"))
+    )
+    counts = (
+        F.expr(f"sum(if(best_grade = {grade}, count, 0)) AS {name}")
+        for grade, name in enumerate(grades, start=1)
+    )
+    return graded.groupBy("district").agg(F.sum("count").alias("violence_count"), *counts)
+
+
 def district_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Crimes, arrests, violence records and offenders of each named district that has a crime."""
     tables = _read_all(spark, source, **_COUNTED_TABLES)

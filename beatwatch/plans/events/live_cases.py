@@ -1,4 +1,4 @@
-"""What the event topic knows that the exports do not yet, and how soon it knows it."""
+"""What the event topic knows that the exports do not yet."""
 
 from __future__ import annotations
 
@@ -9,13 +9,9 @@ from beatwatch.functions.fields import is_arrest, null_if_empty
 from beatwatch.functions.measures import arrest_rate
 from beatwatch.operators.events import ARRIVAL_ORDER, valid_events
 from beatwatch.operators.frames import latest, stack_labelled
-from beatwatch.operators.incidents import dated
 from beatwatch.schemas import EVENT_FIELDS
 from beatwatch.sources.tables import Source, read_table
 
-# A quantile's position is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
-
 
 def batch_and_live_view(spark: SparkSession, source: Source) -> DataFrame:
     """Serve counts and arrest rates that add live cases, not yet exported, to the batch figures.
@@ -71,16 +67,3 @@ def event_incident_reconciliation(spark: SparkSession, source: Source) -> DataFr
                 ELSE 'same' END AS status""",
         "changed_fields",
     )
-
-
-def approx_report_delay(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate per district how many seconds after a crime its event reaches the topic."""
-    events = dated(valid_events(read_table(spark, source, "crime_events"), "date"), "date")
-    delay = F.expr("(unix_micros(arrived_at) - unix_micros(occurred_at)) / 1e6")
-    quantiles = dict(p50_seconds=0.5, p90_seconds=0.9, p99_seconds=0.99)
-    summary = events.groupBy("district").agg(
-        F.count("*").alias("message_count"),
-        F.percentile_approx(delay, list(quantiles.values()), QUANTILE_ACCURACY).alias("delays"),
-    )
-    picked = (f"delays[{index}] AS {name}" for index, name in enumerate(quantiles))
-    return summary.selectExpr("district", "message_count", *picked)

@@ -7,10 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwatch.functions.json_text import json_object
-from beatwatch.operators.events import event_payload
+from beatwatch.operators.events import decoded_events, event_payload
 from beatwatch.operators.exports import cleaned_lines, export_records, refused_files
-from beatwatch.operators.frames import with_computed
 from beatwatch.schemas import EVENT_FIELDS, EXPORT_COLUMNS, Table
 from beatwatch.sources import files
 from beatwatch.sources.export_files import read_export_lines
@@ -81,4 +79,4 @@ def publish_crime_events(
     address = topic or open_folder(spark, target).path("crime_events")
     sent = open_topic(spark, address).publish(messages)
     print(f"Published {sent.count()} messages")
-    return with_computed(sent, event=json_object("payload", EVENT_FIELDS)).select("event.*")
+    return decoded_events(sent, *EVENT_FIELDS).select(*EVENT_FIELDS)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwatch.functions.measures import exact
+from beatwatch.functions.measures import exact, percentage
 from beatwatch.operators.components import connected_components
 from beatwatch.operators.frames import top
 from beatwatch.operators.incidents import crime_totals, dated
+from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.places import (
     CELL,
     CELLS_PER_DEGREE,
@@ -17,6 +20,7 @@ from beatwatch.operators.places import (
     map_points,
     with_cell,
 )
+from beatwatch.operators.running import numbered
 from beatwatch.sources.tables import Source, read_table
 from beatwatch.workspace import checkpoint
 
@@ -50,8 +54,7 @@ def incident_density_grid(spark: SparkSession, source: Source) -> DataFrame:
 
 def emerging_hot_cells(spark: SparkSession, source: Source, *, limit: int = 100) -> DataFrame:
     """List the map cells in which crime grew most from the previous year to the latest."""
-    points = dated(_points_in_cells(spark, source))
-    yearly = checkpoint(points.groupBy(*CELL, F.year("occurred_at").alias("crime_year")).count())
+    yearly = _yearly_counts(spark, source)
     compared = (
         yearly.withColumn("year", yearly.agg(F.max("crime_year")).scalar())
         .groupBy(*CELL, "year")
@@ -64,6 +67,34 @@ def emerging_hot_cells(spark: SparkSession, source: Source, *, limit: int = 100)
     return top(compared.where("increase > 0"), limit, F.desc("increase"), *CELL)
 
 
+def hot_cell_hit_rate(
+    spark: SparkSession, source: Source, *, top_percents: Sequence[int] = (1, 5, 10)
+) -> DataFrame:
+    """Measure how much of each year's crime fell in the busiest cells of the year before.
+
+    For each percentage, that share of the earlier year's non-empty cells is taken, rounded up. A
+    `hit_rate` far above the percentage means that hotspots last, and are worth patrolling.
+    """
+    yearly = _yearly_counts(spark, source).withColumnRenamed("crime_year", "year")
+    totals = yearly.groupBy("year").agg(
+        F.count("*").alias("cells"), F.sum("count").alias("crime_count")
+    )
+    ranked = numbered(yearly, ["year"], [F.desc("count"), *CELL], "place")
+    picked = (
+        join_lookup(ranked, totals, ["year"])
+        .withColumn("top_percent", F.explode(F.lit(list(top_percents))))
+        .where("(place - 1) * 100 < cells * top_percent")
+        .selectExpr("year + 1 AS year", *CELL, "top_percent")
+    )
+    hits = (
+        picked.join(yearly, ["year", *CELL], "left")
+        .groupBy("year", "top_percent")
+        .agg(F.expr("count(*) AS cell_count"), F.expr("coalesce(sum(count), 0) AS hit_count"))
+    )
+    judged = hits.join(totals.drop("cells"), "year")
+    return judged.withColumn("hit_rate", percentage("hit_count", "crime_count"))
+
+
 def contiguous_hot_zones(spark: SparkSession, source: Source, *, times_mean: int = 2) -> DataFrame:
     """Join touching hot cells into zones of any shape, each named after its first cell.
 
@@ -97,3 +128,8 @@ def contiguous_hot_zones(spark: SparkSession, source: Source, *, times_mean: int
 
 def _points_in_cells(spark: SparkSession, source: Source) -> DataFrame:
     return with_cell(map_points(read_table(spark, source, "incidents")))
+
+
+def _yearly_counts(spark: SparkSession, source: Source) -> DataFrame:
+    points = dated(_points_in_cells(spark, source))
+    return checkpoint(points.groupBy(*CELL, F.year("occurred_at").alias("crime_year")).count())

@@ -46,7 +46,7 @@ def find_hotspots(incidents: DataFrame, k: int = 5, seed: int = 42) -> DataFrame
     """
     with cached(weighted_points(finite_points(incidents))) as points:
         clusters = fit_clusters(points, k, seed)
-    rows = [(number, *each.centre, each.weight) for number, each in enumerate(clusters, start=1)]
+    rows = [(index + 1, *each.centre, int(each.weight)) for index, each in enumerate(clusters)]
     return small_table(incidents.sparkSession, rows, HOTSPOTS.ddl)
 
 
@@ -61,12 +61,13 @@ def hotspot_count_selection(
     with cached(weighted_points(map_points(read_table(spark, source, "incidents")))) as points:
         fits = fit_each_size(points, range(min_k, max_k + 1), seed)
     rows = [
-        (k, number, *each.centre, each.weight, each.cost, sum(other.weight for other in clusters))
+        (k, index + 1, *each.centre, int(each.weight), each.cost)
         for k, clusters in fits.items()
         if len(clusters) == k
-        for number, each in enumerate(clusters, start=1)
+        for index, each in enumerate(clusters)
     ]
-    return small_table(spark, rows, f"k int, {HOTSPOTS.ddl}, cost double, valid_points bigint")
+    table = small_table(spark, rows, f"k int, {HOTSPOTS.ddl}, cost double")
+    return table.withColumn("valid_points", F.sum("crime_count").over(Window.partitionBy("k")))
 
 
 def hotspots_by_type(

@@ -14,7 +14,7 @@ from beatwatch.operators.places import DEGREES, map_points
 from beatwatch.operators.proximity import Reach, predecessor_groups, search_points
 from beatwatch.sources.tables import Source, read_table
 
-_LATEST_ID = "max((latest.second, latest.incident_id)).incident_id"
+_LATEST_ID = "max(latest).incident_id"
 
 
 def near_repeat_incidents(
@@ -35,7 +35,7 @@ def near_repeat_series(spark: SparkSession, source: Source, *, reach: Reach = Re
     one series. A link to the latest in each patch is thus enough, which keeps the graph sparse.
     """
     points = _points(spark, source)
-    per_patch = predecessor_groups(points, reach).groupBy("incident_id", "latest.patch")
+    per_patch = predecessor_groups(points, reach).groupBy("incident_id", "patch")
     links = per_patch.agg(F.expr(_LATEST_ID).alias("target"))
     series = connected_components(links.withColumnRenamed("incident_id", "source"))
     return (

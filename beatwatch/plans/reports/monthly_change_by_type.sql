@@ -4,7 +4,8 @@ WITH months AS (
     WHERE occurred_at IS NOT NULL
     GROUP BY ALL
 ), pairs AS (
-    SELECT this.*, past.crimes AS past, date_diff('month', past.month_start, this.month_start) AS ago
+    SELECT this.*, past.crimes AS past,
+        date_diff('month', past.month_start, this.month_start) AS ago
     FROM months this
     JOIN months past ON past.primary_type IS NOT DISTINCT FROM this.primary_type
 )

@@ -83,6 +83,11 @@ def arrest_rate_by_district(spark: SparkSession, source: Source) -> DataFrame:
     return crime_totals(read_table(spark, source, "incidents"), "district")
 
 
+def arrest_rate_by_type(spark: SparkSession, source: Source) -> DataFrame:
+    """Give the crimes, arrests and arrest rate of every crime type."""
+    return crime_totals(read_table(spark, source, "incidents"), "primary_type")
+
+
 def arrest_rate_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Precompute counts and arrest rates by year, district and type, with all subtotals.
 

@@ -23,7 +23,7 @@ def build_session(
     name: str = "beatwatch", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session suited to the jobs. Leave `master` unset under `spark-submit`."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

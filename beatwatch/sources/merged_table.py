@@ -36,11 +36,6 @@ class MergedTable:
         """The table as it stands now."""
         return self.store.read(self.table)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert `rows`, each replacing the stored row with its key."""
-        key = list(self.table.key)
-        self.merge(rows, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
-
     def merge(self, rows: DataFrame, combine: Combine) -> None:
         """Replace the periods that `rows` touch with `combine(their stored rows, rows)`.
 

@@ -84,8 +84,10 @@ class JdbcStore(Store):
         self.options = {"url": url, "numPartitions": "16", **options}
 
     def read(self, table: Table) -> DataFrame:
+        # This creates the table if the database lacks it, and does nothing otherwise.
         self._writer(table, table.empty(self.spark)).save(mode="ignore")
-        return table.conform(self.spark.read.load(format="jdbc", dbtable=table.name, **self.options))
+        rows = self.spark.read.load(format="jdbc", dbtable=table.name, **self.options)
+        return table.conform(rows)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         # The old table is dropped first, so have the new rows ready before readers lose it.

@@ -34,6 +34,12 @@ _TYPED_COLUMNS = {
     "threshold": "int",
 }
 
+# What CSV exports and older alert databases call some of the columns.
+_SYNONYMS = {
+    "incidents": {"id": "incident_id"},
+    "stored_alerts": {"id": "alert_id", "timestamp": "raised_at"},
+}
+
 # Inputs that another job writes under a different name, so that its target can be a source.
 _WRITTEN_AS = {"stored_alerts": ALERTS.name}
 
@@ -100,9 +106,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 
 
 def _with_job_names(rows: DataFrame, table: str) -> DataFrame:
-    synonyms = {"date": "date_text"} | ({"id": "incident_id"} if table == "incidents" else {})
     lowered = [column.lower().replace(" ", "_") for column in rows.columns]
-    names = [name if synonyms.get(name) in lowered else synonyms.get(name, name) for name in lowered]
+    synonyms = {"date": "date_text", **_SYNONYMS.get(table, {})}
+    renames = {theirs: ours for theirs, ours in synonyms.items() if ours not in lowered}
+    names = [renames.get(name, name) for name in lowered]
     return rows if names == rows.columns else rows.toDF(*names)
 
 

@@ -32,10 +32,14 @@ class Topic(ABC):
 
 
 class FolderTopic(Topic):
-    """A topic, or the archive of one, as a Parquet file or a folder of them."""
+    """A topic, or the archive of one, as a Parquet file or a folder of them.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With `whole_deliveries`, a micro-batch takes all that is new, however much that is.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, whole_deliveries: bool = False):
         self.spark = spark
+        self.read_options = {} if whole_deliveries else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
         root, _, name = path.rstrip("/").rpartition("/")
         self.store = FolderStore(spark, root if "/" in path.rstrip("/") else ".")
         self.table = Table(name, MESSAGE_COLUMNS)
@@ -62,9 +66,8 @@ class FolderTopic(Topic):
     def subscribe(self) -> DataFrame:
         # The file source refuses the path of a single file, but takes a pattern that matches one.
         pattern = f"{files.escape_glob(self.store.root)}/{{{files.escape_glob(self.table.name)}}}"
-        reader = self.spark.readStream.schema(self.table.ddl)
-        reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
-        return reader.parquet(pattern)
+        reader = self.spark.readStream.schema(self.table.ddl).options(**self.read_options)
+        return reader.parquet(pattern, recursiveFileLookup=True)
 
     def _deliveries(self) -> list[str]:
         return files.complete_subfolders(self.spark, self.path)

@@ -71,6 +71,8 @@ class StreamJob:
         address = locate(spark, source, "crime_events")
         self.topic = open_topic(spark, address, options.start_at_latest)
         self.store = open_store(spark, target)
+        if options.checkpoint is None and not isinstance(self.store, FolderStore):
+            raise ValueError("A stream that writes to a database needs a checkpoint folder")
         self.folder = options.checkpoint or self.files.path(f"_checkpoints/{name}")
         self.query_folder = f"{self.folder}/query"
 
@@ -78,7 +80,7 @@ class StreamJob:
     def files(self) -> FolderStore:
         """The store, for outputs that only make sense as files."""
         if not isinstance(self.store, FolderStore):
-            raise ValueError(f"{self.name} has to write files; give it a folder to write them to")
+            raise ValueError("This stream writes files, so its target must be a folder")
         return self.store
 
     def state(self, table: Table) -> StepState:
@@ -108,21 +110,18 @@ class StreamJob:
         A live topic delivers messages as they arrive, but an archive is stored in any order. With
         `in_arrival_order` an archive is therefore fed to the query one span of time after another.
         """
-
-        def consume(messages: DataFrame, is_last: bool = True) -> None:
-            eviction = {_EVICT_WITHOUT_DATA: str(is_last).lower()}
-            self._consume(transform(messages), handle, mode, {**eviction, **(settings or {})})
-
         is_archive = isinstance(self.topic, FolderTopic) and self.options.every_seconds is None
         if not (in_arrival_order and is_archive):
-            consume(self._from_start(self.topic.subscribe()))
+            rows = transform(self._from_start(self.topic.subscribe()))
+            self._consume(rows, handle, mode, settings or {})
             return
-        feed = FolderTopic(self.spark, f"{self.folder}/feed")
+        feed = FolderTopic(self.spark, f"{self.folder}/feed", whole_deliveries=True)
         waiting = feed.unpublished(self._from_start(self.topic.read()))
         spans = time_ranges(waiting, "arrived_at", self.options.replay_batches)
         for span in spans:
             feed.publish(span)
-            consume(feed.subscribe(), is_last=span is spans[-1])
+            eviction = {_EVICT_WITHOUT_DATA: span is spans[-1]}
+            self._consume(transform(feed.subscribe()), handle, mode, eviction | (settings or {}))
 
     def _consume(self, rows: DataFrame, handle: Handler, mode: str, settings: Mapping) -> None:
         def on_batch(batch_rows: DataFrame, number: int) -> None:

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from beatwatch.operators import components, following, proximity, running
+from beatwatch.operators import block_search, components, cooldown, following, proximity, running
 from beatwatch.session import build_session, session_settings
 from tests.builders import write_tables
 
@@ -51,8 +51,11 @@ def target(tmp_path):
 def as_if_huge(spark, monkeypatch):
     """Shrinks every size limit, so that a few rows take the paths meant for billions."""
     monkeypatch.setattr(running, "SLICE_ROWS", 7)
+    monkeypatch.setattr(cooldown, "MAX_UNSPLIT_LINKS", 5)
     monkeypatch.setattr(following, "MAX_LISTED_TIMES", 2)
     monkeypatch.setattr(proximity, "MAX_QUIET_MEMBERS", 4)
+    monkeypatch.setattr(proximity, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(block_search, "LEAF_MEMBERS", 3)
     monkeypatch.setattr(components, "EDGES_PER_CHUNK", 100)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

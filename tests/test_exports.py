@@ -96,7 +96,8 @@ def test_loaded_files_can_be_reported_on(spark, tmp_path, target):
 def test_every_record_is_published_as_eight_strings(spark, delivery, target, capsys):
     assert publish_crime_events(spark, delivery, target).count() == 5
     assert "Published 5 messages" in capsys.readouterr().out
-    sent = [json.loads(row.payload) for row in spark.read.parquet(f"{target}/crime_events").collect()]
+    topic = spark.read.parquet(f"{target}/crime_events")
+    sent = [json.loads(row.payload) for row in topic.collect()]
     blank = dict.fromkeys(HEADER.lower().replace(" ", "_").split(","), "")
     assert blank in sent and dict(blank, case_number="C3", district="001") in sent
     assert "[007] THEFT - C1" in [row.line for row in event_digest_stream(spark, target).collect()]

@@ -101,4 +101,5 @@ def test_the_nearest_station_is_found_along_the_surface(spark, source_of):
     crimes = [incident(n, place=(60, 179.9), district=d) for n, d in enumerate(["east", "7", None])]
     meters = brute_force.meters_between((60, 179.9), sites["east"])
     expected = [("east", None, 3, 1, meters, meters), ("north", None, 0, 0, None, None)]
-    assert_rows(nearest_station_load(spark, source_of(incidents=crimes, stations=stations)), expected)
+    source = source_of(incidents=crimes, stations=stations)
+    assert_rows(nearest_station_load(spark, source), expected)

@@ -23,7 +23,7 @@ ONE_BATCH = StreamOptions(replay_batches=1)
 
 
 def points_of(source, condition):
-    return query(source, f"SELECT lat, lon, primary_type FROM typed_incidents WHERE {condition}").df()
+    return query(source, f"SELECT * FROM typed_incidents WHERE {condition}").df()
 
 
 def incidents_at(spots, **values):
@@ -83,7 +83,7 @@ def test_every_type_gets_its_own_good_fit(spark, city):
     cost = best = 0
     for kind, points in points_of(city, "on_map").groupby("primary_type"):
         clusters = fits[fits.primary_type == kind]
-        assert len(clusters) == min(5, len(points.drop_duplicates()))
+        assert len(clusters) == min(5, len(points.drop_duplicates(["lat", "lon"])))
         assert set(clusters.type_points) == {len(points)}
         cost, best = cost + cost_if_consistent(clusters, points), best + best_cost(points, 5)
     assert cost <= 1.1 * best
@@ -99,7 +99,7 @@ def test_a_far_outlier_does_not_blur_the_city(spark, source_of, as_if_huge):
 @pytest.mark.parametrize("inlined_sites", [64, 0])
 def test_stations_move_as_in_plain_kmeans(spark, town, monkeypatch, inlined_sites):
     monkeypatch.setattr(places, "MAX_INLINED_SITES", inlined_sites)
-    stations = query(town, "SELECT * FROM stations WHERE latitude IS NOT NULL ORDER BY district").df()
+    stations = query(town, "SELECT * FROM stations ORDER BY district").df().dropna(subset=DEGREES)
     points = points_of(town, "on_map")[["lat", "lon"]].to_numpy()
     centres, sizes, passes = brute_force.lloyd(points, stations[DEGREES].to_numpy())
     moved = zip(stations.district, centres.tolist(), sizes.tolist(), strict=True)
@@ -126,7 +126,8 @@ def test_live_events_are_tagged_with_their_nearest_centre(spark, town):
 
 def test_a_resumed_scoring_stream_keeps_its_centres(spark, source_of, target):
     halfway = dict(latitude=" 2 ", longitude="1")
-    source = source_of(incidents=incidents_at([(1, 1), (3, 1)]), crime_events=[message(1, 0, **halfway)])
+    history = incidents_at([(1, 1), (3, 1)])
+    source = source_of(incidents=history, crime_events=[message(1, 0, **halfway)])
     hotspot_scoring_stream(spark, source, target)
     later = [message(2, 1, **halfway), message(3, 1, latitude="NaN", longitude="1")]
     write_tables(source, incidents=incidents_at([(2, 1)]), crime_events=later)
@@ -136,7 +137,8 @@ def test_a_resumed_scoring_stream_keeps_its_centres(spark, source_of, target):
 
 def test_a_live_centre_is_the_faded_mean_of_its_events(spark, source_of, target):
     def run():
-        return online_hotspot_stream(spark, source, target, k=2, half_life_hours=1, options=ONE_BATCH)
+        settings = dict(k=2, half_life_hours=1, options=ONE_BATCH)
+        return online_hotspot_stream(spark, source, target, **settings)
 
     south = messages_at([0] * 4, latitude="10", longitude="5")
     north = messages_at([0] * 2, first_id=4, latitude="50", longitude="5")

@@ -26,7 +26,8 @@ def test_exports_can_be_merged_in_any_order_and_twice(spark, source_of, target):
     for export in ([revised, revised], [same_case], [first], [first]):
         current = upsert_current_incidents(spark, source_of(incidents=export), target, loads=1)
     expected = [(1, None, at(90 * DAY), at(0)), (2, "OTHER", at(40 * DAY), at(40 * DAY))]
-    assert_rows(current.select("incident_id", "block", "exported_at", "first_exported_at"), expected)
+    columns = ("incident_id", "block", "exported_at", "first_exported_at")
+    assert_rows(current.select(*columns), expected)
 
 
 def test_a_revision_moves_an_incident_out_of_its_old_group(spark, source_of, target):
@@ -39,7 +40,9 @@ def test_a_revision_moves_an_incident_out_of_its_old_group(spark, source_of, tar
     assert spark.read.parquet(f"{target}/applied_exports").count() == 2
 
 
-@pytest.mark.parametrize(("owner", "method", "call"), [(StepState, "save", 3), (FolderStore, "replace", 2)])
+@pytest.mark.parametrize(
+    ("owner", "method", "call"), [(StepState, "save", 3), (FolderStore, "replace", 2)]
+)
 def test_a_stopped_load_counts_once_even_if_regrouped(
     spark, town, target, monkeypatch, owner, method, call
 ):

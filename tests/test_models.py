@@ -41,7 +41,9 @@ def test_arrest_chances_beat_the_rates_by_type(spark, request, tables, allowed):
 def test_the_scored_year_does_not_teach_the_model(spark, town, source_of):
     rows = read_rows(town, "incidents")
     unseen = incident(-1, -DAY, primary_type="PIRACY", district=None)
-    flipped = [row | {"arrest": "true"} if "/2024 " in str(row["date_text"]) else row for row in rows]
+    flipped = [
+        row | {"arrest": "true"} if "/2024 " in str(row["date_text"]) else row for row in rows
+    ]
     original, changed = (
         arrest_likelihood_model(spark, source_of(incidents=[*table, unseen])).drop("label")
         for table in (rows, flipped)
@@ -59,8 +61,8 @@ def test_forecasts_beat_the_recent_weekday_means(spark, request, tables):
     source = request.getfixturevalue(tables)
     forecasts = district_daily_forecast(spark, source).toPandas()
     crimes = query(source, "SELECT district, occurred_at FROM typed_incidents").df().dropna()
-    daily = pd.crosstab(crimes.occurred_at.dt.normalize(), crimes.district).asfreq("D", fill_value=0)
-    before, actual = daily.to_numpy()[-56:-28], daily.to_numpy()[-28:]
+    daily = pd.crosstab(crimes.occurred_at.dt.normalize(), crimes.district)
+    before, actual = np.split(daily.asfreq("D", fill_value=0).to_numpy()[-56:], 2)
     baseline = np.tile(before.reshape(4, 7, -1).mean(axis=0), (4, 1))
 
     table = forecasts.pivot(index="crime_day", columns="district")
@@ -79,14 +81,15 @@ def test_forecasts_learn_the_week_and_ignore_floods_and_the_test_days(spark, sou
 
 
 @pytest.mark.parametrize("tables", ["city", "town"])
-def test_hidden_districts_are_recovered_from_the_nearest_incident(spark, request, source_of, tables):
+def test_hidden_districts_come_from_the_nearest_incident(spark, request, source_of, tables):
     rows = read_rows(request.getfixturevalue(tables), "incidents")
     hidden = {row["incident_id"] for row in rows[:: len(rows) // 300]}
     source = source_of(
         incidents=[row | {"district": ""} if row["incident_id"] in hidden else row for row in rows]
     )
     inferred = infer_missing_district(spark, source).toPandas()
-    located = query(source, "SELECT * FROM current_incidents WHERE on_map").df().fillna({"district": ""})
+    located = query(source, "SELECT * FROM current_incidents WHERE on_map").df()
+    located = located.fillna({"district": ""})
     assert sorted(inferred.incident_id) == sorted(located.incident_id[located.district == ""])
 
     labelled = located[located.district.str.fullmatch("[0-9]{3}")]
@@ -97,5 +100,6 @@ def test_hidden_districts_are_recovered_from_the_nearest_incident(spark, request
 
 @pytest.mark.parametrize(("known", "inferred"), [("001", "001"), ("1", None)])
 def test_a_district_is_found_at_any_distance_if_there_is_one(spark, source_of, known, inferred):
-    rows = [incident(1, place=(-89, -179), district=known), incident(2, place=(89, 179), district=None)]
-    assert_rows(infer_missing_district(spark, source_of(incidents=rows)), [(2, 89.0, 179.0, inferred)])
+    far_away = incident(1, place=(-89, -179), district=known)
+    source = source_of(incidents=[far_away, incident(2, place=(89, 179), district=None)])
+    assert_rows(infer_missing_district(spark, source), [(2, 89.0, 179.0, inferred)])

@@ -1,7 +1,7 @@
 """The operators that split busy keys, against brute force and for the balance they promise."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import pairwise
 
 import pytest
@@ -46,8 +46,9 @@ def fullest_task_share(rows):
 
 def test_an_event_exactly_one_window_old_no_longer_counts(spark):
     events = events_table(spark, in_one_district([0, 5, 5, 60]))
-    counted = trailing_counts(events, "time", ["id"], {"minute": 60, "moment": 0.001})
-    assert_rows(counted.select("id", "minute", "moment"), [(0, 1, 1), (1, 2, 1), (2, 3, 2), (3, 3, 1)])
+    counted = trailing_counts(events, "time", ["id"], minute=60, moment=0.001)
+    expected = [(0, 1, 1), (1, 2, 1), (2, 3, 2), (3, 3, 1)]
+    assert_rows(counted.select("id", "minute", "moment"), expected)
 
 
 def test_muted_events_count_but_do_not_extend_the_mute(spark):
@@ -80,7 +81,8 @@ def test_identical_rows_of_one_key_are_numbered_by_many_tasks(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, how):
-    rows = spark.range(300, numPartitions=5).selectExpr("id", "nullif(least(id % 40, 25), 3) AS key")
+    lopsided_key = "nullif(least(id % 40, 25), 3) AS key"
+    rows = spark.range(300, numPartitions=5).selectExpr("id", lopsided_key)
     other = spark.range(60).selectExpr("nullif(id % 30, 5) AS key", "id AS partner")
     assert_rows(salted_join(rows, other, ["key"], how), rows.join(other, "key", how).collect())
 
@@ -111,7 +113,8 @@ def test_next_times_agree_for_quiet_and_busy_keys(spark, as_if_huge):
         times = [at(s) for s, _, other in later if key is not None and other == key and s >= second]
         return min(times, default=None)
 
-    matched = with_next_time(events_table(spark, rows), events_table(spark, later), "district", "time")
+    tables = events_table(spark, rows), events_table(spark, later)
+    matched = with_next_time(*tables, "district", "time")
     assert_rows(matched.select("id", "next_time"), [(i, next_time(s, key)) for s, i, key in rows])
 
 
@@ -144,7 +147,7 @@ def test_components_of_long_paths_hubs_and_loners(spark, as_if_huge):
     labels = connected_components(small_table(spark, edges, "source bigint, target bigint"))
     found = labels.groupBy("component").agg(F.collect_list("node")).collect()
     expected = brute_force.components(edges)
-    assert Counter(tuple(sorted(nodes)) for _, nodes in found) == Counter(map(tuple, map(sorted, expected)))
+    assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, expected))
 
 
 @pytest.mark.parametrize("parts", [1, 4, 12])

@@ -9,7 +9,7 @@ from beatwatch.catalog import JOBS
 from beatwatch.plans.arrests.bookings import arrest_rates_by_race, time_to_arrest
 from beatwatch.plans.districts.comparisons import district_comparison_job, district_profile
 from beatwatch.plans.districts.correlations import district_correlation_report
-from beatwatch.plans.events.live_cases import approx_report_delay
+from beatwatch.plans.events.feed_health import approx_report_delay
 from beatwatch.plans.reports.rankings import incident_overview_report, incident_ranking_report
 from beatwatch.plans.reports.trends import daily_district_anomalies
 from beatwatch.plans.serving.dashboard import dashboard_refresh
@@ -46,7 +46,8 @@ def test_csv_inputs_give_the_same_result(spark, town, town_as_csv, name):
 
 
 def test_the_overview_names_the_declared_columns_it_misses(spark, tmp_path):
-    (tmp_path / "incidents.csv").write_text("Case Number,Date,Primary Type,District,Arrest,Latitude\n")
+    header = "Case Number,Date,Primary Type,District,Arrest,Latitude"
+    (tmp_path / "incidents.csv").write_text(header)
     with pytest.raises(ValueError, match="block, longitude"):
         incident_overview_report(spark, tmp_path)
 
@@ -84,7 +85,8 @@ def test_comparisons_match_text_and_the_profile_matches_numbers(spark, source_of
 def test_violence_without_districts_falls_back_to_crime_alone(spark, source_of, tmp_path, caplog):
     (tmp_path / "violence.csv").write_text("CASE_NUMBER\nC1\n")
     incidents = source_of(incidents=[incident(1), incident(2, district=None)])
-    report = district_correlation_report(spark, {"violence": tmp_path / "violence.csv", "*": incidents})
+    source = {"violence": tmp_path / "violence.csv", "*": incidents}
+    report = district_correlation_report(spark, source)
     ranked = report.where("section = 'violence'").select("position", "district", "violence_count")
     assert_rows(ranked, [(1, None, None), (2, "007", None)])
     assert "violence has no district column" in caplog.text

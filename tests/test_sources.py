@@ -25,6 +25,10 @@ def readings(spark, *pairs):
     return small_table(spark, [(key, at(day * DAY)) for key, day in pairs], READINGS.ddl)
 
 
+def newer_wins(stored, new):
+    return stored.join(new, "id", "left_anti").unionByName(new)
+
+
 @pytest.fixture(params=["folder", "database"])
 def store(request, spark, target):
     database = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
@@ -87,20 +91,20 @@ def test_jobs_that_write_files_refuse_a_database(spark):
 
 def test_a_merge_leaves_other_periods_alone_and_clears_one_it_empties(spark, target):
     table = MergedTable(FolderStore(spark, str(target)), READINGS, "taken_at")
-    table.upsert(readings(spark, (1, 0), (2, 40), (3, 70)))
+    table.merge(readings(spark, (1, 0), (2, 40), (3, 70)), newer_wins)
     january = set((target / "readings/period=202501").iterdir())
-    table.upsert(readings(spark, (2, 71), (4, 100)))
+    table.merge(readings(spark, (2, 71), (4, 100)), newer_wins)
     assert set((target / "readings/period=202501").iterdir()) == january
     assert_rows(table.read(), readings(spark, (1, 0), (2, 71), (3, 70), (4, 100)).collect())
 
 
 def test_a_period_lost_in_a_stopped_merge_is_restored_by_the_next(spark, target):
     table = MergedTable(FolderStore(spark, str(target)), READINGS, "taken_at")
-    table.upsert(readings(spark, (1, 0), (2, 1)))
+    table.merge(readings(spark, (1, 0), (2, 1)), newer_wins)
     with stopped_at(DataFrameWriter, "parquet", call=2):
-        table.upsert(readings(spark, (2, 2)))
+        table.merge(readings(spark, (2, 2)), newer_wins)
     READINGS.empty(spark).write.parquet(f"{target}/readings/period=202501", mode="overwrite")
-    table.upsert(readings(spark, (3, 40)))
+    table.merge(readings(spark, (3, 40)), newer_wins)
     assert_rows(table.read(), readings(spark, (1, 0), (2, 2), (3, 40)).collect())
 
 
@@ -134,7 +138,8 @@ def test_a_kafka_address_becomes_connector_options(spark):
 
 def test_kafka_records_get_ids_that_differ_between_partitions(spark):
     rows = [(b"{}", 0, 1, at(0)), (b"{}", 1, 1, at(0)), ("é".encode(), 0, 2, at(1))]
-    records = small_table(spark, rows, "value binary, partition int, offset long, timestamp timestamp")
+    columns = "value binary, partition int, offset long, timestamp timestamp"
+    records = small_table(spark, rows, columns)
     expected = [(65_536, at(0), "{}"), (65_537, at(0), "{}"), (131_072, at(1), "é")]
     assert_rows(from_kafka_records(records), expected)
 

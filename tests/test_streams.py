@@ -45,6 +45,7 @@ BURST = [0, 1, 2, 3, 4, 9, 13, 14, 20, 24]
 LAST_WRITES = {
     "burst_alert_stream": (FolderStore, "deliver", 4),
     "cumulative_alert_stream": (FolderStore, "append", 2),
+    "running_count_stream": (FolderStore, "append", 1),
     "window_breach_stream": (FolderStore, "append", 1),
     "sliding_window_alert_stream": (FolderStore, "append", 2),
     "district_activity_sessions_stream": (FolderStore, "append", 2),
@@ -59,7 +60,7 @@ LAST_WRITES = {
 
 
 @pytest.mark.parametrize("name", LAST_WRITES)
-def test_a_batch_that_was_written_but_not_committed_counts_once(spark, city, source_of, target, name):
+def test_a_batch_written_but_not_committed_counts_once(spark, city, source_of, target, name):
     events = sorted(read_rows(city, "crime_events"), key=lambda row: row["arrived_at"])
     source = source_of(crime_events=events[:2000], incidents=read_rows(city, "incidents"))
     JOBS[name](spark, source, target, options=ONE_BATCH)
@@ -129,7 +130,8 @@ def test_old_events_are_forgotten_and_a_late_one_counts_as_of_now(spark, source_
 
 def test_every_event_past_the_threshold_alerts_and_rejects_are_listed(spark, source_of, target):
     bad = [raw_message(200, 5, "oops"), message(201, 5, district="")]
-    source = source_of(crime_events=[*messages_at(range(102)), message(202, 200, district="7"), *bad])
+    unpadded = message(202, 200, district="7")
+    source = source_of(crime_events=[*messages_at(range(102)), unpadded, *bad])
     alerts = cumulative_alert_stream(spark, source, target)
     assert_rows(alerts.select("message_id", "event_count"), [(100, 101), (101, 102)])
     rejected = spark.read.parquet(f"{target}/rejected_events").select("message_id", "status")
@@ -161,7 +163,8 @@ def test_an_open_window_is_reported_but_stored_only_once_it_closes(spark, source
 
 def test_an_open_session_goes_on_after_a_restart(spark, source_of, target):
     def run():
-        return district_activity_sessions_stream(spark, source, target, min_events=2, options=ONE_BATCH)
+        settings = dict(min_events=2, options=ONE_BATCH)
+        return district_activity_sessions_stream(spark, source, target, **settings)
 
     source = source_of(crime_events=messages_at([0, 60]))
     assert_rows(run(), [("007", at(0), at(60), 2)])
@@ -195,7 +198,8 @@ def test_the_quarantine_keeps_the_raw_payload(spark, source_of, target):
 
 
 def test_the_digest_can_start_at_the_newest_message(spark, source_of, target):
-    source, options = source_of(crime_events=messages_at([0, 1])), StreamOptions(start_at_latest=True)
+    source = source_of(crime_events=messages_at([0, 1]))
+    options = StreamOptions(start_at_latest=True)
     assert event_digest_stream(spark, source, target, options=options).isEmpty()
     write_tables(source, crime_events=[raw_message(2, 1, "{}")])
     line = "[unknown] unknown - None"
