@@ -24,6 +24,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session(f"beatwatch {arguments.job}", arguments.master)
+    spark.sparkContext.setLogLevel(arguments.log_level)
     try:
         run(spark, arguments)
     finally:
@@ -83,6 +84,7 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print instead")
     command.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    command.add_argument("--log-level", default="ERROR", help="how much Spark itself logs")
 
 
 def _named_location(text: str) -> tuple[str, str]:
@@ -108,8 +110,14 @@ def _add_settings(group, function: Callable) -> None:
         elif kind is bool:
             group.add_argument(flag, action="store_true")
         else:
-            count = "+" if isinstance(default, tuple) else None
-            group.add_argument(flag, type=kind, nargs=count, default=default, help="[%(default)s]")
+            group.add_argument(
+                flag,
+                type=kind,
+                nargs="+" if isinstance(default, tuple) else None,
+                default=default,
+                metavar="TEXT" if kind is str else "N",
+                help=None if default is None else "default: %(default)s",
+            )
 
 
 def _chosen(arguments: argparse.Namespace, name: str, default: object) -> object:

@@ -23,7 +23,8 @@ def decoded_events(messages: DataFrame, *fields: str) -> DataFrame:
     """Every message with its `case_number`, `district` and `fields` as text, and a `status`.
 
     The status is `parse_error` unless the payload is one standard JSON object, `missing_field` if
-    that has no case number or no district, and otherwise `valid`.
+    that has no case number or no district, and otherwise `valid`. The whole payload is checked, but
+    of the eight declared fields only those that are asked for are built into columns.
     """
     event = json_object("payload", dict.fromkeys(("case_number", "district", *fields)))
     return with_computed(messages, event=event).selectExpr(

@@ -20,7 +20,7 @@ AT_ORIGIN = "latitude = 0 AND longitude = 0"
 ON_MAP = f"abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT ({AT_ORIGIN})"
 
 # Up to this many sites, distances are written out one by one, which Spark compiles to plain code.
-MAX_INLINED_SITES = 64
+MAX_INLINED_SITES = 32
 
 
 def with_degrees(rows: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ def load_exports(lines: DataFrame, store: Store) -> DataFrame:
     refused = store.replace(REFUSED_FILES, refused_files(lines).select("file_id", listed))
     for file in refused.orderBy("file_id").take(REFUSALS_IN_LOG):
         log.warning("Refused file %s, which lacks %s; refused_files lists all refusals", *file)
-    return store.replace(LOADED_INCIDENTS, export_records(lines, complete_files_only=True))
+    store.overwrite(LOADED_INCIDENTS, export_records(lines, complete_files_only=True))
+    return store.read(LOADED_INCIDENTS)
 
 
 def publish_crime_events(

@@ -33,7 +33,7 @@ def use_utc(spark: SparkSession) -> None:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: Mapping[str, str | bool]) -> Iterator[None]:
     """Apply SQL settings for the length of a `with` block."""
     before = {key: spark.conf.get(key, None) for key in settings}
     try:

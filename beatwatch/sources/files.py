@@ -32,7 +32,7 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
 
 def escape_glob(path: str) -> str:
     """The pattern that matches exactly `path`."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+    return re.sub(r"([*?\[\]{},\\])", r"\\\1", path)
 
 
 def overlap(spark: SparkSession, first: str, second: str) -> bool:

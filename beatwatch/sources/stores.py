@@ -28,13 +28,21 @@ class Store(ABC):
         """The table as it stands now; empty if nothing has been written to it."""
 
     @abstractmethod
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table and return it as stored."""
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Drop the table, then compute `rows` straight into it."""
 
     @abstractmethod
     def append(self, table: Table, rows: DataFrame, delivery: str) -> None:
         """Add the rows of a named delivery. Repeating the delivery adds nothing."""
 
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table and return it as stored.
+
+        The rows are computed first, so readers keep the old table meanwhile, and if that fails.
+        """
+        self.overwrite(table, checkpoint(table.conform(rows)))
+        return self.read(table)
+
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
         """Add those of `rows` whose key the table does not hold yet."""
         missing = _without_keys(table.conform(rows), self.read(table), table.key)
@@ -58,9 +66,8 @@ class FolderStore(Store):
         rows = self.spark.read.schema(table.ddl).parquet(self.path(table.name))
         return table.conform(rows)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
         table.conform(rows).write.parquet(self.path(table.name), mode="overwrite")
-        return self.read(table)
 
     def append(self, table: Table, rows: DataFrame, delivery: str) -> None:
         self.deliver(table.name, table.conform(rows), delivery)
@@ -89,10 +96,8 @@ class JdbcStore(Store):
         rows = self.spark.read.load(format="jdbc", dbtable=table.name, **self.options)
         return table.conform(rows)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        # The old table is dropped first, so have the new rows ready before readers lose it.
-        self._writer(table, checkpoint(table.conform(rows))).save(mode="overwrite")
-        return self.read(table)
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
+        self._writer(table, table.conform(rows)).save(mode="overwrite")
 
     def append(self, table: Table, rows: DataFrame, delivery: str) -> None:
         self.insert_missing(table, rows)

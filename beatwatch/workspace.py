@@ -10,6 +10,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatwatch.session import session_settings
+
+_FIT_CACHE_PARTITIONS_TO_SIZE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -39,7 +43,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for several passes. They keep their lineage, so lost blocks are recomputed."""
-    rows.persist()
+    with session_settings(rows.sparkSession, _FIT_CACHE_PARTITIONS_TO_SIZE):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -9,6 +9,7 @@ import pytest
 from beatwatch.operators import block_search, components, cooldown, following, proximity, running
 from beatwatch.session import build_session, session_settings
 from tests.builders import write_tables
+from tests.village import village_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,18 @@ def town():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def village(tmp_path_factory):
+    """Incidents, events and stations that the tests build themselves, odd rows included."""
+    return write_tables(tmp_path_factory.mktemp("village"), **village_tables())
+
+
+@pytest.fixture(params=["village", "town", "city"])
+def place(request):
+    """Each of the three sources in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def source_of(tmp_path):
     """Makes a source folder from lists of rows, given by table name."""

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from beatwatch.operators import places
 from beatwatch.operators.incidents import dated
 from beatwatch.operators.places import map_points
 from beatwatch.operators.proximity import Reach, predecessor_groups, search_points
@@ -95,7 +96,9 @@ def test_zones_join_at_corners_but_not_across_a_gap(spark, source_of):
     assert_rows(zones, [(-1, 0, 3, 30), (1, 2, 1, 10)])
 
 
-def test_the_nearest_station_is_found_along_the_surface(spark, source_of):
+@pytest.mark.parametrize("inlined", [64, 0])
+def test_the_nearest_station_is_found_along_the_surface(spark, source_of, monkeypatch, inlined):
+    monkeypatch.setattr(places, "MAX_INLINED_SITES", inlined)
     sites = dict(east=(60, -179.9), north=(60.15, 179.9), nowhere=(0, 0))
     stations = [dict(district=n, latitude=str(y), longitude=str(x)) for n, (y, x) in sites.items()]
     crimes = [incident(n, place=(60, 179.9), district=d) for n, d in enumerate(["east", "7", None])]

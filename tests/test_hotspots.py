@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from beatwatch.operators import places
 from beatwatch.plans.geography.hotspots import (
     hotspot_centers,
     hotspot_count_selection,
@@ -46,8 +45,8 @@ def best_cost(points, k):
     return brute_force.best_kmeans_cost(points[["lat", "lon"]].to_numpy(), k)
 
 
-def test_the_city_gets_five_good_hotspots(spark, city):
-    hotspots, points = hotspot_table(spark, city).toPandas(), points_of(city, "has_coordinates")
+def test_five_good_hotspots_are_found(spark, place):
+    hotspots, points = hotspot_table(spark, place).toPandas(), points_of(place, "has_coordinates")
     assert len(hotspots) == 5
     assert cost_if_consistent(hotspots, points) <= 1.5 * best_cost(points, 5)
 
@@ -69,8 +68,8 @@ def test_there_are_no_more_centres_than_distinct_points(spark, source_of):
     assert_rows(hotspot_count_selection(spark, source).groupBy("k").count(), [(2, 2), (3, 3)])
 
 
-def test_every_k_gets_a_good_fit_and_its_true_cost(spark, city):
-    fits, points = hotspot_count_selection(spark, city).toPandas(), points_of(city, "on_map")
+def test_every_k_gets_a_good_fit_and_its_true_cost(spark, place):
+    fits, points = hotspot_count_selection(spark, place).toPandas(), points_of(place, "on_map")
     assert dict(fits.groupby("k").size()) == {k: k for k in range(2, 11)}
     assert set(fits.valid_points) == {len(points)}
     for k, clusters in fits.groupby("k"):
@@ -78,10 +77,10 @@ def test_every_k_gets_a_good_fit_and_its_true_cost(spark, city):
         assert clusters.cost.sum() <= 1.1 * best_cost(points, k)
 
 
-def test_every_type_gets_its_own_good_fit(spark, city):
-    fits = hotspots_by_type(spark, city).toPandas()
+def test_every_type_gets_its_own_good_fit(spark, place):
+    fits = hotspots_by_type(spark, place).toPandas()
     cost = best = 0
-    for kind, points in points_of(city, "on_map").groupby("primary_type"):
+    for kind, points in points_of(place, "on_map").groupby("primary_type"):
         clusters = fits[fits.primary_type == kind]
         assert len(clusters) == min(5, len(points.drop_duplicates(["lat", "lon"])))
         assert set(clusters.type_points) == {len(points)}
@@ -96,15 +95,13 @@ def test_a_far_outlier_does_not_blur_the_city(spark, source_of, as_if_huge):
     assert [row.crime_count for row in sorted(clusters.collect())] == [1, 1500, 1500, 1500, 1500]
 
 
-@pytest.mark.parametrize("inlined_sites", [64, 0])
-def test_stations_move_as_in_plain_kmeans(spark, town, monkeypatch, inlined_sites):
-    monkeypatch.setattr(places, "MAX_INLINED_SITES", inlined_sites)
-    stations = query(town, "SELECT * FROM stations ORDER BY district").df().dropna(subset=DEGREES)
-    points = points_of(town, "on_map")[["lat", "lon"]].to_numpy()
+def test_stations_move_as_in_plain_kmeans(spark, place):
+    stations = query(place, "SELECT * FROM stations WHERE latitude <> '0' ORDER BY district").df()
+    points = points_of(place, "on_map")[["lat", "lon"]].to_numpy()
     centres, sizes, passes = brute_force.lloyd(points, stations[DEGREES].to_numpy())
     moved = zip(stations.district, centres.tolist(), sizes.tolist(), strict=True)
     expected = [(district, *centre, size, passes) for district, centre, size in moved]
-    assert_rows(station_seeded_hotspots(spark, town), expected)
+    assert_rows(station_seeded_hotspots(spark, place), expected)
 
 
 def test_of_two_stations_at_one_address_the_first_gets_the_crimes(spark, source_of):
@@ -114,10 +111,10 @@ def test_of_two_stations_at_one_address_the_first_gets_the_crimes(spark, source_
     assert_rows(station_seeded_hotspots(spark, source), expected)
 
 
-def test_live_events_are_tagged_with_their_nearest_centre(spark, town):
-    tagged = hotspot_scoring_stream(spark, town).toPandas()
+def test_live_events_are_tagged_with_their_nearest_centre(spark, place):
+    tagged = hotspot_scoring_stream(spark, place).toPandas()
     located = "isfinite(try_cast(latitude AS DOUBLE)) AND isfinite(try_cast(longitude AS DOUBLE))"
-    expected = query(town, f"SELECT message_id FROM valid_events WHERE {located}").df()
+    expected = query(place, f"SELECT message_id FROM valid_events WHERE {located}").df()
     assert sorted(tagged.message_id) == sorted(expected.message_id)
     centres = np.unique(tagged[["center_latitude", "center_longitude"]].to_numpy(), axis=0)
     owner, _ = brute_force.nearest(tagged[DEGREES].to_numpy(), centres)

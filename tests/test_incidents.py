@@ -68,9 +68,9 @@ def test_the_first_rows_are_written_in_order_and_read_back_unchanged(spark, city
     assert_rows(read_table(spark, {"incidents": folder}, "incidents"), without_empty_text)
 
 
-def test_the_stratified_sample_is_a_fair_tenth_of_each_district(spark, city):
-    sample = stratified_incident_sample(spark, city).toPandas().fillna({"district": "none"})
-    everyone = query(city, "SELECT * FROM current_incidents").df().fillna({"district": "none"})
+def test_the_stratified_sample_is_a_fair_tenth_of_each_district(spark, place):
+    sample = stratified_incident_sample(spark, place).toPandas().fillna({"district": "none"})
+    everyone = query(place, "SELECT * FROM current_incidents").df().fillna({"district": "none"})
     for district, members in everyone.groupby("district"):
         drawn = sample[sample.district == district].sort_values("incident_id")
         assert list(drawn.position) == list(range(1, math.ceil(len(members) / 10) + 1))
@@ -90,10 +90,10 @@ def test_the_stratified_sample_ignores_order_and_copies(spark, town, source_of,
     assert_rows(again, stratified_incident_sample(spark, town).collect())
 
 
-def test_distinct_counts_are_close_and_merge_from_the_stored_sketches(spark, city, target):
-    estimates = approx_distinct_cases(spark, city, target).collect()
+def test_distinct_counts_are_close_and_merge_from_the_stored_sketches(spark, place, target):
+    estimates = approx_distinct_cases(spark, place, target).collect()
     exact = query(
-        city,
+        place,
         """SELECT ['district_year', 'district', '', 'city'][grouping(district, year) + 1],
                   district, year, count(*),
                   count(DISTINCT nullif(case_number, '')), count(DISTINCT nullif(block, ''))

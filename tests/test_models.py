@@ -18,7 +18,7 @@ def log_loss(labels, chances):
     return -np.log(np.where(labels, chances, 1 - chances)).mean()
 
 
-@pytest.mark.parametrize(("tables", "allowed"), [("city", 1.0), ("town", 1.2)])
+@pytest.mark.parametrize(("tables", "allowed"), [("village", 1.0), ("town", 1.2), ("city", 1.0)])
 def test_arrest_chances_beat_the_rates_by_type(spark, request, tables, allowed):
     source = request.getfixturevalue(tables)
     scored = arrest_likelihood_model(spark, source).toPandas().sort_values("incident_id")
@@ -56,11 +56,9 @@ def test_without_a_past_every_incident_gets_even_odds(spark, source_of):
     assert_rows(arrest_likelihood_model(spark, source), [(1, 1, 0.5)])
 
 
-@pytest.mark.parametrize("tables", ["city", "town"])
-def test_forecasts_beat_the_recent_weekday_means(spark, request, tables):
-    source = request.getfixturevalue(tables)
-    forecasts = district_daily_forecast(spark, source).toPandas()
-    crimes = query(source, "SELECT district, occurred_at FROM typed_incidents").df().dropna()
+def test_forecasts_beat_the_recent_weekday_means(spark, place):
+    forecasts = district_daily_forecast(spark, place).toPandas()
+    crimes = query(place, "SELECT district, occurred_at FROM typed_incidents").df().dropna()
     daily = pd.crosstab(crimes.occurred_at.dt.normalize(), crimes.district)
     before, actual = np.split(daily.asfreq("D", fill_value=0).to_numpy()[-56:], 2)
     baseline = np.tile(before.reshape(4, 7, -1).mean(axis=0), (4, 1))
@@ -80,9 +78,8 @@ def test_forecasts_learn_the_week_and_ignore_floods_and_the_test_days(spark, sou
     assert [row.forecast for row in sorted(forecasts)] == expected
 
 
-@pytest.mark.parametrize("tables", ["city", "town"])
-def test_hidden_districts_come_from_the_nearest_incident(spark, request, source_of, tables):
-    rows = read_rows(request.getfixturevalue(tables), "incidents")
+def test_hidden_districts_come_from_the_nearest_incident(spark, place, source_of):
+    rows = read_rows(place, "incidents")
     hidden = {row["incident_id"] for row in rows[:: len(rows) // 300]}
     source = source_of(
         incidents=[row | {"district": ""} if row["incident_id"] in hidden else row for row in rows]

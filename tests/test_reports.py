@@ -142,13 +142,13 @@ def test_the_dashboard_reads_its_stores_anew_and_survives_a_broken_log(spark, so
     assert figures() == dict(total_alerts=120, logged_alerts=0, by_hour=100)
 
 
-def test_report_delays_are_real_delays_near_their_quantile(spark, city):
+def test_report_delays_are_real_delays_near_their_quantile(spark, place):
     delays = query(
-        city,
+        place,
         """SELECT district, list_sort(list((epoch_us(arrived_at) - epoch_us(occurred_at)) / 1e6))
            FROM valid_events WHERE occurred_at IS NOT NULL GROUP BY district""",
     ).fetchall()
-    estimates = {row.district: row[1:] for row in approx_report_delay(spark, city).collect()}
+    estimates = {row.district: row[1:] for row in approx_report_delay(spark, place).collect()}
     assert len(estimates) == len(delays)
     for district, values in delays:
         count, *quantiles = estimates[district]

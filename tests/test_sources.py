@@ -70,6 +70,14 @@ def test_a_table_is_empty_until_written_and_then_replaced_whole(spark, store):
     assert_rows(store.replace(READINGS, readings(spark, (3, 1))), [(3, at(DAY))])
 
 
+def test_a_failed_replacement_leaves_the_old_table(spark, store):
+    store.replace(READINGS, readings(spark, (1, 0)))
+    failing = spark.range(1).selectExpr("id", "raise_error('simulated fault') AS taken_at")
+    with pytest.raises(Exception, match="simulated fault"):
+        store.replace(READINGS, failing)
+    assert_rows(store.read(READINGS), [(1, at(0))])
+
+
 def test_a_repeated_delivery_is_stored_once(spark, store):
     for delivery in ("first", "second", "second"):
         store.append(ALERT_LOGS, small_table(spark, [(delivery, "{}")], ALERT_LOGS.ddl), delivery)
