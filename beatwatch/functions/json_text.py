@@ -7,20 +7,24 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                 'columnNameOfCorruptRecord', 'fault')"""
 _PUBLISHED_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def json_object(text: str, fields: Iterable[str]) -> Column:
     """The named top-level fields as a struct of strings; null unless `text` is one JSON object.
 
-    `from_json` stops after the first value and overlooks whatever follows. The text is therefore
-    parsed as the first of two array elements, where anything left over is an error.
+    Left to itself, `from_json` overlooks whatever follows the first value and salvages what it can
+    of a damaged one. The text is therefore parsed as the first of a pair, where anything left over
+    is a fault, and any fault is fatal.
     """
-    schema = f"array<struct<{', '.join(f'`{name}`: string' for name in fields)}>>"
-    elements = f"from_json(concat('[', {text}, ',{{}}]'), '{schema}', {_STANDARD_JSON})"
-    # The lambda gives the elements a name, so that they are parsed once and looked at twice.
-    return F.expr(f"transform(array({elements}), pair -> if(size(pair) = 2, pair[0], NULL))[0]")
+    members = ", ".join(f"`{name}`: string" for name in fields)
+    schema = f"pair array<struct<{members}>>, fault string"
+    wrapped = f"""concat('{{"pair":[', {text}, ',{{}}]}}')"""
+    # The lambda gives the outcome a name, so that it is parsed once and looked at three times.
+    checked = "parsed -> if(parsed.fault IS NULL AND size(parsed.pair) = 2, parsed.pair[0], NULL)"
+    return F.expr(f"transform(array(from_json({wrapped}, '{schema}', {_STRICT})), {checked})[0]")
 
 
 def json_document(*columns: Column | str) -> Column:

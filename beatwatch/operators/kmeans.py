@@ -1,7 +1,8 @@
 """K-means on raw degrees of latitude and longitude.
 
-A single fit is left to MLlib. MLlib can neither start from given centres nor fit many models in
-the same passes, so for those fits each pass of Lloyd's iteration is an aggregation over all points.
+Each pass of Lloyd's iteration is one aggregation over all points, for any number of models. MLlib's
+`KMeans` would not do here: it fits one model at a time, cannot start from given centres, and its
+single random start often ends far from the best fit when one address holds much of the crime.
 """
 
 from __future__ import annotations
@@ -15,8 +16,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,23 +52,15 @@ def weighted_points(points: DataFrame, *keys: str) -> DataFrame:
     return points.groupBy(*keys, *DEGREES).agg(F.count("*").alias("weight"))
 
 
-def fit_clusters(points: DataFrame, k: int, seed: int) -> list[Cluster]:
-    """The k clusters of weighted points, from south to north; fewer only with fewer points."""
-    if points.isEmpty():
-        return []
-    features = VectorAssembler(inputCols=list(DEGREES), outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="weight").fit(features)
-    [clusters] = assign(points, [sorted(centre.tolist() for centre in model.clusterCenters())])
-    if sum(cluster.weight > 0 for cluster in clusters) == k:
-        return clusters
-    # MLlib's start can come up short when a few far outliers draw all of its samples.
-    return fit_each_size(points, [k], seed)[k]
+def fit_clusters(
+    points: DataFrame, sizes: Sequence[int], seed: int, tolerance: float = BLOCK_TOLERANCE
+) -> dict[int, list[Cluster]]:
+    """For each k in `sizes`, the k clusters of the weighted points, from south to north.
 
-
-def fit_each_size(points: DataFrame, sizes: Sequence[int], seed: int) -> dict[int, list[Cluster]]:
-    """Like `fit_clusters` for several values of k, which share every pass over the points."""
+    There are fewer than k only with fewer distinct points. All fits share every pass.
+    """
     starts = dict(sorted(starting_centres(points, [], sizes, seed).collect()))
-    fits, _ = refine(points, list(starts.values()), tolerance=BLOCK_TOLERANCE)
+    fits, _ = refine(points, list(starts.values()), tolerance=tolerance)
     centres = [sorted(cluster.mean for cluster in fit if cluster.weight) for fit in fits]
     return {k: [] for k in sizes} | dict(zip(starts, assign(points, centres)))
 

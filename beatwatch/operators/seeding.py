@@ -1,4 +1,4 @@
-"""Starting centres for many k-means fits at once.
+"""Starting centres for k-means fits.
 
 A poor start leaves k-means in a poor optimum, and trying many starts on all points is costly. So
 each group's points are summed up on a grid with a bounded number of filled cells, and the starts

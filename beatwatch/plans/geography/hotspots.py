@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatwatch.operators.kmeans import fit_clusters, fit_each_group, fit_each_size, weighted_points
+from beatwatch.operators.kmeans import FINE_TOLERANCE, fit_clusters, fit_each_group, weighted_points
 from beatwatch.operators.places import DEGREES, finite_points, map_points
 from beatwatch.schemas import HOTSPOTS
 from beatwatch.sources.console import preview
@@ -45,7 +45,7 @@ def find_hotspots(incidents: DataFrame, k: int = 5, seed: int = 42) -> DataFrame
     Any finite coordinates count. Placeholders at (0, 0) therefore show as a hotspot of their own.
     """
     with cached(weighted_points(finite_points(incidents))) as points:
-        clusters = fit_clusters(points, k, seed)
+        clusters = fit_clusters(points, [k], seed, FINE_TOLERANCE)[k]
     rows = [(index + 1, *each.centre, int(each.weight)) for index, each in enumerate(clusters)]
     return small_table(incidents.sparkSession, rows, HOTSPOTS.ddl)
 
@@ -59,7 +59,7 @@ def hotspot_count_selection(
     falling steeply. A k above the number of distinct points is left out.
     """
     with cached(weighted_points(map_points(read_table(spark, source, "incidents")))) as points:
-        fits = fit_each_size(points, range(min_k, max_k + 1), seed)
+        fits = fit_clusters(points, range(min_k, max_k + 1), seed)
     rows = [
         (k, index + 1, *each.centre, int(each.weight), each.cost)
         for k, clusters in fits.items()

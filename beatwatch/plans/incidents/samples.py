@@ -16,6 +16,8 @@ from beatwatch.workspace import checkpoint
 SAMPLE_HEADINGS = {"ID": "incident_id", "Exported At": "exported_at", **EXPORT_COLUMNS}
 _EXPORT_ORDER = ("incident_id", "exported_at")
 _PILOT_ROWS = 100
+# Counting lots in 256 bands shows how few of them have to be sorted.
+_LOT_BAND = "shiftright(lot, 56)"
 
 
 def sample_first_incidents(
@@ -60,20 +62,35 @@ def stratified_incident_sample(
 ) -> DataFrame:
     """Draw exactly a tenth, rounded up, of every district's incidents, with weights to scale back.
 
-    The lot is a hash of the id, so the same incidents are drawn however the table is stored.
+    Those with the lowest lots are drawn. The lot is a hash of the id, so the sample is the same
+    however the table is stored.
     """
     incidents = read_table(spark, source, "incidents")
-    current = current_incidents(incidents, "district", "primary_type", "arrest")
+    current = checkpoint(current_incidents(incidents, "district", "primary_type", "arrest"))
     # Wrapped in a struct, the null district joins like any other.
-    entrants = checkpoint(current).selectExpr(
-        "*", "struct(district) AS stratum", f"xxhash64(incident_id, {seed}) AS lot"
+    entrants = current.withColumns(
+        dict(stratum=F.struct("district"), lot=F.xxhash64("incident_id", F.lit(seed)))
     )
-    quotas = entrants.groupBy("stratum").agg(
-        F.expr(f"(count(*) + {one_in - 1}) div {one_in} AS quota"), F.expr("count(*) AS entrants")
+    with_quota = join_lookup(entrants, _quotas(entrants, one_in), ["stratum"])
+    shortlist = with_quota.where(f"{_LOT_BAND} <= last_band")
+    ranked = numbered(shortlist, ["district"], ["lot", "incident_id"], "rank")
+    columns = ("incident_id", "primary_type", "arrest", "weight")
+    drawn = ranked.where("rank <= quota").select("district", *columns)
+    in_order = numbered(drawn, ["district"], ["incident_id"], "position")
+    return in_order.select("district", "position", *columns)
+
+
+def _quotas(entrants: DataFrame, one_in: int) -> DataFrame:
+    """Each stratum's `quota` and `weight`, and the `last_band` of lots that it takes to fill it."""
+    bands = entrants.groupBy("stratum", F.expr(_LOT_BAND).alias("band")).count()
+    sized = bands.selectExpr(
+        "*",
+        "sum(count) OVER (PARTITION BY stratum ORDER BY band) AS so_far",
+        "sum(count) OVER (PARTITION BY stratum) AS size",
+    )
+    return (
+        sized.withColumn("quota", F.expr(f"(size + {one_in - 1}) div {one_in}"))
+        .where("so_far >= quota")
+        .groupBy("stratum", "quota", F.expr("size / quota AS weight"))
+        .agg(F.min("band").alias("last_band"))
     )
-    ranked = numbered(entrants, ["district"], ["lot", "incident_id"], "rank")
-    drawn = join_lookup(ranked, quotas, ["stratum"]).where("rank <= quota")
-    columns = ("incident_id", "primary_type", "arrest")
-    weighted = drawn.selectExpr("district", *columns, "entrants / quota AS weight")
-    in_order = numbered(weighted, ["district"], ["incident_id"], "position")
-    return in_order.select("district", "position", *columns, "weight")

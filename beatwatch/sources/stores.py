@@ -72,14 +72,14 @@ class FolderStore(Store):
     def append(self, table: Table, rows: DataFrame, delivery: str) -> None:
         self.deliver(table.name, table.conform(rows), delivery)
 
-    def deliver(self, name: str, rows: DataFrame, delivery: str, form: str = "parquet") -> str:
+    def deliver(self, name: str, rows: DataFrame, delivery: str, **options: str | int) -> str:
         """Write a delivery into a subfolder of its own, unless it is there, and return that."""
         folder = f"{self.path(name)}/delivery={delivery}"
         if files.is_complete(self.spark, folder):
             # A stateful stream saves its state while its rows are computed, so they still must be.
             rows.write.save(format="noop", mode="overwrite")
         else:
-            rows.write.save(folder, form, mode="overwrite")
+            rows.write.format("parquet").save(folder, mode="overwrite", **options)
         return folder
 
 

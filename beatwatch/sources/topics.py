@@ -18,6 +18,9 @@ from beatwatch.workspace import checkpoint
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 MAX_MESSAGES_PER_BATCH = 100_000_000
 
+# Parsing a message takes far longer than reading it, so consumers should be able to split finely.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 1024**2}
+
 
 class Topic(ABC):
     """Somewhere to publish unkeyed text messages, and to follow them as a stream."""
@@ -52,7 +55,8 @@ class FolderTopic(Topic):
     def publish(self, messages: DataFrame, delivery: str | None = None) -> DataFrame:
         """A named delivery is published only once. Unnamed ones are numbered."""
         delivery = delivery or f"{len(self._deliveries()):06d}"
-        folder = self.store.deliver(self.table.name, self.table.conform(messages), delivery)
+        rows = self.table.conform(messages)
+        folder = self.store.deliver(self.table.name, rows, delivery, **_SMALL_ROW_GROUPS)
         return self.spark.read.schema(self.table.ddl).parquet(folder)
 
     def unpublished(self, messages: DataFrame) -> DataFrame:

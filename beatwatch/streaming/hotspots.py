@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from beatwatch.functions.fields import microseconds
 from beatwatch.operators.events import valid_events
 from beatwatch.operators.frames import stack
-from beatwatch.operators.kmeans import BLOCK_TOLERANCE, Centres, Cluster, fit_each_size, refine
+from beatwatch.operators.kmeans import BLOCK_TOLERANCE, Centres, Cluster, fit_clusters, refine
 from beatwatch.operators.places import (
     DEGREES,
     finite_points,
@@ -137,4 +137,4 @@ def _moved(points: DataFrame, centres: Centres, k: int, seed: int) -> list[Clust
         weights = [cluster.weight for cluster in clusters]
         if min(weights) >= MIN_LIVE_SHARE * sum(weights):
             return clusters
-    return fit_each_size(points, [k], seed)[k]
+    return fit_clusters(points, [k], seed)[k]

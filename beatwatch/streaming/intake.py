@@ -48,6 +48,7 @@ LARGE_STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -71,7 +72,7 @@ def event_digest_stream(
 
     def write(batch: Batch) -> None:
         with cached(batch.rows) as lines:
-            job.files.deliver("event_digest_text", lines.select("line"), batch.name, "text")
+            job.files.deliver("event_digest_text", lines.select("line"), batch.name, format="text")
             job.store.append(EVENT_DIGEST, lines, batch.name)
 
     job.run(digest, write)

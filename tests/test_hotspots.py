@@ -2,6 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql.functions import array
 
 from beatwatch.plans.geography.hotspots import (
     hotspot_centers,
@@ -13,7 +16,7 @@ from beatwatch.plans.geography.stations import station_seeded_hotspots
 from beatwatch.streaming.hotspots import hotspot_scoring_stream, online_hotspot_stream
 from beatwatch.streaming.runner import StreamOptions
 from tests import brute_force
-from tests.builders import at, incident, message, messages_at, write_tables
+from tests.builders import at, incident, message, messages_at, read_rows, write_tables
 from tests.checking import assert_rows, query
 
 DEGREES = ["latitude", "longitude"]
@@ -51,6 +54,17 @@ def test_five_good_hotspots_are_found(spark, place):
     assert cost_if_consistent(hotspots, points) <= 1.5 * best_cost(points, 5)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_busy_address_is_fitted_at_least_as_well_as_by_mllib(spark, town, source_of, seed):
+    at_one_address = incidents_at([(38.4, -96.65)] * 800)
+    source = source_of(incidents=read_rows(town, "incidents") + at_one_address)
+    points = points_of(source, "has_coordinates")[["lat", "lon"]]
+    features = array_to_vector(array("lat", "lon")).alias("features")
+    rival = KMeans(k=5, seed=seed).fit(spark.createDataFrame(points).select(features))
+    cost = cost_if_consistent(hotspot_table(spark, source, seed=seed).toPandas(), points)
+    assert cost <= 1.01 * min(rival.summary.trainingCost, best_cost(points, 5))
+
+
 def test_planted_blobs_are_found_in_a_csv_with_unusable_rows(spark, tmp_path, capsys):
     spots = [f"{lat + step},{lon - step}" for lat, lon in BLOBS for step in (-0.001, 0, 0, 0.001)]
     lines = ["Latitude,Longitude", *spots, "NaN,1", ",", "n/a,2"]
