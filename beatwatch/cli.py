@@ -72,14 +72,14 @@ def _job_list() -> str:
 
 
 def _add_common_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--source", help="folder or JDBC URL that holds the input tables")
+    command.add_argument("--source", help="folder or database URL that holds the input tables")
     command.add_argument(
         "--table",
         type=_named_location,
         action="append",
         default=[],
         metavar="NAME=LOCATION",
-        help="an input that lies elsewhere: a path, a JDBC URL or a kafka:// address",
+        help="an input that lies elsewhere: a path, a database URL or a kafka:// address",
     )
     command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print instead")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_METERS = 6_371_000
 AXES = ("x", "y", "z")
+# Two equal distances can come out this far apart in doubles.
+ROUNDING_METERS = 2e-8
 
 
 def position_in_space() -> dict[str, Column]:

@@ -77,11 +77,20 @@ def squared_distances(sites: Sequence[Sequence[float]], axes: Sequence[str] = DE
     return F.transform(site_array(sites), distance)
 
 
-def with_nearest(points: DataFrame, distances: Column, name: str = "cluster_id") -> DataFrame:
-    """Add the least of `distances` as `squared_distance`, and its first place in them, from 1."""
+def with_nearest(
+    points: DataFrame, squares: Column, name: str = "cluster_id", tie_margin: float = 0
+) -> DataFrame:
+    """Add the least of the `squares` as `squared_distance`, and its place among them, from 1.
+
+    Ties go to the first. Distances that differ by no more than `tie_margin` are tied.
+    """
+    place = "array_position(squares, squared_distance)"
+    if tie_margin:
+        is_tied = f"square -> sqrt(square) <= sqrt(squared_distance) + {tie_margin!r}D"
+        place = f"array_position(transform(squares, {is_tied}), true)"
     return (
-        points.withColumn("distances", distances)
-        .withColumn("squared_distance", F.array_min("distances"))
-        .withColumn(name, F.expr("int(array_position(distances, squared_distance))"))
-        .drop("distances")
+        points.withColumn("squares", squares)
+        .withColumn("squared_distance", F.array_min("squares"))
+        .withColumn(name, F.expr(f"int({place})"))
+        .drop("squares")
     )

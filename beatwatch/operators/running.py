@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from beatwatch.session import session_settings
 from beatwatch.workspace import checkpoint
 
 SLICE_ROWS = 500_000
@@ -21,6 +22,12 @@ SLICE_ROWS = 500_000
 SEQUENCE, RANGE, SLICE = "sequence_no", "range_no", "slice_no"
 SLICING = (RANGE, SLICE)
 
+# Spark merges ranges by their compressed size, and a flood of copies compresses to almost nothing.
+_MERGE_ONLY_TINY_RANGES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256KB",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+}
+
 
 def running(
     rows: DataFrame,
@@ -72,9 +79,11 @@ def sequenced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     The ranges are drawn by sampling, so the result is fixed by a checkpoint.
     """
     # Ranging by origin last keeps a flood of identical rows as spread out as it came in.
-    return checkpoint(
+    in_order = (
         rows.selectExpr("*", "spark_partition_id() AS origin")
         .repartitionByRange(*order, "origin")
         .sortWithinPartitions(*order)
         .selectExpr("* EXCEPT (origin)", f"monotonically_increasing_id() AS {SEQUENCE}")
     )
+    with session_settings(rows.sparkSession, _MERGE_ONLY_TINY_RANGES):
+        return checkpoint(in_order)

@@ -110,8 +110,10 @@ def alert_evidence(
     window = microseconds(rule.window_seconds)
     # In periods one window long, a window lies within its alert's period and the one before.
     period = f"unix_micros(arrived_at) - pmod(unix_micros(arrived_at), {window}L)"
-    windows = triggers.selectExpr(
+    stations = read_table(spark, source, "stations").select("district", "station_name")
+    windows = join_lookup(checkpoint(triggers), stations, ["district"], "left").selectExpr(
         "district",
+        "station_name",
         "message_id AS trigger_id",
         "arrived_at AS raised_at",
         f"explode(array({period}, {period} - {window}L)) AS period",
@@ -121,14 +123,13 @@ def alert_evidence(
         .where(f"unix_micros(raised_at) - unix_micros(arrived_at) BETWEEN 0 AND {window - 1}")
         .where("arrived_at < raised_at OR message_id <= trigger_id")
     )
-    evidence = in_window.groupBy("trigger_id", "district", "raised_at").agg(
+    evidence = in_window.groupBy("trigger_id", "district", "raised_at", "station_name").agg(
         F.expr("int(count(*)) AS event_count"),
         F.sort_array(F.collect_set("case_number")).alias("case_numbers"),
         F.mode(null_if_empty("primary_type"), deterministic=True).alias("top_type"),
     )
-    stations = read_table(spark, source, "stations").select("district", "station_name")
-    return evidence.join(stations, "district", "left").selectExpr(
-        "trigger_id AS message_id", "* EXCEPT (trigger_id)"
+    return evidence.selectExpr(
+        "trigger_id AS message_id", "* EXCEPT (trigger_id, station_name)", "station_name"
     )
 
 

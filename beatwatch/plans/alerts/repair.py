@@ -5,10 +5,12 @@ An alert is the same in both when its district and its time, to the microsecond,
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwatch.operators.alerts import from_log_entries
+from beatwatch.operators.alerts import from_log_entries, stable_id
 from beatwatch.operators.comparisons import counts_side_by_side
 from beatwatch.schemas import ALERT_LOGS, ALERTS, Table
 from beatwatch.sources.stores import Target, open_store
@@ -46,9 +48,9 @@ def restore_alerts_from_log(
 ) -> DataFrame:
     """Repair the alerts table with the alerts that only the log has, and return those.
 
-    The target's `alerts` gets all stored alerts unchanged, and the restored ones under ids above
-    the highest in use. The target may be the store that is being repaired. Documents without a
-    district or a time go to `unusable_alert_logs`.
+    The target's `alerts` gets all stored alerts unchanged, and the restored ones under unused ids.
+    The target may be the store that is being repaired. Documents without a district or a time go
+    to `unusable_alert_logs`.
     """
     store = open_store(spark, target)
     store.insert_missing(ALERTS, read_table(spark, source, "stored_alerts"))
@@ -60,7 +62,14 @@ def restore_alerts_from_log(
     once = logged.where(_IDENTIFIED).groupBy(*_IDENTITY).agg(first_entry)
     stored = alerts.select(*_IDENTITY).distinct()
     restored = checkpoint(once.join(stored, _IDENTITY, "left_anti").select(*_IDENTITY, "entry.*"))
-    first_free_id = (alerts.agg(F.max("alert_id")).first()[0] or 0) + 1
-    new_id = F.monotonically_increasing_id() + first_free_id
-    store.insert_missing(ALERTS, checkpoint(restored.withColumn("alert_id", new_id)))
+    store.insert_missing(ALERTS, _with_unused_ids(restored, alerts))
     return restored
+
+
+def _with_unused_ids(restored: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Hashed ids, which stay clear of the table's future serial numbers. A clash is drawn again."""
+    for attempt in count():
+        numbered = restored.withColumn("alert_id", stable_id(f"restored {attempt}"))
+        uses = counts_side_by_side(["alert_id"], old=alerts, new=numbered)
+        if uses.where("new > 0 AND old + new > 1").isEmpty():
+            return numbered

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from beatwatch.functions.sphere import AXES, position_in_space, surface_meters
+from beatwatch.functions.sphere import AXES, ROUNDING_METERS, position_in_space, surface_meters
 from beatwatch.operators.kmeans import FINE_TOLERANCE, MAX_ITERATIONS, refine, weighted_points
 from beatwatch.operators.places import DEGREES, map_points, squared_distances, with_nearest
 from beatwatch.sources.tables import Source, read_table, small_table
@@ -27,7 +27,7 @@ def nearest_station_load(spark: SparkSession, source: Source) -> DataFrame:
     stations = _located_stations(spark, source)
     points = map_points(read_table(spark, source, "incidents")).withColumns(position_in_space())
     distances = squared_distances([[station[axis] for axis in AXES] for station in stations], AXES)
-    assigned = with_nearest(points, distances, "station").select(
+    assigned = with_nearest(points, distances, "station", ROUNDING_METERS).select(
         "station",
         F.col("district").alias("filed_under"),
         surface_meters("squared_distance").alias("meters"),

@@ -1,4 +1,4 @@
-"""Where jobs keep their tables: a folder of Parquet tables, or a database reached over JDBC.
+"""Where jobs keep their tables: a folder of Parquet tables, a SQL database or MongoDB.
 
 Every write can be repeated. A job that was stopped is simply run again.
 """
@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import uuid
 from abc import ABC, abstractmethod
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -90,11 +91,14 @@ class JdbcStore(Store):
         super().__init__(spark)
         self.options = {"url": url, "numPartitions": "16", **options}
 
+    def load(self, name: str) -> DataFrame:
+        """A table with whatever columns it has."""
+        return self.spark.read.load(format="jdbc", dbtable=name, **self.options)
+
     def read(self, table: Table) -> DataFrame:
         # This creates the table if the database lacks it, and does nothing otherwise.
         self._writer(table, table.empty(self.spark)).save(mode="ignore")
-        rows = self.spark.read.load(format="jdbc", dbtable=table.name, **self.options)
-        return table.conform(rows)
+        return table.conform(self.load(table.name))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         self._writer(table, table.conform(rows)).save(mode="overwrite")
@@ -118,15 +122,48 @@ class JdbcStore(Store):
         return writer
 
 
+class MongoStore(Store):
+    """Collections in the MongoDB database that a URI names, through its Spark connector."""
+
+    FORMAT = "mongodb"
+
+    def __init__(self, spark: SparkSession, uri: str):
+        super().__init__(spark)
+        self.options = {"format": self.FORMAT, "connection.uri": uri}
+
+    def load(self, name: str) -> DataFrame:
+        """A collection with whatever fields it has."""
+        return self.spark.read.load(collection=name, **self.options)
+
+    def read(self, table: Table) -> DataFrame:
+        return self.spark.read.load(schema=table.ddl, collection=table.name, **self.options)
+
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
+        table.conform(rows).write.save(mode="overwrite", collection=table.name, **self.options)
+
+    def append(self, table: Table, rows: DataFrame, delivery: str) -> None:
+        # The connector replaces the document that has the same values in these fields.
+        writer = table.conform(rows).write.option("idFieldList", ",".join(table.key))
+        writer.save(mode="append", collection=table.name, **self.options)
+
+
+DATABASES = {"jdbc": JdbcStore, "mongodb": MongoStore, "mongodb+srv": MongoStore}
+
 Target = str | os.PathLike | Store | None
 
 
 def open_store(spark: SparkSession, target: Target) -> Store:
-    """The store at a folder or JDBC URL. Without a target, a new folder in the shared space."""
+    """The store at a folder or database URL. Without a target, a new shared folder."""
     if isinstance(target, Store):
         return target
     location = fresh_folder(spark, "output") if target is None else os.fspath(target)
-    return (JdbcStore if location.startswith("jdbc:") else FolderStore)(spark, location)
+    return open_database(spark, location) or FolderStore(spark, location)
+
+
+def open_database(spark: SparkSession, location: str) -> JdbcStore | MongoStore | None:
+    """The database at a URL, or nothing if the location is a path."""
+    kind = DATABASES.get(urlsplit(location).scheme)
+    return kind(spark, location) if kind else None
 
 
 def open_folder(spark: SparkSession, target: Target) -> FolderStore:

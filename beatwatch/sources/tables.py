@@ -1,7 +1,7 @@
 """Finding and reading a job's input tables.
 
 A job's `source` is a folder that holds each table under its name, as `incidents.parquet`,
-`incidents.csv` or a Parquet folder `incidents`; or a JDBC URL; or a mapping from table names to
+`incidents.csv` or a Parquet folder `incidents`; or a database URL; or a mapping from table names to
 their locations, in which the key `*` names the folder or database that has all the others.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from beatwatch.schemas import ALERTS
 from beatwatch.session import use_utc
 from beatwatch.sources import files
+from beatwatch.sources.stores import open_database
 
 Source = str | os.PathLike | Mapping[str, str]
 
@@ -53,7 +54,7 @@ def locate(spark: SparkSession, source: Source, name: str) -> str:
             raise FileNotFoundError(f"The source names no location for the table {name}")
         source = source["*"]
     root = os.fspath(source).rstrip("/")
-    if root.startswith("jdbc:"):
+    if open_database(spark, root):
         return root
     for entry in (f"{name}.parquet", f"{name}.csv", name, _WRITTEN_AS.get(name, name)):
         if files.exists(spark, f"{root}/{entry}"):
@@ -65,8 +66,8 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """An input table with all of its own columns, under the names and types that the jobs use."""
     use_utc(spark)
     location = locate(spark, source, name)
-    if location.startswith("jdbc:"):
-        rows = spark.read.jdbc(location, _WRITTEN_AS.get(name, name))
+    if database := open_database(spark, location):
+        rows = database.load(_WRITTEN_AS.get(name, name))
     elif is_csv(location):
         rows = read_csv(spark, location)
     else:

@@ -83,6 +83,8 @@ class KafkaTopic(Topic):
     The broker assigns ids and arrival times itself, and delivery is at least once.
     """
 
+    FORMAT = "kafka"
+
     def __init__(self, spark: SparkSession, address: str, start_at_latest: bool = False):
         self.spark = spark
         parts = urlsplit(address)
@@ -98,11 +100,12 @@ class KafkaTopic(Topic):
     def publish(self, messages: DataFrame, delivery: str | None = None) -> DataFrame:
         messages = checkpoint(messages)
         values = messages.selectExpr("payload AS value")
-        values.write.save(format="kafka", topic=self.name, **self.options)
+        values.write.save(format=self.FORMAT, mode="append", topic=self.name, **self.options)
         return messages
 
     def subscribe(self) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.load(format="kafka", **self.read_options))
+        records = self.spark.readStream.load(format=self.FORMAT, **self.read_options)
+        return from_kafka_records(records)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

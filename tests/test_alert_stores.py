@@ -56,3 +56,14 @@ def test_restoring_adds_each_lost_alert_once_under_a_new_id(spark, source_of, ta
     assert restore_alerts_from_log(spark, in_place, target).isEmpty()
     repaired = spark.read.parquet(f"{target}/alerts").selectExpr("least(alert_id, 41)", "raised_at")
     assert_rows(repaired, [(10, at(0)), (40, None), (41, at(5.5))])
+
+
+def test_a_restored_alert_never_takes_an_id_that_is_in_use(spark, source_of, tmp_path):
+    def ids_after_restoring(stored, target):
+        source = source_of(stored_alerts=stored, alert_logs=[log_entry("a", 5)])
+        restore_alerts_from_log(spark, source, target)
+        return {row.alert_id for row in spark.read.parquet(f"{target}/alerts").collect()}
+
+    [first_choice] = ids_after_restoring([], tmp_path / "first")
+    taken = [stored_alert(first_choice, 0), stored_alert(2**63 - 1, 1)]
+    assert len(ids_after_restoring(taken, tmp_path / "second")) == 3

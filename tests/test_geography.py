@@ -106,3 +106,11 @@ def test_the_nearest_station_is_found_along_the_surface(spark, source_of, monkey
     expected = [("east", None, 3, 1, meters, meters), ("north", None, 0, 0, None, None)]
     source = source_of(incidents=crimes, stations=stations)
     assert_rows(nearest_station_load(spark, source), expected)
+
+
+def test_crimes_midway_between_two_stations_go_to_the_first(spark, source_of):
+    sides = {"001": "-96.602", "002": "-96.6"}
+    stations = [dict(district=name, latitude="38.4", longitude=x) for name, x in sides.items()]
+    crimes = [incident(n, place=(38 + n / 50, -96.601)) for n in range(50)]
+    loads = nearest_station_load(spark, source_of(incidents=crimes, stations=stations))
+    assert_rows(loads.select("district", "crime_count"), [("001", 50), ("002", 0)])

@@ -70,13 +70,14 @@ def test_impossible_rules_are_refused(settings):
         BurstRule(**settings)
 
 
-def test_identical_rows_of_one_key_are_numbered_by_many_tasks(spark):
-    copies = spark.range(80_000, numPartitions=8).selectExpr("'007' AS district", "0 AS time")
-    with session_settings(spark, UNCOALESCED):
+@pytest.mark.parametrize(("size", "settings"), [(80_000, UNCOALESCED), (4_000_000, {})])
+def test_identical_rows_of_one_key_are_numbered_by_many_tasks(spark, size, settings):
+    copies = spark.range(size, numPartitions=8).selectExpr("'007' AS district", "0 AS time")
+    with session_settings(spark, settings):
         numbered = running.numbered(copies, ["district"], ["time"], "place").where("place > 0")
         assert fullest_task_share(numbered) < 0.3
     summary = numbered.selectExpr("min(place)", "max(place)", "count(DISTINCT place)")
-    assert_rows(summary, [(1, 80_000, 80_000)])
+    assert_rows(summary, [(1, size, size)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

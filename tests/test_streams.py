@@ -1,4 +1,4 @@
-"""The streams across batch boundaries, restarts and failures."""
+"""The streams across batch boundaries, restarts and failures. Damaged messages are made up."""
 
 import json
 import time
