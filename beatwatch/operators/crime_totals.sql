@@ -1,5 +1,5 @@
 -- Crimes, arrests and the rounded rate per type and per district.
--- Going through text rounds the shortest decimal form of the double, as Spark does.
+-- By way of text, it is the double's shortest decimal form that is rounded, as in Spark.
 SELECT
     dimension,
     label,

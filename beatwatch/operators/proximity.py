@@ -25,7 +25,9 @@ from beatwatch.operators.running import SEQUENCE, sequenced
 from beatwatch.workspace import checkpoint
 
 MAX_QUIET_MEMBERS = 128
-BLOCK_ROWS = 20_000
+# Blocks grow with the fullest cell, so that they meet few others, up to what a task can hold.
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 20_000, 1_000_000
+BLOCKS_PER_CELL = 64
 # A cell spans this many reaches along each axis and in time, so that a probe needs only a few.
 REACHES_PER_CELL = 4
 
@@ -76,7 +78,8 @@ def predecessor_groups(points: DataFrame, reach: Reach) -> DataFrame:
     """
     members, probes = _filed(points, reach)
     crowded = checkpoint(members.groupBy(*_CELL).count().where(f"count > {MAX_QUIET_MEMBERS}"))
-    if crowded.isEmpty():
+    fullest = crowded.agg(F.max("count")).first()[0]
+    if fullest is None:
         return _compared(probes.join(_as_neighbours(members), _CELL), reach)
 
     filed = join_lookup(stack([members, probes]), crowded, _CELL, "left")
@@ -84,7 +87,8 @@ def predecessor_groups(points: DataFrame, reach: Reach) -> DataFrame:
     # A quiet cell can still be probed by all the members of a crowded one next to it.
     neighbours = _as_neighbours(quiet.where("NOT is_probe"))
     pairs = salted_join(quiet.where("is_probe").drop("patch"), neighbours, _CELL)
-    return _compared(pairs, reach).unionByName(_in_crowds(crowds, reach))
+    block_rows = min(max(fullest // BLOCKS_PER_CELL, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+    return _compared(pairs, reach).unionByName(_in_crowds(crowds, reach, block_rows))
 
 
 def _filed(points: DataFrame, reach: Reach) -> tuple[DataFrame, DataFrame]:
@@ -124,11 +128,11 @@ def _compared(pairs: DataFrame, reach: Reach) -> DataFrame:
     )
 
 
-def _in_crowds(rows: DataFrame, reach: Reach) -> DataFrame:
+def _in_crowds(rows: DataFrame, reach: Reach, block_rows: int) -> DataFrame:
     """The predecessor groups among the members and probes of crowded cells."""
     ever_finer = [F.expr(_cube(reach.chord / parts)) for parts in (2, 8, 64)]
     order = [*_CELL, "is_probe", "patch", *ever_finer, "second", "incident_id"]
-    rows = sequenced(rows, order).withColumn("block", F.expr(f"{SEQUENCE} div {BLOCK_ROWS}"))
+    rows = sequenced(rows, order).withColumn("block", F.expr(f"{SEQUENCE} div {block_rows}"))
     meetings = checkpoint(_block_meetings(rows, reach))
 
     wholesale = meetings.where("is_settled").groupBy(*_CELL, "probe_block", "patch")
@@ -162,14 +166,15 @@ def _block_meetings(rows: DataFrame, reach: Reach) -> DataFrame:
         F.expr("count(*) AS size"),
     )
     boxes = checkpoint(boxes)
-    probes, members = boxes.where("is_probe").alias("p"), boxes.where("NOT is_probe").alias("m")
+    probes = boxes.where("is_probe").selectExpr(*_CELL, "struct(*) AS p")
+    members = boxes.where("NOT is_probe").selectExpr(*_CELL, "struct(*) AS m")
     least_gap = "greatest(p.min_{0} - m.max_{0}, m.min_{0} - p.max_{0}, 0D)"
     greatest_gap = "greatest(p.max_{0} - m.min_{0}, m.max_{0} - p.min_{0})"
     some_in_time = f"m.first < p.last AND m.last.second >= p.first.second - {reach.seconds}"
     all_in_time = f"m.last < p.first AND m.first.second >= p.last.second - {reach.seconds}"
     all_in_reach = f"m.patch IS NOT NULL AND {_is_within(greatest_gap, reach)}"
     return (
-        probes.join(members, _CELL)
+        join_lookup(probes, members, _CELL)
         .where(f"{some_in_time} AND {_is_within(least_gap, reach)}")
         .selectExpr(
             *_CELL,

@@ -63,7 +63,7 @@ class ArrestModel:
             F.expr("coalesce(sum(count * label), 0) AS arrests"),
             F.expr("coalesce(sum(count * (1 - label)), 0) AS others"),
         ]
-        by_type = examples.groupBy("primary_type").agg(*outcomes)
+        by_type = checkpoint(examples.groupBy("primary_type").agg(*outcomes))
         type_odds = by_type.selectExpr("primary_type", "(arrests + 1) / (others + 1) AS odds")
         totals = examples.agg(*outcomes).first()
         if min(totals) < MIN_EXAMPLES_PER_LABEL:
@@ -80,8 +80,8 @@ class ArrestModel:
             maxIter=50,
             tol=1e-4,
         )
-        pipeline = Pipeline(stages=[hasher, regression])
-        return cls(type_odds, pipeline.fit(_with_odds(examples, type_odds)))
+        correction = Pipeline(stages=[hasher, regression]).fit(_with_odds(examples, type_odds))
+        return cls(type_odds, correction)
 
     def score(self, incidents: DataFrame) -> DataFrame:
         """Add the `probability` of an arrest. Null and unseen values get no correction."""

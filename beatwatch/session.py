@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # A stream that runs for weeks would otherwise keep the checkpoints of every micro-batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch needs more generated classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -67,7 +67,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(cooldown, "MAX_UNSPLIT_LINKS", 5)
     monkeypatch.setattr(following, "MAX_LISTED_TIMES", 2)
     monkeypatch.setattr(proximity, "MAX_QUIET_MEMBERS", 4)
-    monkeypatch.setattr(proximity, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(proximity, "MIN_BLOCK_ROWS", 20)
     monkeypatch.setattr(block_search, "LEAF_MEMBERS", 3)
     monkeypatch.setattr(components, "EDGES_PER_CHUNK", 100)
     settings = {

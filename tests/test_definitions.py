@@ -19,6 +19,7 @@ SPLITTING_JOBS = [
     "burst_alert_stream",
     "contiguous_hot_zones",
     "cumulative_alert_stream",
+    "hot_cell_hit_rate",
     "load_incident_files",
     "near_repeat_incidents",
     "publish_crime_events",
