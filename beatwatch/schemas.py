@@ -45,8 +45,8 @@ class Table:
         return self._select(rows, absent)
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        """The table with no rows."""
-        return self._select(spark.range(0), set(self.columns)).limit(0)
+        """The table with no rows, in a form that lets the optimizer drop any join with it."""
+        return self._select(spark.range(0), set(self.columns)).where("false")
 
     def _select(self, rows: DataFrame, absent: set[str]) -> DataFrame:
         values = {name: "NULL" if name in absent else f"`{name}`" for name in self.columns}

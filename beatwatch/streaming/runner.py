@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from beatwatch.operators.frames import time_ranges
 from beatwatch.schemas import Table
@@ -20,6 +21,8 @@ from beatwatch.sources.topics import FolderTopic, open_topic
 
 log = logging.getLogger(__name__)
 
+WATCH_SECONDS = 30
+
 _EVICT_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
@@ -111,11 +114,15 @@ class StreamJob:
         `in_arrival_order` an archive is therefore fed to the query one span of time after another.
         """
         is_archive = isinstance(self.topic, FolderTopic) and self.options.every_seconds is None
-        if not (in_arrival_order and is_archive):
+        feed = FolderTopic(self.spark, f"{self.folder}/feed", whole_deliveries=True)
+        is_replay = in_arrival_order and is_archive
+        has_run = files.exists(self.spark, self.query_folder)
+        if has_run and is_replay != files.exists(self.spark, feed.path):
+            raise ValueError("A replay and a live run would count twice; use separate checkpoints")
+        if not is_replay:
             rows = transform(self._from_start(self.topic.subscribe()))
             self._consume(rows, handle, mode, settings or {})
             return
-        feed = FolderTopic(self.spark, f"{self.folder}/feed", whole_deliveries=True)
         waiting = feed.unpublished(self._from_start(self.topic.read()))
         spans = time_ranges(waiting, "arrived_at", self.options.replay_batches)
         for span in spans:
@@ -133,12 +140,20 @@ class StreamJob:
         with session_settings(self.spark, settings):
             query = writer.start(outputMode=mode, checkpointLocation=self.query_folder)
         try:
-            query.awaitTermination()
+            self._watch(query)
         finally:
             query.stop()
-        operators = (operator for step in query.recentProgress for operator in step.stateOperators)
-        if any(operator.numRowsDroppedByWatermark for operator in operators):
-            log.warning("%s got messages for closed windows; allow more lateness", self.name)
+
+    def _watch(self, query: StreamingQuery) -> None:
+        """Wait for the query to end, and warn whenever its watermark turns messages away."""
+        checked, has_ended = -1, False
+        while not has_ended:
+            has_ended = query.awaitTermination(WATCH_SECONDS)
+            for progress in query.recentProgress:
+                too_late = any(each.numRowsDroppedByWatermark for each in progress.stateOperators)
+                if too_late and progress.batchId > checked:
+                    log.warning("%s got messages for closed windows; raise its lateness", self.name)
+                    checked = progress.batchId
 
     def _from_start(self, messages: DataFrame) -> DataFrame:
         """Leave out what a folder held when the job first ran, if it is to start at the latest."""

@@ -70,6 +70,12 @@ def test_a_table_is_empty_until_written_and_then_replaced_whole(spark, store):
     assert_rows(store.replace(READINGS, readings(spark, (3, 1))), [(3, at(DAY))])
 
 
+@pytest.mark.parametrize("how", ["left_anti", "full"])
+def test_joining_an_unwritten_table_costs_nothing(spark, how):
+    joined = spark.range(3).join(READINGS.empty(spark), "id", how)
+    assert "Join" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_failed_replacement_leaves_the_old_table(spark, store):
     store.replace(READINGS, readings(spark, (1, 0)))
     failing = spark.range(1).selectExpr("id", "raise_error('simulated fault') AS taken_at")

@@ -161,6 +161,15 @@ def test_an_open_window_is_reported_but_stored_only_once_it_closes(spark, source
     assert spark.read.parquet(f"{target}/sliding_alerts").count() == 2
 
 
+def test_a_message_for_a_closed_window_is_warned_about(spark, source_of, target, caplog):
+    source = source_of(crime_events=messages_at([5000]))
+    sliding_window_alert_stream(spark, source, target, options=ONE_BATCH)
+    assert "closed windows" not in caplog.text
+    write_tables(source, crime_events=[message(1, 0)])
+    sliding_window_alert_stream(spark, source, target, options=ONE_BATCH)
+    assert "closed windows" in caplog.text
+
+
 def test_an_open_session_goes_on_after_a_restart(spark, source_of, target):
     def run():
         settings = dict(min_events=2, options=ONE_BATCH)
@@ -227,3 +236,10 @@ def test_a_stream_can_keep_running(spark, source_of, target):
             for running in spark.streams.active:
                 running.stop()
     assert_rows(following.result().select("message_id"), [(4,), (7,), (9,)])
+
+
+def test_a_replayed_archive_is_not_read_again_as_a_live_topic(spark, source_of, target):
+    source = source_of(crime_events=messages_at(BURST))
+    window_breach_stream(spark, source, target, options=ONE_BATCH)
+    with pytest.raises(ValueError, match="separate checkpoints"):
+        window_breach_stream(spark, source, target, options=StreamOptions(every_seconds=1))
