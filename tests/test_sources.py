@@ -58,6 +58,13 @@ def test_a_mapping_can_place_single_tables_elsewhere(spark, source_of, town):
         read_table(spark, source, "weather")
 
 
+def test_an_older_alerts_table_is_read_under_the_current_names(spark):
+    database = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    small_table(spark, [(1, at(0))], "id int, timestamp timestamp").write.jdbc(database, "alerts")
+    alerts = read_table(spark, database, "stored_alerts")
+    assert_rows(alerts.select("alert_id", "raised_at"), [(1, at(0))])
+
+
 def test_times_are_read_as_utc_whatever_the_session_was_set_to(spark, source_of):
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         events = read_table(spark, source_of(crime_events=messages_at([0])), "crime_events")
