@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', 'fault')"""
-_PUBLISHED_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_PUBLISHED_JSON = {"ignoreNullFields": "false", "timestampFormat": ISO_TIME_FORMAT}
+# Drawn anew in every process, so that no sender can know it.
+_SEAL = f"s{secrets.token_hex(8)}"
 
 
 def json_object(text: str, fields: Iterable[str]) -> Column:
@@ -17,13 +22,17 @@ def json_object(text: str, fields: Iterable[str]) -> Column:
 
     Left to itself, `from_json` overlooks whatever follows the first value and salvages what it can
     of a damaged one. The text is therefore parsed as the first of a pair, where anything left over
-    is a fault, and any fault is fatal.
+    is a fault, and any fault is fatal. The pair's name and its second member are a secret, so a
+    text that closes the pair early, or opens another, is found out.
     """
-    members = ", ".join(f"`{name}`: string" for name in fields)
-    schema = f"pair array<struct<{members}>>, fault string"
-    wrapped = f"""concat('{{"pair":[', {text}, ',{{}}]}}')"""
-    # The lambda gives the outcome a name, so that it is parsed once and looked at three times.
-    checked = "parsed -> if(parsed.fault IS NULL AND size(parsed.pair) = 2, parsed.pair[0], NULL)"
+    names = list(fields)
+    members = ", ".join(f"`{name}`: string" for name in names)
+    schema = f"{_SEAL} array<struct<{members}>>, fault string"
+    wrapped = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{names[0]}":"{_SEAL}"}}]}}')"""
+    pair = f"parsed.{_SEAL}"
+    is_whole = f"size({pair}) = 2 AND get({pair}, 1).`{names[0]}` = '{_SEAL}'"
+    # The lambda gives the outcome a name, so that it is parsed once and looked at several times.
+    checked = f"parsed -> if(parsed.fault IS NULL AND {is_whole}, {pair}[0], NULL)"
     return F.expr(f"transform(array(from_json({wrapped}, '{schema}', {_STRICT})), {checked})[0]")
 
 
