@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.places import DEGREES, with_nearest
-from beatwatch.operators.seeding import starting_centres
+from beatwatch.operators.seeding import SUMMARY_CELLS, starting_centres
 from beatwatch.workspace import checkpoint
 
 # The task functions travel with the job, so executors need not have this package installed.
@@ -53,14 +53,19 @@ def weighted_points(points: DataFrame, *keys: str) -> DataFrame:
 
 
 def fit_clusters(
-    points: DataFrame, sizes: Sequence[int], seed: int, tolerance: float = BLOCK_TOLERANCE
+    points: DataFrame,
+    sizes: Sequence[int],
+    seed: int,
+    tolerance: float = BLOCK_TOLERANCE,
+    summary_cells: int = SUMMARY_CELLS,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> dict[int, list[Cluster]]:
     """For each k in `sizes`, the k clusters of the weighted points, from south to north.
 
     There are fewer than k only with fewer distinct points. All fits share every pass.
     """
-    starts = dict(sorted(starting_centres(points, [], sizes, seed).collect()))
-    fits, _ = refine(points, list(starts.values()), tolerance=tolerance)
+    starts = dict(sorted(starting_centres(points, [], sizes, seed, summary_cells).collect()))
+    fits, _ = refine(points, list(starts.values()), max_iterations, tolerance)
     centres = [sorted(cluster.mean for cluster in fit if cluster.weight) for fit in fits]
     return {k: [] for k in sizes} | dict(zip(starts, assign(points, centres)))
 
@@ -121,7 +126,9 @@ def _partition_sums(
         yield pa.record_batch(labels | dict(zip(_SUMS, totals)))
 
 
-def fit_each_group(points: DataFrame, key: str, k: int, seed: int) -> DataFrame:
+def fit_each_group(
+    points: DataFrame, key: str, k: int, seed: int, summary_cells: int = SUMMARY_CELLS
+) -> DataFrame:
     """Cluster the weighted points of every non-null key, all keys in the same passes.
 
     Gives the key, `cluster_id` from south to north, the centre's `latitude` and `longitude`, and
@@ -132,7 +139,7 @@ def fit_each_group(points: DataFrame, key: str, k: int, seed: int) -> DataFrame:
     weight = F.sum("weight")
     mean = F.array(*(F.sum(F.col(axis) * F.col("weight")) / weight for axis in DEGREES))
 
-    models = starting_centres(points, [key], [k], seed).drop("k")
+    models = starting_centres(points, [key], [k], seed, summary_cells).drop("k")
     for _ in range(MAX_ITERATIONS):
         nearest = with_nearest(join_lookup(points, models, [key]), squares)
         members = nearest.groupBy(key, "cluster_id", *centre)

@@ -15,17 +15,20 @@ GROWTH = 8
 RADII = tuple(2.0**-12 * GROWTH**step for step in range(8))
 
 
-def nearest_labels(places: DataFrame, examples: DataFrame, label: str) -> DataFrame:
+def nearest_labels(
+    places: DataFrame, examples: DataFrame, label: str, squares_per_radius: int = 8
+) -> DataFrame:
     """Give each distinct `latitude`, `longitude` in `places` the `label` of its nearest example.
 
     The search widens until it finds one. At each radius, examples with one label that share a
-    square an eighth of the radius wide stand in for each other. That bounds the work per place
-    and can only confuse examples that are almost equally near. Ties go to the commoner label.
-    The label is null only if there are no examples.
+    square, of which `squares_per_radius` span the radius, are replaced by their midpoint. That
+    bounds the work per place and can only confuse examples that are almost equally near. Ties go to
+    the commoner label. The label is null only if there are no examples.
     """
     waiting, settled = places.select(*DEGREES).distinct(), []
     for radius in RADII:
-        searched = checkpoint(_search(waiting, examples, label, radius))
+        square_width = radius / squares_per_radius
+        searched = checkpoint(_search(waiting, examples, label, radius, square_width))
         waiting = searched.where(F.isnull(label))
         settled.append(searched.where(F.isnotnull(label)))
         if waiting.isEmpty():
@@ -33,10 +36,12 @@ def nearest_labels(places: DataFrame, examples: DataFrame, label: str) -> DataFr
     return stack([*settled, waiting])
 
 
-def _search(places: DataFrame, examples: DataFrame, label: str, radius: float) -> DataFrame:
+def _search(
+    places: DataFrame, examples: DataFrame, label: str, radius: float, square_width: float
+) -> DataFrame:
     """Every place with the label of its nearest example within `radius`, else null."""
     cell = [f"floor({axis} / {radius!r}D) AS {name}" for axis, name in zip(DEGREES, CELL)]
-    square = [F.expr(f"floor({axis} / {radius / GROWTH!r}D)") for axis in DEGREES]
+    square = [F.expr(f"floor({axis} / {square_width!r}D)") for axis in DEGREES]
     probes = in_surrounding_cells(places.selectExpr(*DEGREES, *cell))
     wanted_cells = probes.select(*CELL).distinct()
     nearby = join_lookup(examples.selectExpr("*", *cell), wanted_cells, CELL, "left_semi")

@@ -23,7 +23,7 @@ from beatwatch.operators.places import DEGREES
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_SUMMARY_CELLS = 4096
+SUMMARY_CELLS = 4096
 # Cell widths in degrees, from about a centimetre upwards. Zero leaves the points as they are.
 CELL_WIDTHS = (0.0, *(3.0**power for power in range(-14, 5)))
 ATTEMPTS = 10
@@ -31,24 +31,25 @@ MAX_STEPS = 50
 
 
 def starting_centres(
-    points: DataFrame, keys: Sequence[str], sizes: Sequence[int], seed: int
+    points: DataFrame, keys: Sequence[str], sizes: Sequence[int], seed: int, cells: int
 ) -> DataFrame:
     """One row per key and `k` in `sizes`, with `centres` as sorted [latitude, longitude] pairs.
 
     `points` have a positive `weight`. A group with fewer than k distinct points gets one centre at
-    each. The result does not depend on how the points are partitioned.
+    each. The result does not depend on how the points are partitioned. Above about `cells` distinct
+    points, the starts are chosen on a coarser grid.
     """
-    summary = _grid_summary(points, keys).withColumn("k", F.explode(F.lit(list(sizes))))
+    summary = _grid_summary(points, keys, cells).withColumn("k", F.explode(F.lit(list(sizes))))
     fit = [*keys, "k"]
     schema = f"{summary.select(*fit).schema.toDDL()}, centres array<array<double>>"
     groups = spread_groups(summary, fit)
     return groups.applyInArrow(lambda cells: _best_start(cells, fit, seed), schema)
 
 
-def _grid_summary(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _grid_summary(points: DataFrame, keys: Sequence[str], cells: int) -> DataFrame:
     """Each group's weighted cell centroids, on the finest grid where it fills few enough cells."""
     candidates = (
-        f"if(approx_count_distinct({_cell(width)}, 0.15) <= {MAX_SUMMARY_CELLS}, {width}, NULL)"
+        f"if(approx_count_distinct({_cell(width)}, 0.15) <= {cells}, {width}, NULL)"
         for width in (f"{degrees!r}D" for degrees in CELL_WIDTHS)
     )
     always_fits = "max(greatest(abs(latitude), abs(longitude))) / 16"

@@ -1,4 +1,7 @@
-"""Crime hotspots by k-means. Repeats count, and clusters are numbered from south to north."""
+"""Crime hotspots by k-means. Repeats count, and clusters are numbered from south to north.
+
+Every fit chooses its start on a grid of about `summary_cells` cells and is refined on all points.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 
 from beatwatch.operators.kmeans import FINE_TOLERANCE, fit_clusters, fit_each_group, weighted_points
 from beatwatch.operators.places import DEGREES, finite_points, map_points
+from beatwatch.operators.seeding import SUMMARY_CELLS
 from beatwatch.schemas import HOTSPOTS
 from beatwatch.sources.console import preview
 from beatwatch.sources.stores import Target, open_store
@@ -15,13 +19,19 @@ from beatwatch.workspace import cached
 
 
 def hotspot_centers(
-    spark: SparkSession, source: Source, target: Target = None, *, k: int = 5, seed: int = 42
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    k: int = 5,
+    seed: int = 42,
+    summary_cells: int = SUMMARY_CELLS,
 ) -> DataFrame:
     """Find the city's hotspots, and print their centres and the number of points behind them.
 
     The unrounded centres are stored in `hotspots`.
     """
-    hotspots = hotspot_table(spark, source, target, k=k, seed=seed)
+    hotspots = hotspot_table(spark, source, target, k=k, seed=seed, summary_cells=summary_cells)
     centres = hotspots.select(
         "cluster_id",
         *(F.round(axis, 6).alias(axis) for axis in DEGREES),
@@ -32,26 +42,40 @@ def hotspot_centers(
 
 
 def hotspot_table(
-    spark: SparkSession, source: Source, target: Target = None, *, k: int = 5, seed: int = 42
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    k: int = 5,
+    seed: int = 42,
+    summary_cells: int = SUMMARY_CELLS,
 ) -> DataFrame:
     """Rebuild `hotspots`: the k-means centres and the number of crimes nearest to each."""
-    hotspots = find_hotspots(read_table(spark, source, "incidents"), k, seed)
+    hotspots = find_hotspots(read_table(spark, source, "incidents"), k, seed, summary_cells)
     return open_store(spark, target).replace(HOTSPOTS, hotspots)
 
 
-def find_hotspots(incidents: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
+def find_hotspots(
+    incidents: DataFrame, k: int = 5, seed: int = 42, summary_cells: int = SUMMARY_CELLS
+) -> DataFrame:
     """The rows of the `hotspots` table.
 
     Any finite coordinates count. Placeholders at (0, 0) therefore show as a hotspot of their own.
     """
     with cached(weighted_points(finite_points(incidents))) as points:
-        clusters = fit_clusters(points, [k], seed, FINE_TOLERANCE)[k]
+        clusters = fit_clusters(points, [k], seed, FINE_TOLERANCE, summary_cells)[k]
     rows = [(index + 1, *each.centre, int(each.weight)) for index, each in enumerate(clusters)]
     return small_table(incidents.sparkSession, rows, HOTSPOTS.ddl)
 
 
 def hotspot_count_selection(
-    spark: SparkSession, source: Source, *, min_k: int = 2, max_k: int = 10, seed: int = 42
+    spark: SparkSession,
+    source: Source,
+    *,
+    min_k: int = 2,
+    max_k: int = 10,
+    seed: int = 42,
+    summary_cells: int = SUMMARY_CELLS,
 ) -> DataFrame:
     """Fit hotspots for a range of k and give each cluster's cost, to choose how many to use.
 
@@ -59,7 +83,7 @@ def hotspot_count_selection(
     falling steeply. A k above the number of distinct points is left out.
     """
     with cached(weighted_points(map_points(read_table(spark, source, "incidents")))) as points:
-        fits = fit_clusters(points, range(min_k, max_k + 1), seed)
+        fits = fit_clusters(points, range(min_k, max_k + 1), seed, summary_cells=summary_cells)
     rows = [
         (k, index + 1, *each.centre, int(each.weight), each.cost)
         for k, clusters in fits.items()
@@ -71,11 +95,16 @@ def hotspot_count_selection(
 
 
 def hotspots_by_type(
-    spark: SparkSession, source: Source, *, k: int = 5, seed: int = 42
+    spark: SparkSession,
+    source: Source,
+    *,
+    k: int = 5,
+    seed: int = 42,
+    summary_cells: int = SUMMARY_CELLS,
 ) -> DataFrame:
     """Find hotspots separately for every crime type."""
     incidents = read_table(spark, source, "incidents").where("primary_type IS NOT NULL")
     with cached(weighted_points(map_points(incidents), "primary_type")) as points:
-        clusters = fit_each_group(points, "primary_type", k, seed)
+        clusters = fit_each_group(points, "primary_type", k, seed, summary_cells)
     type_points = F.sum("weight").over(Window.partitionBy("primary_type")).alias("type_points")
     return clusters.select("*", type_points).withColumnRenamed("weight", "crime_count")

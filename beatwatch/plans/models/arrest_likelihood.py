@@ -30,8 +30,6 @@ TRAITS = (*TEXT_TRAITS, *TIME_TRAITS)
 HASHED_FEATURES = 2**14
 # The log-odds by which a trait is expected to matter before any data is seen.
 TYPICAL_EFFECT = 0.25
-# With fewer arrests, or fewer other cases, than this, the rates by type are not corrected.
-MIN_EXAMPLES_PER_LABEL = 50
 MIN_PROBABILITY = 1e-6
 
 
@@ -49,7 +47,7 @@ def arrest_likelihood_model(spark: SparkSession, source: Source) -> DataFrame:
 
 @dataclass(frozen=True)
 class ArrestModel:
-    """Smoothed arrest odds by crime type, and the regression that corrects them."""
+    """Smoothed arrest odds by crime type, and their correction if both labels occur."""
 
     type_odds: DataFrame
     correction: PipelineModel | None
@@ -66,7 +64,7 @@ class ArrestModel:
         by_type = checkpoint(examples.groupBy("primary_type").agg(*outcomes))
         type_odds = by_type.selectExpr("primary_type", "(arrests + 1) / (others + 1) AS odds")
         totals = examples.agg(*outcomes).first()
-        if min(totals) < MIN_EXAMPLES_PER_LABEL:
+        if not (totals.arrests and totals.others):
             return cls(type_odds, None)
 
         hasher = FeatureHasher(

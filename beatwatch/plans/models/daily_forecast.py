@@ -24,27 +24,43 @@ PRIOR_CRIMES = 250
 ONE_OFF_FACTOR = 10
 
 
-def district_daily_forecast(spark: SparkSession, source: Source) -> DataFrame:
-    """Forecast the last four weeks from the days before them, next to what really happened."""
+def district_daily_forecast(
+    spark: SparkSession,
+    source: Source,
+    *,
+    level_days: int = YEAR_DAYS,
+    one_off_factor: float = ONE_OFF_FACTOR,
+) -> DataFrame:
+    """Forecast the last four weeks from the days before them, next to what really happened.
+
+    A district's level leans on its last `level_days`. A day with over `one_off_factor` times the
+    crimes of the days around it is learnt from as an ordinary one.
+    """
     daily = checkpoint(daily_counts(read_table(spark, source, "incidents")))
     last_day = daily.agg(F.max("crime_day")).first()[0] or date.today()
-    forecasts = forecast_days(daily, last_day - timedelta(days=HORIZON_DAYS - 1))
+    start = last_day - timedelta(days=HORIZON_DAYS - 1)
+    forecasts = forecast_days(daily, start, level_days, one_off_factor)
     return forecasts.join(daily, ["district", "crime_day"], "left").selectExpr(
         "district", "crime_day", "coalesce(crime_count, 0) AS actual_count", "forecast"
     )
 
 
-def forecast_days(daily: DataFrame, start: date) -> DataFrame:
+def forecast_days(
+    daily: DataFrame,
+    start: date,
+    level_days: int = YEAR_DAYS,
+    one_off_factor: float = ONE_OFF_FACTOR,
+) -> DataFrame:
     """A `forecast` for each district and `crime_day` of the four weeks from `start`.
 
     Only the counts of days before `start` are used.
     """
-    history = checkpoint(_history(daily, start))
+    history = checkpoint(_history(daily, start, one_off_factor))
     districts = daily.select("district").distinct()
     parts = (
         districts.withColumn("day", F.expr(f"explode(sequence(0, {HORIZON_DAYS - 1}))"))
         .selectExpr("*", "day % 7 AS weekday", "day div 7 AS week")
-        .join(_levels(history), "district", "left")
+        .join(_levels(history, level_days), "district", "left")
         .join(_weekday_factors(history), ["district", "weekday"], "left")
         .join(_season_factors(history), "week", "left")
     )
@@ -55,7 +71,7 @@ def forecast_days(daily: DataFrame, start: date) -> DataFrame:
     )
 
 
-def _history(daily: DataFrame, start: date) -> DataFrame:
+def _history(daily: DataFrame, start: date, one_off_factor: float) -> DataFrame:
     """Past `crimes` by `day`, -1 being the last.
 
     A day that dwarfs all others around it is a one-off, such as a backlog filed under one date. It
@@ -67,14 +83,14 @@ def _history(daily: DataFrame, start: date) -> DataFrame:
     return past.withColumn("ordinary", F.expr(f"coalesce({ordinary}, 1)")).select(
         "district",
         "day",
-        F.expr(f"if(crime_count > {ONE_OFF_FACTOR} * ordinary, ordinary, crime_count) AS crimes"),
+        F.expr(f"if(crime_count > {one_off_factor} * ordinary, ordinary, crime_count) AS crimes"),
         past.agg(-F.min("day")).scalar().alias("known_days"),
     )
 
 
-def _levels(history: DataFrame) -> DataFrame:
+def _levels(history: DataFrame, level_days: int) -> DataFrame:
     """Crimes a day: the last four weeks, leaning on the district's yearly share of the city's."""
-    last_year = history.where(f"day >= {-YEAR_DAYS}")
+    last_year = history.where(f"day >= {-level_days}")
     sums = last_year.groupBy("district", "known_days").agg(
         F.expr(f"sum(if(day >= {-HORIZON_DAYS}, crimes, 0)) AS recent"),
         F.expr("sum(crimes) AS yearly"),

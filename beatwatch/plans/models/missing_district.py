@@ -16,15 +16,18 @@ from beatwatch.workspace import checkpoint
 WELL_FORMED_DISTRICT = r"^[0-9]{3}\z"
 
 
-def infer_missing_district(spark: SparkSession, source: Source) -> DataFrame:
+def infer_missing_district(
+    spark: SparkSession, source: Source, *, squares_per_radius: int = 8
+) -> DataFrame:
     """Give each incident without a district that of the nearest incident that has a proper one.
 
-    Nearest neighbours follow borders of any shape and need no map of them.
+    Nearest neighbours follow borders of any shape and need no map of them. The search sees the
+    map in squares, `squares_per_radius` to its current radius; more are finer and slower.
     """
     incidents = read_table(spark, source, "incidents")
     points = checkpoint(map_points(current_incidents(incidents, "district", *DEGREES)))
     labelled = points.where(F.col("district").rlike(WELL_FORMED_DISTRICT))
     examples = labelled.selectExpr(*DEGREES, "district AS inferred_district")
     unfiled = points.where(~is_filled("district")).select("incident_id", *DEGREES)
-    districts = nearest_labels(unfiled, examples, "inferred_district")
+    districts = nearest_labels(unfiled, examples, "inferred_district", squares_per_radius)
     return join_lookup(unfiled, districts, DEGREES).select(*unfiled.columns, "inferred_district")

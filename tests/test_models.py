@@ -100,3 +100,15 @@ def test_a_district_is_found_at_any_distance_if_there_is_one(spark, source_of, k
     far_away = incident(1, place=(-89, -179), district=known)
     source = source_of(incidents=[far_away, incident(2, place=(89, 179), district=None)])
     assert_rows(infer_missing_district(spark, source), [(2, 89.0, 179.0, inferred)])
+
+
+def test_a_few_arrests_are_enough_to_learn_where_they_happen(spark, source_of):
+    def case(number):
+        arrested = number % 300 == 0
+        place = "AIRPORT" if arrested else "STREET"
+        second = 0 if number >= 12_000 else -DAY
+        return incident(number, second, arrest=str(arrested).lower(), location_description=place)
+
+    source = source_of(incidents=map(case, range(15_000)))
+    scored = arrest_likelihood_model(spark, source).toPandas()
+    assert log_loss(scored.label, scored.probability) < 0.8 * log_loss(scored.label, 41 / 12_002)
