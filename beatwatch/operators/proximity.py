@@ -132,7 +132,8 @@ def _in_crowds(rows: DataFrame, reach: Reach, block_rows: int) -> DataFrame:
     """The predecessor groups among the members and probes of crowded cells."""
     ever_finer = [F.expr(_cube(reach.chord / parts)) for parts in (2, 8, 64)]
     order = [*_CELL, "is_probe", "patch", *ever_finer, "second", "incident_id"]
-    rows = sequenced(rows, order).withColumn("block", F.expr(f"{SEQUENCE} div {block_rows}"))
+    rows, _ = sequenced(rows, order)
+    rows = rows.withColumn("block", F.expr(f"{SEQUENCE} div {block_rows}"))
     meetings = checkpoint(_block_meetings(rows, reach))
 
     wholesale = meetings.where("is_settled").groupBy(*_CELL, "probe_block", "patch")

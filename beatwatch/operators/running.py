@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from beatwatch.session import session_settings
-from beatwatch.workspace import checkpoint
+from beatwatch.workspace import measured_checkpoint
 
 SLICE_ROWS = 500_000
 
@@ -40,8 +40,9 @@ def running(
     The aggregate must be one that can be applied to its own results: `F.sum`, `F.min` or `F.max`.
     Null is a key like any other. Rows that tie in `order` are taken one after the other.
     """
+    in_order, ranges = sequenced(rows, [*keys, *order])
     # Above its 33 lowest bits, a monotonically increasing id is the partition it was made in.
-    sliced = sequenced(rows, [*keys, *order]).selectExpr(
+    sliced = in_order.selectExpr(
         "*", f"int({SEQUENCE} >> 33) AS {RANGE}", f"{SEQUENCE} div {SLICE_ROWS} AS {SLICE}"
     )
     aggregates = {name: aggregate(name) for name, aggregate in measures.items()}
@@ -54,7 +55,7 @@ def running(
     brought_forward = totals.withColumns(over(Window.partitionBy(*keys).orderBy(SLICE), -1))
     return (
         sliced.unionByName(brought_forward, allowMissingColumns=True)
-        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), RANGE)
+        .repartitionById(ranges, RANGE)
         .withColumns(over(within_slice(keys), Window.currentRow))
         .where(f"{SEQUENCE} IS NOT NULL")
     )
@@ -73,10 +74,10 @@ def within_slice(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*SLICING, *keys).orderBy(SEQUENCE)
 
 
-def sequenced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sequenced(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
     """Sort the rows into even ranges and add a `sequence_no` that rises, with gaps between ranges.
 
-    The ranges are drawn by sampling, so the result is fixed by a checkpoint.
+    The ranges are drawn by sampling, so a checkpoint fixes them. Also returns their number.
     """
     # Ranging by origin last keeps a flood of identical rows as spread out as it came in.
     in_order = (
@@ -86,4 +87,5 @@ def sequenced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         .selectExpr("* EXCEPT (origin)", f"monotonically_increasing_id() AS {SEQUENCE}")
     )
     with session_settings(rows.sparkSession, _MERGE_ONLY_TINY_RANGES):
-        return checkpoint(in_order)
+        in_order, last = measured_checkpoint(in_order, F.max(SEQUENCE))
+    return in_order, ((last or 0) >> 33) + 1

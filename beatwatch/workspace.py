@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from beatwatch.session import session_settings
 
@@ -40,6 +40,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+    """Like `checkpoint`, with an aggregate that is taken on the way instead of in a further job."""
+    observation = Observation()
+    return checkpoint(rows.observe(observation, measure.alias("value"))), observation.get["value"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for several passes. They keep their lineage, so lost blocks are recomputed."""
