@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatwatch.operators.frames import top
 from beatwatch.operators.incidents import current_incidents
 from beatwatch.operators.joins import join_lookup
-from beatwatch.operators.running import numbered, running
+from beatwatch.operators.running import numbered
 from beatwatch.schemas import EXPORT_COLUMNS
 from beatwatch.sources.stores import Target, open_folder
 from beatwatch.sources.tables import Source, read_table
@@ -28,11 +29,7 @@ def sample_first_incidents(
     The CSV is a folder whose headered parts, in name order, hold the rows in order.
     """
     incidents = read_table(spark, source, "incidents").select(*SAMPLE_HEADINGS.values())
-    versions = _leading_rows(incidents, size).groupBy(*incidents.columns).count()
-    placed = running(versions.selectExpr("*", "count AS so_far"), [], _EXPORT_ORDER, so_far=F.sum)
-    positions = f"explode(sequence(int(so_far - count + 1), int(least(so_far, {size}))))"
-    first = placed.where(f"so_far - count < {size}")
-    sample = checkpoint(first.selectExpr(f"{positions} AS position", *incidents.columns))
+    sample = checkpoint(top(_leading_rows(incidents, size), size, *_EXPORT_ORDER))
     sample.orderBy("position").drop("position").toDF(*SAMPLE_HEADINGS).write.csv(
         open_folder(spark, target).path("incident_sample.csv"),
         mode="overwrite",
