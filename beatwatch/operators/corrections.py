@@ -1,66 +1,76 @@
-"""Crime totals that are kept up step by step while later records correct earlier ones."""
+"""Changes to crime totals from a stream in which later reports correct earlier ones.
+
+Spark's own aggregations cannot say what a changed value replaced, so this is a state function. It
+is called for a block of cases whose numbers differ only in the last two characters. A block stays
+small, and since case numbers are issued in sequence it saves most of the calls.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+import sys
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from beatwatch.functions.measures import arrest_rate
-from beatwatch.operators.frames import latest, stack
-from beatwatch.operators.incidents import summed_totals
-from beatwatch.schemas import Table
-from beatwatch.sources.step_state import StepState
+# The task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STEPS_PER_SNAPSHOT = 32
+_REPORT = ["micros", "message_id", "crime_type", "arrested"]
 
 
-class CorrectedTotals:
-    """Crimes and arrests per group, counting each record once, as its newest version tells it.
+def case_corrections(reports: DataFrame) -> DataFrame:
+    """What each micro-batch adds to, or takes from, a type's `total_crimes` and `total_arrests`.
 
-    `key`, `version` and `groups` give column names with their types; records also have the boolean
-    `arrested`. A step writes only the records it brings. It looks up their previous versions, takes
-    those out of their groups and puts the newest ones in. See `StepState` for repeating a step.
+    `reports` is a stream of `case_number`, `arrived_at`, `message_id`, `crime_type` and `arrested`.
+    Each case counts once, as its latest report tells it.
     """
+    reports = reports.selectExpr(
+        "left(case_number, length(case_number) - 2) AS block",
+        "case_number",
+        "unix_micros(arrived_at) AS micros",
+        *_REPORT[1:],
+    )
+    return (
+        reports.mapInPandas(_latest_of_each_case, reports.schema)
+        .groupBy("block")
+        .applyInPandasWithState(
+            _correct,
+            "crime_type string, total_crimes bigint, total_arrests bigint",
+            "cases string",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key: Mapping[str, str],
-        version: Mapping[str, str],
-        groups: Mapping[str, str],
-    ):
-        self.key, self.version, self.groups = list(key), list(version), list(groups)
-        records = Table("records", {**key, **version, **groups, "arrested": "boolean"})
-        totals = Table("totals", {**groups, "total_crimes": "bigint", "total_arrests": "bigint"})
-        self.records = StepState(spark, folder, records, STEPS_PER_SNAPSHOT)
-        self.totals = StepState(spark, folder, totals)
 
-    def apply(self, step: int, records: DataFrame) -> DataFrame:
-        """Absorb a step's records and return the totals of all groups that are not empty."""
-        known = self.records.before(step)
-        records = self.records.table.conform(records)
-        if self.records.is_snapshot(step):
-            records = records.unionByName(known)
-        brought = self.records.save(step, latest(records, self.key, self.version))
-        changes = self._changes(known.join(brought, self.key, "left_semi"), brought)
-        totals = summed_totals(self.totals.before(step).unionByName(changes), *self.groups)
-        stored = self.totals.save(step, totals.where("total_crimes > 0"))
-        return stored.withColumn("arrest_rate", arrest_rate())
+def _latest_of_each_case(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thin the reports before the shuffle, so that a much-reported case does not fill one task."""
+    for chunk in chunks:
+        yield chunk.sort_values(_REPORT[:2]).drop_duplicates("case_number", keep="last")
 
-    def _changes(self, known: DataFrame, brought: DataFrame) -> DataFrame:
-        """A row of -1 for each version that is superseded, and of +1 for each that takes over."""
-        record = F.struct(*self.version, *self.groups, "arrested")
-        versions = stack([known.withColumn("old", record), brought.withColumn("new", record)])
-        newest = (F.max(side).alias(side) for side in ("old", "new"))
-        pairs = versions.groupBy(*self.key).agg(*newest)
-        moves = pairs.where("old IS NULL OR new > old").selectExpr(
-            "stack(2, old, -1L, new, 1L) AS (record, change)"
-        )
-        return moves.where("record IS NOT NULL").selectExpr(
-            *(f"record.{name}" for name in self.groups),
-            "change AS total_crimes",
-            "if(record.arrested, change, 0) AS total_arrests",
-        )
+
+def _correct(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    cases = json.loads(state.get[0]) if state.exists else {}
+    crimes, arrests = Counter(), Counter()
+
+    def count(report: list, change: int) -> None:
+        *_, crime_type, arrested = report
+        crimes[crime_type] += change
+        arrests[crime_type] += change * arrested
+
+    for chunk in chunks:
+        for case, *report in zip(*(chunk[name].tolist() for name in ["case_number", *_REPORT])):
+            if case in cases:
+                if report[:2] <= cases[case][:2]:
+                    continue
+                count(cases[case], -1)
+            count(report, 1)
+            cases[case] = report
+    state.update((json.dumps(cases),))
+    rows = [(crime_type, crimes[crime_type], arrests[crime_type]) for crime_type in crimes]
+    yield pd.DataFrame(rows, columns=["crime_type", "total_crimes", "total_arrests"])

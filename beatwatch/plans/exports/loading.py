@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatwatch.operators.events import decoded_events, event_payload
 from beatwatch.operators.exports import cleaned_lines, export_records, refused_files
+from beatwatch.operators.joins import join_lookup
 from beatwatch.schemas import EVENT_FIELDS, EXPORT_COLUMNS, Table
 from beatwatch.sources import files
 from beatwatch.sources.export_files import read_export_lines
 from beatwatch.sources.stores import Store, Target, open_folder, open_store
 from beatwatch.sources.tables import Source, locate
-from beatwatch.sources.topics import open_topic
+from beatwatch.sources.topics import FolderTopic, open_topic
 
 log = logging.getLogger(__name__)
 
@@ -59,8 +60,7 @@ def load_exports(lines: DataFrame, store: Store) -> DataFrame:
     refused = store.replace(REFUSED_FILES, refused_files(lines).select("file_id", listed))
     for file in refused.orderBy("file_id").take(REFUSALS_IN_LOG):
         log.warning("Refused file %s, which lacks %s; refused_files lists all refusals", *file)
-    store.overwrite(LOADED_INCIDENTS, export_records(lines, complete_files_only=True))
-    return store.read(LOADED_INCIDENTS)
+    return store.replace(LOADED_INCIDENTS, export_records(lines, complete_files_only=True))
 
 
 def publish_crime_events(
@@ -70,14 +70,22 @@ def publish_crime_events(
 
     Nothing is validated: that is the consumers' task. The messages go to `topic`, a folder or a
     `kafka://` address, or else to `crime_events` in the target. Returns them decoded again.
+
+    They all arrive now, in a folder with ids in the order of files and lines. To find bursts by the
+    time at which each crime happened, use `export_to_alerts_replay`.
     """
-    records = export_records(read_export_lines(spark, source), complete_files_only=False)
+    destination = open_topic(spark, topic or open_folder(spark, target).path("crime_events"))
+    last_id = destination.last_id() if isinstance(destination, FolderTopic) else 0
+    lines = read_export_lines(spark, source)
+    lengths = lines.groupBy("file_id").agg(F.max("line_no").alias("length"))
+    lines_before = F.sum("length").over(Window.orderBy("file_id")) - F.col("length")
+    offsets = lengths.select("file_id", (lines_before + last_id).alias("offset"))
+    records = join_lookup(export_records(lines, complete_files_only=False), offsets, ["file_id"])
     messages = records.select(
-        F.xxhash64("file_id", "line_no", F.current_timestamp()).alias("message_id"),
+        (F.col("offset") + F.col("line_no")).alias("message_id"),
         F.current_timestamp().alias("arrived_at"),
         event_payload().alias("payload"),
     )
-    address = topic or open_folder(spark, target).path("crime_events")
-    sent = open_topic(spark, address).publish(messages)
+    sent = destination.publish(messages)
     print(f"Published {sent.count()} messages")
     return decoded_events(sent, *EVENT_FIELDS).select(*EVENT_FIELDS)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch.functions.fields import calendar_parts, crime_time, is_arrest
-from beatwatch.operators.corrections import CorrectedTotals
-from beatwatch.operators.frames import latest, time_ranges
+from beatwatch.operators.frames import latest, stack, time_ranges
 from beatwatch.operators.joins import join_lookup
 from beatwatch.schemas import CRIME_TRENDS, Table
 from beatwatch.sources import files
-from beatwatch.sources.merged_table import MergedTable
-from beatwatch.sources.stores import Target, open_folder
+from beatwatch.sources.stores import FolderStore, Target, open_folder
 from beatwatch.sources.tables import Source, read_table
+from beatwatch.workspace import measured_checkpoint
 
 _TEXT_COLUMNS = (
     "case_number",
@@ -39,7 +41,21 @@ CURRENT_INCIDENTS = Table(
     key=("incident_id",),
 )
 CURRENT_TRENDS = Table("current_crime_trends", dict(CRIME_TRENDS.columns, arrest_count="bigint"))
-APPLIED_EXPORTS = Table("applied_exports", dict(exported_at="timestamp"))
+APPLIED_EXPORTS = Table("applied_exports", dict(exported_at="timestamp", records="bigint"))
+MERGED_EXPORTS = replace(APPLIED_EXPORTS, name="merged_exports")
+
+_GROUP = dict(year="int", month="int", day_of_week="string")
+_COUNTED_INCIDENTS = Table(
+    "counted_incidents",
+    dict(
+        incident_id="bigint",
+        exported_at="timestamp",
+        filed_at="timestamp",
+        arrested="boolean",
+        **_GROUP,
+    ),
+    key=("incident_id",),
+)
 
 
 def upsert_current_incidents(
@@ -47,50 +63,81 @@ def upsert_current_incidents(
 ) -> DataFrame:
     """Merge exports into `current_incidents`, which holds only the newest version of each incident.
 
-    The exports go in as `loads` loads. Neither their order nor loading one twice changes the
-    outcome. The table is partitioned by the month in which an incident was first exported, and a
-    load rewrites only the months that it adds to or revises.
+    The exports that `merged_exports` does not list go in as `loads` loads. Neither their order nor
+    loading one twice changes the outcome. The table is partitioned by the month in which an
+    incident was first exported, and a load reads and rewrites only the months that it adds to or
+    revises.
     """
-    current = MergedTable(open_folder(spark, target), CURRENT_INCIDENTS, "first_exported_at")
-    incidents = read_table(spark, source, "incidents")
-    versions = incidents.withColumn("first_exported_at", F.col("exported_at"))
-    for load in time_ranges(CURRENT_INCIDENTS.conform(versions), "exported_at", loads):
-        current.merge(load, _newest_versions)
-    return current.read()
-
-
-def _newest_versions(stored: DataFrame, load: DataFrame) -> DataFrame:
-    versions = stored.unionByName(load)
-    newest = latest(versions, ["incident_id"], ["exported_at"], earliest=F.min("first_exported_at"))
-    return newest.withColumn("first_exported_at", F.col("earliest"))
+    store = open_folder(spark, target)
+    current = store.merged(CURRENT_INCIDENTS, "first_exported_at")
+    for load in _new_loads(read_table(spark, source, "incidents"), store, MERGED_EXPORTS, loads):
+        versions = load.withColumn("first_exported_at", F.col("exported_at"))
+        current.merge(CURRENT_INCIDENTS.conform(versions), _newest_versions)
+    return current.read().drop("period")
 
 
 def incremental_trends_merge(
     spark: SparkSession, source: Source, target: Target = None, *, loads: int = 3
 ) -> DataFrame:
-    """Bring `current_crime_trends` up to date with the exports that it does not include yet.
+    """Bring `current_crime_trends` up to date with the exports that `applied_exports` lacks.
 
-    Each incident counts once, so a revision moves it out of its old group. A load is finished when
-    its exports are listed in `applied_exports`; one that was stopped before that is done again.
+    Each incident counts once, so a revision moves it out of its old group. An incident is filed for
+    good under the month of the export that first brought it. A load recounts only the months that
+    it touches, so one that was stopped is simply done again.
     """
     store = open_folder(spark, target)
-    trends = CorrectedTotals(
-        spark,
-        store.path(f"_state/{CURRENT_TRENDS.name}"),
-        key=dict(incident_id="bigint"),
-        version=dict(exported_at="timestamp"),
-        groups=dict(year="int", month="int", day_of_week="string"),
-    )
-    pending = read_table(spark, source, "incidents")
-    finished = files.complete_subfolders(spark, store.path(APPLIED_EXPORTS.name))
-    if finished:
-        applied = spark.read.schema(APPLIED_EXPORTS.ddl).parquet(*finished)
-        pending = join_lookup(pending, applied, ["exported_at"], "left_anti")
-
-    names = dict(total_crimes="crime_count", total_arrests="arrest_count")
-    for step, load in enumerate(time_ranges(pending, "exported_at", loads), start=len(finished)):
-        records = load.withColumns(dict(occurred_at=crime_time(), arrested=is_arrest()))
-        totals = trends.apply(step, records.withColumns(calendar_parts("occurred_at")))
-        store.replace(CURRENT_TRENDS, totals.withColumnsRenamed(names))
-        store.append(APPLIED_EXPORTS, load.select("exported_at").distinct(), f"{step:06d}")
+    state = FolderStore(spark, store.path(f"_state/{CURRENT_TRENDS.name}"))
+    counted, subtotals = state.merged(_COUNTED_INCIDENTS, "filed_at"), state.path("subtotals")
+    sums = [F.sum(name).alias(name) for name in ("crime_count", "arrest_count")]
+
+    for load in _new_loads(read_table(spark, source, "incidents"), store, APPLIED_EXPORTS, loads):
+        records = load.withColumns(
+            dict(occurred_at=crime_time(), arrested=is_arrest(), filed_at=F.col("exported_at"))
+        )
+        records = _COUNTED_INCIDENTS.conform(records.withColumns(calendar_parts("occurred_at")))
+        months = counted.merge(records, _newest_where_filed)
+        touched = counted.read().where(F.col("period").isin(months))
+        ones = touched.selectExpr("*", "1 AS crime_count", "int(arrested) AS arrest_count")
+        recounted = ones.groupBy("period", *_GROUP).agg(*sums).write.partitionBy("period")
+        recounted.option("partitionOverwriteMode", "dynamic").parquet(subtotals, "overwrite")
+        trends = state.read_folder(CURRENT_TRENDS, subtotals).groupBy(*_GROUP).agg(*sums)
+        store.replace(CURRENT_TRENDS, trends)
     return store.read(CURRENT_TRENDS)
+
+
+def _new_loads(
+    incidents: DataFrame, store: FolderStore, ledger: Table, loads: int
+) -> Iterator[DataFrame]:
+    """The exports that `ledger` lacks, or lists with another size, in successive loads.
+
+    A load is entered in the ledger when the caller has dealt with it and asks for the next.
+    """
+
+    def exports(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("exported_at").agg(F.count("*").alias("records"))
+
+    finished = files.complete_subfolders(store.spark, store.path(ledger.name))
+    if finished:
+        applied = store.spark.read.schema(ledger.ddl).parquet(*finished)
+        pending = exports(incidents).join(applied, applied.columns, "left_anti").drop("records")
+        pending, oldest = measured_checkpoint(pending, F.min(F.unix_micros("exported_at")))
+        if oldest is None:
+            return
+        recent = incidents.where(f"exported_at >= timestamp_micros({oldest}L)")
+        incidents = join_lookup(recent, pending, ["exported_at"], "left_semi")
+    for step, load in enumerate(time_ranges(incidents, "exported_at", loads), start=len(finished)):
+        yield load
+        store.append(ledger, exports(load), f"{step:06d}")
+
+
+def _newest_versions(stored: DataFrame, load: DataFrame) -> DataFrame:
+    versions = stored.unionByName(load)
+    newest = latest(versions, ["incident_id"], ["exported_at"], earliest=F.min("first_exported_at"))
+    return newest.withColumn("first_exported_at", F.col("earliest"))
+
+
+def _newest_where_filed(stored: DataFrame, load: DataFrame) -> DataFrame:
+    versions = stack([stored.withColumn("stored_at", F.col("filed_at")), load])
+    place = F.coalesce(F.min("stored_at"), F.min("filed_at"))
+    newest = latest(versions, ["incident_id"], ["exported_at"], place=place)
+    return newest.withColumn("filed_at", F.col("place"))

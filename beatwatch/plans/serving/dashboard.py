@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from beatwatch.operators.frames import stack_labelled, top
 from beatwatch.operators.incidents import rates_by_type
 from beatwatch.schemas import ARREST_RATES, Table
+from beatwatch.session import use_utc
+from beatwatch.sources.alert_stores import newest_alerts, newest_in_database
 from beatwatch.sources.stores import Target, open_store
-from beatwatch.sources.tables import Source, read_table
+from beatwatch.sources.tables import Source, count_rows, read_table, sql_database
 from beatwatch.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -31,17 +33,22 @@ _PANEL = Table(
 
 def latest_alerts(spark: SparkSession, source: Source, *, limit: int = 100) -> DataFrame:
     """List the newest stored alerts with all their columns."""
-    return _newest(read_table(spark, source, "stored_alerts"), limit)
+    use_utc(spark)
+    database, table = sql_database(spark, source, "stored_alerts")
+    if database:
+        return newest_in_database(database, table, limit)
+    return newest_alerts(read_table(spark, source, "stored_alerts"), limit)
 
 
 def dashboard_refresh(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Compute every panel of the dashboard from the alert stores and the stored arrest rates.
 
     Nothing is kept between refreshes. The rates are those of the target's `arrest_rates` table,
-    which is built from the incidents if `populate_serving_tables` has not filled it yet.
+    which is built from the incidents if `populate_serving_tables` has not filled it yet. If it is
+    there in its finer shape, by race, that is an error.
     """
-    alerts = read_table(spark, source, "stored_alerts")
-    newest = checkpoint(_newest(alerts, CHARTED_ALERTS))
+    newest = checkpoint(latest_alerts(spark, source, limit=CHARTED_ALERTS))
+    total_alerts = count_rows(spark, source, "stored_alerts")
     store = open_store(spark, target)
     rates = store.read(ARREST_RATES)
     if rates.isEmpty():
@@ -50,7 +57,7 @@ def dashboard_refresh(spark: SparkSession, source: Source, target: Target = None
     listed = newest.where(F.col("position") <= LISTED_ALERTS)
 
     panels = dict(
-        total_alerts=alerts.selectExpr("1 AS position", "count(*) AS amount"),
+        total_alerts=spark.sql(f"SELECT 1 AS position, {total_alerts} AS amount"),
         logged_alerts=spark.sql(f"SELECT 1 AS position, {_logged_alerts(spark, source)} AS amount"),
         latest_district=newest.selectExpr("1 AS position", "min_by(district, position) AS label"),
         by_hour=_histogram(newest, F.hour("raised_at")),
@@ -61,11 +68,6 @@ def dashboard_refresh(spark: SparkSession, source: Source, target: Target = None
     return stack_labelled("panel", {name: _PANEL.conform(rows) for name, rows in panels.items()})
 
 
-def _newest(alerts: DataFrame, limit: int) -> DataFrame:
-    columns = ("alert_id", "district", "raised_at", "event_count", "threshold", "severity")
-    return top(alerts.select(*columns), limit, F.desc_nulls_last("raised_at"), "alert_id")
-
-
 def _histogram(newest: DataFrame, value: Column) -> DataFrame:
     bars = newest.groupBy(value.alias("label")).agg(F.count("*").alias("amount"))
     return top(bars, CHARTED_ALERTS, "label")
@@ -74,7 +76,7 @@ def _histogram(newest: DataFrame, value: Column) -> DataFrame:
 def _logged_alerts(spark: SparkSession, source: Source) -> int:
     """The size of the alert log. The dashboard must stay up without it, so a failure counts 0."""
     try:
-        return read_table(spark, source, "alert_logs").count()
+        return count_rows(spark, source, "alert_logs")
     except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
         log.warning("The alert log cannot be read and counts as empty: %s", error)
         return 0

@@ -103,4 +103,28 @@ ALERTS = Table(
     key=("raised_at", "alert_id"),
     optional=("message_id",),
 )
-ALERT_LOGS = Table("alert_logs", dict(log_id="string", doc="string"), key=("log_id",))
+# The alerts table as older deployments declare it, with a serial number for an id.
+SERIAL_ALERTS = Table(
+    "alerts",
+    dict(
+        id="bigint",
+        district="int",
+        timestamp="timestamp",
+        event_count="int",
+        threshold="int",
+        severity="string",
+    ),
+    key=("id",),
+)
+
+# The fields of a log document. Its timestamp is ISO 8601 text.
+DOCUMENT_FIELDS = dict(
+    district="int", timestamp="string", event_count="int", threshold="int", severity="string"
+)
+ALERT_DOCUMENTS = Table("alert_logs", dict(log_id="string", **DOCUMENT_FIELDS), key=("log_id",))
+ALERT_LOGS = Table(
+    "alert_logs",
+    dict(log_id="string", doc="string", **DOCUMENT_FIELDS),
+    key=("log_id",),
+    optional=tuple(DOCUMENT_FIELDS),
+)

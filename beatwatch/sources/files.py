@@ -1,4 +1,4 @@
-"""Small questions to whichever file system a path names: local, HDFS or an object store."""
+"""Small requests to whichever file system a path names: local, HDFS or an object store."""
 
 from __future__ import annotations
 
@@ -25,9 +25,34 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the subfolders whose write ran to its end, in name order."""
-    system, pattern = _resolve(spark, f"{escape_glob(folder)}/*/_SUCCESS")
-    markers = system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().toString() for marker in markers)
+    return [marker.removesuffix("/_SUCCESS") for marker in matching(spark, folder, "*/_SUCCESS")]
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in `folder` that match a pattern, in name order."""
+    system, glob = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in system.globStatus(glob) or [])
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, destination)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"{source} could not be moved to {destination}")
+
+
+def switch(spark: SparkSession, staged: str, live: str, previous: str) -> None:
+    """Put a finished folder in the place of the `live` one, which is kept as `previous`."""
+    if exists(spark, live):
+        move(spark, live, previous)
+    move(spark, staged, live)
+
+
+def set_modified(spark: SparkSession, path: str, milliseconds: int) -> None:
+    """Set a file's time. Object stores ignore this, and stamp a file when it is moved."""
+    system, location = _resolve(spark, path)
+    system.setTimes(location, milliseconds, -1)
 
 
 def escape_glob(path: str) -> str:

@@ -4,77 +4,95 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch.schemas import Table
 from beatwatch.sources import files
-from beatwatch.sources.stores import FolderStore
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Ways to place a row in its period by one of its columns.
+BY_YEAR, BY_MONTH, BY_DAY = (f"date_format({{}}, '{f}')" for f in ("yyyy", "yyyyMM", "yyyyMMdd"))
+BY_HASH = "pmod(xxhash64({}), 16)"
+
+ID_RANGE_BITS = 6
+
 
 class MergedTable:
-    """A keyed table in which a merge rewrites only the periods that it touches.
+    """A keyed table under `root` in which a merge rewrites only the periods that it touches.
 
-    The merged periods are staged and noted before they replace the old ones. If a run stops while
-    they are being swapped in, the next merge finishes the swap first, so no period is ever lost.
-    `time` names the timestamp column, never null, that places a row in its period.
+    The merged periods are written once, beside the table, and noted before they are moved in. If a
+    run stops among those moves, the next merge finishes them first, so no period is ever lost.
+    `column` places a row in its period. Unless it is part of the key, that is one integer id.
     """
 
-    def __init__(self, store: FolderStore, table: Table, time: str, period_format: str = "yyyyMM"):
-        self.store = store
-        self.spark = store.spark
+    def __init__(
+        self, spark: SparkSession, root: str, table: Table, column: str, placing: str = BY_MONTH
+    ):
+        self.spark = spark
         self.table = table
-        self.time = time
-        self.period = F.date_format(time, period_format).cast("int").alias("period")
-        self.path = store.path(table.name)
-        self.staging = store.path(f"_staging/{table.name}")
+        self.column = column
+        self.period = F.expr(placing.format(column)).cast("int").alias("period")
+        self.path = f"{root}/{table.name}"
+        self.staging = f"{root}/_merging/{table.name}"
         self.pending_note = f"{self.staging}.pending"
 
     def read(self) -> DataFrame:
-        """The table as it stands now."""
-        return self.store.read(self.table)
+        """The table as it stands now, with each row's `period`."""
+        if not files.exists(self.spark, self.path):
+            return self.table.empty(self.spark).select("*", self.period)
+        return self.spark.read.schema(f"{self.table.ddl}, period int").parquet(self.path)
 
-    def merge(self, rows: DataFrame, combine: Combine) -> None:
+    def merge(self, rows: DataFrame, combine: Combine) -> list[int]:
         """Replace the periods that `rows` touch with `combine(their stored rows, rows)`.
 
-        A merge can be repeated if `combine` gives the same for rows that it has already absorbed.
+        Returns those periods. A merge can be repeated if `combine` gives the same for rows that it
+        has already absorbed.
         """
-        self._swap_in_pending()
-        if not files.exists(self.spark, self.path):
-            self._write(combine(self.table.empty(self.spark), rows), self.path, "append")
-            return
-        periods = self._touched_periods(rows)
-        if periods:
-            stored = self._with_periods(self.path).where(F.col("period").isin(periods))
-            self._write(combine(stored.drop("period"), rows), self.staging, "overwrite")
-            files.write_note(self.spark, self.pending_note, " ".join(map(str, periods)))
-            self._swap_in_pending()
+        self._move_in_pending()
+        periods, stored = [], self.table.empty(self.spark)
+        if files.exists(self.spark, self.path):
+            if not (periods := self._touched_periods(rows)):
+                return []
+            stored = self.read().where(F.col("period").isin(periods)).drop("period")
+
+        merged = self.table.conform(combine(stored, rows)).select("*", self.period)
+        balanced = merged.hint("rebalance", "period")
+        in_order = balanced.sortWithinPartitions("period", *self.table.key)
+        writer = in_order.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.staging, "overwrite", "period")
+        staged = files.matching(self.spark, self.staging, "period=*")
+        filled = {int(path.rpartition("=")[2]) for path in staged}
+        for emptied in set(periods) - filled:
+            self.table.empty(self.spark).write.parquet(f"{self.staging}/period={emptied}")
+        files.write_note(self.spark, self.pending_note, "complete")
+        self._move_in_pending()
+        return sorted(filled.union(periods))
 
     def _touched_periods(self, rows: DataFrame) -> list[int]:
         periods = rows.select(self.period)
-        if self.time not in self.table.key:
-            keys = rows.select(*self.table.key).distinct()
-            updated = self._with_periods(self.path).join(keys, keys.columns, "left_semi")
+        if self.column not in self.table.key:
+            ids = rows.select(*self.table.key).distinct()
+            updated = self.read().where(_near_any(ids)).join(ids, ids.columns, "left_semi")
             periods = periods.union(updated.select("period"))
         return [row.period for row in periods.distinct().collect()]
 
-    def _swap_in_pending(self) -> None:
-        periods = files.read_note(self.spark, self.pending_note).split()
-        if not periods:
+    def _move_in_pending(self) -> None:
+        if not files.read_note(self.spark, self.pending_note):
             return
-        staged = self._with_periods(self.staging).write.option("partitionOverwriteMode", "dynamic")
-        staged.parquet(self.path, mode="overwrite", partitionBy="period")
-        for period in periods:
-            if not files.exists(self.spark, f"{self.staging}/period={period}"):
-                no_rows = self.table.empty(self.spark)
-                no_rows.write.parquet(f"{self.path}/period={period}", mode="overwrite")
+        for staged in files.matching(self.spark, self.staging, "period=*"):
+            name = staged.rpartition("/")[2]
+            files.switch(self.spark, staged, f"{self.path}/{name}", f"{self.staging}/_old/{name}")
         files.write_note(self.spark, self.pending_note, "")
 
-    def _with_periods(self, path: str) -> DataFrame:
-        return self.spark.read.schema(f"{self.table.ddl}, period int").parquet(path)
 
-    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
-        placed = self.table.conform(rows).select("*", self.period).hint("rebalance", "period")
-        placed.write.option("partitionOverwriteMode", "static").parquet(path, mode, "period")
+def _near_any(ids: DataFrame) -> Column:
+    """A few dozen ranges that hold all the ids, by which a scan skips the files that have none."""
+    column = F.col(ids.columns[0])
+    low, high = ids.agg(F.min(column), F.max(column)).first()
+    band = F.shiftright(column, max(((high or 0) - (low or 0)).bit_length() - ID_RANGE_BITS, 0))
+    condition = F.lit(False)
+    for _, first, last in ids.groupBy(band).agg(F.min(column), F.max(column)).collect():
+        condition |= column.between(first, last)
+    return condition

@@ -1,45 +1,90 @@
-"""Rows that one numbered step, a micro-batch or a load, hands on to the steps after it."""
+"""What a micro-batch leaves in its checkpoint for later ones, as plain Parquet tables.
+
+Batches count from 0 without gaps. Each reads only what earlier ones wrote and writes a folder of
+its own, so the latest can always be run again.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from beatwatch.schemas import Table
+from beatwatch.sources import files
 
 
 class StepState:
-    """State kept as Parquet, so that it is read and written by as many tasks as it needs.
-
-    Steps count from 0 without gaps. A step reads only what earlier steps saved and writes a slot of
-    its own, so the latest step can always be run again. Slots are reused in a ring.
+    """A small table, such as a row per district, that each batch hands to the next."""
 
-    Every `snapshot_every`-th step must save the whole state. Those in between save only additions.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, table: Table, snapshot_every: int = 1):
+    def __init__(self, spark: SparkSession, folder: str, table: Table):
         self.spark = spark
         self.folder = f"{folder}/{table.name}"
         self.table = table
-        self.snapshot_every = snapshot_every
-
-    def is_snapshot(self, step: int) -> bool:
-        """Whether `step` has to save the whole state."""
-        return step % self.snapshot_every == 0
 
     def before(self, step: int) -> DataFrame:
-        """The last snapshot before `step`, with the additions since."""
-        if step == 0:
-            return self.table.empty(self.spark)
-        snapshot = (step - 1) // self.snapshot_every * self.snapshot_every
-        return self._read(range(snapshot, step))
+        """The rows that the batch before `step` saved."""
+        return self._read(step - 1) if step else self.table.empty(self.spark)
 
     def save(self, step: int, rows: DataFrame) -> DataFrame:
         """Save the rows of `step` and return them as stored."""
         self.table.conform(rows).write.parquet(self._slot(step), mode="overwrite")
-        return self._read(range(step, step + 1))
+        return self._read(step)
+
+    def _slot(self, step: int) -> str:
+        return f"{self.folder}/slot-{step % 2}"
+
+    def _read(self, step: int) -> DataFrame:
+        return self.spark.read.schema(self.table.ddl).parquet(self._slot(step))
+
+
+class Entry(NamedTuple):
+    """A batch's rows as stored, and their earliest and latest time in microseconds, if any."""
+
+    rows: DataFrame
+    first: int | None
+    last: int | None
+
+
+class Journal:
+    """Timed rows that batches add and never rewrite, of which each reads back just a span of time.
+
+    On a topic in arrival order that span is the end of the batch before, and all older rows stay
+    unread. A late message reaches as far back as it is late, so none ever has to be turned away.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, table: Table, time: str):
+        self.spark = spark
+        self.folder = f"{folder}/{table.name}"
+        self.table = table
+        self.time = time
+
+    def add(self, step: int, rows: DataFrame) -> Entry:
+        """Write the rows of `step`, and note the latest time that any batch has reached."""
+        span, micros = Observation(), F.unix_micros(self.time)
+        ends = F.min(micros).alias("first"), F.max(micros).alias("last")
+        self.table.conform(rows).observe(span, *ends).write.parquet(self._slot(step), "overwrite")
+        reached = {span.get["last"], self._reached(step - 1)} - {None}
+        files.write_note(self.spark, f"{self._slot(step)}/_reached", str(max(reached, default="")))
+        return Entry(self._read([step]), **span.get)
+
+    def before(self, step: int, first: int, last: int | None = None) -> DataFrame | None:
+        """What earlier batches added from `first` to `last`; nothing if none of them got so far."""
+        oldest = step
+        while (reached := self._reached(oldest - 1)) is not None and reached >= first:
+            oldest -= 1
+        if oldest == step:
+            return None
+        rows = self._read(range(oldest, step)).where(f"{self.time} >= timestamp_micros({first}L)")
+        return rows if last is None else rows.where(f"{self.time} <= timestamp_micros({last}L)")
+
+    def _reached(self, step: int) -> int | None:
+        note = files.read_note(self.spark, f"{self._slot(step)}/_reached")
+        return int(note) if note else None
 
     def _slot(self, step: int) -> str:
-        return f"{self.folder}/slot-{step % (self.snapshot_every + 1)}"
+        return f"{self.folder}/batch-{step:09d}"
 
-    def _read(self, steps: range) -> DataFrame:
+    def _read(self, steps: range | list[int]) -> DataFrame:
         return self.spark.read.schema(self.table.ddl).parquet(*map(self._slot, steps))

@@ -5,18 +5,29 @@ Every write can be repeated. A job that was stopped is simply run again.
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from urllib.parse import urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch.schemas import Table
 from beatwatch.sources import files
+from beatwatch.sources.merged_table import BY_DAY, BY_HASH, BY_MONTH, MergedTable
 from beatwatch.workspace import checkpoint, fresh_folder
 
+# Some databases cannot compare their unbounded text type, which Spark would use for keys too.
+KEY_TEXT = "VARCHAR(4000)"
+
+
+class TableShapeError(ValueError):
+    """A stored table has other columns than a job expects under its name."""
+
 
 class Store(ABC):
     """A place for tables with fixed schemas."""
@@ -29,26 +40,26 @@ class Store(ABC):
         """The table as it stands now; empty if nothing has been written to it."""
 
     @abstractmethod
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Drop the table, then compute `rows` straight into it."""
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table and return it as stored. If they fail, the old one stays."""
 
     @abstractmethod
     def append(self, table: Table, rows: DataFrame, delivery: str) -> None:
         """Add the rows of a named delivery. Repeating the delivery adds nothing."""
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table and return it as stored.
-
-        The rows are computed first, so readers keep the old table meanwhile, and if that fails.
-        """
-        self.overwrite(table, checkpoint(table.conform(rows)))
-        return self.read(table)
+    @abstractmethod
+    def upsert(self, table: Table, changes: DataFrame) -> None:
+        """Remove the stored rows with the keys of `changes`, and add those not marked `deleted`."""
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
         """Add those of `rows` whose key the table does not hold yet."""
         missing = _without_keys(table.conform(rows), self.read(table), table.key)
         self.append(table, missing, f"insert-{uuid.uuid4().hex[:12]}")
 
+    def summary(self, table: Table, column: str) -> tuple[int, object]:
+        """The table's number of rows and the greatest value in one column."""
+        return tuple(self.read(table).agg(F.count("*"), F.max(column)).first())
+
 
 class FolderStore(Store):
     """One Parquet folder per table, on any file system that Spark can write to."""
@@ -62,17 +73,41 @@ class FolderStore(Store):
         return f"{self.root}/{name}"
 
     def read(self, table: Table) -> DataFrame:
-        if not files.exists(self.spark, self.path(table.name)):
-            return table.empty(self.spark)
-        rows = self.spark.read.schema(table.ddl).parquet(self.path(table.name))
-        return table.conform(rows)
+        for folder in (self.path(table.name), self._previous(table)):
+            if files.exists(self.spark, folder):
+                _check_shape(table, self._stored_columns(folder) or table.columns)
+                return self.read_folder(table, folder)
+        return table.empty(self.spark)
+
+    def read_folder(self, table: Table, folder: str) -> DataFrame:
+        """All files under `folder`, trusted to have the table's columns."""
+        return self.spark.read.schema(table.ddl).parquet(folder, recursiveFileLookup=True)
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        table.conform(rows).write.parquet(self.path(table.name), mode="overwrite")
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows are written beside the table, over its previous version, and switched in."""
+        live, previous = self.path(table.name), self._previous(table)
+        staged = self.path(f"_next/{table.name}")
+        if files.exists(self.spark, previous):
+            files.move(self.spark, previous, staged if files.exists(self.spark, live) else live)
+        table.conform(rows).write.parquet(staged, mode="overwrite")
+        files.switch(self.spark, staged, live, previous)
+        return self.read_folder(table, live)
 
     def append(self, table: Table, rows: DataFrame, delivery: str) -> None:
         self.deliver(table.name, table.conform(rows), delivery)
 
+    def upsert(self, table: Table, changes: DataFrame) -> None:
+        def applied(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            kept = _without_keys(stored, changes, table.key)
+            return kept.unionByName(table.conform(changes.where("NOT deleted")))
+
+        placing = BY_DAY if table.columns[table.key[0]] == "timestamp" else BY_HASH
+        self.merged(table, table.key[0], placing).merge(changes, applied)
+
+    def merged(self, table: Table, column: str, placing: str = BY_MONTH) -> MergedTable:
+        """A table of this store that is kept in periods by `column`."""
+        return MergedTable(self.spark, self.root, table, column, placing)
+
     def deliver(self, name: str, rows: DataFrame, delivery: str, **options: str | int) -> str:
         """Write a delivery into a subfolder of its own, unless it is there, and return that."""
         folder = f"{self.path(name)}/delivery={delivery}"
@@ -83,29 +118,72 @@ class FolderStore(Store):
             rows.write.format("parquet").save(folder, mode="overwrite", **options)
         return folder
 
+    def _previous(self, table: Table) -> str:
+        return self.path(f"_previous/{table.name}")
+
+    def _stored_columns(self, folder: str) -> list[str]:
+        try:
+            return self.spark.read.parquet(folder, recursiveFileLookup=True).columns
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return []
+
 
 class JdbcStore(Store):
     """Tables in a database such as PostgreSQL. The URL or `options` carry the credentials."""
 
     def __init__(self, spark: SparkSession, url: str, **options: str):
         super().__init__(spark)
-        self.options = {"url": url, "numPartitions": "16", **options}
+        self.options = {"url": url, "numPartitions": "16", "fetchsize": "10000", **options}
+
+    def select(self, query: str) -> DataFrame:
+        """The result of `SELECT query`, which the database works out and one task fetches."""
+        return self.spark.read.load(format="jdbc", query=f"SELECT {query}", **self.options)
 
     def load(self, name: str) -> DataFrame:
-        """A table with whatever columns it has."""
-        return self.spark.read.load(format="jdbc", dbtable=name, **self.options)
+        """A table with whatever columns it has, read in ranges of its first number or time."""
+        whole = self.spark.read.load(format="jdbc", dbtable=name, **self.options)
+        for column, kind in whole.dtypes:
+            if kind in ("int", "bigint", "timestamp"):
+                ends = self.select(f'min("{column}") AS low, max("{column}") AS high FROM {name}')
+                low, high = ends.selectExpr("string(low)", "string(high)").first()
+                if low != high:
+                    ranges = dict(partitionColumn=column, lowerBound=low, upperBound=high)
+                    return self.spark.read.load(None, "jdbc", dbtable=name, **ranges | self.options)
+        return whole
 
     def read(self, table: Table) -> DataFrame:
-        # This creates the table if the database lacks it, and does nothing otherwise.
-        self._writer(table, table.empty(self.spark)).save(mode="ignore")
+        self._stored_names(table)
         return table.conform(self.load(table.name))
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        self._writer(table, table.conform(rows)).save(mode="overwrite")
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows are written to a second table, which one transaction puts in its place."""
+        staged = self._stage(table, table.conform(rows))
+        self._writer(table, table.empty(self.spark)).save(mode="ignore")
+        is_derby = self.options["url"].startswith("jdbc:derby")
+        rename = f"RENAME TABLE {staged}" if is_derby else f"ALTER TABLE {staged} RENAME"
+        self.execute(f"DROP TABLE {table.name}", f"{rename} TO {table.name}")
+        return self.read(table)
 
     def append(self, table: Table, rows: DataFrame, delivery: str) -> None:
         self.insert_missing(table, rows)
 
+    def upsert(self, table: Table, changes: DataFrame) -> None:
+        names = self._stored_names(table)
+        marked = Table(table.name, dict(table.columns, deleted="boolean"))
+        staged = self._stage(marked, marked.conform(changes))
+        new = {column: f'{staged}."{column}"' for column in table.columns}
+        new |= {key: f"CAST({new[key]} AS {KEY_TEXT})" for key in _text_keys(table)}
+        pairs = ((f'{table.name}."{names[key]}"', new[key]) for key in table.key)
+        same = " AND ".join(f"({a} = {b} OR {a} IS NULL AND {b} IS NULL)" for a, b in pairs)
+        into, values = ", ".join(f'"{names[column]}"' for column in new), ", ".join(new.values())
+        self.execute(
+            f"DELETE FROM {table.name} WHERE EXISTS (SELECT 1 FROM {staged} WHERE {same})",
+            f'INSERT INTO {table.name} ({into}) SELECT {values} FROM {staged} WHERE NOT "deleted"',
+            f"DROP TABLE {staged}",
+        )
+
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
         rows = checkpoint(table.conform(rows))
         # Keys lead with a column that grows over time, so the database returns only recent ones.
@@ -114,12 +192,41 @@ class JdbcStore(Store):
         nearby = self.read(table).where(leading.between(low, high) | leading.isNull())
         self._writer(table, checkpoint(_without_keys(rows, nearby, table.key))).save(mode="append")
 
+    def summary(self, table: Table, column: str) -> tuple[int, object]:
+        greatest = f'max("{self._stored_names(table)[column]}") AS high'
+        return tuple(self.select(f"count(*) AS total, {greatest} FROM {table.name}").first())
+
+    def execute(self, *statements: str) -> None:
+        """Run statements in the database, all or none."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self.options)
+        connection = java.sql.DriverManager.getConnection(self.options["url"], properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def _stored_names(self, table: Table) -> dict[str, str]:
+        """How the database spells the table's columns. Creates the table if it is missing."""
+        self._writer(table, table.empty(self.spark)).save(mode="ignore")
+        columns = self.select(f"* FROM {table.name}").columns
+        _check_shape(table, columns)
+        return {column.lower(): column for column in columns}
+
+    def _stage(self, table: Table, rows: DataFrame) -> str:
+        staged = dataclasses.replace(table, name=f"{table.name}_next")
+        self._writer(staged, rows).save(mode="overwrite")
+        return staged.name
+
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format("jdbc").options(dbtable=table.name, **self.options)
-        if table.key and table.columns[table.key[0]] == "string":
-            # Some databases cannot compare their unbounded text type.
-            return writer.option("createTableColumnTypes", f"{table.key[0]} VARCHAR(4000)")
-        return writer
+        texts = [f"{key} {KEY_TEXT}" for key in _text_keys(table)]
+        return writer.option("createTableColumnTypes", ", ".join(texts)) if texts else writer
 
 
 class MongoStore(Store):
@@ -136,16 +243,31 @@ class MongoStore(Store):
         return self.spark.read.load(collection=name, **self.options)
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.load(schema=table.ddl, collection=table.name, **self.options)
+        # A field may hold a number in one document and text in the next.
+        asked = {name: "string" if kind == "int" else kind for name, kind in table.columns.items()}
+        schema = dataclasses.replace(table, columns=asked).ddl
+        rows = self.spark.read.load(schema=schema, collection=table.name, **self.options)
+        return rows.select(*(F.col(name).try_cast(kind) for name, kind in table.columns.items()))
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        table.conform(rows).write.save(mode="overwrite", collection=table.name, **self.options)
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The connector cannot switch collections, so the rows are at least computed first."""
+        writer = checkpoint(table.conform(rows)).write
+        writer.save(mode="overwrite", collection=table.name, **self.options)
+        return self.read(table)
 
     def append(self, table: Table, rows: DataFrame, delivery: str) -> None:
         # The connector replaces the document that has the same values in these fields.
         writer = table.conform(rows).write.option("idFieldList", ",".join(table.key))
         writer.save(mode="append", collection=table.name, **self.options)
 
+    def upsert(self, table: Table, changes: DataFrame) -> None:
+        """The connector cannot delete single documents, so a deletion rewrites the collection."""
+        added = changes.where("NOT deleted")
+        removed = _without_keys(changes, added, table.key)
+        if not removed.isEmpty():
+            self.replace(table, _without_keys(self.read(table), removed, table.key))
+        self.append(table, added, "upsert")
+
 
 DATABASES = {"jdbc": JdbcStore, "mongodb": MongoStore, "mongodb+srv": MongoStore}
 
@@ -174,6 +296,19 @@ def open_folder(spark: SparkSession, target: Target) -> FolderStore:
     return store
 
 
+def _text_keys(table: Table) -> list[str]:
+    return [key for key in table.key if table.columns[key] == "string"]
+
+
+def _check_shape(table: Table, stored_columns: Iterable[str]) -> None:
+    accounted_for = {*(column.lower() for column in stored_columns), *table.optional}
+    if missing := [column for column in table.columns if column not in accounted_for]:
+        raise TableShapeError(
+            f"The stored table {table.name} lacks {', '.join(missing)}: a job wrote it in another "
+            "shape. Rebuild it, or give that job a target of its own"
+        )
+
+
 def _without_keys(rows: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> DataFrame:
     same_key = F.expr(" AND ".join(f"offered.{column} <=> held.{column}" for column in key))
     return rows.alias("offered").join(stored.select(*key).alias("held"), same_key, "left_anti")

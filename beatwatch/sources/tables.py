@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from beatwatch.schemas import ALERTS
+from beatwatch.functions.json_text import json_document
+from beatwatch.schemas import ALERT_LOGS, ALERTS
 from beatwatch.session import use_utc
 from beatwatch.sources import files
-from beatwatch.sources.stores import open_database
+from beatwatch.sources.stores import JdbcStore, open_database
 
 Source = str | os.PathLike | Mapping[str, str]
 
@@ -29,6 +30,8 @@ _TYPED_COLUMNS = {
     "exported_at": "timestamp",
     "message_id": "bigint",
     "arrived_at": "timestamp",
+    "partition_id": "bigint",
+    "fetched_at": "timestamp",
     "alert_id": "bigint",
     "raised_at": "timestamp",
     "event_count": "int",
@@ -72,7 +75,27 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
         rows = read_csv(spark, location)
     else:
         rows = spark.read.parquet(location)
-    return _with_types(_with_job_names(rows, name))
+    return as_input(rows, name)
+
+
+def as_input(rows: DataFrame, name: str) -> DataFrame:
+    """Rows of the input table `name` under the column names and types that the jobs use."""
+    rows = _with_job_names(rows, name)
+    return _with_document_text(rows) if name == ALERT_LOGS.name else _with_types(rows)
+
+
+def sql_database(spark: SparkSession, source: Source, name: str) -> tuple[JdbcStore | None, str]:
+    """The SQL database that holds an input table, if one does, and the table's name there."""
+    database = open_database(spark, locate(spark, source, name))
+    return database if isinstance(database, JdbcStore) else None, _WRITTEN_AS.get(name, name)
+
+
+def count_rows(spark: SparkSession, source: Source, name: str) -> int:
+    """The size of an input table. A SQL database counts it without sending the rows."""
+    database, table = sql_database(spark, source, name)
+    if database:
+        return database.select(f"count(*) AS total FROM {table}").first()[0]
+    return read_table(spark, source, name).count()
 
 
 def is_csv(location: str) -> bool:
@@ -114,6 +137,16 @@ def _with_job_names(rows: DataFrame, table: str) -> DataFrame:
     return rows if names == rows.columns else rows.toDF(*names)
 
 
+def _with_document_text(log: DataFrame) -> DataFrame:
+    """Give log documents that are stored field by field a `log_id` and their JSON text as `doc`."""
+    fields = [f"`{column}`" for column in log.columns if column not in ("_id", "log_id", "doc")]
+    ids = [F.col(column).cast("string") for column in ("log_id", "_id") if column in log.columns]
+    if not fields:
+        return log
+    doc = F.coalesce(*{"doc"}.intersection(log.columns), json_document(*fields))
+    return log.withColumns(dict(log_id=F.coalesce(*ids, F.md5(doc)), doc=doc))
+
+
 def _with_types(rows: DataFrame) -> DataFrame:
     casts = {
         column: F.expr(f"CAST({column} AS {_TYPED_COLUMNS[column]})")

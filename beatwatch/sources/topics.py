@@ -15,8 +15,9 @@ from beatwatch.sources import files
 from beatwatch.sources.stores import FolderStore
 from beatwatch.workspace import checkpoint
 
-MAX_BYTES_PER_BATCH = 256 * 1024**3
-MAX_MESSAGES_PER_BATCH = 100_000_000
+BATCH_MESSAGES = 100_000_000
+# Files are taken by their size, which is about this much for each compressed message.
+STORED_BYTES_PER_MESSAGE = 64
 
 # Parsing a message takes far longer than reading it, so consumers should be able to split finely.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 1024**2}
@@ -35,14 +36,11 @@ class Topic(ABC):
 
 
 class FolderTopic(Topic):
-    """A topic, or the archive of one, as a Parquet file or a folder of them.
+    """A topic, or the archive of one, as a Parquet file or a folder of them."""
 
-    With `whole_deliveries`, a micro-batch takes all that is new, however much that is.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, whole_deliveries: bool = False):
+    def __init__(self, spark: SparkSession, path: str, batch_messages: int = BATCH_MESSAGES):
         self.spark = spark
-        self.read_options = {} if whole_deliveries else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
+        self.read_options = {"maxBytesPerTrigger": batch_messages * STORED_BYTES_PER_MESSAGE}
         root, _, name = path.rstrip("/").rpartition("/")
         self.store = FolderStore(spark, root if "/" in path.rstrip("/") else ".")
         self.table = Table(name, MESSAGE_COLUMNS)
@@ -50,7 +48,13 @@ class FolderTopic(Topic):
 
     def read(self) -> DataFrame:
         """Every message that the topic holds now."""
-        return self.store.read(self.table)
+        if not files.exists(self.spark, self.path):
+            return self.table.empty(self.spark)
+        return self.store.read_folder(self.table, self.path)
+
+    def last_id(self) -> int:
+        """The highest message id so far, or 0."""
+        return self.read().selectExpr("max(message_id)").first()[0] or 0
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> DataFrame:
         """A named delivery is published only once. Unnamed ones are numbered."""
@@ -85,7 +89,9 @@ class KafkaTopic(Topic):
 
     FORMAT = "kafka"
 
-    def __init__(self, spark: SparkSession, address: str, start_at_latest: bool = False):
+    def __init__(
+        self, spark: SparkSession, address: str, start_at_latest: bool, batch_messages: int
+    ):
         self.spark = spark
         parts = urlsplit(address)
         self.name = parts.path.strip("/")
@@ -93,7 +99,7 @@ class KafkaTopic(Topic):
         self.read_options = {
             "subscribe": self.name,
             "startingOffsets": "latest" if start_at_latest else "earliest",
-            "maxOffsetsPerTrigger": str(MAX_MESSAGES_PER_BATCH),
+            "maxOffsetsPerTrigger": str(batch_messages),
             **self.options,
         }
 
@@ -117,8 +123,13 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, address: str, start_at_latest: bool = False) -> Topic:
+def open_topic(
+    spark: SparkSession,
+    address: str,
+    start_at_latest: bool = False,
+    batch_messages: int = BATCH_MESSAGES,
+) -> Topic:
     """The topic at a `kafka://` address or at a path."""
     if address.startswith("kafka://"):
-        return KafkaTopic(spark, address, start_at_latest)
-    return FolderTopic(spark, address)
+        return KafkaTopic(spark, address, start_at_latest, batch_messages)
+    return FolderTopic(spark, address, batch_messages)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from beatwatch.operators.places import (
     squared_distances,
     with_nearest,
 )
+from beatwatch.operators.seeding import SUMMARY_CELLS
 from beatwatch.plans.geography.hotspots import find_hotspots
 from beatwatch.schemas import HOTSPOTS, Table
 from beatwatch.sources import files
@@ -48,10 +50,6 @@ LIVE_HOTSPOTS = Table(
 )
 HOTSPOT_TRACKS = replace(LIVE_HOTSPOTS, name="live_hotspot_tracks")
 
-STEPS_PER_BATCH = 3
-# A centre with less than this share of the weight has died out, and all centres are placed anew.
-MIN_LIVE_SHARE = 0.001
-
 
 def hotspot_scoring_stream(
     spark: SparkSession,
@@ -60,6 +58,7 @@ def hotspot_scoring_stream(
     *,
     k: int = 5,
     seed: int = 42,
+    summary_cells: int = SUMMARY_CELLS,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Fit hotspots on the incident history, then tag each live event with the nearest one.
@@ -71,7 +70,7 @@ def hotspot_scoring_stream(
     saved = FolderStore(spark, job.folder)
     if not files.is_complete(spark, saved.path(SCORING_CENTRES.name)):
         incidents = read_table(spark, source, "incidents")
-        saved.replace(SCORING_CENTRES, find_hotspots(incidents, k, seed))
+        saved.replace(SCORING_CENTRES, find_hotspots(incidents, k, seed, summary_cells))
     centres = _centres(saved.read(SCORING_CENTRES))
 
     def tagged(messages: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def hotspot_scoring_stream(
         nearest = with_nearest(points, squared_distances(centres))
         return nearest.withColumns(dict(center_latitude=centre[0], center_longitude=centre[1]))
 
-    job.run(tagged, job.append_to(TAGGED_EVENTS))
+    job.run(tagged(job.messages()), job.append_to(TAGGED_EVENTS))
     return job.store.read(TAGGED_EVENTS)
 
 
@@ -91,7 +90,11 @@ def online_hotspot_stream(
     *,
     k: int = 5,
     half_life_hours: float = 48,
+    tolerance: float = BLOCK_TOLERANCE,
+    min_live_share: float = 0.001,
+    min_weight: float = 1e-100,
     seed: int = 42,
+    summary_cells: int = SUMMARY_CELLS,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Keep hotspot centres moving with the live events, while old events fade.
@@ -99,6 +102,10 @@ def online_hotspot_stream(
     An event's weight halves every `half_life_hours` of arrival time. A centre stands in for all the
     events it has absorbed, so the state is k rows, and its `weight` is what is left of theirs at
     `as_of`. `live_hotspots` has the current centres and `live_hotspot_tracks` their past positions.
+
+    In each micro-batch the centres move until none shifts by more than `tolerance` degrees. If one
+    is left with under `min_live_share` of the weight, all are placed anew. An event that has faded
+    to `min_weight`, which keeps the arithmetic clear of underflow, is forgotten.
     """
     job = StreamJob(spark, "live_hotspots", source, target, options)
     state = job.state(LIVE_HOTSPOTS)
@@ -108,13 +115,21 @@ def online_hotspot_stream(
         points = map_points(valid_events(messages, *DEGREES))
         return points.selectExpr(*DEGREES, "1D AS weight", "arrived_at AS as_of")
 
+    def moved(points: DataFrame, centres: Centres) -> list[Cluster]:
+        if len(centres) == k:
+            [clusters], _ = refine(points, [centres], sys.maxsize, tolerance)
+            weights = [cluster.weight for cluster in clusters]
+            if min(weights) >= min_live_share * sum(weights):
+                return clusters
+        return fit_clusters(points, [k], seed, tolerance, summary_cells, sys.maxsize)[k]
+
     def follow(batch: Batch) -> None:
         previous = state.before(batch.number)
         with cached(stack([batch.rows, previous.drop("cluster_id")])) as points:
             now = points.agg(F.max(F.unix_micros("as_of"))).first()[0] or 0
             fading = F.expr(f"weight * pow(0.5, ({now} - unix_micros(as_of)) / {half_life})")
-            faded = points.withColumn("weight", fading).where("weight > 1e-100")
-            clusters = _moved(faded, _centres(previous), k, seed)
+            faded = points.withColumn("weight", fading).where(F.col("weight") > min_weight)
+            clusters = moved(faded, _centres(previous))
         rows = [(number, *each.mean, each.weight) for number, each in enumerate(clusters, start=1)]
         as_of = F.timestamp_micros(F.lit(now)).alias("as_of")
         centres = small_table(spark, rows, _CENTRES.ddl).select("*", as_of)
@@ -122,19 +137,9 @@ def online_hotspot_stream(
         job.store.replace(LIVE_HOTSPOTS, current)
         job.store.append(HOTSPOT_TRACKS, current, batch.name)
 
-    job.run(located, follow, in_arrival_order=True)
+    job.run(job.in_order(located), follow)
     return job.store.read(LIVE_HOTSPOTS)
 
 
 def _centres(hotspots: DataFrame) -> Centres:
     return [row[1:] for row in sorted(hotspots.select("cluster_id", *DEGREES).collect())]
-
-
-def _moved(points: DataFrame, centres: Centres, k: int, seed: int) -> list[Cluster]:
-    """The centres after a few steps towards the points; new ones if any is missing or died out."""
-    if len(centres) == k:
-        [clusters], _ = refine(points, [centres], STEPS_PER_BATCH, BLOCK_TOLERANCE)
-        weights = [cluster.weight for cluster in clusters]
-        if min(weights) >= MIN_LIVE_SHARE * sum(weights):
-            return clusters
-    return fit_clusters(points, [k], seed)[k]

@@ -16,7 +16,7 @@ from beatwatch.operators.frames import stack
 from beatwatch.schemas import EVENT_FIELDS, MESSAGE_COLUMNS, Table
 from beatwatch.sources.stores import Target
 from beatwatch.sources.tables import Source
-from beatwatch.streaming.runner import Batch, StreamJob, StreamOptions
+from beatwatch.streaming.runner import LARGE_STATE_SETTINGS, Batch, StreamJob, StreamOptions
 from beatwatch.workspace import cached
 
 EVENT_DIGEST = Table("event_digest", dict(message_id="bigint", line="string"), key=("message_id",))
@@ -42,15 +42,6 @@ FIRST_REPORTS = Table(
     key=ARRIVAL_ORDER,
 )
 
-# State with a row per case outgrows the executors' heaps, so it is kept in RocksDB.
-LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def event_digest_stream(
     spark: SparkSession,
@@ -67,15 +58,12 @@ def event_digest_stream(
     line = """concat('[', coalesce(district, 'unknown'), '] ', coalesce(primary_type, 'unknown'),
                      ' - ', coalesce(case_number, 'None')) AS line"""
 
-    def digest(messages: DataFrame) -> DataFrame:
-        return readable_events(messages, "primary_type").selectExpr("message_id", line)
-
     def write(batch: Batch) -> None:
         with cached(batch.rows) as lines:
             job.files.deliver("event_digest_text", lines.select("line"), batch.name, format="text")
             job.store.append(EVENT_DIGEST, lines, batch.name)
 
-    job.run(digest, write)
+    job.run(readable_events(job.messages(), "primary_type").selectExpr("message_id", line), write)
     return job.store.read(EVENT_DIGEST)
 
 
@@ -94,7 +82,7 @@ def validate_event_stream(
             job.store.append(VALID_EVENTS, events.where(F.col("status") == VALID), batch.name)
             job.store.append(QUARANTINE, events.where(F.col("status") != VALID), batch.name)
 
-    job.run(lambda messages: decoded_events(messages, *EVENT_FIELDS), sort_out)
+    job.run(decoded_events(job.messages(), *EVENT_FIELDS), sort_out)
     valid = job.store.read(VALID_EVENTS).withColumn("status", F.lit(VALID))
     outcomes = stack([valid, job.store.read(QUARANTINE)])
     return outcomes.select("message_id", "status", "case_number", "district")
@@ -113,21 +101,13 @@ def first_report_stream(
     case's earliest message instead. It is passed on by the micro-batch that first saw the case.
     """
     job = StreamJob(spark, "first_reports", source, target, options)
-
-    def first_reports(messages: DataFrame) -> DataFrame:
-        # In a stream this is the micro-batch's own time, the same when the batch is run again.
-        events = valid_events(messages, "primary_type").withColumn("batch", F.current_timestamp())
-        cases = events.groupBy("case_number").agg(
-            F.min(F.struct(*ARRIVAL_ORDER, "district", "primary_type")).alias("report"),
-            F.expr("min(batch) = max(batch) AS is_new"),
-        )
-        return cases.where("is_new").select("case_number", "report.*")
-
-    job.run(
-        first_reports,
-        job.append_to(FIRST_REPORTS),
-        mode="update",
-        in_arrival_order=True,
-        settings=LARGE_STATE_SETTINGS,
+    events = job.in_order(lambda messages: valid_events(messages, "primary_type"))
+    # In a stream this is the micro-batch's own time, the same when the batch is run again.
+    events = events.withColumn("batch", F.current_timestamp())
+    cases = events.groupBy("case_number").agg(
+        F.min(F.struct(*ARRIVAL_ORDER, "district", "primary_type")).alias("report"),
+        F.expr("min(batch) = max(batch) AS is_new"),
     )
+    reports = cases.where("is_new").select("case_number", "report.*")
+    job.run(reports, job.append_to(FIRST_REPORTS), mode="update", settings=LARGE_STATE_SETTINGS)
     return job.store.read(FIRST_REPORTS)

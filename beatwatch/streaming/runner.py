@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from beatwatch.operators.frames import time_ranges
+from beatwatch.operators.events import ARRIVAL_ORDER
 from beatwatch.schemas import Table
-from beatwatch.session import session_settings, shuffle_partitions, use_utc
+from beatwatch.session import session_settings, use_utc
 from beatwatch.sources import files
-from beatwatch.sources.step_state import StepState
+from beatwatch.sources.sorted_archive import read_in_order
+from beatwatch.sources.step_state import Journal, StepState
 from beatwatch.sources.stores import FolderStore, Target, open_store
 from beatwatch.sources.tables import Source, locate
-from beatwatch.sources.topics import FolderTopic, open_topic
+from beatwatch.sources.topics import BATCH_MESSAGES, FolderTopic, open_topic
 
-log = logging.getLogger(__name__)
-
-WATCH_SECONDS = 30
-
-_EVICT_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+# State with a row per case outgrows the executors' heaps, so it is kept in RocksDB.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -33,13 +35,13 @@ class StreamOptions:
     checkpoint: where progress and state are kept; by default inside the target folder.
     every_seconds: keep running and look for new messages this often, instead of stopping.
     start_at_latest: on the first run, skip the messages that the topic already holds.
-    replay_batches: the micro-batches in which an archive is fed to a job that needs arrival order.
+    batch_messages: the most messages in a micro-batch; a folder is read in whole files, by size.
     """
 
     checkpoint: str | None = None
     every_seconds: float | None = None
     start_at_latest: bool = False
-    replay_batches: int = 3
+    batch_messages: int = BATCH_MESSAGES
 
     @property
     def trigger(self) -> dict[str, object]:
@@ -72,12 +74,11 @@ class StreamJob:
         self.name = name
         self.options = options
         address = locate(spark, source, "crime_events")
-        self.topic = open_topic(spark, address, options.start_at_latest)
+        self.topic = open_topic(spark, address, options.start_at_latest, options.batch_messages)
         self.store = open_store(spark, target)
         if options.checkpoint is None and not isinstance(self.store, FolderStore):
             raise ValueError("A stream that writes to a database needs a checkpoint folder")
         self.folder = options.checkpoint or self.files.path(f"_checkpoints/{name}")
-        self.query_folder = f"{self.folder}/query"
 
     @property
     def files(self) -> FolderStore:
@@ -90,71 +91,63 @@ class StreamJob:
         """State that each micro-batch hands to the next. It lives and ends with the checkpoint."""
         return StepState(self.spark, self.folder, table)
 
-    def small_state_settings(self) -> dict[str, str]:
-        """Settings for state kept per district, which is not worth more partitions than cores."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(self.spark), cores))}
+    def journal(self, table: Table, time: str) -> Journal:
+        """Timed rows that later micro-batches can look back on. They live with the checkpoint."""
+        return Journal(self.spark, self.folder, table, time)
 
     def append_to(self, table: Table) -> Handler:
         """A handler that adds each micro-batch to a table, exactly once."""
         return lambda batch: self.store.append(table, batch.rows, batch.name)
 
+    def messages(self) -> DataFrame:
+        """The topic as a stream, in whatever order it is stored."""
+        return self._from_start(self.topic.subscribe())
+
+    def in_order(
+        self, decode: Callable[[DataFrame], DataFrame], order: Sequence[str] = ARRIVAL_ORDER
+    ) -> DataFrame:
+        """The stream of `decode(messages)`, which must keep no state, for jobs that need `order`.
+
+        A live topic delivers messages about as they arrive. An archive is sorted first.
+        """
+        is_archive = isinstance(self.topic, FolderTopic) and self.options.every_seconds is None
+        folder = f"{self.folder}/sorted"
+        kind, note = "archive" if is_archive else "live", f"{self.folder}/kind"
+        if (before := files.read_note(self.spark, note)) and before != kind:
+            raise ValueError("A replay and a live run would count twice; use separate checkpoints")
+        if not before:
+            files.write_note(self.spark, note, kind)
+        if not is_archive:
+            return decode(self.messages())
+
+        def decoded(messages: DataFrame) -> DataFrame:
+            return decode(self._from_start(messages))
+
+        return read_in_order(self.topic, decoded, order, folder, self.options.batch_messages)
+
     def run(
         self,
-        transform: Callable[[DataFrame], DataFrame],
+        rows: DataFrame,
         handle: Handler,
         *,
         mode: str = "append",
-        in_arrival_order: bool = False,
         settings: Mapping[str, str] | None = None,
     ) -> None:
-        """Stream `transform(messages)` into `handle` until the topic is drained or the query stops.
+        """Stream `rows` into `handle` until the topic is drained or the query is stopped."""
 
-        A live topic delivers messages as they arrive, but an archive is stored in any order. With
-        `in_arrival_order` an archive is therefore fed to the query one span of time after another.
-        """
-        is_archive = isinstance(self.topic, FolderTopic) and self.options.every_seconds is None
-        feed = FolderTopic(self.spark, f"{self.folder}/feed", whole_deliveries=True)
-        is_replay = in_arrival_order and is_archive
-        has_run = files.exists(self.spark, self.query_folder)
-        if has_run and is_replay != files.exists(self.spark, feed.path):
-            raise ValueError("A replay and a live run would count twice; use separate checkpoints")
-        if not is_replay:
-            rows = transform(self._from_start(self.topic.subscribe()))
-            self._consume(rows, handle, mode, settings or {})
-            return
-        waiting = feed.unpublished(self._from_start(self.topic.read()))
-        spans = time_ranges(waiting, "arrived_at", self.options.replay_batches)
-        for span in spans:
-            feed.publish(span)
-            eviction = {_EVICT_WITHOUT_DATA: span is spans[-1]}
-            self._consume(transform(feed.subscribe()), handle, mode, eviction | (settings or {}))
-
-    def _consume(self, rows: DataFrame, handle: Handler, mode: str, settings: Mapping) -> None:
         def on_batch(batch_rows: DataFrame, number: int) -> None:
             # The id survives restarts but not a new checkpoint, whose batches count from 0 again.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(Batch(batch_rows, number, f"{self.name}-{query_id[:8]}-{number:09d}"))
 
         writer = rows.writeStream.foreachBatch(on_batch).trigger(**self.options.trigger)
-        with session_settings(self.spark, settings):
-            query = writer.start(outputMode=mode, checkpointLocation=self.query_folder)
+        with session_settings(self.spark, settings or {}):
+            query = writer.start(outputMode=mode, checkpointLocation=f"{self.folder}/query")
         try:
-            self._watch(query)
+            query.awaitTermination()
         finally:
             query.stop()
 
-    def _watch(self, query: StreamingQuery) -> None:
-        """Wait for the query to end, and warn whenever its watermark turns messages away."""
-        checked, has_ended = -1, False
-        while not has_ended:
-            has_ended = query.awaitTermination(WATCH_SECONDS)
-            for progress in query.recentProgress:
-                too_late = any(each.numRowsDroppedByWatermark for each in progress.stateOperators)
-                if too_late and progress.batchId > checked:
-                    log.warning("%s got messages for closed windows; raise its lateness", self.name)
-                    checked = progress.batchId
-
     def _from_start(self, messages: DataFrame) -> DataFrame:
         """Leave out what a folder held when the job first ran, if it is to start at the latest."""
         if not (self.options.start_at_latest and isinstance(self.topic, FolderTopic)):

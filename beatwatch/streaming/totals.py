@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from beatwatch.functions.fields import crime_time, is_arrest, null_if_empty
 from beatwatch.functions.measures import exact
-from beatwatch.operators.corrections import CorrectedTotals
+from beatwatch.operators.corrections import case_corrections
 from beatwatch.operators.events import ARRIVAL_ORDER, readable_events, valid_events
+from beatwatch.operators.incidents import summed_totals
 from beatwatch.schemas import ARREST_RATES, Table
-from beatwatch.sources.merged_table import MergedTable
+from beatwatch.sources.merged_table import BY_YEAR
 from beatwatch.sources.stores import Target
 from beatwatch.sources.tables import Source, read_table
-from beatwatch.streaming.runner import Batch, StreamJob, StreamOptions
+from beatwatch.streaming.runner import LARGE_STATE_SETTINGS, Batch, StreamJob, StreamOptions
 from beatwatch.workspace import cached, checkpoint
 
 NO_DISTRICT = "000"
@@ -33,7 +34,7 @@ DISTRICT_TOTALS = Table(
         last_arrived_at="timestamp",
     ),
 )
-LIVE_ARREST_RATES = Table("live_arrest_rates", ARREST_RATES.columns)
+LIVE_ARREST_RATES = Table("live_arrest_rates", ARREST_RATES.columns, key=("crime_type",))
 HOURLY_COUNTS = Table(
     "hourly_event_counts",
     dict(
@@ -64,6 +65,7 @@ DISTRICT_SURGES = Table(
         event_count="bigint",
         expected_count="double",
         surge="boolean",
+        last_batch="string",
     ),
     key=tuple(_DISTRICT_HOUR),
 )
@@ -97,7 +99,7 @@ def district_event_totals_stream(
     def store(batch: Batch) -> None:
         job.store.replace(DISTRICT_TOTALS, batch.rows)
 
-    job.run(totals, store, mode="complete", settings=job.small_state_settings())
+    job.run(totals(job.messages()), store, mode="complete")
     return job.store.read(DISTRICT_TOTALS)
 
 
@@ -110,26 +112,22 @@ def live_arrest_rates_stream(
 ) -> DataFrame:
     """Keep arrest rates by crime type current in `live_arrest_rates`, counting each case once.
 
-    A follow-up message takes its case out of its earlier type and arrest count.
+    A follow-up message takes its case out of its earlier type and arrest count. A micro-batch looks
+    up only its own cases, and upserts only the types that they change.
     """
     job = StreamJob(spark, "live_arrest_rates", source, target, options)
-    rates = CorrectedTotals(
-        spark,
-        job.folder,
-        key=dict(case_number="string"),
-        version=dict(arrived_at="timestamp", message_id="bigint"),
-        groups=dict(crime_type="string"),
+    state = job.state(LIVE_ARREST_RATES)
+    reports = valid_events(job.messages(), "primary_type", "arrest").withColumns(
+        dict(crime_type=null_if_empty("primary_type"), arrested=is_arrest())
     )
 
-    def reports(messages: DataFrame) -> DataFrame:
-        return valid_events(messages, "primary_type", "arrest").withColumns(
-            dict(crime_type=null_if_empty("primary_type"), arrested=is_arrest())
-        )
-
     def update(batch: Batch) -> None:
-        job.store.replace(LIVE_ARREST_RATES, rates.apply(batch.number, batch.rows))
+        before = state.before(batch.number)
+        totals = summed_totals(batch.rows.unionByName(before.drop("arrest_rate")), "crime_type")
+        changed = state.save(batch.number, totals).exceptAll(before)
+        job.store.upsert(LIVE_ARREST_RATES, changed.selectExpr("*", "total_crimes = 0 AS deleted"))
 
-    job.run(reports, update)
+    job.run(case_corrections(reports), update, settings=LARGE_STATE_SETTINGS)
     return job.store.read(LIVE_ARREST_RATES)
 
 
@@ -148,7 +146,7 @@ def event_time_counts_stream(
     `undated_events`.
     """
     job = StreamJob(spark, "hourly_event_counts", source, target, options)
-    hourly = MergedTable(job.files, HOURLY_COUNTS, "hour_start", period_format="yyyy")
+    hourly = job.files.merged(HOURLY_COUNTS, "hour_start", BY_YEAR)
     is_late = f"arrived_at >= hour_start + INTERVAL {late_after_hours} HOURS"
 
     def by_hour(messages: DataFrame) -> DataFrame:
@@ -159,23 +157,24 @@ def event_time_counts_stream(
         with cached(batch.rows) as events:
             job.store.append(UNDATED_EVENTS, events.where("hour_start IS NULL"), batch.name)
             counts = events.groupBy(*_DISTRICT_HOUR).agg(
-                F.expr(f"count_if(NOT {is_late}) AS on_time"),
-                F.expr(f"count_if({is_late}) AS late"),
+                F.expr(f"count_if(NOT {is_late}) AS on_time_count"),
+                F.expr(f"count_if({is_late}) AS late_count"),
                 F.lit(batch.name).alias("batch"),
             )
             hourly.merge(checkpoint(counts.where("hour_start IS NOT NULL")), _added_once)
 
-    job.run(by_hour, count)
-    return hourly.read().drop("last_batch")
+    job.run(by_hour(job.messages()), count)
+    return hourly.read().drop("last_batch", "period")
 
 
 def _added_once(stored: DataFrame, counts: DataFrame) -> DataFrame:
     """Add a micro-batch's counts to the stored ones, except to rows that it has already reached."""
+    names = [name for name in counts.columns if name.endswith("_count")]
+    added = counts.withColumnsRenamed({name: f"new_{name}" for name in names})
     is_due = "batch IS NOT NULL AND batch IS DISTINCT FROM last_batch"
-    return stored.join(counts, _DISTRICT_HOUR, "full").selectExpr(
+    return stored.join(added, _DISTRICT_HOUR, "full").selectExpr(
         *_DISTRICT_HOUR,
-        f"coalesce(on_time_count, 0) + if({is_due}, on_time, 0) AS on_time_count",
-        f"coalesce(late_count, 0) + if({is_due}, late, 0) AS late_count",
+        *(f"coalesce({name}, 0) + if({is_due}, new_{name}, 0) AS {name}" for name in names),
         "coalesce(batch, last_batch) AS last_batch",
     )
 
@@ -195,18 +194,13 @@ def district_surge_stream(
     It surges with at least `min_events` messages and more than `times_expected` times that.
     """
     job = StreamJob(spark, "district_surges", source, target, options)
-    surges = MergedTable(job.files, DISTRICT_SURGES, "hour_start")
+    surges = job.files.merged(DISTRICT_SURGES, "hour_start")
     incidents = read_table(spark, source, "incidents")
     history = checkpoint(incidents.groupBy("district").agg(F.count("*").alias("past_crimes")))
     all_crimes = history.agg(F.sum("past_crimes")).first()[0] or 1
 
-    def hourly_counts(messages: DataFrame) -> DataFrame:
-        events = valid_events(messages).withColumn("hour_start", F.date_trunc("hour", "arrived_at"))
-        return events.groupBy(*_DISTRICT_HOUR).agg(F.count("*").alias("event_count"))
-
-    def judged(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        unchanged = stored.select(changed.columns).join(changed, _DISTRICT_HOUR, "left_anti")
-        counts = unchanged.unionByName(changed).join(history, "district", "left")
+    def judged(stored: DataFrame, added: DataFrame) -> DataFrame:
+        counts = _added_once(stored, added).join(history, "district", "left")
         city_events = F.sum("event_count").over(Window.partitionBy("hour_start"))
         past_crimes = F.zeroifnull("past_crimes")
         scaled_limit = exact(city_events) * past_crimes * times_expected
@@ -219,7 +213,9 @@ def district_surge_stream(
         )
 
     def update(batch: Batch) -> None:
-        surges.merge(checkpoint(batch.rows), judged)
+        hours = batch.rows.withColumn("hour_start", F.date_trunc("hour", "arrived_at"))
+        counts = hours.groupBy(*_DISTRICT_HOUR).agg(F.count("*").alias("event_count"))
+        surges.merge(checkpoint(counts.withColumn("batch", F.lit(batch.name))), judged)
 
-    job.run(hourly_counts, update, mode="update", settings=job.small_state_settings())
-    return surges.read()
+    job.run(valid_events(job.messages()), update)
+    return surges.read().drop("last_batch", "period")

@@ -1,23 +1,27 @@
-"""Streams that report a stretch of time once, when the watermark shows that it is over.
+"""Streams that keep one row for each stretch of time in which a district was busy.
 
-What is still open when a run ends stays in Spark's state, ready for the next run. It is also read
-out of that state into a table `open_<name>`, so that the job's result covers every message.
+They have no watermark. A micro-batch sums up its messages, looks back on the stretches that those
+touch, however old, and upserts just these. So the tables are the same whatever the order of the
+messages, and a stretch's row is final once its last message is in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatwatch.operators.events import valid_events
+from beatwatch.functions.fields import microseconds
+from beatwatch.operators.frames import stack
+from beatwatch.operators.sessions import sessions
 from beatwatch.schemas import Table
-from beatwatch.sources import files
 from beatwatch.sources.stores import Target
 from beatwatch.sources.tables import Source
-from beatwatch.streaming.runner import StreamJob, StreamOptions
+from beatwatch.streaming.detectors import district_events
+from beatwatch.streaming.runner import Batch, StreamJob, StreamOptions
+from beatwatch.workspace import measured_checkpoint
 
 SLIDING_ALERTS = Table(
     "sliding_alerts",
@@ -27,11 +31,13 @@ SLIDING_ALERTS = Table(
 ACTIVITY_SESSIONS = Table(
     "activity_sessions",
     dict(district="string", started_at="timestamp", ended_at="timestamp", event_count="bigint"),
-    key=("ended_at", "district"),
+    key=("started_at", "district"),
 )
 
-# Each task folds its own events into sessions first, so a busy district shuffles few rows.
-_FOLD_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_PANE_COUNTS = Table("pane_counts", dict(district="string", pane="timestamp", count="bigint"))
+# Sessions of any size. One that has grown is cancelled by a row with the opposite count.
+_SESSION_CHANGES = replace(ACTIVITY_SESSIONS, name="session_changes")
+_SPAN = ("district", "started_at", "ended_at")
 
 
 def sliding_window_alert_stream(
@@ -39,33 +45,38 @@ def sliding_window_alert_stream(
     source: Source,
     target: Target = None,
     *,
-    length: str = "5 minutes",
-    slide: str = "1 minute",
+    length_seconds: float = 300,
+    slide_seconds: float = 60,
     threshold: int = 100,
-    lateness: str = "10 minutes",
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Add to `sliding_alerts` every sliding window in which a district exceeds the threshold.
-
-    A window waits `lateness` for messages from partitions of the topic that lag behind.
-    """
+    """Keep in `sliding_alerts` every sliding window in which a district exceeds the threshold."""
+    length, slide = microseconds(length_seconds), microseconds(slide_seconds)
+    if not 0 < slide <= length:
+        raise ValueError("The slide must be positive and no longer than the window")
     job = StreamJob(spark, "sliding_alerts", source, target, options)
-
-    def alerts(windows: DataFrame) -> DataFrame:
-        return windows.where(F.col("count") > threshold).selectExpr(
-            "district",
-            "window.start AS window_start",
-            "window.end AS window_end",
-            "count AS event_count",
+    journal = job.journal(_PANE_COUNTS, "pane")
+    # Messages are counted once, in panes that tile every window, and only the panes are repeated.
+    pane = F.window("arrived_at", f"{math.gcd(length, slide)} microseconds").start.alias("pane")
+    window = F.window("pane", f"{length} microseconds", f"{slide} microseconds")
+
+    def update(batch: Batch) -> None:
+        counts = batch.rows.select("district", pane).groupBy("district", "pane").count()
+        panes, first, last = journal.add(batch.number, counts)
+        if first is None:
+            return
+        panes = panes.withColumn("is_new", F.lit(True))
+        if (earlier := journal.before(batch.number, first - length, last + length)) is not None:
+            panes = stack([panes, earlier])
+        windows = panes.groupBy("district", window).agg(
+            F.sum("count").alias("event_count"), F.max("is_new").alias("is_touched")
         )
+        alerts = windows.where(F.col("is_touched") & (F.col("event_count") > threshold))
+        columns = "window.start AS window_start", "window.end AS window_end", "false AS deleted"
+        job.store.upsert(SLIDING_ALERTS, alerts.selectExpr("district", "event_count", *columns))
 
-    def closed_windows(messages: DataFrame) -> DataFrame:
-        events = valid_events(messages).withWatermark("arrived_at", lateness)
-        return alerts(events.groupBy("district", F.window("arrived_at", length, slide)).count())
-
-    store = job.append_to(SLIDING_ALERTS)
-    job.run(closed_windows, store, in_arrival_order=True, settings=job.small_state_settings())
-    return _with_open(job, SLIDING_ALERTS, lambda state: alerts(state.select("key.*", "value.*")))
+    job.run(district_events(job.messages()), update)
+    return job.store.read(SLIDING_ALERTS)
 
 
 def district_activity_sessions_stream(
@@ -73,42 +84,49 @@ def district_activity_sessions_stream(
     source: Source,
     target: Target = None,
     *,
-    gap: str = "60 seconds",
+    gap_seconds: float = 60,
     min_events: int = 5,
-    lateness: str = "10 minutes",
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Add to `activity_sessions` each unbroken run of events in a district, with its span and size.
+    """Keep in `activity_sessions` each unbroken run of events in a district, with span and size.
 
-    A run ends when more than `gap` passes without an event.
+    A run ends when more than `gap_seconds` pass without an event. A late message can join two runs.
     """
     job = StreamJob(spark, "activity_sessions", source, target, options)
+    journal, gap = job.journal(_SESSION_CHANGES, "ended_at"), microseconds(gap_seconds)
 
-    def reported(sessions: DataFrame) -> DataFrame:
-        return sessions.where(F.col("count") >= min_events).selectExpr(
-            "district",
-            "session_window.start AS started_at",
-            "max AS ended_at",
-            "count AS event_count",
-        )
+    def update(batch: Batch) -> None:
+        events = batch.rows.withColumn("event_count", F.lit(1))
+        runs = sessions(events, ["district"], "arrived_at", gap_seconds, event_count=F.sum)
+        runs, first = measured_checkpoint(runs, F.min(F.unix_micros("started_at")))
+        earlier = None if first is None else journal.before(batch.number, first - gap)
+        changes = runs if earlier is None else _rejoined(runs, earlier, gap)
+        changes = journal.add(batch.number, changes).rows.where(f"abs(event_count) >= {min_events}")
+        job.store.upsert(ACTIVITY_SESSIONS, changes.selectExpr("*", "event_count < 0 AS deleted"))
 
-    def closed_sessions(messages: DataFrame) -> DataFrame:
-        events = valid_events(messages).withWatermark("arrived_at", lateness)
-        sessions = events.groupBy("district", F.session_window("arrived_at", gap))
-        return reported(sessions.agg(F.count("*").alias("count"), F.max("arrived_at").alias("max")))
+    job.run(district_events(job.messages()), update)
+    return job.store.read(ACTIVITY_SESSIONS)
 
-    store, settings = job.append_to(ACTIVITY_SESSIONS), job.small_state_settings() | _FOLD_EARLY
-    job.run(closed_sessions, store, in_arrival_order=True, settings=settings)
-    return _with_open(job, ACTIVITY_SESSIONS, lambda state: reported(state.select("value.*")))
 
+def _rejoined(runs: DataFrame, earlier: DataFrame, gap: int) -> DataFrame:
+    """The sessions that new runs form with earlier ones, and rows that cancel those earlier ones.
 
-def _with_open(
-    job: StreamJob, table: Table, from_state: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The table's closed rows, plus the open ones that `from_state` finds in the query's state."""
-    closed = job.store.read(table)
-    if not files.exists(job.spark, f"{job.query_folder}/state"):
-        return closed
-    state = job.spark.read.load(job.query_folder, format="statestore")
-    still_open = job.store.replace(replace(table, name=f"open_{table.name}"), from_state(state))
-    return closed.unionByName(still_open)
+    A district has at most one session per gap of time here, however many messages it has.
+    """
+    standing = earlier.groupBy(*_SPAN).agg(F.sum("event_count").alias("event_count"))
+    spans = stack([runs.withColumn("is_new", F.lit(True)), standing.where("event_count > 0")])
+    in_order = Window.partitionBy("district").orderBy("started_at", "is_new")
+    reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    touched = (
+        spans.withColumn("opens", F.unix_micros("started_at") - F.unix_micros(reach) > gap)
+        .withColumn("session", F.count_if("opens").over(in_order))
+        .withColumn("is_touched", F.max("is_new").over(Window.partitionBy("district", "session")))
+        .where("is_touched")
+    )
+    joined = touched.groupBy("district", "session").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("event_count").alias("event_count"),
+    )
+    cancelled = touched.where("is_new IS NULL").selectExpr(*_SPAN, "-event_count AS event_count")
+    return stack([joined, cancelled])

@@ -15,6 +15,7 @@ COLUMNS = {
     "location_description arrest domestic district latitude longitude exported_at",
     "export_lines": "file_id line_no raw_line",
     "crime_events": "message_id arrived_at payload",
+    "feed_messages": "message_id arrived_at payload partition_id fetched_at",
     "arrests": "arrest_id case_number date_text race charge",
     "violence": "victim_id case_number date_text block district injury",
     "offenders": "offender_id block district date_text",

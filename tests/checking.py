@@ -1,14 +1,20 @@
-"""Comparison of results, and the means to stop a job partway."""
+"""Comparison of results, and the means to watch a job or to stop it partway."""
 
+import json
+import re
+import tempfile
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import duckdb
 import pytest
 
 from beatwatch.definitions import sql_definitions, with_views
+from beatwatch.session import session_settings
 
 DEFINITIONS = sql_definitions()
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
 
 
 def _sort_key(row):
@@ -41,6 +47,61 @@ def assert_as_defined(result, name, source):
     assert_rows(result, defined.fetchall())
 
 
+@dataclass
+class Work:
+    """The names of the steps in each plan that Spark ran, and the rows that its scans gave."""
+
+    plans: list = field(default_factory=list)
+    rows_by_scan: dict = field(default_factory=dict)
+
+    def rows_read(self, table):
+        return sum(rows for (_, place), rows in self.rows_by_scan.items() if f"/{table}" in place)
+
+
+def _steps(plan):
+    yield plan
+    for child in plan["children"]:
+        yield from _steps(child)
+
+
+@contextmanager
+def executed_plans(spark, forbidden=UNSCALABLE_STEPS):
+    """Log all that Spark runs in the block, writes and checkpoints too, and refuse some steps."""
+    context, jvm, work = spark._jsc.sc(), spark._jvm, Work()
+    settings = context.getConf()
+    for switch in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{switch}", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        where = jvm.java.net.URI(Path(folder).as_uri())
+        logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), where, settings, context.hadoopConfiguration()
+        )
+        context.listenerBus().waitUntilEmpty()
+        logger.start()
+        context.addSparkListener(logger)
+        try:
+            with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+                yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(logger)
+            logger.stop()
+        events = list(map(json.loads, Path(folder, "events").read_bytes().splitlines()))
+
+    scans = {}
+    for event in events:
+        if "sparkPlanInfo" in event:
+            steps = list(_steps(event["sparkPlanInfo"]))
+            work.plans.append([step["nodeName"] for step in steps])
+            for step in steps:
+                counters = [m for m in step["metrics"] if m["name"] == "number of output rows"]
+                scans |= {m["accumulatorId"]: step["metadata"].get("Location") for m in counters}
+        for counter in event.get("Stage Info", {}).get("Accumulables", []):
+            if place := scans.get(counter["ID"]):
+                work.rows_by_scan[counter["ID"], place] = int(counter["Value"])
+    assert work.plans and not [s for plan in work.plans for s in plan if re.search(forbidden, s)]
+
+
 @contextmanager
 def stopped_at(owner, method, call, *, after=False):
     """Expect the block to die at the `call`-th use of a method: before it acts, or `after`."""

@@ -26,7 +26,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def city():
-    """A folder with all nine tables of a city."""
+    """A folder with all tables of a city."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

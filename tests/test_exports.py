@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from beatwatch.plans.exports import loading
 from beatwatch.plans.exports.audits import export_column_profile, export_file_audit
 from beatwatch.plans.exports.loading import (
     clean_export_files,
@@ -125,3 +126,23 @@ def test_a_stopped_refresh_ends_with_the_same_manifest(spark, town, target):
     with stopped_at(FolderStore, "replace", call=4, after=True):
         batch_layer_refresh(spark, town, target)
     assert_as_defined(batch_layer_refresh(spark, town, target), "batch_layer_refresh", town)
+
+
+def test_message_ids_follow_files_and_lines_and_are_never_reused(spark, source_of, target):
+    lines = [*export_file(9, HEADER, "C", "D"), *export_file(-3, HEADER, "A", "", "B")]
+    source = source_of(export_lines=lines[::-1])
+    for _ in range(2):
+        publish_crime_events(spark, source, target)
+    published = spark.read.parquet(f"{target}/crime_events").orderBy("message_id").collect()
+    assert "".join(json.loads(row.payload)["case_number"] for row in published) == "ABCDABCD"
+
+
+def test_a_load_that_fails_leaves_the_loaded_incidents(spark, source_of, target, monkeypatch):
+    source = source_of(export_lines=export_file(1, HEADER, "C1"))
+    failing = load_incident_files(spark, source, target).selectExpr(
+        "* EXCEPT (block)", "raise_error('simulated fault') AS block"
+    )
+    monkeypatch.setattr(loading, "export_records", lambda *_, **__: failing)
+    with pytest.raises(Exception, match="simulated fault"):
+        load_incident_files(spark, source, target)
+    assert_rows(spark.read.parquet(f"{target}/incidents").select("case_number"), [("C1",)])

@@ -21,7 +21,6 @@ from tests.checking import assert_rows, query
 
 DEGREES = ["latitude", "longitude"]
 BLOBS = [(38.0, -96.0), (38.2, -96.9), (38.4, -96.3), (38.6, -96.7), (38.8, -96.1)]
-ONE_BATCH = StreamOptions(replay_batches=1)
 
 
 def points_of(source, condition):
@@ -148,7 +147,7 @@ def test_a_resumed_scoring_stream_keeps_its_centres(spark, source_of, target):
 
 def test_a_live_centre_is_the_faded_mean_of_its_events(spark, source_of, target):
     def run():
-        settings = dict(k=2, half_life_hours=1, options=ONE_BATCH)
+        settings = dict(k=2, half_life_hours=1)
         return online_hotspot_stream(spark, source, target, **settings)
 
     south = messages_at([0] * 4, latitude="10", longitude="5")
@@ -166,5 +165,15 @@ def test_live_centres_leave_places_that_went_quiet(spark, source_of):
         return [message(n, second, latitude=lat + shift, longitude=lon) for n, (lat, lon) in spots]
 
     source = source_of(crime_events=wave(0, 0, shift=0) + wave(100, 10**7, shift=5))
-    centres = online_hotspot_stream(spark, source).select("cluster_id", *DEGREES)
+    by_wave = StreamOptions(batch_messages=10 * len(BLOBS))
+    centres = online_hotspot_stream(spark, source, options=by_wave).select("cluster_id", *DEGREES)
     assert_rows(centres, [(n, lat + 5, lon) for n, (lat, lon) in enumerate(BLOBS, start=1)])
+
+
+def test_live_centres_move_until_they_are_at_rest(spark, source_of, target):
+    source = source_of(crime_events=[message(n, 0, latitude=1 + n, longitude=5) for n in (0, 1)])
+    online_hotspot_stream(spark, source, target, k=2)
+    line = [message(n + 2, 10**7, latitude=1 + n / 4, longitude=5) for n in range(320)]
+    write_tables(source, crime_events=line)
+    weights = [row.weight for row in online_hotspot_stream(spark, source, target, k=2).collect()]
+    assert weights == pytest.approx([160, 160], abs=1.01)

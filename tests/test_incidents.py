@@ -6,15 +6,14 @@ import random
 
 import pytest
 
-from beatwatch.operators import corrections
 from beatwatch.plans.incidents.profiles import approx_distinct_cases, merged_sketches
 from beatwatch.plans.incidents.samples import sample_first_incidents, stratified_incident_sample
 from beatwatch.plans.incidents.upkeep import incremental_trends_merge, upsert_current_incidents
-from beatwatch.sources.step_state import StepState
+from beatwatch.sources.merged_table import MergedTable
 from beatwatch.sources.stores import FolderStore
 from beatwatch.sources.tables import read_table
 from tests.builders import at, incident, read_rows, write_tables
-from tests.checking import assert_as_defined, assert_rows, query, stopped_at
+from tests.checking import assert_as_defined, assert_rows, executed_plans, query, stopped_at
 
 DAY = 86_400
 
@@ -41,18 +40,41 @@ def test_a_revision_moves_an_incident_out_of_its_old_group(spark, source_of, tar
 
 
 @pytest.mark.parametrize(
-    ("owner", "method", "call"), [(StepState, "save", 3), (FolderStore, "replace", 2)]
+    ("owner", "method", "call"), [(MergedTable, "merge", 2), (FolderStore, "replace", 2)]
 )
-def test_a_stopped_load_counts_once_even_if_regrouped(
-    spark, town, target, monkeypatch, owner, method, call
-):
-    monkeypatch.setattr(corrections, "STEPS_PER_SNAPSHOT", 2)
+def test_a_stopped_load_counts_once_even_if_regrouped(spark, town, target, owner, method, call):
     with stopped_at(owner, method, call, after=True):
         incremental_trends_merge(spark, town, target, loads=3)
     trends = incremental_trends_merge(spark, town, target, loads=4)
     assert_as_defined(trends, "incremental_trends_merge", town)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (upsert_current_incidents, "current_incidents"),
+        (incremental_trends_merge, "counted_incidents"),
+    ],
+)
+def test_a_small_load_touches_one_month_and_a_rerun_nothing(spark, source_of, target, job, table):
+    def stored_files():
+        return {path: path.stat().st_mtime_ns for path in target.rglob("*.parquet")}
+
+    history = [incident(n, exported_at=at(n // 100 * 31 * DAY)) for n in range(1000)]
+    source = source_of(incidents=history)
+    job(spark, source, target, loads=1)
+    before = stored_files()
+    job(spark, source, target)
+    assert stored_files() == before
+
+    write_tables(source, incidents=[incident(250, arrest="true", exported_at=at(400 * DAY))])
+    with executed_plans(spark) as work:
+        job(spark, source, target, loads=1)
+    assert 100 <= work.rows_read(table) <= 300
+    gone = [path for path in before.keys() - stored_files().keys() if table in path.parts]
+    assert {path.parent.name for path in gone} == {"period=202503"}
+
+
 def test_the_first_rows_are_written_in_order_and_read_back_unchanged(spark, city, target):
     sample_first_incidents(spark, city, target, size=5)
     sample = sample_first_incidents(spark, city, target, size=1000)

@@ -4,13 +4,13 @@ import uuid
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from beatwatch.schemas import ALERT_LOGS, ALERTS, Table
 from beatwatch.session import session_settings
-from beatwatch.sources.merged_table import MergedTable
-from beatwatch.sources.step_state import StepState
-from beatwatch.sources.stores import FolderStore, open_folder, open_store
+from beatwatch.sources import files
+from beatwatch.sources.step_state import Journal, StepState
+from beatwatch.sources.stores import FolderStore, TableShapeError, open_folder, open_store
 from beatwatch.sources.tables import read_csv, read_table, small_table
 from beatwatch.sources.topics import FolderTopic, from_kafka_records, open_topic
 from beatwatch.workspace import shared_folder
@@ -91,9 +91,43 @@ def test_a_failed_replacement_leaves_the_old_table(spark, store):
     assert_rows(store.read(READINGS), [(1, at(0))])
 
 
+@pytest.mark.parametrize("move", [1, 2, 3])
+def test_a_replacement_stopped_while_switching_leaves_the_old_table(spark, target, move):
+    store = open_store(spark, target)
+    for key in (1, 2):
+        store.replace(READINGS, readings(spark, (key, 0)))
+    with stopped_at(files, "move", move):
+        store.replace(READINGS, readings(spark, (3, 0)))
+    assert_rows(store.read(READINGS), [(2, at(0))])
+    assert_rows(store.replace(READINGS, readings(spark, (4, 0))), [(4, at(0))])
+
+
+def test_a_table_of_another_shape_is_refused(spark, store):
+    store.replace(Table(READINGS.name, dict(id="bigint")), spark.range(1))
+    with pytest.raises(TableShapeError, match="lacks taken_at"):
+        store.read(READINGS)
+
+
+def test_an_upsert_adds_changes_and_deletes_by_key(spark, store):
+    table = Table("totals", dict(name="string", total="int"), key=("name",))
+    first = [("kept", 1, False), (None, 2, False), ("gone", 3, False)]
+    for changes in (first, *[[(None, 4, False), ("gone", 0, True), ("new", 5, False)]] * 2):
+        store.upsert(table, small_table(spark, changes, f"{table.ddl}, deleted boolean"))
+    assert_rows(store.read(table), [("kept", 1), (None, 4), ("new", 5)])
+    assert store.summary(table, "total") == (3, 5)
+
+
+def test_a_database_table_is_read_by_many_tasks(spark):
+    database = open_store(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    stored = database.replace(READINGS, readings(spark, (None, 0), *((n, 0) for n in range(160))))
+    per_task = [row[1] for row in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 161 and len(per_task) == 16
+
+
 def test_a_repeated_delivery_is_stored_once(spark, store):
     for delivery in ("first", "second", "second"):
-        store.append(ALERT_LOGS, small_table(spark, [(delivery, "{}")], ALERT_LOGS.ddl), delivery)
+        entries = small_table(spark, [(delivery, "{}")], "log_id string, doc string")
+        store.append(ALERT_LOGS, entries, delivery)
     assert_rows(store.read(ALERT_LOGS), [("first", "{}"), ("second", "{}")])
 
 
@@ -111,31 +145,42 @@ def test_jobs_that_write_files_refuse_a_database(spark):
 
 
 def test_a_merge_leaves_other_periods_alone_and_clears_one_it_empties(spark, target):
-    table = MergedTable(FolderStore(spark, str(target)), READINGS, "taken_at")
+    table = FolderStore(spark, str(target)).merged(READINGS, "taken_at")
     table.merge(readings(spark, (1, 0), (2, 40), (3, 70)), newer_wins)
     january = set((target / "readings/period=202501").iterdir())
     table.merge(readings(spark, (2, 71), (4, 100)), newer_wins)
     assert set((target / "readings/period=202501").iterdir()) == january
-    assert_rows(table.read(), readings(spark, (1, 0), (2, 71), (3, 70), (4, 100)).collect())
+    expected = readings(spark, (1, 0), (2, 71), (3, 70), (4, 100))
+    assert_rows(table.read().drop("period"), expected.collect())
 
 
 def test_a_period_lost_in_a_stopped_merge_is_restored_by_the_next(spark, target):
-    table = MergedTable(FolderStore(spark, str(target)), READINGS, "taken_at")
+    table = FolderStore(spark, str(target)).merged(READINGS, "taken_at")
     table.merge(readings(spark, (1, 0), (2, 1)), newer_wins)
-    with stopped_at(DataFrameWriter, "parquet", call=2):
+    with stopped_at(files, "move", call=2):
         table.merge(readings(spark, (2, 2)), newer_wins)
-    READINGS.empty(spark).write.parquet(f"{target}/readings/period=202501", mode="overwrite")
+    assert not (target / "readings/period=202501").exists()
     table.merge(readings(spark, (3, 40)), newer_wins)
-    assert_rows(table.read(), readings(spark, (1, 0), (2, 2), (3, 40)).collect())
+    assert_rows(table.read().drop("period"), readings(spark, (1, 0), (2, 2), (3, 40)).collect())
 
 
 def test_step_state_reuses_its_slots_and_lets_a_step_be_repeated(spark, target):
-    state = StepState(spark, str(target), READINGS, snapshot_every=3)
-    for step in [0, 1, 2, 3, 3, 4, 5, 5, 6, 7]:
-        rows = readings(spark, (step, 0))
-        state.save(step, rows.union(state.before(step)) if state.is_snapshot(step) else rows)
-    assert_rows(state.before(8).select("id"), [(step,) for step in range(8)])
-    assert len(list((target / "readings").iterdir())) == 4
+    state = StepState(spark, str(target), READINGS)
+    for step in [0, 1, 1, 2, 3, 3]:
+        state.save(step, readings(spark, (step, 0)).union(state.before(step)))
+    assert_rows(state.before(4).select("id"), [(step,) for step in range(4)])
+    assert len(list((target / "readings").iterdir())) == 2
+
+
+def test_a_journal_opens_only_the_batches_that_reach_the_wanted_time(spark, target):
+    journal = Journal(spark, str(target), READINGS, "taken_at")
+    batches = [[], [(1, 0), (2, 1)], [(3, 5), (4, 7)], [], [(5, 2)], [(6, 5)]]
+    entries = [journal.add(step, readings(spark, *rows)) for step, rows in enumerate(batches)]
+    fifth_day, seventh_day = entries[2].first, entries[2].last
+    assert entries[0].first is None and journal.before(5, seventh_day + 1) is None
+    earlier = journal.before(5, fifth_day, fifth_day)
+    assert_rows(earlier.select("id"), [(3,)])
+    assert not any("batch-000000001" in name for name in earlier.inputFiles())
 
 
 def test_a_folder_topic_knows_what_it_has_not_been_sent(spark, source_of, target):

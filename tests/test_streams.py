@@ -19,7 +19,7 @@ from beatwatch.streaming.detectors import (
     window_breach_stream,
 )
 from beatwatch.streaming.intake import event_digest_stream, validate_event_stream
-from beatwatch.streaming.runner import StreamOptions
+from beatwatch.streaming.runner import StreamJob, StreamOptions
 from beatwatch.streaming.totals import event_time_counts_stream, live_arrest_rates_stream
 from beatwatch.streaming.windows import (
     district_activity_sessions_stream,
@@ -36,24 +36,23 @@ from tests.builders import (
     read_rows,
     write_tables,
 )
-from tests.checking import assert_as_defined, assert_rows, stopped_at
+from tests.checking import assert_as_defined, assert_rows, executed_plans, stopped_at
 
-ONE_BATCH = StreamOptions(replay_batches=1)
 BURST = [0, 1, 2, 3, 4, 9, 13, 14, 20, 24]
 
 # Each stream with the write that ends its micro-batch, and which use of that method it is.
 LAST_WRITES = {
-    "burst_alert_stream": (FolderStore, "deliver", 4),
+    "burst_alert_stream": (FolderStore, "deliver", 3),
     "cumulative_alert_stream": (FolderStore, "append", 2),
     "running_count_stream": (FolderStore, "append", 1),
     "window_breach_stream": (FolderStore, "append", 1),
-    "sliding_window_alert_stream": (FolderStore, "append", 2),
-    "district_activity_sessions_stream": (FolderStore, "append", 2),
+    "sliding_window_alert_stream": (FolderStore, "upsert", 1),
+    "district_activity_sessions_stream": (FolderStore, "upsert", 1),
     "event_digest_stream": (FolderStore, "append", 1),
     "validate_event_stream": (FolderStore, "append", 2),
     "first_report_stream": (FolderStore, "append", 1),
     "district_event_totals_stream": (FolderStore, "replace", 1),
-    "live_arrest_rates_stream": (FolderStore, "replace", 1),
+    "live_arrest_rates_stream": (FolderStore, "upsert", 1),
     "event_time_counts_stream": (MergedTable, "merge", 1),
     "district_surge_stream": (MergedTable, "merge", 1),
 }
@@ -63,19 +62,20 @@ LAST_WRITES = {
 def test_a_batch_written_but_not_committed_counts_once(spark, city, source_of, target, name):
     events = sorted(read_rows(city, "crime_events"), key=lambda row: row["arrived_at"])
     source = source_of(crime_events=events[:2000], incidents=read_rows(city, "incidents"))
-    JOBS[name](spark, source, target, options=ONE_BATCH)
+    JOBS[name](spark, source, target)
     write_tables(source, crime_events=events[2000:5000])
     with stopped_at(*LAST_WRITES[name], after=True):
-        JOBS[name](spark, source, target, options=ONE_BATCH)
+        JOBS[name](spark, source, target)
     write_tables(source, crime_events=events[5000:])
-    assert_as_defined(JOBS[name](spark, source, target, options=ONE_BATCH), name, source)
+    assert_as_defined(JOBS[name](spark, source, target), name, source)
 
 
-def test_windows_and_mutes_carry_over_and_alerts_reach_all_three_sinks(spark, source_of, target):
+def test_windows_and_mutes_carry_over_and_alerts_reach_every_sink(spark, source_of, target, capsys):
     source = source_of(crime_events=[*messages_at(BURST)[::-1], raw_message(99, 3, "oops")])
-    alerts = burst_alert_stream(spark, source, target, options=StreamOptions(replay_batches=5))
+    alerts = burst_alert_stream(spark, source, target, options=StreamOptions(batch_messages=3))
     expected = [(4, at(4), 5), (7, at(14), 8), (9, at(24), 10)]
     assert_rows(alerts.select("message_id", "raised_at", "event_count"), expected)
+    assert "ALERT HIGH district 007 at 2025-01-01 00:00:14: 8 events" in capsys.readouterr().out
 
     assert_rows(alert_store_reconciliation(spark, target), [(at(0).date(), 7, 3, 3, 3, 0, 0)])
     first = spark.read.parquet(f"{target}/alerts").orderBy("raised_at").first()
@@ -94,17 +94,17 @@ def test_only_the_log_may_fail(spark, source_of, tmp_path, caplog):
     source = source_of(crime_events=messages_at(BURST))
     (tmp_path / "file").write_text("")
     unwritable = str(tmp_path / "file" / "below")
-    assert burst_alert_stream(spark, source, log_target=unwritable, options=ONE_BATCH).count() == 3
+    assert burst_alert_stream(spark, source, log_target=unwritable).count() == 3
     assert "could not be logged" in caplog.text
     with pytest.raises(Exception, match="not a directory|Mkdirs failed"):
-        burst_alert_stream(spark, source, alert_topic=unwritable, options=ONE_BATCH)
+        burst_alert_stream(spark, source, alert_topic=unwritable)
 
 
 def test_alerts_can_go_to_a_database(spark, source_of, tmp_path):
     database = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     source = source_of(crime_events=messages_at(BURST))
     for checkpoint in ("first", "started-over"):
-        options = StreamOptions(checkpoint=str(tmp_path / checkpoint), replay_batches=1)
+        options = StreamOptions(checkpoint=str(tmp_path / checkpoint))
         topic = str(tmp_path / "topic")
         alerts = burst_alert_stream(spark, source, database, alert_topic=topic, options=options)
     assert_rows(alerts.select("message_id"), [(4,), (7,), (9,)])
@@ -118,14 +118,24 @@ def test_a_mute_outlasts_a_shorter_window(spark, source_of):
     assert_rows(alerts.select("raised_at"), [(at(0),), (at(100),)])
 
 
-def test_old_events_are_forgotten_and_a_late_one_counts_as_of_now(spark, source_of, target):
-    source = source_of(crime_events=[message(9, 0, district="idle"), *messages_at([0, 500, 501])])
-    window_breach_stream(spark, source, target, threshold=3, options=ONE_BATCH)
-    remembered = spark.read.parquet(f"{target}/_checkpoints/window_breaches/recent_past/slot-0")
-    assert_rows(remembered.groupBy("district").sum("events"), [("007", 2)])
-    write_tables(source, crime_events=[message(3, 100)])
-    breaches = window_breach_stream(spark, source, target, threshold=3, options=ONE_BATCH)
-    assert_rows(breaches, [(3, "007", at(100), 3)])
+def test_events_that_have_left_the_window_are_not_read_again(spark, source_of, target):
+    source = source_of(crime_events=messages_at([*range(50), 500, 501]))
+    window_breach_stream(spark, source, target, options=StreamOptions(batch_messages=50))
+    write_tables(source, crime_events=[message(99, 502)])
+    with executed_plans(spark) as work:
+        window_breach_stream(spark, source, target)
+    assert work.rows_read("seen_events") and not work.rows_read("seen_events/batch-000000000")
+
+
+def test_an_archive_is_scanned_once_and_streamed_in_bounded_batches(spark, source_of, target):
+    source = source_of(crime_events=messages_at([n * 7 % 40 // 2 for n in range(40)]))
+    job, batches = StreamJob(spark, "probe", source, target, StreamOptions(batch_messages=6)), []
+    with executed_plans(spark) as work:
+        stream = job.in_order(lambda messages: messages.select("arrived_at", "message_id"))
+        job.run(stream, lambda batch: batches.append(sorted(batch.rows.collect())))
+    streamed = [row for batch in batches for row in batch]
+    assert len(streamed) == work.rows_read("crime_events") == 40 and streamed == sorted(streamed)
+    assert max(map(len, batches)) == 6
 
 
 def test_every_event_past_the_threshold_alerts_and_rejects_are_listed(spark, source_of, target):
@@ -149,9 +159,9 @@ def test_a_stopped_export_replay_resumes_without_republishing(spark, source_of,
     assert spark.read.parquet(f"{target}/replayed_events").count() == 9
 
 
-def test_an_open_window_is_reported_but_stored_only_once_it_closes(spark, source_of, target):
+def test_a_window_keeps_one_row_while_its_count_grows(spark, source_of, target):
     def run():
-        settings = dict(length="2 minutes", threshold=2, options=ONE_BATCH)
+        settings = dict(length_seconds=120, threshold=2)
         return sliding_window_alert_stream(spark, source, target, **settings).drop("district")
 
     source = source_of(crime_events=messages_at([0, 60, 61]))
@@ -161,19 +171,9 @@ def test_an_open_window_is_reported_but_stored_only_once_it_closes(spark, source
     assert spark.read.parquet(f"{target}/sliding_alerts").count() == 2
 
 
-def test_a_message_for_a_closed_window_is_warned_about(spark, source_of, target, caplog):
-    source = source_of(crime_events=messages_at([5000]))
-    sliding_window_alert_stream(spark, source, target, options=ONE_BATCH)
-    assert "closed windows" not in caplog.text
-    write_tables(source, crime_events=[message(1, 0)])
-    sliding_window_alert_stream(spark, source, target, options=ONE_BATCH)
-    assert "closed windows" in caplog.text
-
-
 def test_an_open_session_goes_on_after_a_restart(spark, source_of, target):
     def run():
-        settings = dict(min_events=2, options=ONE_BATCH)
-        return district_activity_sessions_stream(spark, source, target, **settings)
+        return district_activity_sessions_stream(spark, source, target, min_events=2)
 
     source = source_of(crime_events=messages_at([0, 60]))
     assert_rows(run(), [("007", at(0), at(60), 2)])
@@ -190,6 +190,17 @@ def test_a_follow_up_moves_its_case_and_an_older_message_does_not(spark, source_
     assert_rows(live_arrest_rates_stream(spark, source, target), [(None, 1, 1, 100)])
 
 
+def test_a_new_case_rewrites_only_the_rate_of_its_own_type(spark, source_of, target):
+    cases = [message(n, n, primary_type=f"TYPE {n % 20}") for n in range(200)]
+    source = source_of(crime_events=cases)
+    live_arrest_rates_stream(spark, source, target)
+    before = set((target / "live_arrest_rates").rglob("*.parquet"))
+    write_tables(source, crime_events=[message(200, 200, primary_type="TYPE 3", arrest="true")])
+    rates = live_arrest_rates_stream(spark, source, target).where("total_crimes > 10")
+    assert_rows(rates.drop("arrest_rate"), [("TYPE 3", 11, 1)])
+    assert len(before) > 8 and sum(not path.exists() for path in before) == 1
+
+
 def test_late_reports_are_counted_apart_and_undated_ones_set_aside(spark, source_of, target):
     reports = messages_at([-5, 7199.999, 7200], date=date_text(1800))
     source = source_of(crime_events=[*reports, message(9, 0, date="UNKNOWN")])
@@ -240,6 +251,6 @@ def test_a_stream_can_keep_running(spark, source_of, target):
 
 def test_a_replayed_archive_is_not_read_again_as_a_live_topic(spark, source_of, target):
     source = source_of(crime_events=messages_at(BURST))
-    window_breach_stream(spark, source, target, options=ONE_BATCH)
+    window_breach_stream(spark, source, target)
     with pytest.raises(ValueError, match="separate checkpoints"):
         window_breach_stream(spark, source, target, options=StreamOptions(every_seconds=1))
