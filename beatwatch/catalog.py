@@ -12,7 +12,7 @@ from beatwatch.plans.incidents import profiles, revisions, samples, upkeep
 from beatwatch.plans.models import arrest_likelihood, daily_forecast, missing_district
 from beatwatch.plans.reports import rankings, trends
 from beatwatch.plans.serving import dashboard, refresh
-from beatwatch.streaming import detectors, intake, totals, windows
+from beatwatch.streaming import detectors, intake, takeover, totals, windows
 from beatwatch.streaming import hotspots as live_hotspots
 
 SUBJECTS = {
@@ -56,6 +56,7 @@ SUBJECTS = {
         comparisons.district_comparison_job,
         comparisons.correlation_table,
         comparisons.side_table_comparison,
+        comparisons.side_key_comparison,
         comparisons.district_profile,
         comparisons.crime_per_offender_by_block,
         comparisons.violence_case_audit,
@@ -92,6 +93,7 @@ SUBJECTS = {
         live_cases.event_incident_reconciliation,
         feed_health.approx_report_delay,
         feed_health.event_feed_gaps,
+        feed_health.partition_lateness_report,
     ),
     "Alert backfills and history": (
         backfills.running_district_counts,
@@ -106,6 +108,7 @@ SUBJECTS = {
     ),
     "Streams": (
         detectors.burst_alert_stream,
+        takeover.detector_takeover_stream,
         detectors.window_breach_stream,
         detectors.running_count_stream,
         detectors.cumulative_alert_stream,

@@ -11,13 +11,35 @@ from beatwatch.functions.measures import percentage
 from beatwatch.operators.frames import stack
 
 
-def counts_side_by_side(keys: Sequence[str], **sources: DataFrame) -> DataFrame:
+def counts_side_by_side(
+    keys: Sequence[str], flags: Sequence[str] = (), **sources: DataFrame
+) -> DataFrame:
     """One row per key found in any source, with each source's number of rows under its name.
 
-    This is a full outer join of counts in one shuffle, and it matches null keys too.
+    This is a full outer join of counts in one shuffle, and it matches null keys too. `flags` name
+    boolean columns of any source, whose true values are counted in the same scan.
     """
-    marked = stack(rows.selectExpr(*keys, f"true AS {name}") for name, rows in sources.items())
-    return marked.groupBy(*keys).agg(*(F.expr(f"count({name}) AS {name}") for name in sources))
+    marked = stack(
+        rows.selectExpr(*keys, f"true AS {name}", *(flag for flag in flags if flag in rows.columns))
+        for name, rows in sources.items()
+    )
+    return marked.groupBy(*keys).agg(*(F.count_if(name).alias(name) for name in (*sources, *flags)))
+
+
+def placed_in_districts(
+    side: DataFrame, side_key: str, incidents: DataFrame, incident_key: str
+) -> DataFrame:
+    """The `side_count` of rows in each `district`, placed through the incidents with their key.
+
+    A key belongs to the commonest district among its incidents, ties to the lowest. Rows whose key
+    is null, empty or has no district count under the null district. Keys are compared as text.
+    """
+    filed = incidents.select(F.col(incident_key).cast("string").alias("key"), "district")
+    votes = filed.where("key <> '' AND district IS NOT NULL").groupBy("key", "district").count()
+    homes = votes.groupBy("key").agg(F.expr("min_by(district, (-count, district)) AS district"))
+    rows = side.groupBy(F.col(side_key).cast("string").alias("key")).count()
+    placed = rows.join(homes, "key", "left")
+    return placed.groupBy("district").agg(F.sum("count").alias("side_count"))
 
 
 def with_side_count(totals: DataFrame, side: DataFrame, name: str) -> DataFrame:

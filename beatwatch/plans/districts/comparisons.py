@@ -14,6 +14,7 @@ from beatwatch.functions.measures import arrest_rate, percentage
 from beatwatch.operators.comparisons import (
     arrest_comparison,
     counts_side_by_side,
+    placed_in_districts,
     with_side_count,
 )
 from beatwatch.operators.frames import stack_labelled, top
@@ -94,6 +95,32 @@ def side_table_comparison(
     )
 
 
+def side_key_comparison(
+    spark: SparkSession,
+    source: Source,
+    *,
+    sides: Sequence[str] = ("offenders:block", "violence:case_number", "arrests:case_number"),
+) -> DataFrame:
+    """Compare district crime with side tables that share any key with the incidents.
+
+    A side is `TABLE:KEY`, or `TABLE:KEY:INCIDENT_KEY` if the incidents call the column otherwise.
+    Its rows go to the district in which most incidents with their key lie, whatever district they
+    name themselves. Rows that cannot be placed are counted under the null district.
+    """
+    incidents = read_table(spark, source, "incidents")
+    placed = {}
+    for side in sides:
+        name, *keys = side.split(":")
+        if len(keys) not in (1, 2):
+            raise ValueError(f"Expected TABLE:KEY or TABLE:KEY:INCIDENT_KEY, not {side}")
+        rows = read_table(spark, source, name)
+        placed[name] = placed_in_districts(rows, keys[0], incidents, keys[-1])
+    crimes = incidents.groupBy("district").agg(F.count("*").alias("crime_count"))
+    compared = stack_labelled("side_table", placed).join(crimes, "district", "left")
+    ratio = "crime_count / side_count AS crime_per_record"
+    return compared.selectExpr("side_table", "district", "side_count", "crime_count", ratio)
+
+
 def district_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Put all sources side by side per district number, keeping districts that only some know.
 
@@ -103,8 +130,7 @@ def district_profile(spark: SparkSession, source: Source) -> DataFrame:
     tables = _read_all(spark, source, **_COUNTED_TABLES, **further_tables)
     number = whole_number("district")
     numbered = {name: rows.withColumn("district", number) for name, rows in tables.items()}
-    arrests = numbered["crime_count"].where(is_arrest())
-    counts = counts_side_by_side(["district"], **numbered, arrest_count=arrests)
+    counts = _counts_with_arrests(numbered)
     stations = tables["station_count"].groupBy(number.alias("district"))
     names = stations.agg(F.min_by("station_name", "district").alias("station_name"))
     return counts.join(names, "district", "left").select(
@@ -154,9 +180,7 @@ def violence_case_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 def district_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Crimes, arrests, violence records and offenders of each named district that has a crime."""
-    tables = _read_all(spark, source, **_COUNTED_TABLES)
-    arrests = tables["crime_count"].where(is_arrest())
-    counts = counts_side_by_side(["district"], **tables, arrest_count=arrests)
+    counts = _counts_with_arrests(_read_all(spark, source, **_COUNTED_TABLES))
     return counts.where("district IS NOT NULL AND crime_count > 0")
 
 
@@ -175,6 +199,11 @@ def _read_all(spark: SparkSession, source: Source, **tables: str) -> dict[str, D
     return {count: read_table(spark, source, table) for count, table in tables.items()}
 
 
+def _counts_with_arrests(tables: dict[str, DataFrame]) -> DataFrame:
+    crimes = tables["crime_count"].withColumn("arrest_count", is_arrest())
+    return counts_side_by_side(["district"], ["arrest_count"], **tables | dict(crime_count=crimes))
+
+
 def _crime_per_offender() -> Column:
     return F.try_divide("crime_count", "offender_count")
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatwatch.operators.events import valid_events
 from beatwatch.operators.incidents import dated
+from beatwatch.operators.running import running
 from beatwatch.operators.sessions import sessions
 from beatwatch.sources.tables import Source, read_table
+from beatwatch.workspace import checkpoint
 
 # A quantile's position is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
@@ -27,27 +31,81 @@ def approx_report_delay(spark: SparkSession, source: Source) -> DataFrame:
     return summary.selectExpr("district", "message_count", *picked)
 
 
+def partition_lateness_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Show per topic partition and hour how far the consumer lagged, and what came out of order.
+
+    A message's lag is the time from its arrival until it was fetched. Its lateness is how far it
+    arrived behind the newest message, of any partition, that had been fetched strictly before it.
+    """
+    messages = read_table(spark, source, "feed_messages")
+    times = messages.selectExpr("partition_id", "arrived_at", "fetched_at", "arrived_at AS newest")
+    # Within one fetch the older arrivals come first, so those cannot make each other late.
+    seen = running(times, [], ["fetched_at", "arrived_at"], newest=F.max)
+    lateness = F.expr(_seconds_between("arrived_at", "newest"))
+    return seen.groupBy("partition_id", F.date_trunc("hour", "arrived_at").alias("hour_start")).agg(
+        F.count("*").alias("message_count"),
+        F.count_if(lateness > 0).alias("late_count"),
+        F.count_if(lateness >= 60).alias("late_60s_count"),
+        F.count_if(lateness >= 300).alias("late_300s_count"),
+        F.max(F.expr(_seconds_between("arrived_at", "fetched_at"))).alias("max_lag_seconds"),
+        F.max(lateness).alias("max_lateness_seconds"),
+    )
+
+
 def event_feed_gaps(
-    spark: SparkSession, source: Source, *, min_seconds: float = 900, min_expected: float = 10
+    spark: SparkSession,
+    source: Source,
+    *,
+    messages: str = "feed_messages",
+    min_seconds: float = 300,
+    min_expected: float = 20,
 ) -> DataFrame:
-    """List the silences in a district's feed that are too long for its usual traffic.
+    """List the outages of each district's feed: silences too long for the time of day.
 
-    A silence lies between two valid messages. It is listed if it lasts more than `min_seconds` and
-    the district's average rate would have put at least `min_expected` messages into it.
+    A silence in the table `messages` follows a valid message. It lasts until the next one or, if it
+    `is_open`, until the topic's last arrival. It is listed if it is longer than `min_seconds` and
+    usual traffic would have put at least `min_expected` messages into it.
+
+    Usual traffic is the city's median count for each hour of the day, times the district's median
+    share of that, times the part of its hours in which it sends at all. Bursts move none of these.
     """
-    events = valid_events(read_table(spark, source, "crime_events")).withColumn("size", F.lit(1))
-    runs = sessions(events, ["district"], "arrived_at", min_seconds, size=F.sum)
-    in_district = "OVER (PARTITION BY district)"
-    whole_span = _seconds_between(f"min(started_at) {in_district}", f"max(ended_at) {in_district}")
-    silences = runs.selectExpr(
+    topic = read_table(spark, source, messages)
+    events = checkpoint(valid_events(topic).select("district", "arrived_at"))
+    hours = events.groupBy("district", F.date_trunc("hour", "arrived_at").alias("hour")).count()
+    city = hours.groupBy("hour").agg(F.sum("count").alias("count"))
+    medians = dict(city.groupBy(F.hour("hour")).agg(F.median("count")).collect())
+    usual = [medians.get(hour, 0.0) for hour in range(24)]
+    share = F.median(F.col("count") / F.lit(usual)[F.hour("hour")])
+    activity = F.expr(f"count(*) / ({_seconds_between('min(hour)', 'max(hour)')} / 3600 + 1)")
+    shares = hours.groupBy("district").agg((share * activity).alias("share"))
+
+    resumed = F.lead("started_at").over(Window.partitionBy("district").orderBy("started_at"))
+    runs = sessions(events, ["district"], "arrived_at", min_seconds).withColumn("resumed", resumed)
+    silences = runs.join(shares, "district").withColumn(
+        "silent_until", F.coalesce("resumed", topic.agg(F.max("arrived_at")).scalar())
+    )
+    expected = F.col("share") * _usual_between("ended_at", "silent_until", usual)
+    return silences.select(
         "district",
-        "lag(ended_at) OVER (PARTITION BY district ORDER BY started_at) AS silent_from",
-        "started_at AS silent_until",
-        f"try_divide(sum(size) {in_district}, {whole_span}) AS rate",
+        F.col("ended_at").alias("silent_from"),
+        "silent_until",
+        expected.alias("expected_count"),
+        F.isnull("resumed").alias("is_open"),
+    ).where(
+        (F.expr(_seconds_between("silent_from", "silent_until")) > min_seconds)
+        & (F.col("expected_count") >= min_expected)
     )
-    expected = F.expr(f"rate * {_seconds_between('silent_from', 'silent_until')}")
-    measured = silences.withColumn("expected_count", expected).drop("rate")
-    return measured.where(F.col("expected_count") >= min_expected)
+
+
+def _usual_between(start: str, end: str, per_hour: list[float]) -> Column:
+    """The messages between two times, given the usual number for each hour of the day."""
+
+    def since_midnight(time: str) -> Column:
+        part = F.expr(_seconds_between(f"date_trunc('hour', {time})", time)) / 3600
+        earlier_hours = F.lit(list(accumulate(per_hour, initial=0.0)))
+        return earlier_hours[F.hour(time)] + part * F.lit(per_hour)[F.hour(time)]
+
+    return F.date_diff(end, start) * sum(per_hour) + since_midnight(end) - since_midnight(start)
 
 
 def _seconds_between(start: str, end: str) -> str:

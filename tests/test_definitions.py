@@ -2,13 +2,12 @@
 
 import json
 import random
-import re
 
 import pytest
 
 from beatwatch.catalog import JOBS
 from tests.builders import COLUMNS, at, date_text, read_rows, write_tables
-from tests.checking import DEFINITIONS, assert_as_defined
+from tests.checking import DEFINITIONS, assert_as_defined, executed_plans
 
 # The jobs that treat a busy key in some way other than by partial aggregation.
 SPLITTING_JOBS = [
@@ -22,6 +21,7 @@ SPLITTING_JOBS = [
     "hot_cell_hit_rate",
     "load_incident_files",
     "near_repeat_incidents",
+    "partition_lateness_report",
     "publish_crime_events",
     "running_district_counts",
     "sample_first_incidents",
@@ -44,6 +44,7 @@ def lopsided(town, tmp_path_factory):
         ],
         "arrests": [dict(case_number="BUSY")],
         "crime_events": [dict(payload=busy_payload), dict(arrived_at=at(500_000))],
+        "feed_messages": [dict(partition_id=0), dict(fetched_at=at(1_500_000))],
         "stored_alerts": [dict(district=14), dict(raised_at=at(0))],
     }
     for name, changes in crowding.items():
@@ -66,10 +67,8 @@ def test_every_definition_belongs_to_a_job():
 
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_job_gives_what_its_definition_says(spark, city, name):
-    result = JOBS[name](spark, city)
-    assert_as_defined(result, name, city)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    with executed_plans(spark):
+        assert_as_defined(JOBS[name](spark, city), name, city)
 
 
 @pytest.mark.parametrize("name", SPLITTING_JOBS)

@@ -14,8 +14,9 @@ from beatwatch.plans.reports.rankings import incident_overview_report, incident_
 from beatwatch.plans.reports.trends import daily_district_anomalies
 from beatwatch.plans.serving.dashboard import dashboard_refresh
 from beatwatch.plans.serving.refresh import populate_serving_tables
+from beatwatch.sources.stores import TableShapeError
 from tests.builders import at, date_text, incident, read_rows, stored_alert, write_tables
-from tests.checking import assert_as_defined, assert_rows, query
+from tests.checking import assert_as_defined, assert_rows, executed_plans, query
 
 DAY = 86_400
 
@@ -156,3 +157,32 @@ def test_report_delays_are_real_delays_near_their_quantile(spark, place):
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             places = [place for place, value in enumerate(values, start=1) if value == estimate]
             assert min(abs(place - share * count) for place in places) <= 0.005 * count + 1
+
+
+def test_the_dashboard_refuses_rates_that_were_stored_by_race(spark, town, target):
+    arrest_rates_by_race(spark, town, target)
+    with pytest.raises(TableShapeError, match="arrest_rates lacks total_crimes"):
+        dashboard_refresh(spark, town, target)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "district_comparison_job",
+        "correlation_table",
+        "district_correlation_matrix",
+        "district_profile",
+    ],
+)
+def test_comparisons_scan_the_incidents_once(spark, town, name):
+    with executed_plans(spark) as work:
+        JOBS[name](spark, town).collect()
+    assert 0 < work.rows_read("incidents") <= len(read_rows(town, "incidents"))
+
+
+def test_a_side_file_can_call_its_key_by_another_name(spark, source_of, tmp_path):
+    (tmp_path / "calls.csv").write_text("Street Block\nELM\nELM\nOAK\n")
+    incidents = source_of(incidents=[incident(1, block="ELM")])
+    source = {"calls": tmp_path / "calls.csv", "*": incidents}
+    compared = JOBS["side_key_comparison"](spark, source, sides=["calls:street_block:block"])
+    assert_rows(compared, [("calls", "007", 2, 1, 0.5), ("calls", None, 1, None, None)])
