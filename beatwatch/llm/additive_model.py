@@ -1,8 +1,8 @@
 """A generalised additive model with pairwise interactions (Lou, Caruana, Gehrke and Hooker, 2013).
 
-The log odds are a sum of lookup tables: one over the bins of each feature, and a few over the bins of
-two. Boosting visits the tables in turn and adds a small tree to each, with one cut per feature, so
-every feature gets its share and each table can be read as that feature's effect.
+The log odds are a sum of lookup tables: one over the bins of each feature, and a few over the bins
+of two. Boosting visits the tables in turn and adds a small tree to each, with one cut per feature,
+so every feature gets its share and each table can be read as that feature's effect.
 """
 
 from __future__ import annotations

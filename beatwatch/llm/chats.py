@@ -35,10 +35,10 @@ class ChatTemplate:
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """The `conv_id`, `n_turns` and number of `copies` of each conversation that no other continues.
 
-    Conversations are compared by the roles and texts of their turns, in the order of `turn`. Of equal
-    conversations the smallest id stays. A repeated row counts once. Different rows with the same
-    `turn` all count, in a fixed order, and a null `turn` comes last. A null role is `unknown`, a null
-    text is empty, and a row with a null `conv_id` belongs to no conversation.
+    Conversations are compared by the roles and texts of their turns, in the order of `turn`. Of
+    equal conversations the smallest id stays. A repeated row counts once. Different rows with the
+    same `turn` all count, in a fixed order, and a null `turn` comes last. A null role is `unknown`,
+    a null text is empty, and a row with a null `conv_id` belongs to no conversation.
     """
     hashes = (_turn_hash(half).alias(half) for half in _HALVES)
     hashed = checkpoint(_tidy(turns).select("conv_id", "turn", *hashes).distinct())

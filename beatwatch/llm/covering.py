@@ -1,7 +1,7 @@
 """Linking 64-bit fingerprints within a Hamming radius, by covering hashing (Pagh, 2016).
 
-Each bit is labelled with a non-zero vector of `radius + 1` binary digits, and each such vector has a
-mask of the bits whose label has an odd product with it. Any `radius` labels are all orthogonal to
+Each bit is labelled with a non-zero vector of `radius + 1` binary digits, and each such vector has
+a mask of the bits whose label has an odd product with it. Any `radius` labels are all orthogonal to
 some vector. Its mask avoids their bits, so every pair within the radius agrees under some mask.
 
 A crowded bucket is neither cut nor compared pair by pair. Its members can differ only in the bits
@@ -44,7 +44,8 @@ def covering_family(free: int, radius: int) -> list[int]:
 def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     """Edges (`source`, `target`) that connect exactly the distinct `fingerprint`s that chains do.
 
-    A chain is a series of steps of at most `radius` bits. A bucket gives one edge per member at most.
+    A chain is a series of steps of at most `radius` bits. A bucket gives one edge per member at
+    most.
     """
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"The radius must be from 0 to {MAX_RADIUS} bits")
@@ -68,7 +69,7 @@ def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 
 def _hashed(members: DataFrame, families: dict[int, list[int]]) -> DataFrame:
-    """Each fingerprint under every mask of its family: the bits still `free`, and those `agreed`."""
+    """Each fingerprint under every mask of its family: the bits still `free` and those `agreed`."""
     entries = (f"{free}L, array({'L, '.join(map(str, less))}L)" for free, less in families.items())
     hashed = members.selectExpr("fingerprint", f"explode(map({', '.join(entries)})[free]) AS free")
     # Different crowded buckets can leave the same bits free.

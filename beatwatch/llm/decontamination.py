@@ -1,9 +1,9 @@
 """Finding benchmark passages in documents by spaced-seed hashing, with Spark SQL alone.
 
-A seed is the hash of the words under the `#` signs of a mask that is laid on a text; the words under
-its `-` signs are ignored. The masks are chosen so that, wherever a window has its substitutions, one
-of them fits around those. Joining the seeds of documents and benchmark items therefore finds every
-overlap, and each hit is verified on the words around it.
+A seed is the hash of the words under the `#` signs of a mask that is laid on a text; the words
+under its `-` signs are ignored. The masks are chosen so that, wherever a window has its
+substitutions, one of them fits around those. Joining the seeds of documents and benchmark items
+therefore finds every overlap, and each hit is verified on the words around it.
 
 The seeds of the documents are never shuffled in bulk. They first pass a bitmap of the benchmark's
 seeds, which has a fixed size, and only those that get through take their few words to the join.
@@ -62,8 +62,9 @@ def find_overlaps(
     """Each overlap's `doc`, `item_id`, and `first_word` and `last_word` in the document, from 1.
 
     Words are runs of letters and digits, in lower case. An item too short for the rule must occur
-    whole and unchanged, and one shorter than every mask says too little to be looked for. Items with
-    the same words are reported under the smallest `item_id`. Null and empty texts overlap nothing.
+    whole and unchanged, and one shorter than every mask says too little to be looked for. Items
+    with the same words are reported under the smallest `item_id`. Null and empty texts overlap
+    nothing.
     """
     items = benchmark.groupBy(_words().alias("words")).agg(F.min("item_id").alias("item_id"))
     needed = F.least(F.size("words"), F.lit(rule.window - rule.substitutions))
@@ -151,7 +152,7 @@ def _around(rule: OverlapRule) -> Column:
 
 
 def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
-    """A row for each window around a hit in which enough words agree, with the outermost of them."""
+    """A row for each window around a hit where enough words agree, with the outermost of them."""
 
     def window(start: int) -> Column:
         return F.filter("agreeing", lambda step: step.between(start, start + rule.window - 1))

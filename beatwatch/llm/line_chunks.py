@@ -26,11 +26,13 @@ def dedup_line_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> D
 
     Each input row gives its `doc_id`, the `text` that is left, its original `n_lines`, the
     `removed_lines`, the `removed` spans (first line from 1, and length), and the whole input `row`.
-    The rolling hash covers `window` lines. A chunk has at least `min_lines`, and about twice as many.
+    The rolling hash covers `window` lines. A chunk has at least `min_lines`, and about twice as
+    many.
 
     Lines end at line feeds and are compared byte for byte. Null and empty texts, texts under
-    `min_lines` and chunks of nothing but white space stay as they are. Repeated rows are one document
-    and get the same result. A null id comes last, other columns are kept, and no rows give no rows.
+    `min_lines` and chunks of nothing but white space stay as they are. Repeated rows are one
+    document and get the same result. A null id comes last, other columns are kept, and no rows give
+    no rows.
     """
     if not 1 <= window <= 64 or min_lines < 1:
         raise ValueError("The window must have 1 to 64 lines, and a chunk at least 1")
@@ -112,7 +114,7 @@ def _suspect_spans(docs: DataFrame, window: int, min_lines: int) -> DataFrame:
 
 
 def _repeated_spans(docs: DataFrame, suspects: DataFrame) -> DataFrame:
-    """For each `doc`, the ordered spans to be `removed`, as the same bytes stand somewhere earlier."""
+    """For each `doc`, the ordered spans to be `removed`, as the same bytes stand earlier."""
     suspects = stored(suspects, "suspect-chunks")
     texts = docs.select(identity(), "text").join(suspects, "doc")
     chunks = with_computed(texts, lines=_lines("text")).withColumn("span", F.explode("suspects"))

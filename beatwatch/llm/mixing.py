@@ -31,9 +31,10 @@ MAX_SOURCES = 100_000
 
 @dataclass(frozen=True)
 class Mixture:
-    """`documents` has each `doc` with its `source`, `size`, `source_size` and its source's `target`.
+    """`documents` has each `doc` with its `source`, `size`, `source_size` and source `target`.
 
-    `draws` has a row per use of a `doc`: its `epoch`, its `size`, the words `taken`, and its `shard`.
+    `draws` has a row per use of a `doc`: its `epoch`, its `size`, the words `taken`, and its
+    `shard`.
     """
 
     documents: DataFrame
@@ -115,7 +116,7 @@ def share_out(
 
 
 def mixed_texts(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The mix in reading order: `shard`, `position`, `doc_id`, `source`, `epoch`, `taken`, `text`."""
+    """The mix itself: `shard`, `position`, `doc_id`, `source`, `epoch`, `taken`, `text`."""
     texts = packed_once(docs.select("doc_id", "source", "text"))
     words = F.split("row.text", r"(?<=\S)(?=\s)")
     beginning = F.array_join(F.slice(words, 1, F.col("taken").cast("int")), "")

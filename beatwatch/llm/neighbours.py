@@ -4,8 +4,8 @@ Every vector is coded and dealt into a shard of bounded size. Queries go to ever
 blocks. There the multi-index retrieves all codes within a Hamming radius, and their vectors are
 ranked by true distance. Only a shard's best leave it, and the result does not depend on the shards.
 
-Vectors that are null, zero, hold a null or non-finite component, have a null `vec_id`, or are not of
-the commonest length take no part. An id that occurs again counts once, with its smallest vector.
+Vectors that are null, zero, hold a null or non-finite component, have a null `vec_id`, or are not
+of the commonest length take no part. An id that occurs again counts once, with its smallest vector.
 Other columns are ignored, and no rows give no rows.
 """
 
@@ -54,8 +54,9 @@ def build_index(
 ) -> VectorIndex:
     """Code every `embedding` with `bits` bits, a multiple of 64.
 
-    The rotation is learned on at most `max_sample` vectors. The radius is that which holds the share
-    `recall` of the `k` true neighbours within the sample; among all rows, neighbours are nearer still.
+    The rotation is learned on at most `max_sample` vectors. The radius is that which holds the
+    share `recall` of the `k` true neighbours within the sample; among all rows, neighbours are
+    nearer still.
     """
     if bits < 64 or bits % 64:
         raise ValueError("The number of bits must be a multiple of 64")
@@ -70,7 +71,8 @@ def build_index(
 
     def encode(embeddings: pa.Array) -> pa.Array:
         codes = coder.encode(_matrix(embeddings)).view(np.int64)
-        return pa.FixedSizeListArray.from_arrays(codes.ravel(), bits // 64).cast(pa.list_(pa.int64()))
+        lists = pa.FixedSizeListArray.from_arrays(codes.ravel(), bits // 64)
+        return lists.cast(pa.list_(pa.int64()))
 
     code = F.arrow_udf(encode, "array<bigint>")("embedding")
     rows = stored(usable.withColumn("code", code), "vector-index")
@@ -80,8 +82,8 @@ def build_index(
 def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     """Each query's `k` nearest other rows found: `query_id`, `rank`, `vec_id` and `distance`.
 
-    The distance is Euclidean, and ties go to the smaller id. A query with fewer than `k` rows within
-    the radius is searched again without one, so it gets fewer only if the index has no more.
+    The distance is Euclidean, and ties go to the smaller id. A query with fewer than `k` rows
+    within the radius is searched again without one, so it gets fewer only if the index has no more.
     """
     queries = checkpoint(_usable(queries, len(index.coder.centre)))
     found = checkpoint(_search_within(index, queries, k, index.radius))

@@ -45,8 +45,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Each row's identity `doc`, its `fingerprint`, and the `first` document of its group.
 
-    Fingerprints that differ in at most `max_distance` bits are linked, 0 like any other, so all null
-    and empty texts are one group. The first document has the smallest id; null ids come last.
+    Fingerprints that differ in at most `max_distance` bits are linked, 0 like any other, so all
+    null and empty texts are one group. The first document has the smallest id; null ids come last.
     Repeated rows get the same result, other columns are ignored, and no rows give no rows.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")

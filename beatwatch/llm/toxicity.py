@@ -79,7 +79,8 @@ def fit_toxicity_model(
     """Learn from at most `max_examples` documents, or single sentences, with a `label` of 0 or 1.
 
     Null labels, and labels without a document, are ignored. Without both toxic and clean sentences
-    every text gets about the share of toxic examples as its score, and 0.5 if there are none at all.
+    every text gets about the share of toxic examples as its score, and 0.5 if there are none at
+    all.
     """
     examples = stored(labelled_sample(docs, labels, max_examples), "toxicity-examples")
     machine = fit_sentence_machine(label_sentences(examples))

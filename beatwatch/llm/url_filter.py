@@ -43,12 +43,13 @@ class Calibration:
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5) -> DataFrame:
     """Judge every `url` by the rules, or where none fits by models of the URLs that they do judge.
 
-    Each page gives its `page_id`, `host`, `path`, the fitting `rule` or null, the `verdict` (allow or
-    block), the model's `ratio` and `block_chance`, and its `url`. The model blocks above `threshold`.
+    Each page gives its `page_id`, `host`, `path`, the fitting `rule` or null, the `verdict` (allow
+    or block), the model's `ratio` and `block_chance`, and its `url`. The model blocks above
+    `threshold`.
 
     A null or empty URL has no rule and is judged as a URL without characters. If the rules block
-    nothing, neither does the model. A repeated row is reported once, a null id is kept, other columns
-    are ignored, and no rows give no rows.
+    nothing, neither does the model. A repeated row is reported once, a null id is kept, other
+    columns are ignored, and no rows give no rows.
     """
     url = F.col("url")
     parts = with_computed(pages.select("page_id", "url"), host=host_of(url), path=path_of(url))
