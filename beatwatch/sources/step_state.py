@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch.schemas import Table
@@ -62,12 +62,12 @@ class Journal:
 
     def add(self, step: int, rows: DataFrame) -> Entry:
         """Write the rows of `step`, and note the latest time that any batch has reached."""
-        span, micros = Observation(), F.unix_micros(self.time)
-        ends = F.min(micros).alias("first"), F.max(micros).alias("last")
-        self.table.conform(rows).observe(span, *ends).write.parquet(self._slot(step), "overwrite")
-        reached = {span.get["last"], self._reached(step - 1)} - {None}
+        self.table.conform(rows).write.parquet(self._slot(step), mode="overwrite")
+        rows, micros = self._read([step]), F.unix_micros(self.time)
+        first, last = rows.agg(F.min(micros), F.max(micros)).first()
+        reached = {last, self._reached(step - 1)} - {None}
         files.write_note(self.spark, f"{self._slot(step)}/_reached", str(max(reached, default="")))
-        return Entry(self._read([step]), **span.get)
+        return Entry(rows, first, last)
 
     def before(self, step: int, first: int, last: int | None = None) -> DataFrame | None:
         """What earlier batches added from `first` to `last`; nothing if none of them got so far."""

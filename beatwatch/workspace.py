@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from beatwatch.session import session_settings
 
@@ -40,10 +40,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured_checkpoint(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
-    """Like `checkpoint`, with an aggregate that is taken on the way instead of in a further job."""
-    observation = Observation()
-    return checkpoint(rows.observe(observation, measure.alias("value"))), observation.get["value"]
+def measured_checkpoint(rows: DataFrame, measure: Column) -> tuple[DataFrame, int | None]:
+    """Like `checkpoint`, with a whole-number aggregate taken on the way, not in a further job."""
+    # An `Observation` would leave the session unserialisable in Spark 4.1, which breaks MLlib.
+    observed = rows.observe(name := uuid.uuid4().hex, measure.alias("value"))
+    kept = checkpoint(observed)
+    return kept, observed._jdf.queryExecution().observedMetrics().apply(name).get(0)
 
 
 @contextmanager
