@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from beatwatch.operators.alerts import from_log_entries, stable_id
 from beatwatch.operators.comparisons import counts_side_by_side
-from beatwatch.schemas import ALERT_LOGS, ALERTS, Table
+from beatwatch.schemas import ALERTS, Table
 from beatwatch.sources.stores import Target, open_store
 from beatwatch.sources.tables import Source, read_table
 from beatwatch.workspace import checkpoint
 
-UNUSABLE_LOGS = Table("unusable_alert_logs", ALERT_LOGS.columns)
+UNUSABLE_LOGS = Table("unusable_alert_logs", dict(log_id="string", doc="string"))
 
 _IDENTITY = ["district", "raised_at"]
 _IDENTIFIED = "district IS NOT NULL AND raised_at IS NOT NULL"

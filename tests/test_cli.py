@@ -26,7 +26,7 @@ def test_a_result_is_printed_or_saved(spark, town, target, capsys):
 
 def test_rules_and_stream_options_are_given_field_by_field(spark, source_of, target):
     topic = f"{source_of(crime_events=messages_at([0, 1, 5, 6]))}/crime_events.parquet"
-    settings = "--window-seconds 2 --threshold 2 --cooldown-seconds 0.5 --replay-batches 1"
+    settings = "--window-seconds 2 --threshold 2 --cooldown-seconds 0.5 --batch-messages 100"
     command(spark, f"burst_alert_stream --table crime_events={topic} --target {target} {settings}")
     alerts = spark.read.parquet(f"{target}/alerts")
     assert_rows(alerts.select("message_id", "threshold"), [(1, 2), (3, 2)])

@@ -128,7 +128,7 @@ def test_a_repeated_delivery_is_stored_once(spark, store):
     for delivery in ("first", "second", "second"):
         entries = small_table(spark, [(delivery, "{}")], "log_id string, doc string")
         store.append(ALERT_LOGS, entries, delivery)
-    assert_rows(store.read(ALERT_LOGS), [("first", "{}"), ("second", "{}")])
+    assert_rows(store.read(ALERT_LOGS).select("log_id", "doc"), [("first", "{}"), ("second", "{}")])
 
 
 def test_only_missing_keys_are_inserted_even_with_nulls_in_them(spark, store, source_of):
