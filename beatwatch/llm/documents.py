@@ -1,6 +1,6 @@
 """What the corpus operators share on the Spark side: a document's identity, folds and samples.
 
-A document is a row with a `doc_id` and a `text`, either of which may be null. Rows that agree in
+A document is a row with an integer `doc_id` and a `text`; either may be null. Rows that agree in
 both are one document that was stored twice; rows that share only the id are different documents.
 Operators carry the other columns along inside a struct, where no name can clash with their own.
 """
@@ -20,9 +20,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def identity() -> Column:
     """The column `doc`, which names a document. It is never null and sorts by id, null last."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
-    ).alias("doc")
+    parts = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    # With the type that it has when read back from Parquet, joins need no cast and no new shuffle.
+    return parts.cast("struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>").alias("doc")
 
 
 def packed(docs: DataFrame) -> DataFrame:
