@@ -37,7 +37,7 @@ def dedup_line_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> D
     if not 1 <= window <= 64 or min_lines < 1:
         raise ValueError("The window must have 1 to 64 lines, and a chunk at least 1")
     removals = _repeated_spans(docs, _suspect_spans(docs, window, min_lines))
-    marked = with_computed(packed(docs).join(removals, "doc", "left"), lines=_lines("row.text"))
+    marked = _with_lines(docs, removals, "left")
     removed = F.coalesce("removed", F.array())
     text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(_without("lines", "removed"))
     lost = F.aggregate(removed, F.lit(0), lambda total, span: total + span["length"])
@@ -116,8 +116,7 @@ def _suspect_spans(docs: DataFrame, window: int, min_lines: int) -> DataFrame:
 def _repeated_spans(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     """For each `doc`, the ordered spans to be `removed`, as the same bytes stand earlier."""
     suspects = stored(suspects, "suspect-chunks")
-    texts = docs.select(identity(), "text").join(suspects, "doc")
-    chunks = with_computed(texts, lines=_lines("text")).withColumn("span", F.explode("suspects"))
+    chunks = _with_lines(docs, suspects, "inner").withColumn("span", F.explode("suspects"))
     firsts = (
         chunks.select(_chunk().alias("chunk"), F.struct("doc", "span").alias("place"))
         .groupBy("chunk")
@@ -129,7 +128,16 @@ def _repeated_spans(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     return later.groupBy("doc").agg(F.sort_array(F.collect_list("span")).alias("removed"))
 
 
-def _lines(text: str) -> Column:
+def _with_lines(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Join each `row` to the spans of its `doc`, and split its text into `lines`.
+
+    Both uses ask for the whole row and a merge join, so Spark shuffles the corpus once for the two.
+    """
+    joined = packed(docs).join(spans.hint("merge"), "doc", how)
+    return with_computed(joined, lines=let(F.col("row"), lambda row: _lines(row["text"])))
+
+
+def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
