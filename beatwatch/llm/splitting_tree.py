@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from beatwatch.llm.words import ranges, scramble
 
-FEISTEL_ROUNDS = 4
+FEISTEL_TURNS = 4
 
 
 def deal_blocks(
@@ -73,7 +73,7 @@ def permuted(places: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
         bits = half_bits[outside]
         mask = (1 << bits) - 1
         left, right = values[outside] >> bits, values[outside] & mask
-        for turn in range(FEISTEL_ROUNDS):
+        for turn in range(FEISTEL_TURNS):
             left, right = right, left ^ (scramble(right ^ keys[outside], turn) & mask)
         values[outside] = left << bits | right
         outside = outside[values[outside].view(np.int64) >= sizes[outside]]
