@@ -2,13 +2,14 @@
 
 A count is quantised to a level on a logarithmic scale, and its key is inserted once for every level
 up to that one. A reader probes level 1, 2, 3 and so on until one is absent. A stored level is thus
-never read too low, and is read too high by n levels with a chance of about 256 to the power -n.
+never read too low, and is read too high by n levels with a chance of about 130 to the power -n.
+
+All bits of one insertion lie in the same 64-bit word, so a probe costs a single memory access.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,10 +23,14 @@ from beatwatch.operators.frames import spread_groups
 
 GROWTH = 1.5
 MAX_LEVEL = 108
-PROBES = 8
-BYTES_PER_INSERTION = PROBES / math.log(2) / 8
+BYTES_PER_INSERTION = 1.75
 SEGMENT_BYTES = 2**18
 
+_SEGMENT_WORDS = SEGMENT_BYTES // 8
+# An insertion sets eight bits: two for each of four 12-bit pieces of its hash.
+_ONE_BIT = 1 << np.arange(64, dtype=np.uint64)
+_TWO_BITS = (_ONE_BIT[:, None] | _ONE_BIT).ravel()
+
 # The count that each level stands for: 0 for none, else the middle of the counts that it covers.
 _LOWEST_COUNTS = np.ceil(GROWTH ** np.arange(MAX_LEVEL + 1))
 TYPICAL_COUNTS = np.concatenate([[0], (_LOWEST_COUNTS[:-1] + _LOWEST_COUNTS[1:] - 1) / 2])
@@ -50,17 +55,16 @@ class LogFrequencyFilter:
     def levels(self, keys: np.ndarray, ceilings: np.ndarray | int = MAX_LEVEL) -> np.ndarray:
         """The level of each key, probed no higher than its ceiling."""
         bits = self.bits.value
-        segment_starts = keys % (len(bits) // SEGMENT_BYTES) * SEGMENT_BYTES
         ceilings = np.broadcast_to(ceilings, keys.shape)
         levels = np.zeros(len(keys), np.int16)
-        level, rising = 0, np.arange(len(keys))
-        while (rising := rising[ceilings[rising] > level]).size:
+        level, rising = 0, np.flatnonzero(ceilings)
+        starts = keys % (len(bits) // _SEGMENT_WORDS) * _SEGMENT_WORDS
+        while rising.size:
             level += 1
-            starts, present = segment_starts[rising], np.ones(len(rising), np.uint8)
-            for places in _places(keys[rising], level):
-                present &= bits[starts + (places >> 3)] >> (places & 7).astype(np.uint8)
-            rising = rising[present.view(bool)]
+            words, masks = _places(keys[rising], level)
+            rising = rising[bits[starts[rising] + words] & masks == masks]
             levels[rising] = level
+            rising = rising[ceilings[rising] > level]
         return levels
 
 
@@ -72,26 +76,24 @@ def build_filter(entries: DataFrame, insertions: int) -> LogFrequencyFilter:
     segments = max(1, math.ceil(insertions * BYTES_PER_INSERTION / SEGMENT_BYTES))
     dealt = entries.select("key", "level", F.pmod("key", F.lit(segments)).alias("segment"))
     filled = spread_groups(dealt, ["segment"]).applyInArrow(_fill, "segment bigint, bits binary")
-    bits = np.zeros((segments, SEGMENT_BYTES), np.uint8)
+    bits = np.zeros((segments, _SEGMENT_WORDS), np.uint64)
     for segment, content in filled.collect():
-        bits[segment] = np.frombuffer(content, np.uint8)
+        bits[segment] = np.frombuffer(content, np.uint64)
     return LogFrequencyFilter(entries.sparkSession.sparkContext.broadcast(bits.ravel()))
 
 
 def _fill(entries: pa.Table) -> pa.Table:
     keys, levels = entries["key"].to_numpy(), entries["level"].to_numpy()
-    bits = np.zeros(SEGMENT_BYTES * 8, bool)
+    bits = np.zeros(_SEGMENT_WORDS, np.uint64)
     for level in range(1, int(levels.max()) + 1):
-        for places in _places(keys[levels >= level], level):
-            bits[places] = True
-    content = np.packbits(bits, bitorder="little").tobytes()
-    return pa.table({"segment": entries["segment"][:1], "bits": [content]})
-
-
-def _places(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
-    """The bits within its segment that stand for each key at one level, by double hashing."""
-    hashes = scramble(keys, level)
-    places, strides = (hashes >> 32).astype(np.uint32), hashes.astype(np.uint32) | 1
-    for _ in range(PROBES):
-        places = (places + strides) & (SEGMENT_BYTES * 8 - 1)
-        yield places
+        np.bitwise_or.at(bits, *_places(keys[levels >= level], level))
+    return pa.table({"segment": entries["segment"][:1], "bits": [bits.tobytes()]})
+
+
+def _places(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word within its segment, and the bits of it, that stand for each key at one level."""
+    hashes = scramble(keys, level).view(np.int64)
+    masks = _TWO_BITS[hashes & 0xFFF]
+    for shift in (12, 24, 36):
+        masks |= _TWO_BITS[hashes >> shift & 0xFFF]
+    return hashes >> 48 & (_SEGMENT_WORDS - 1), masks

@@ -59,7 +59,7 @@ class TokenCounts:
 def tokenize(texts: pa.Array) -> Tokens:
     """The tokens of a batch of texts, in reading order."""
     words = split_words(texts)
-    spellings = [*words.vocabulary.cast(pa.large_binary()).to_pylist(), END_TOKEN]
+    spellings = [*words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False), END_TOKEN]
     keys = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)
     ids = np.insert(words.ids, np.cumsum(words.per_text), len(keys) - 1)
     return Tokens(keys, ids, np.repeat(np.arange(len(texts)), words.per_text + 1))
