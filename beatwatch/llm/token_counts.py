@@ -20,7 +20,6 @@ from xxhash import xxh3_64_intdigest
 
 from beatwatch.llm.documents import stored
 from beatwatch.llm.words import portions, run_starts, scramble, split_words
-from beatwatch.operators.frames import spread_groups
 from beatwatch.session import shuffle_partitions
 
 END_TOKEN = b" "
@@ -80,8 +79,9 @@ def count_tokens(docs: DataFrame) -> TokenCounts:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(math.ceil(size / TEXT_BYTES_PER_BUCKET), shuffle_partitions(docs.sparkSession))
     lists = ", ".join(f"{name} array<bigint>" for name in _PAIR_COLUMNS)
-    dealt = texts.mapInArrow(partial(_deal_pairs, buckets=buckets), f"bucket bigint, {lists}")
-    totals = spread_groups(dealt, ["bucket"]).applyInArrow(
+    dealt = texts.mapInArrow(partial(_deal_pairs, buckets=buckets), f"bucket int, {lists}")
+    by_bucket = dealt.repartitionById(buckets, "bucket").groupBy("bucket")
+    totals = by_bucket.applyInArrow(
         _sum_bucket, "context bigint, word bigint, key bigint, count bigint, followers bigint"
     )
     totals = stored(totals, "pair-counts")
@@ -102,7 +102,7 @@ def _deal_pairs(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.
             tokens = tokenize(batch["text"][part])
             codes, counts = np.unique(tokens.pair_codes(), return_counts=True)
             contexts, words = (tokens.keys[ids] for ids in np.divmod(codes, len(tokens.keys)))
-            homes = pair_keys(contexts, words) % buckets
+            homes = (pair_keys(contexts, words) % buckets).astype(np.int32)
             order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
             starts = run_starts(homes[order])
             offsets = pa.array(np.append(starts, len(order)), pa.int32())
