@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatwatch.workspace import fresh_folder
@@ -17,6 +17,8 @@ from beatwatch.workspace import fresh_folder
 # A word is a run of anything but the space and the ASCII controls from tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def identity() -> Column:
     """The column `doc`, which names a document. It is never null and sorts by id, null last."""
@@ -54,6 +56,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in small batches, unless the session has chosen a size itself.
+
+    Spark's default of 64 MB is held several times over by each task. Results are computed after an
+    operator has returned, so the setting stays.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8MB")
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` as Parquet to the shared folder and read them back, which cuts their lineage."""
     folder = fresh_folder(rows.sparkSession, label)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beatwatch.llm.additive_model import AdditiveModel
 from beatwatch.llm.chats import format_chats
 from beatwatch.llm.decontamination import contamination_report
-from beatwatch.llm.documents import in_fold
+from beatwatch.llm.documents import in_fold, limit_text_batches
 from beatwatch.llm.language_model import bloom_scores, fit_bloom_model, unigram_scores
 from beatwatch.llm.line_chunks import dedup_line_chunks
 from beatwatch.llm.mixing import Mixture, plan_mixture
@@ -37,6 +37,7 @@ def language_model_scores(spark: SparkSession, source: Source) -> DataFrame:
 
     Beside its `score` stand the exact token counts and an add-one unigram `base_score` to beat.
     """
+    limit_text_batches(spark)
     docs, held_out = read_table(spark, source, "documents"), in_fold(7, 2)
     counts = count_tokens(docs.where(~held_out))
     scores = unigram_scores(docs, counts).join(bloom_scores(docs, fit_bloom_model(counts)), "doc")
