@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table of a source, with the settings used in production."""
+"""Each corpus operator applied to a whole table of a source, with production settings."""
 
 from __future__ import annotations
 
@@ -141,5 +141,5 @@ def _training_labels(spark: SparkSession, source: Source, name: str, held_out: C
 
 
 def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= THRESHOLD).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
