@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from beatwatch.llm.words import scramble
 from beatwatch.operators.frames import spread_groups
+from beatwatch.workspace import checkpoint
 
 GROWTH = 1.5
 MAX_LEVEL = 108
@@ -71,13 +72,14 @@ class LogFrequencyFilter:
 def build_filter(entries: DataFrame, insertions: int) -> LogFrequencyFilter:
     """Store the `level` of each bigint `key`; `insertions`, the sum of the levels, sets the size.
 
-    Each segment is filled in a task. Only the finished bits are collected, to be broadcast.
+    Each segment is filled in a task. The finished bits are fetched a partition at a time, so that
+    they are held just once before they are broadcast.
     """
     segments = max(1, math.ceil(insertions * BYTES_PER_INSERTION / SEGMENT_BYTES))
     dealt = entries.select("key", "level", F.pmod("key", F.lit(segments)).alias("segment"))
     filled = spread_groups(dealt, ["segment"]).applyInArrow(_fill, "segment bigint, bits binary")
     bits = np.zeros((segments, _SEGMENT_WORDS), np.uint64)
-    for segment, content in filled.collect():
+    for segment, content in checkpoint(filled).toLocalIterator():
         bits[segment] = np.frombuffer(content, np.uint64)
     return LogFrequencyFilter(entries.sparkSession.sparkContext.broadcast(bits.ravel()))
 

@@ -86,8 +86,8 @@ def unigram_scores(
     """An exact yardstick: `doc`, `n_tokens`, `n_known` and the add-one unigram `base_score`."""
     words = counts.words.withColumn("rank", level_of(F.col("count")))
     cut, _ = _admission(words, F.count("*"), max_broadcast_words)
-    frequent = words.where(F.col("rank") > cut).select("key", "count").toArrow().sort_by("key")
-    table = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in frequent])
+    frequent = words.where(F.col("rank") > cut).select("key", "count")
+    table = docs.sparkSession.sparkContext.broadcast(_sorted_columns(frequent.toArrow()))
     rare = words.where(F.col("rank") <= cut).selectExpr(
         "key", "0D AS n_tokens", "1D AS n_known", "log10(count + 1) AS log_counts"
     )
@@ -112,6 +112,13 @@ def _admission(entries: DataFrame, cost: Column, room: float) -> tuple[int, int]
     return 0, used
 
 
+def _sorted_columns(table: pa.Table) -> list[np.ndarray]:
+    """Both columns in the order of the first. NumPy, unlike Arrow, frees its memory at once."""
+    keys, values = (np.concatenate([np.zeros(0, np.int64), *column.chunks]) for column in table)
+    order = np.argsort(keys)
+    return [keys[order], values[order]]
+
+
 def _as_stored(count: str) -> Column:
     return 1 + quantised(F.col(count) - 1)
 
