@@ -2,8 +2,9 @@
 
 A rolling hash runs over the hashes of a text's lines, and the text is cut after each line where it
 is lower than at the lines around. Such cuts depend only on nearby lines, so a passage is cut the
-same way wherever it stands, apart from a few lines at its ends. Chunks are first matched by hash.
-Only those whose hash repeats have their bytes shuffled and compared.
+same way wherever it stands, apart from a few lines at its ends. In unwrapped text a whole passage
+is one line, so a long line is also a chunk by itself. Chunks are first matched by hash. Only those
+whose hash repeats have their bytes shuffled and compared.
 
 A chunk may be in a third of all documents, so occurrences are never joined to their chunk. They are
 aggregated into the one that stays, which is then joined back to its own document.
@@ -14,29 +15,37 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwatch.llm.documents import identity, let, packed, stored
 from beatwatch.operators.frames import with_computed
 
 
-def dedup_line_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
+def dedup_line_chunks(
+    docs: DataFrame, window: int = 2, min_lines: int = 2, long_line_words: int | None = 50
+) -> DataFrame:
     """Remove every occurrence of a repeated chunk but the first, by id and then by line.
 
     Each input row gives its `doc_id`, the `text` that is left, its original `n_lines`, the
     `removed_lines`, the `removed` spans (first line from 1, and length), and the whole input `row`.
     The rolling hash covers `window` lines. A chunk has at least `min_lines`, and about twice as
-    many.
+    many. A line of over `long_line_words` words is also matched alone, unless that is None.
 
-    Lines end at line feeds and are compared byte for byte. Null and empty texts, texts under
-    `min_lines` and chunks of nothing but white space stay as they are. Repeated rows are one
+    Lines end at line feeds and are compared byte for byte. Null and empty texts, texts too short
+    for a chunk and chunks of nothing but white space stay as they are. Repeated rows are one
     document and get the same result. A null id comes last, other columns are kept, and no rows give
     no rows.
     """
     if not 1 <= window <= 64 or min_lines < 1:
         raise ValueError("The window must have 1 to 64 lines, and a chunk at least 1")
-    removals = _repeated_spans(docs, _suspect_spans(docs, window, min_lines))
+    if long_line_words is not None and long_line_words < 0:
+        raise ValueError("The number of words in a long line cannot be negative")
+    lines = F.col("lines")
+    spans = F.filter(chunk_spans(lines, window, min_lines), lambda span: span.length >= min_lines)
+    if long_line_words is not None:
+        spans = F.concat(spans, long_line_spans(lines, long_line_words))
+    removals = _repeated_spans(docs, _suspect_spans(docs, spans))
     marked = _with_lines(docs, removals, "left")
     removed = F.coalesce("removed", F.array())
     text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(_without("lines", "removed"))
@@ -51,12 +60,14 @@ def dedup_line_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> D
     )
 
 
-def drop_repeated_lines(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, window: int = 2, min_lines: int = 2, long_line_words: int | None = 50
+) -> DataFrame:
     """The documents with their repeated chunks removed, less those that lose all their text.
 
     They keep their columns. A column `n_chars` is brought up to date where the text changes.
     """
-    cleaned = dedup_line_chunks(docs, window, min_lines)
+    cleaned = dedup_line_chunks(docs, window, min_lines, long_line_words)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -94,17 +105,26 @@ def chunk_spans(lines: Column, window: int, min_lines: int) -> Column:
     return let(let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolled), cuts), spans)
 
 
+def long_line_spans(lines: Column, words: int) -> Column:
+    """A span of length 1 for each line of over `words` words."""
+
+    def span_if_long(line: Column, i: Column) -> Column:
+        is_long = line.rlike(rf"^\s*+(?:\S++\s++){{{words}}}\S")
+        return F.when(is_long, F.struct((i + 1).alias("first"), F.lit(1).alias("length")))
+
+    return F.array_compact(F.transform(lines, span_if_long))
+
+
 def chunk_hash(chunk: Column) -> Column:
     """The hash by which chunks are matched before their bytes are compared."""
     return F.xxhash64(chunk)
 
 
-def _suspect_spans(docs: DataFrame, window: int, min_lines: int) -> DataFrame:
-    """For each `doc`, the `suspects`: spans of chunks whose hash occurs more than once."""
+def _suspect_spans(docs: DataFrame, spans: Column) -> DataFrame:
+    """For each `doc`, the `suspects`: those `spans` of its `lines` whose hash occurs again."""
     texts = with_computed(docs.select(identity(), "text"), lines=_lines("text"))
-    spans = F.explode(chunk_spans(F.col("lines"), window, min_lines))
-    chunks = with_computed(texts.select("doc", "lines", spans.alias("span")), chunk=_chunk())
-    chunks = chunks.where((F.col("span.length") >= min_lines) & F.col("chunk").rlike(r"\S"))
+    chunks = texts.select("doc", "lines", F.explode(spans).alias("span"))
+    chunks = with_computed(chunks, chunk=_chunk()).where(F.col("chunk").rlike(r"\S"))
     hashed = chunks.select("doc", "span", chunk_hash(F.col("chunk")).alias("hash"))
     hashed = stored(hashed, "line-chunks")
     places = F.min(F.struct("doc", "span")).alias("place"), F.count("*").alias("places")
@@ -125,7 +145,16 @@ def _repeated_spans(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     )
     spans = suspects.select("doc", F.explode("suspects").alias("span"))
     later = spans.join(firsts, ["doc", "span"], "left_anti")
-    return later.groupBy("doc").agg(F.sort_array(F.collect_list("span")).alias("removed"))
+    removed = F.sort_array(F.collect_list("span")).alias("removed")
+    return _outermost(later).groupBy("doc").agg(removed)
+
+
+def _outermost(spans: DataFrame) -> DataFrame:
+    """The spans that lie within no other span of their `doc`, as a long line does in its chunk."""
+    in_order = Window.partitionBy("doc").orderBy("span.first", F.desc("span.length"))
+    end = F.col("span.first") + F.col("span.length")
+    covered = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return spans.withColumn("covered", covered).where(end > F.coalesce("covered", F.lit(0)))
 
 
 def _with_lines(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:

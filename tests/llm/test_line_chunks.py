@@ -65,6 +65,23 @@ def test_a_passage_is_found_wherever_it_stands(spark, as_if_huge):
         assert row.removed_lines >= 20 and set(lines(n, n)) <= set(row.text.split("\n"))
 
 
+def test_a_long_line_goes_whatever_stands_around_it(spark, as_if_huge):
+    long_line, short_line = prose("long", 51), f" {prose('short', 50)} "
+    bodies = [[*lines(n, n), long_line, *lines(-n - 1, 2), short_line] for n in range(8)]
+    docs = documents(spark, [*map("\n".join, bodies), long_line, long_line.upper()])
+    rests = ("\n".join(line for line in body if line != long_line) for body in bodies[1:])
+    expected = ["\n".join(bodies[0]), *rests, "", long_line.upper()]
+    assert_rows(dedup_line_chunks(docs).select("doc_id", "text"), enumerate(expected))
+    assert dedup_line_chunks(docs, long_line_words=None).where("removed_lines > 0").isEmpty()
+
+
+@pytest.mark.parametrize("min_lines", [1, 2])
+def test_a_long_line_within_a_removed_chunk_counts_once(spark, min_lines):
+    text = "\n".join(prose(line, 60 if line % 3 else 6) for line in range(20))
+    cleaned = dedup_line_chunks(documents(spark, [text, text]), min_lines=min_lines)
+    assert_rows(cleaned.select("doc_id", "text", "removed_lines"), [(0, text, 0), (1, "", 20)])
+
+
 def test_emptied_documents_go_and_lengths_are_kept_right(spark):
     texts = ["\n".join(PASSAGE), "\n".join(PASSAGE), "\n".join([*PASSAGE, "more"]), ""]
     docs = documents(spark, texts).withColumn("n_chars", F.length("text").cast("bigint"))
