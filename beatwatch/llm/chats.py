@@ -5,18 +5,18 @@ copy a little longer. A rolling hash over the turns names every prefix of every
 whose last hash is an inner hash of another is a snapshot of it, and an anti-join removes it.
 
 Only hashes take part in that; the texts are shuffled once, to be rendered. A very long conversation
-is hashed in slices and rendered in parts, so it never has to fit into one task.
+is hashed and rendered in parts, each starting from one summary row per earlier part, so it never
+has to fit into one task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from beatwatch.operators.running import numbered, running
-from beatwatch.workspace import checkpoint
+PART_TURNS = 4096
 
 # A prefix is known by two independent 64-bit hashes, which together do not collide in practice.
 _HALVES = ("high", "low")
@@ -32,27 +32,31 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
+def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """The `conv_id`, `n_turns` and number of `copies` of each conversation that no other continues.
 
     Conversations are compared by the roles and texts of their turns, in the order of `turn`. Of
     equal conversations the smallest id stays. A repeated row counts once. Different rows with the
     same `turn` all count, in a fixed order, and a null `turn` comes last. A null role is `unknown`,
-    a null text is empty, and a row with a null `conv_id` belongs to no conversation.
+    a null text is empty, and a row with a null `conv_id` belongs to no conversation. A task takes
+    `part_turns` successive turn numbers at a time, which does not change the result.
     """
-    hashes = (_turn_hash(half).alias(half) for half in _HALVES)
-    hashed = checkpoint(_tidy(turns).select("conv_id", "turn", *hashes).distinct())
-    placed = numbered(hashed, ["conv_id"], [F.asc_nulls_last("turn"), *_HALVES], "position")
-
-    terms = {half: F.xxhash64("position", half) for half in _HALVES}
-    terms |= {f"{half}_so_far": term for half, term in terms.items()}
-    placed = placed.select("conv_id", "position", *(x.alias(name) for name, x in terms.items()))
-    rolled = running(placed, ["conv_id"], ["position"], high_so_far=F.bit_xor, low_so_far=F.bit_xor)
-    continued = rolled.selectExpr(
-        "position - 1 AS n_turns", *(f"{half}_so_far ^ {half} AS {half}" for half in _HALVES)
-    )
-    whole = placed.groupBy("conv_id").agg(
-        F.max("position").alias("n_turns"), *(F.bit_xor(half).alias(half) for half in _HALVES)
+    terms = _hash_terms(_tidy(turns, part_turns))
+    combined = [F.max("n_turns").alias("n_turns"), *(F.bit_xor(h).alias(h) for h in _HALVES)]
+    totals = terms.groupBy("section").agg(*combined)
+    whole = totals.groupBy("section.conv_id").agg(*combined)
+
+    starts = _over_earlier_parts(totals, **{f"{half}_start": F.bit_xor(half) for half in _HALVES})
+    before = _preceding(Window.partitionBy("section").orderBy("n_turns"))
+
+    def rolled(half: str) -> Column:
+        in_part = F.zeroifnull(F.bit_xor(half).over(before))
+        return in_part.bitwiseXOR(F.zeroifnull(f"{half}_start")).alias(half)
+
+    continued = (
+        terms.join(starts, "section", "left")
+        .select((F.col("n_turns") - 1).alias("n_turns"), *map(rolled, _HALVES))
+        .where("n_turns > 0")
     )
     # Both sides are reduced to one row per hash, since a third of all chats may open alike.
     key = ["n_turns", *_HALVES]
@@ -65,7 +69,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def format_chats(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 4096
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
 ) -> DataFrame:
     """Render the maximal conversations: `conv_id`, `part`, `n_turns`, `copies`, `text`, `trained`.
 
@@ -77,17 +81,16 @@ def format_chats(
     Odd rows are treated as in `maximal_conversations`. Other columns are ignored, and no rows give
     no rows.
     """
-    section = F.struct("conv_id", F.expr(f"turn div {part_turns}").alias("part")).alias("section")
-    texts = _tidy(turns).select(section, "turn", "role", "text")
+    texts = _tidy(turns, part_turns)
     sections = texts.select("section").distinct().select("section", "section.conv_id")
-    kept = sections.join(maximal_conversations(turns), "conv_id").drop("conv_id")
+    kept = sections.join(maximal_conversations(turns, part_turns), "conv_id").drop("conv_id")
 
     in_order = Window.partitionBy("section").orderBy("place")
     head = F.concat(F.lit(template.opening), _defused("role", template), F.lit(template.separator))
     body = F.concat(_defused("text", template), F.lit(template.closing))
     pieces = (
         texts.join(kept, "section")
-        .withColumn("place", F.struct("turn", *map(_turn_hash, _HALVES)))
+        .withColumn("place", _place())
         .withColumn("is_repeat", F.col("place").eqNullSafe(F.lag("place").over(in_order)))
         .where("NOT is_repeat")
         .withColumns({"piece": F.concat(head, body), "said": F.length(body)})
@@ -103,14 +106,45 @@ def format_chats(
     )
 
 
-def _tidy(turns: DataFrame) -> DataFrame:
+def _tidy(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Each row's `turn`, `role`, `text` and `section`, which is one part of one conversation."""
+    if part_turns < 1:
+        raise ValueError("A part must hold at least one turn")
     return turns.where("conv_id IS NOT NULL").selectExpr(
-        "conv_id", "turn", "coalesce(role, 'unknown') AS role", "coalesce(text, '') AS text"
+        f"struct(conv_id, turn div {part_turns} AS part) AS section",
+        "turn",
+        "coalesce(role, 'unknown') AS role",
+        "coalesce(text, '') AS text",
+    )
+
+
+def _place() -> Column:
+    """What orders the turns of a section, and is equal only for repeated rows."""
+    hashes = (F.xxhash64(F.lit(half), "role", "text").alias(half) for half in _HALVES)
+    return F.struct("turn", *hashes)
+
+
+def _hash_terms(texts: DataFrame) -> DataFrame:
+    """Each distinct turn's `section`, the `n_turns` up to it, and what it adds to both hashes."""
+    sections = texts.groupBy("section").agg(F.sort_array(F.collect_set(_place())).alias("places"))
+    offsets = _over_earlier_parts(sections, offset=F.sum(F.size("places")))
+    placed = sections.join(offsets, "section", "left").select(
+        "section", "offset", F.posexplode("places").alias("index", "place")
     )
+    n_turns = F.zeroifnull("offset") + F.col("index") + 1
+    terms = (F.xxhash64(n_turns, f"place.{half}").alias(half) for half in _HALVES)
+    return placed.select("section", n_turns.alias("n_turns"), *terms)
+
+
+def _over_earlier_parts(sections: DataFrame, **aggregates: Column) -> DataFrame:
+    """For each `section` but a conversation's first, aggregates over the sections before it."""
+    in_order = Window.partitionBy("section.conv_id").orderBy(F.asc_nulls_last("section.part"))
+    values = (value.over(_preceding(in_order)).alias(name) for name, value in aggregates.items())
+    return sections.select("section", *values).dropna()
 
 
-def _turn_hash(half: str) -> Column:
-    return F.xxhash64(F.lit(half), "role", "text")
+def _preceding(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _defused(column: str, template: ChatTemplate) -> Column:

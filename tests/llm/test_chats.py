@@ -20,15 +20,18 @@ def chats(spark, conversations):
     return small_table(spark, random.Random(1).sample(rows, len(rows)), COLUMNS)
 
 
-def test_only_conversations_that_nothing_continues_stay(spark, as_if_huge):
-    chance = random.Random(1)
-    logged = ["".join(chance.choices("ab", k=chance.randint(1, 6))) for _ in range(150)]
-    expected = [
+def plain_maximal(logged):
+    return [
         (logged.index(chat), len(chat), logged.count(chat))
         for chat in set(logged)
         if not any(other != chat and other.startswith(chat) for other in logged)
     ]
-    assert_rows(maximal_conversations(chats(spark, logged)), expected)
+
+
+def test_only_conversations_that_nothing_continues_stay(spark, as_if_huge):
+    chance = random.Random(1)
+    logged = ["".join(chance.choices("ab", k=chance.randint(1, 6))) for _ in range(150)]
+    assert_rows(maximal_conversations(chats(spark, logged)), plain_maximal(logged))
 
 
 def test_the_last_snapshot_is_rendered_with_the_spans_to_train_on(spark):
@@ -48,6 +51,18 @@ def test_roles_count_but_the_numbers_of_the_turns_do_not(spark):
     assert_rows(maximal_conversations(small_table(spark, rows, COLUMNS)), [(2, 2, 1), (3, 1, 1)])
 
 
+def test_snapshots_are_found_however_their_turns_fall_into_parts(spark, as_if_huge):
+    chance = random.Random(2)
+    logged = ["".join(chance.choices("ab", k=chance.randint(1, 7))) for _ in range(200)]
+    rows = [
+        (conv_id, turn, "user", text)
+        for conv_id, chat in enumerate(logged)
+        for turn, text in zip([*sorted(chance.sample(range(-6, 12), 6)), None], chat)
+    ]
+    kept = maximal_conversations(small_table(spark, rows * 2, COLUMNS), part_turns=3)
+    assert_rows(kept, plain_maximal(logged))
+
+
 def test_a_long_conversation_comes_in_parts_that_join_up(spark, as_if_huge):
     texts = [*map(str, range(49)), LONG_TEXT]
     parts = format_chats(chats(spark, [texts[:33], texts]), part_turns=8).orderBy("part").collect()
