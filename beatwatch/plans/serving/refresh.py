@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatwatch.operators.comparisons import arrest_comparison
 from beatwatch.operators.frames import stack_labelled
 from beatwatch.operators.incidents import calendar_trends, crime_totals, rates_by_type
+from beatwatch.operators.seeding import SUMMARY_CELLS
 from beatwatch.plans.exports.loading import load_exports
 from beatwatch.plans.geography.hotspots import find_hotspots
 from beatwatch.schemas import (
@@ -41,10 +42,19 @@ def hourly_trends_table(spark: SparkSession, source: Source, target: Target = No
     return open_store(spark, target).replace(HOURLY_CRIME_TRENDS, trends)
 
 
-def batch_layer_refresh(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def batch_layer_refresh(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    k: int = 5,
+    seed: int = 42,
+    summary_cells: int = SUMMARY_CELLS,
+) -> DataFrame:
     """Run the whole batch side, from raw export files to all serving tables.
 
     Returns a manifest, read back from the tables: the rows of each and the records that they cover.
+    The fit of the `k` hotspots starts on a grid of about `summary_cells` cells and uses all points.
     """
     store = open_store(spark, target)
     incidents = load_exports(read_export_lines(spark, source), store)
@@ -55,7 +65,7 @@ def batch_layer_refresh(spark: SparkSession, source: Source, target: Target = No
         (CRIME_TRENDS, calendar_trends(incidents), "crime_count"),
         (ARREST_RATES, rates_by_type(incidents), "total_crimes"),
         (CORRELATIONS, arrest_comparison(districts), "crime_count"),
-        (HOTSPOTS, find_hotspots(incidents), "crime_count"),
+        (HOTSPOTS, find_hotspots(incidents, k, seed, summary_cells), "crime_count"),
     ]
     manifest = {"incidents": _coverage(incidents, "1")}
     for table, rows, records in contents:

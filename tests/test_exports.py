@@ -128,6 +128,11 @@ def test_a_stopped_refresh_ends_with_the_same_manifest(spark, town, target):
     assert_as_defined(batch_layer_refresh(spark, town, target), "batch_layer_refresh", town)
 
 
+def test_a_refresh_fits_as_many_hotspots_as_asked(spark, town):
+    manifest = batch_layer_refresh(spark, town, k=3, summary_cells=64)
+    assert manifest.where("table_name = 'hotspots'").first().row_count == 3
+
+
 def test_message_ids_follow_files_and_lines_and_are_never_reused(spark, source_of, target):
     lines = [*export_file(9, HEADER, "C", "D"), *export_file(-3, HEADER, "A", "", "B")]
     source = source_of(export_lines=lines[::-1])
