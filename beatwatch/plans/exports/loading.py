@@ -24,6 +24,7 @@ LOADED_INCIDENTS = Table(
     dict(file_id="bigint", line_no="bigint", **dict.fromkeys(EXPORT_COLUMNS.values(), "string")),
 )
 REFUSED_FILES = Table("refused_files", dict(file_id="bigint", missing_columns="string"))
+CLEANED_EXPORTS = "cleaned_exports"
 REFUSALS_IN_LOG = 20
 
 
@@ -34,14 +35,15 @@ def clean_export_files(spark: SparkSession, source: Source, target: Target = Non
     lines in order. A large file has many parts, so it is written in parallel. Returns every line
     with the encoding it was read in and the number of NUL bytes it lost.
     """
-    output = open_folder(spark, target).path("cleaned_exports")
+    store = open_folder(spark, target)
+    output = store.path(CLEANED_EXPORTS)
     if files.overlap(spark, output, locate(spark, source, "export_lines")):
         raise ValueError(f"Writing to {output} would change the raw exports")
     cleaned = cleaned_lines(read_export_lines(spark, source))
     order = ("file_id", "line_no")
     text = cleaned.repartitionByRange(*order).sortWithinPartitions(*order).select("file_id", "line")
-    writer = text.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("file_id").text(output)
+    with store.versions.replacing(CLEANED_EXPORTS) as folder:
+        text.write.partitionBy("file_id").text(folder)
     return cleaned
 
 

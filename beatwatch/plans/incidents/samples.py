@@ -30,15 +30,15 @@ def sample_first_incidents(
     """
     incidents = read_table(spark, source, "incidents").select(*SAMPLE_HEADINGS.values())
     sample = checkpoint(top(_leading_rows(incidents, size), size, *_EXPORT_ORDER))
-    sample.orderBy("position").drop("position").toDF(*SAMPLE_HEADINGS).write.csv(
-        open_folder(spark, target).path("incident_sample.csv"),
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-    )
+    with open_folder(spark, target).versions.replacing("incident_sample.csv") as folder:
+        sample.orderBy("position").drop("position").toDF(*SAMPLE_HEADINGS).write.csv(
+            folder,
+            header=True,
+            escape='"',
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+            timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+        )
     return sample
 
 

@@ -42,11 +42,10 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"{source} could not be moved to {destination}")
 
 
-def switch(spark: SparkSession, staged: str, live: str, previous: str) -> None:
-    """Put a finished folder in the place of the `live` one, which is kept as `previous`."""
-    if exists(spark, live):
-        move(spark, live, previous)
-    move(spark, staged, live)
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all that it holds. Only for folders that the running job has made."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
 
 
 def set_modified(spark: SparkSession, path: str, milliseconds: int) -> None:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwatch.schemas import Table
 from beatwatch.sources import files
+from beatwatch.sources.versions import Versions
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -20,23 +21,21 @@ ID_RANGE_BITS = 6
 
 
 class MergedTable:
-    """A keyed table under `root` in which a merge rewrites only the periods that it touches.
+    """A keyed table in which a merge rewrites only the periods that it touches.
 
     The merged periods are written once, beside the table, and noted before they are moved in. If a
     run stops among those moves, the next merge finishes them first, so no period is ever lost.
     `column` places a row in its period. Unless it is part of the key, that is one integer id.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, table: Table, column: str, placing: str = BY_MONTH
-    ):
-        self.spark = spark
+    def __init__(self, versions: Versions, table: Table, column: str, placing: str = BY_MONTH):
+        self.spark = versions.spark
+        self.versions = versions
         self.table = table
         self.column = column
         self.period = F.expr(placing.format(column)).cast("int").alias("period")
-        self.path = f"{root}/{table.name}"
-        self.staging = f"{root}/_merging/{table.name}"
-        self.pending_note = f"{self.staging}.pending"
+        self.path = versions.path(table.name)
+        self.pending_note = versions.path(f"_merging/{table.name}.pending")
 
     def read(self) -> DataFrame:
         """The table as it stands now, with each row's `period`."""
@@ -50,7 +49,8 @@ class MergedTable:
         Returns those periods. A merge can be repeated if `combine` gives the same for rows that it
         has already absorbed.
         """
-        self._move_in_pending()
+        if unfinished := files.read_note(self.spark, self.pending_note):
+            self._move_in(unfinished)
         periods, stored = [], self.table.empty(self.spark)
         if files.exists(self.spark, self.path):
             if not (periods := self._touched_periods(rows)):
@@ -60,14 +60,15 @@ class MergedTable:
         merged = self.table.conform(combine(stored, rows)).select("*", self.period)
         balanced = merged.hint("rebalance", "period")
         in_order = balanced.sortWithinPartitions("period", *self.table.key)
-        writer = in_order.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.staging, "overwrite", "period")
-        staged = files.matching(self.spark, self.staging, "period=*")
-        filled = {int(path.rpartition("=")[2]) for path in staged}
+        staging = self.versions.staging()
+        folder = self.versions.path(staging)
+        in_order.write.parquet(folder, partitionBy="period")
+        filled = set(self._periods_in(staging))
         for emptied in set(periods) - filled:
-            self.table.empty(self.spark).write.parquet(f"{self.staging}/period={emptied}")
-        files.write_note(self.spark, self.pending_note, "complete")
-        self._move_in_pending()
+            self.table.empty(self.spark).write.parquet(f"{folder}/period={emptied}")
+        files.write_note(self.spark, self.pending_note, staging)
+        self._move_in(staging)
+        self.versions.release(staging)
         return sorted(filled.union(periods))
 
     def _touched_periods(self, rows: DataFrame) -> list[int]:
@@ -78,12 +79,13 @@ class MergedTable:
             periods = periods.union(updated.select("period"))
         return [row.period for row in periods.distinct().collect()]
 
-    def _move_in_pending(self) -> None:
-        if not files.read_note(self.spark, self.pending_note):
-            return
-        for staged in files.matching(self.spark, self.staging, "period=*"):
-            name = staged.rpartition("/")[2]
-            files.switch(self.spark, staged, f"{self.path}/{name}", f"{self.staging}/_old/{name}")
+    def _periods_in(self, staging: str) -> list[int]:
+        folders = files.matching(self.spark, self.versions.path(staging), "period=*")
+        return [int(folder.rpartition("=")[2]) for folder in folders]
+
+    def _move_in(self, staging: str) -> None:
+        for period in self._periods_in(staging):
+            self.versions.switch(f"{staging}/period={period}", f"{self.table.name}/period={period}")
         files.write_note(self.spark, self.pending_note, "")
 
 

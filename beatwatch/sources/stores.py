@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from beatwatch.schemas import Table
 from beatwatch.sources import files
 from beatwatch.sources.merged_table import BY_DAY, BY_HASH, BY_MONTH, MergedTable
+from beatwatch.sources.versions import Versions
 from beatwatch.workspace import checkpoint, fresh_folder
 
 # Some databases cannot compare their unbounded text type, which Spark would use for keys too.
@@ -67,31 +68,27 @@ class FolderStore(Store):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark)
         self.root = root.rstrip("/")
+        self.versions = Versions(spark, self.root)
 
     def path(self, name: str) -> str:
         """The location of a table or of another output in this store."""
-        return f"{self.root}/{name}"
+        return self.versions.path(name)
 
     def read(self, table: Table) -> DataFrame:
-        for folder in (self.path(table.name), self._previous(table)):
-            if files.exists(self.spark, folder):
-                _check_shape(table, self._stored_columns(folder) or table.columns)
-                return self.read_folder(table, folder)
-        return table.empty(self.spark)
+        if (folder := self.versions.newest(table.name)) is None:
+            return table.empty(self.spark)
+        _check_shape(table, self._stored_columns(folder) or table.columns)
+        return self.read_folder(table, folder)
 
     def read_folder(self, table: Table, folder: str) -> DataFrame:
         """All files under `folder`, trusted to have the table's columns."""
         return self.spark.read.schema(table.ddl).parquet(folder, recursiveFileLookup=True)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows are written beside the table, over its previous version, and switched in."""
-        live, previous = self.path(table.name), self._previous(table)
-        staged = self.path(f"_next/{table.name}")
-        if files.exists(self.spark, previous):
-            files.move(self.spark, previous, staged if files.exists(self.spark, live) else live)
-        table.conform(rows).write.parquet(staged, mode="overwrite")
-        files.switch(self.spark, staged, live, previous)
-        return self.read_folder(table, live)
+        """The rows are written beside the table and switched in."""
+        with self.versions.replacing(table.name) as folder:
+            table.conform(rows).write.parquet(folder)
+        return self.read_folder(table, self.path(table.name))
 
     def append(self, table: Table, rows: DataFrame, delivery: str) -> None:
         self.deliver(table.name, table.conform(rows), delivery)
@@ -106,7 +103,7 @@ class FolderStore(Store):
 
     def merged(self, table: Table, column: str, placing: str = BY_MONTH) -> MergedTable:
         """A table of this store that is kept in periods by `column`."""
-        return MergedTable(self.spark, self.root, table, column, placing)
+        return MergedTable(self.versions, table, column, placing)
 
     def deliver(self, name: str, rows: DataFrame, delivery: str, **options: str | int) -> str:
         """Write a delivery into a subfolder of its own, unless it is there, and return that."""
@@ -118,9 +115,6 @@ class FolderStore(Store):
             rows.write.format("parquet").save(folder, mode="overwrite", **options)
         return folder
 
-    def _previous(self, table: Table) -> str:
-        return self.path(f"_previous/{table.name}")
-
     def _stored_columns(self, folder: str) -> list[str]:
         try:
             return self.spark.read.parquet(folder, recursiveFileLookup=True).columns

@@ -91,17 +91,44 @@ def test_a_failed_replacement_leaves_the_old_table(spark, store):
     assert_rows(store.read(READINGS), [(1, at(0))])
 
 
-@pytest.mark.parametrize("move", [1, 2, 3])
+@pytest.mark.parametrize("move", [1, 2])
 def test_a_replacement_stopped_while_switching_leaves_the_old_table(spark, target, move):
     store = open_store(spark, target)
     for key in (1, 2):
         store.replace(READINGS, readings(spark, (key, 0)))
     with stopped_at(files, "move", move):
         store.replace(READINGS, readings(spark, (3, 0)))
-    assert_rows(store.read(READINGS), [(2, at(0))])
+    for reader in (store, open_store(spark, target)):
+        assert_rows(reader.read(READINGS), [(2, at(0))])
     assert_rows(store.replace(READINGS, readings(spark, (4, 0))), [(4, at(0))])
 
 
+@pytest.mark.parametrize("by_merging", [False, True])
+def test_a_run_keeps_the_version_it_found_and_clears_only_its_own(spark, target, by_merging):
+    for days in [(0,), (1, 2, 3), (4, 5)]:
+        store = open_folder(spark, target)
+        for rows in (readings(spark, (1, day)) for day in days):
+            if by_merging:
+                store.merged(READINGS, "taken_at").merge(rows, newer_wins)
+            else:
+                store.replace(READINGS, rows)
+    assert_rows(store.read(READINGS), [(1, at(5 * DAY))])
+    kept = store.read_folder(READINGS, store.path("_previous/readings"))
+    assert_rows(kept, [(1, at(0)), (1, at(3 * DAY))])
+    assert not any((target / "_next").iterdir())
+
+
+def test_a_run_does_not_remove_what_a_stopped_one_staged(spark, target):
+    stopped, resumed = (open_folder(spark, target).versions for _ in range(2))
+    staged = stopped.staging()
+    files.write_note(spark, stopped.path(f"{staged}/note"), "first")
+    resumed.release(staged)
+    resumed.switch(staged, "notes")
+    with resumed.replacing("notes") as folder:
+        files.write_note(spark, f"{folder}/note", "second")
+    assert sorted(path.read_text() for path in target.rglob("note")) == ["first", "second"]
+
+
 def test_a_table_of_another_shape_is_refused(spark, store):
     store.replace(Table(READINGS.name, dict(id="bigint")), spark.range(1))
     with pytest.raises(TableShapeError, match="lacks taken_at"):
