@@ -2,9 +2,10 @@
 
 A rolling hash runs over the hashes of a text's lines, and the text is cut after each line where it
 is lower than at the lines around. Such cuts depend only on nearby lines, so a passage is cut the
-same way wherever it stands, apart from a few lines at its ends. In unwrapped text a whole passage
-is one line, so a long line is also a chunk by itself. Chunks are first matched by hash. Only those
-whose hash repeats have their bytes shuffled and compared.
+same way wherever it stands, apart from a few lines at its ends. A passage of few lines is all ends,
+so the shortest run of many words from each line, and up to each line, is a chunk too. These runs
+overlap and owe nothing to the lines around them. Chunks are first matched by hash. Only those whose
+hash repeats have their bytes shuffled and compared.
 
 A chunk may be in a third of all documents, so occurrences are never joined to their chunk. They are
 aggregated into the one that stays, which is then joined back to its own document.
@@ -18,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatwatch.llm.documents import identity, let, packed, stored
+from beatwatch.llm.documents import WORD, identity, let, packed, stored
 from beatwatch.operators.frames import with_computed
 
 
@@ -30,7 +31,10 @@ def dedup_line_chunks(
     Each input row gives its `doc_id`, the `text` that is left, its original `n_lines`, the
     `removed_lines`, the `removed` spans (first line from 1, and length), and the whole input `row`.
     The rolling hash covers `window` lines. A chunk has at least `min_lines`, and about twice as
-    many. A line of over `long_line_words` words is also matched alone, unless that is None.
+    many. Unless `long_line_words` is None, any run of one or more whole lines with more words than
+    that also goes if it stands earlier, all but blank lines at its ends. Spans that overlap are
+    reported as one. A text that repeats itself end to end can shrink to one period, but the first
+    occurrence of a line always stays.
 
     Lines end at line feeds and are compared byte for byte. Null and empty texts, texts too short
     for a chunk and chunks of nothing but white space stay as they are. Repeated rows are one
@@ -44,7 +48,7 @@ def dedup_line_chunks(
     lines = F.col("lines")
     spans = F.filter(chunk_spans(lines, window, min_lines), lambda span: span.length >= min_lines)
     if long_line_words is not None:
-        spans = F.concat(spans, long_line_spans(lines, long_line_words))
+        spans = _distinct(F.concat(spans, passage_spans(lines, long_line_words)))
     removals = _repeated_spans(docs, _suspect_spans(docs, spans))
     marked = _with_lines(docs, removals, "left")
     removed = F.coalesce("removed", F.array())
@@ -105,14 +109,38 @@ def chunk_spans(lines: Column, window: int, min_lines: int) -> Column:
     return let(let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolled), cuts), spans)
 
 
-def long_line_spans(lines: Column, words: int) -> Column:
-    """A span of length 1 for each line of over `words` words."""
+def passage_spans(lines: Column, words: int) -> Column:
+    """Short spans of over `words` words, of which those within any such passage cover it whole.
 
-    def span_if_long(line: Column, i: Column) -> Column:
-        is_long = line.rlike(rf"^\s*+(?:\S++\s++){{{words}}}\S")
-        return F.when(is_long, F.struct((i + 1).alias("first"), F.lit(1).alias("length")))
+    They are the shortest run from each line with a word, the shortest run up to it, and any two
+    long lines with the blank ones between them, which no shortest run holds.
+    """
+
+    def once_per_word(line: Column, i: Column) -> Column:
+        count = F.least(F.regexp_count(line, F.lit(WORD)), F.lit(words + 1))
+        return F.array_repeat(i + 1, count)
+
+    def runs(line_of_word: Column) -> Column:
+        def line(word: Column) -> Column:
+            return F.get(line_of_word, word)
+
+        def run(first_word: Column, last_word: Column) -> Column:
+            length = line(last_word) - line(first_word) + 1
+            return F.struct(line(first_word).alias("first"), length.alias("length"))
+
+        def at_break(after: Column) -> Column:
+            before = after - 1
+            ending, starting = run(before - words, before), run(after, after + words)
+            across = run(before, after)
+            is_gap = (across["length"] > 2) & (ending["length"] == 1) & (starting["length"] == 1)
+            return F.array(ending, F.when(is_gap, across), starting)
+
+        places = F.sequence(F.lit(0), F.array_size(line_of_word))
+        breaks = F.filter(places, lambda word: ~line(word).eqNullSafe(line(word - 1)))
+        spans = F.flatten(F.transform(breaks, at_break))
+        return F.filter(spans, lambda span: span["length"].isNotNull())
 
-    return F.array_compact(F.transform(lines, span_if_long))
+    return let(F.flatten(F.transform(lines, once_per_word)), runs)
 
 
 def chunk_hash(chunk: Column) -> Column:
@@ -120,10 +148,23 @@ def chunk_hash(chunk: Column) -> Column:
     return F.xxhash64(chunk)
 
 
+def _distinct(spans: Column) -> Column:
+    """Each span once. They are packed into numbers, as Spark would compare all pairs of structs."""
+
+    def unpacked(number: Column) -> Column:
+        first, length = F.shiftright(number, 32).cast("int"), (number % 2**32).cast("int")
+        return F.struct(first.alias("first"), length.alias("length"))
+
+    numbers = F.transform(spans, lambda span: span["first"] * 2**32 + span["length"])
+    return F.transform(F.array_distinct(numbers), unpacked)
+
+
 def _suspect_spans(docs: DataFrame, spans: Column) -> DataFrame:
     """For each `doc`, the `suspects`: those `spans` of its `lines` whose hash occurs again."""
     texts = with_computed(docs.select(identity(), "text"), lines=_lines("text"))
-    chunks = texts.select("doc", "lines", F.explode(spans).alias("span"))
+    # Exploding a plain column is compiled, so the lines are not copied for each of their spans.
+    texts = with_computed(texts, spans=spans)
+    chunks = texts.select("doc", "lines", F.explode("spans").alias("span"))
     chunks = with_computed(chunks, chunk=_chunk()).where(F.col("chunk").rlike(r"\S"))
     hashed = chunks.select("doc", "span", chunk_hash(F.col("chunk")).alias("hash"))
     hashed = stored(hashed, "line-chunks")
@@ -146,15 +187,21 @@ def _repeated_spans(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     spans = suspects.select("doc", F.explode("suspects").alias("span"))
     later = spans.join(firsts, ["doc", "span"], "left_anti")
     removed = F.sort_array(F.collect_list("span")).alias("removed")
-    return _outermost(later).groupBy("doc").agg(removed)
+    return _united(later).groupBy("doc").agg(removed)
 
 
-def _outermost(spans: DataFrame) -> DataFrame:
-    """The spans that lie within no other span of their `doc`, as a long line does in its chunk."""
-    in_order = Window.partitionBy("doc").orderBy("span.first", F.desc("span.length"))
-    end = F.col("span.first") + F.col("span.length")
+def _united(spans: DataFrame) -> DataFrame:
+    """The spans of each `doc`, with those that overlap joined into one."""
+    in_order = Window.partitionBy("doc").orderBy("span")
+    first, end = F.col("span.first"), F.col("span.first") + F.col("span.length")
     covered = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return spans.withColumn("covered", covered).where(end > F.coalesce("covered", F.lit(0)))
+    whole = F.struct(F.min(first).alias("first"), (F.max(end) - F.min(first)).alias("length"))
+    return (
+        spans.withColumn("opens", first >= covered)
+        .withColumn("stretch", F.count_if("opens").over(in_order))
+        .groupBy("doc", "stretch")
+        .agg(whole.alias("span"))
+    )
 
 
 def _with_lines(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Line chunks against a plain loop over the same rule."""
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,15 +27,27 @@ def chunks_of(text):
     return [tuple(rows[start:end]) for start, end in pairwise([0, *cuts, len(rows)])]
 
 
+def lines_of_repeated_passages(rows, seen):
+    """Tries every run of lines that has over 50 words and a word in its first and last line."""
+    for start, end in combinations(range(len(rows) + 1), 2):
+        run = tuple(rows[start:end])
+        if run[0].strip() and run[-1].strip() and len(" ".join(run).split()) > 50:
+            if run in seen:
+                yield from range(start, end)
+            seen.add(run)
+
+
 def plain_dedup(texts):
-    seen = set()
+    seen, passages = set(), set()
     for doc_id, text in enumerate(texts):
-        kept = []
+        rows, start = text.split("\n"), 0
+        gone = set(lines_of_repeated_passages(rows, passages))
         for chunk in chunks_of(text):
-            if chunk not in seen or len(chunk) < 2 or not "".join(chunk).strip():
-                kept += chunk
+            if chunk in seen and len(chunk) >= 2 and "".join(chunk).strip():
+                gone.update(range(start, start + len(chunk)))
             seen.add(chunk)
-        yield doc_id, "\n".join(kept), text.count("\n") + 1 - len(kept)
+            start += len(chunk)
+        yield doc_id, "\n".join(row for n, row in enumerate(rows) if n not in gone), len(gone)
 
 
 def patchwork():
@@ -65,6 +77,31 @@ def test_a_passage_is_found_wherever_it_stands(spark, as_if_huge):
         assert row.removed_lines >= 20 and set(lines(n, n)) <= set(row.text.split("\n"))
 
 
+def test_a_passage_of_few_lines_goes_whole_at_every_offset(spark):
+    even = [[51 // n + (line < 51 % n) for line in range(n)] for n in range(2, 9)]
+    uneven = [[60, 1], [1, 60], [2, 45, 10, 1, 1], [60, 0, 0, 60], [30, 0, 30]]
+    texts, expected = [], []
+    for counts in even + uneven:
+        passage = [prose(f"{counts}/{line}", count) for line, count in enumerate(counts)]
+        for offset, tail in product(range(9), (0, 3)):
+            n = len(texts)
+            before, after = lines(n, offset), lines(-n - 1, tail)
+            texts.append("\n".join(before + passage + after))
+            later = "\n".join(before + after), [(offset + 1, len(passage))]
+            expected.append(later if offset or tail else (texts[n], []))
+    cleaned = dedup_line_chunks(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(row.text, row.removed) for row in cleaned] == expected
+
+
+def test_overlapping_passages_are_those_of_a_full_comparison(spark):
+    chance = random.Random(2)
+    pool = [prose(count, count) for count in (0, 1, 2, 10, 24, 25, 26, 49, 50, 51, 70)]
+    texts = ["\n".join(chance.choices(pool, k=chance.randint(1, 12))) for _ in range(150)]
+    texts.append("\n".join(lines("refrain", 2) * 12))
+    cleaned = dedup_line_chunks(documents(spark, texts))
+    assert_rows(cleaned.select("doc_id", "text", "removed_lines"), plain_dedup(texts))
+
+
 def test_a_long_line_goes_whatever_stands_around_it(spark, as_if_huge):
     long_line, short_line = prose("long", 51), f" {prose('short', 50)} "
     bodies = [[*lines(n, n), long_line, *lines(-n - 1, 2), short_line] for n in range(8)]
