@@ -3,7 +3,8 @@
 A seed is the hash of the words under the `#` signs of a mask that is laid on a text; the words
 under its `-` signs are ignored. The masks are chosen so that, wherever a window has its
 substitutions, one of them fits around those. Joining the seeds of documents and benchmark items
-therefore finds every overlap, and each hit is verified on the words around it.
+therefore finds every overlap, and each hit is verified on the words around it. An item that is
+shorter than every mask has one seed, the hash of all its words.
 
 The seeds of the documents are never shuffled in bulk. They first pass a bitmap of the benchmark's
 seeds, which has a fixed size, and only those that get through take their few words to the join.
@@ -11,6 +12,8 @@ seeds, which has a fixed size, and only those that get through take their few wo
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -20,6 +23,8 @@ from pyspark.sql import functions as F
 from beatwatch.llm.documents import identity, packed, stored
 from beatwatch.operators.joins import salted_join
 
+log = logging.getLogger(__name__)
+
 # The bitmap has at most two to this power rows of 64 bits.
 BITMAP_ROW_BITS = 21
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -27,11 +32,16 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 @dataclass(frozen=True)
 class OverlapRule:
-    """Texts overlap where `window` words in a row agree, but for `substitutions` of them."""
+    """Texts overlap where `window` words in a row agree, but for `substitutions` of them.
+
+    An item of under `min_item_words` words is not looked for, as one like "the end" would flag
+    texts that merely share a phrase. With 1, every item that has a word is looked for.
+    """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("##-####", "##--#-###")
+    min_item_words: int = 3
 
     def __post_init__(self) -> None:
         if not all(mask[:1] == mask[-1:] == "#" for mask in self.masks):
@@ -44,6 +54,13 @@ class OverlapRule:
         for changed in combinations(range(self.window), self.substitutions):
             if not any(seed.isdisjoint(changed) for seed in placed):
                 raise ValueError(f"The masks miss a window whose words {changed} are substituted")
+        if not 1 <= self.min_item_words <= self.shortest_mask:
+            raise ValueError("min_item_words must be from 1 to the length of the shortest mask")
+
+    @property
+    def shortest_mask(self) -> int:
+        """How many words a text needs for a mask to fit on it."""
+        return min(map(len, self.masks))
 
     @property
     def offsets(self) -> list[list[int]]:
@@ -53,7 +70,7 @@ class OverlapRule:
     @property
     def reach(self) -> int:
         """How many words before a seed a window around it can start."""
-        return self.window - min(map(len, self.masks))
+        return self.window - self.shortest_mask
 
 
 def find_overlaps(
@@ -62,13 +79,16 @@ def find_overlaps(
     """Each overlap's `doc`, `item_id`, and `first_word` and `last_word` in the document, from 1.
 
     Words are runs of letters and digits, in lower case. An item too short for the rule must occur
-    whole and unchanged, and one shorter than every mask says too little to be looked for. Items
-    with the same words are reported under the smallest `item_id`. Null and empty texts overlap
-    nothing.
+    whole and unchanged. Those under the rule's `min_item_words` are skipped, and a warning says how
+    many. Items with the same words are reported under the smallest `item_id`. Null and empty texts
+    overlap nothing.
     """
+    lengths, skipped = _short_items(benchmark, rule)
+    if skipped:
+        log.warning("Skipped %d benchmark items of under %d words", skipped, rule.min_item_words)
     items = benchmark.groupBy(_words().alias("words")).agg(F.min("item_id").alias("item_id"))
     needed = F.least(F.size("words"), F.lit(rule.window - rule.substitutions))
-    wanted = _seeds(items, rule).select(
+    wanted = _seeds(items, rule, lengths, only_whole=True).select(
         "seed",
         "item_id",
         F.col("place").alias("item_place"),
@@ -81,7 +101,7 @@ def find_overlaps(
     bit = F.expr("shiftleft(1L, int(seed & 63))")
     bitmap = F.broadcast(wanted.groupBy(row.alias("row")).agg(F.bit_or(bit).alias("bits")))
     is_marked = (row == F.col("row")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    seeds = _seeds(docs.select(identity(), _words().alias("words")), rule)
+    seeds = _seeds(docs.select(identity(), _words().alias("words")), rule, lengths)
     likely = seeds.join(bitmap, is_marked, "left_semi")
     likely = stored(likely.select("seed", "doc", "place", _around(rule).alias("words")), "hits")
 
@@ -125,22 +145,46 @@ def drop_contaminated(
     return packed(docs).join(contaminated, "doc", "left_anti").select("row.*")
 
 
+def count_skipped_items(benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> int:
+    """How many rows have too few words to be looked for, null and empty texts among them."""
+    return _short_items(benchmark, rule)[1]
+
+
+def _short_items(benchmark: DataFrame, rule: OverlapRule) -> tuple[list[int], int]:
+    """Of the items that no mask fits on: the lengths to look for, and how many are skipped."""
+    sizes = benchmark.select(F.coalesce(F.array_size(_words()), F.lit(0)).alias("size"))
+    counts = sizes.where(F.col("size") < rule.shortest_mask).groupBy("size").count().collect()
+    lengths = sorted(size for size, _ in counts if size >= rule.min_item_words)
+    return lengths, sum(count for size, count in counts if size < rule.min_item_words)
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Each row of `words` once for every `seed` in them, with the `place` where it starts."""
+def _seeds(
+    texts: DataFrame, rule: OverlapRule, lengths: Sequence[int], only_whole: bool = False
+) -> DataFrame:
+    """Each row of `words` once for every `seed` in them, with the `place` where it starts.
+
+    Besides the masks, each run of words of one of the `lengths` gives a seed; with `only_whole`,
+    just a run that is the whole text.
+    """
 
-    def seed(offsets: list[int]) -> Column:
+    def seed(kind: int, offsets: Sequence[int]) -> Column:
         kept = [F.get("hashes", F.col("place") + offset) for offset in offsets]
-        return F.when(kept[-1].isNotNull(), F.xxhash64(F.lit(rule.offsets.index(offsets)), *kept))
+        return F.when(kept[-1].isNotNull(), F.xxhash64(F.lit(kind), *kept))
+
+    def unbroken(length: int) -> Column:
+        run = seed(-length, range(length))
+        return F.when(F.size("hashes") == length, run) if only_whole else run
 
+    spaced = [seed(kind, offsets) for kind, offsets in enumerate(rule.offsets)]
     # An inner explode would make Spark split every text a second time, to filter out empty ones.
     return (
         texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
         .select("*", F.posexplode_outer("hashes").alias("place", "hash"))
-        .withColumn("seed", F.explode(F.array(*map(seed, rule.offsets))))
+        .withColumn("seed", F.explode(F.array(*spaced, *map(unbroken, lengths))))
         .where("seed IS NOT NULL")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beatwatch.llm.additive_model import AdditiveModel
 from beatwatch.llm.chats import format_chats
-from beatwatch.llm.decontamination import contamination_report
+from beatwatch.llm.decontamination import contamination_report, count_skipped_items
 from beatwatch.llm.documents import in_fold, limit_text_batches
 from beatwatch.llm.language_model import bloom_scores, fit_bloom_model, unigram_scores
 from beatwatch.llm.line_chunks import dedup_line_chunks
@@ -87,9 +87,13 @@ def url_verdicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, source: Source) -> DataFrame:
-    """Tell for every document whether, and where, it holds a passage of the benchmark."""
-    docs = read_table(spark, source, "documents")
-    return contamination_report(docs, read_table(spark, source, "benchmark"))
+    """Tell for every document whether, and where, it holds a passage of the benchmark.
+
+    `skipped_items`, the same in every row, counts the items that were too short to be looked for.
+    """
+    docs, benchmark = read_table(spark, source, "documents"), read_table(spark, source, "benchmark")
+    skipped = F.lit(count_skipped_items(benchmark)).cast("bigint")
+    return contamination_report(docs, benchmark).withColumn("skipped_items", skipped)
 
 
 def formatted_chats(spark: SparkSession, source: Source) -> DataFrame:
