@@ -24,6 +24,7 @@ from beatwatch.workspace import checkpoint
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EDGES_PER_CHUNK = 1_000_000
+NODES_PER_BATCH = 10_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -64,23 +65,66 @@ def _collapse_chunks(
         chunk.append(np.stack([batch["source"].to_numpy(), batch["target"].to_numpy()]))
         size += batch.num_rows
         if size >= chunk_size:
-            yield _collapse(np.hstack(chunk), seed)
+            yield from _collapse(chunk, seed)
             chunk, size = [], 0
     if size:
-        yield _collapse(np.hstack(chunk), seed)
-
-
-def _collapse(edges: np.ndarray, seed: int) -> pa.RecordBatch:
-    """Give each node of a chunk the node with the lowest lot among those connected to it."""
-    _, firsts, ends = np.unique(_lots(edges.ravel(), seed), return_index=True, return_inverse=True)
-    nodes, ends = edges.ravel()[firsts], ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, higher := root[root]):
-            root = higher
-        ends = root[ends]
-    return pa.record_batch({"node": nodes, "root": nodes[root]})
+        yield from _collapse(chunk, seed)
+
+
+def _collapse(chunk: list[np.ndarray], seed: int) -> Iterator[pa.RecordBatch]:
+    """Give each node of a chunk the node with the lowest lot among those connected to it.
+
+    The chunk is used up in place, a batch at a time: working copies of all of it would take many
+    times its own memory.
+    """
+    nodes = _distinct_nodes(chunk)
+    for index, edges in enumerate(chunk):
+        present, ends = np.unique(edges.ravel(), return_inverse=True)
+        chunk[index] = np.searchsorted(nodes, present).astype(np.int32)[ends.reshape(2, -1)]
+    group = _join_up(chunk, len(nodes))
+
+    parts = [slice(at, at + NODES_PER_BATCH) for at in range(0, len(nodes), NODES_PER_BATCH)]
+    winner = np.arange(len(nodes), dtype=np.int32)
+    for part in parts:
+        groups, member_of = np.unique(group[part], return_inverse=True)
+        lots, lowest = _lots(nodes[part], seed), _lots(nodes[winner[groups]], seed)
+        np.minimum.at(lowest, member_of, lots)
+        leading = part.start + np.flatnonzero(lots == lowest[member_of])
+        winner[group[leading]] = leading
+    for part in parts:
+        # A view would keep all these nodes in memory while the next chunk is gathered.
+        yield pa.record_batch({"node": nodes[part].copy(), "root": nodes[winner[group[part]]]})
+
+
+def _distinct_nodes(chunk: list[np.ndarray]) -> np.ndarray:
+    nodes, size = np.empty(sum(edges.size for edges in chunk), dtype=np.int64), 0
+    for edges in chunk:
+        found = _without_repeats(edges.flatten())
+        nodes[size : size + len(found)] = found
+        size += len(found)
+    return _without_repeats(nodes[:size])
+
+
+def _without_repeats(values: np.ndarray) -> np.ndarray:
+    """Like `np.unique`, but sorts `values` themselves instead of a copy."""
+    values.sort()
+    is_first = np.ones(len(values), dtype=bool)
+    is_first[1:] = values[1:] != values[:-1]
+    return values[is_first]
+
+
+def _join_up(chunk: list[np.ndarray], size: int) -> np.ndarray:
+    """For each of `size` positions, the lowest one that the chunk's edges connect it to."""
+    group = np.arange(size, dtype=np.int32)
+    while any(ends.size for ends in chunk):
+        for ends in chunk:
+            np.minimum.at(group, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(group, higher := group[group]):
+            group = higher
+        for index, ends in enumerate(chunk):
+            ends = group[ends]
+            chunk[index] = ends[:, ends[0] != ends[1]]
+    return group
 
 
 def _lots(nodes: np.ndarray, seed: int) -> np.ndarray:
