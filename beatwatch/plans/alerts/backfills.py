@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from beatwatch.functions.fields import microseconds, null_if_empty
 from beatwatch.operators.alerts import as_alerts
 from beatwatch.operators.bursts import BurstRule, burst_alerts, trailing_counts
-from beatwatch.operators.cooldown import apply_cooldown
+from beatwatch.operators.cooldown import BREACHED, RULE, apply_cooldown
 from beatwatch.operators.events import ARRIVAL_ORDER, valid_events
 from beatwatch.operators.incidents import dated
 from beatwatch.operators.joins import join_lookup
@@ -22,7 +22,7 @@ from beatwatch.sources.tables import Source, read_table
 from beatwatch.workspace import checkpoint
 
 _ARRIVAL = ("message_id", "district", "arrived_at")
-_TRIAL = ("window_seconds", "threshold", "cooldown_seconds", "district")
+_TRIAL = (RULE, "district")
 
 
 def running_district_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -73,28 +73,30 @@ def alert_threshold_backtest(
 ) -> DataFrame:
     """Count the breaches and alerts that each window, threshold and cooldown would have given.
 
-    Windows and cooldowns are in seconds. The events are sorted once for all the settings.
+    Windows and cooldowns are in seconds. The events are sorted once for all the settings, and each
+    stays one row, with a flag per setting.
     """
     if min(*windows, *cooldowns) <= 0:
         raise ValueError("Windows and cooldowns must be positive")
     arrivals = _stored_events(spark, source)
     lengths = {f"count_{seconds}": seconds for seconds in windows}
-    settings = ", ".join(
-        f"({window}, {least}, {cooldown}, {microseconds(cooldown)}L, count_{window} >= {least})"
-        for window, least, cooldown in sorted(set(product(windows, thresholds, cooldowns)))
-    )
+    settings = sorted(set(product(windows, thresholds, cooldowns)))
+    flags = ", ".join(f"count_{window} >= {least}" for window, least, _ in settings)
     trials = trailing_counts(arrivals, "arrived_at", ["message_id"], **lengths).selectExpr(
-        "district",
-        "micros",
-        SEQUENCE,
-        *SLICING,
-        f"""inline(array({settings}))
-            AS (window_seconds, threshold, cooldown_seconds, cooldown_micros, is_breach)""",
+        "district", "micros", SEQUENCE, *SLICING, f"array({flags}) AS {BREACHED}"
     )
-    breaches = trials.groupBy(*_TRIAL).agg(F.count_if("is_breach").alias("breach_count"))
-    alerts = apply_cooldown(trials.where("is_breach").drop("is_breach"), _TRIAL)
+    outcomes = trials.selectExpr("district", f"posexplode({BREACHED}) AS ({RULE}, is_breach)")
+    breaches = outcomes.groupBy(*_TRIAL).agg(F.count_if("is_breach").alias("breach_count"))
+    rests = [microseconds(cooldown) for *_, cooldown in settings]
+    alerts = apply_cooldown(trials.where(F.array_contains(BREACHED, True)), ["district"], rests)
     alert_counts = alerts.groupBy(*_TRIAL).agg(F.count("*").alias("alert_count"))
-    return breaches.join(alert_counts, list(_TRIAL), "left").fillna({"alert_count": 0})
+    listed = ", ".join(f"({window}, {least}, {cooldown})" for window, least, cooldown in settings)
+    return breaches.join(alert_counts, list(_TRIAL), "left").selectExpr(
+        f"inline(array(array({listed})[{RULE}])) AS (window_seconds, threshold, cooldown_seconds)",
+        "district",
+        "breach_count",
+        "coalesce(alert_count, 0) AS alert_count",
+    )
 
 
 def alert_evidence(

@@ -49,10 +49,11 @@ def assert_as_defined(result, name, source):
 
 @dataclass
 class Work:
-    """The names of the steps in each plan that Spark ran, and the rows that its scans gave."""
+    """The names of the steps in each plan that Spark ran, and the rows scanned and shuffled."""
 
     plans: list = field(default_factory=list)
     rows_by_scan: dict = field(default_factory=dict)
+    most_rows_shuffled: int = 0
 
     def rows_read(self, table):
         return sum(rows for (_, place), rows in self.rows_by_scan.items() if f"/{table}" in place)
@@ -99,6 +100,8 @@ def executed_plans(spark, forbidden=UNSCALABLE_STEPS):
         for counter in event.get("Stage Info", {}).get("Accumulables", []):
             if place := scans.get(counter["ID"]):
                 work.rows_by_scan[counter["ID"], place] = int(counter["Value"])
+            if counter.get("Name") == "internal.metrics.shuffle.write.recordsWritten":
+                work.most_rows_shuffled = max(work.most_rows_shuffled, int(counter["Value"]))
     assert work.plans and not [s for plan in work.plans for s in plan if re.search(forbidden, s)]
 
 
