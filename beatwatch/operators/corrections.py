live_arrest_rates_stream: halve the Python cost of corrections

Symptom: The stream spent four fifths of its CPU in Python, although it only counts cases by type.
Evidence: On 710,500 messages the state stage took 64 task seconds, 2 of them in the JVM. A profile put most of that in building pandas frames, column by column, for every block of cases.
Fix: Reports are gathered per block before the shuffle and reach the state function as one column, in the JSON form of the state, in batches bounded by size. Its output is typed once per batch. State keys and values are unchanged.
Effect: at 1 GB of input CPU 967 -> 628 s, shuffle 0.19 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3964 -> 2317 s, shuffle 1.12 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 76 -> 69 MB; with hot keys, at 1 GB of input CPU 748 -> 653 s, shuffle 0.19 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,15 +3,19 @@
 Spark's own aggregations cannot say what a changed value replaced, so this is a state function. It
 is called for a block of cases whose numbers differ only in the last two characters. A block stays
 small, and since case numbers are issued in sequence it saves most of the calls.
+
+Spark converts each column to pandas anew for every call, which takes far longer than the counting.
+So a block's reports reach the function in one column, as the same JSON that its state is kept in.
 """
 
 from __future__ import annotations
 
 import json
 import sys
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -20,14 +24,18 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A row can hold a whole block, so the batches that Python is handed are bounded in bytes too.
+CORRECTION_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "512KB"}
+
 _REPORT = ["micros", "message_id", "crime_type", "arrested"]
+_CORRECTION = pd.Index(["crime_type", "total_crimes", "total_arrests"])
 
 
 def case_corrections(reports: DataFrame) -> DataFrame:
     """What each micro-batch adds to, or takes from, a type's `total_crimes` and `total_arrests`.
 
     `reports` is a stream of `case_number`, `arrived_at`, `message_id`, `crime_type` and `arrested`.
-    Each case counts once, as its latest report tells it.
+    Each case counts once, as its latest report tells it. Run it under `CORRECTION_SETTINGS`.
     """
     reports = reports.selectExpr(
         "left(case_number, length(case_number) - 2) AS block",
@@ -36,7 +44,7 @@ def case_corrections(reports: DataFrame) -> DataFrame:
         *_REPORT[1:],
     )
     return (
-        reports.mapInPandas(_latest_of_each_case, reports.schema)
+        reports.mapInPandas(_latest_of_each_case, "block string, cases string")
         .groupBy("block")
         .applyInPandasWithState(
             _correct,
@@ -49,28 +57,36 @@ def case_corrections(reports: DataFrame) -> DataFrame:
 
 
 def _latest_of_each_case(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin the reports before the shuffle, so that a much-reported case does not fill one task."""
+    """Thin the reports to a row per block, so that a much-reported case does not fill one task."""
     for chunk in chunks:
-        yield chunk.sort_values(_REPORT[:2]).drop_duplicates("case_number", keep="last")
+        in_order = chunk.sort_values(_REPORT[:2])
+        columns = (in_order[name].tolist() for name in ["block", "case_number", *_REPORT])
+        blocks = defaultdict(dict)
+        for block, case, *report in zip(*columns):
+            blocks[block][case] = report
+        rows = [(block, json.dumps(cases)) for block, cases in blocks.items()]
+        yield pd.DataFrame(rows, columns=["block", "cases"])
 
 
 def _correct(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     cases = json.loads(state.get[0]) if state.exists else {}
-    crimes, arrests = Counter(), Counter()
+    crimes, arrests = defaultdict(int), defaultdict(int)
 
     def count(report: list, change: int) -> None:
         *_, crime_type, arrested = report
         crimes[crime_type] += change
         arrests[crime_type] += change * arrested
 
-    for chunk in chunks:
-        for case, *report in zip(*(chunk[name].tolist() for name in ["case_number", *_REPORT])):
+    for reported in (text for chunk in chunks for text in chunk["cases"]):
+        for case, report in json.loads(reported).items():
             if case in cases:
                 if report[:2] <= cases[case][:2]:
                     continue
                 count(cases[case], -1)
             count(report, 1)
             cases[case] = report
-    state.update((json.dumps(cases),))
-    rows = [(crime_type, crimes[crime_type], arrests[crime_type]) for crime_type in crimes]
-    yield pd.DataFrame(rows, columns=["crime_type", "total_crimes", "total_arrests"])
+    if crimes:
+        state.update((json.dumps(cases),))
+        rows = [(crime_type, crimes[crime_type], arrests[crime_type]) for crime_type in crimes]
+        # Left as objects, the columns are typed once for many blocks and not in every call.
+        yield pd.DataFrame(np.array(rows, dtype=object), columns=_CORRECTION)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from beatwatch.functions.fields import crime_time, is_arrest, null_if_empty
 from beatwatch.functions.measures import exact
-from beatwatch.operators.corrections import case_corrections
+from beatwatch.operators.corrections import CORRECTION_SETTINGS, case_corrections
 from beatwatch.operators.events import ARRIVAL_ORDER, readable_events, valid_events
 from beatwatch.operators.incidents import summed_totals
 from beatwatch.schemas import ARREST_RATES, Table
@@ -127,7 +127,7 @@ def live_arrest_rates_stream(
         changed = state.save(batch.number, totals).exceptAll(before)
         job.store.upsert(LIVE_ARREST_RATES, changed.selectExpr("*", "total_crimes = 0 AS deleted"))
 
-    job.run(case_corrections(reports), update, settings=LARGE_STATE_SETTINGS)
+    job.run(case_corrections(reports), update, settings=LARGE_STATE_SETTINGS | CORRECTION_SETTINGS)
     return job.store.read(LIVE_ARREST_RATES)
 
 

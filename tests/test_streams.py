@@ -1,6 +1,7 @@
 """The streams across batch boundaries, restarts and failures. Damaged messages are made up."""
 
 import json
+import random
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -190,6 +191,36 @@ def test_a_follow_up_moves_its_case_and_an_older_message_does_not(spark, source_
     assert_rows(live_arrest_rates_stream(spark, source, target), [(None, 1, 1, 100)])
 
 
+def test_the_reports_of_a_block_of_cases_are_shuffled_as_one_row(spark, source_of):
+    cases = [message(n, n, case_number=f"JA{n:06d}", primary_type="THEFT") for n in range(1000)]
+    with executed_plans(spark) as work:
+        rates = live_arrest_rates_stream(spark, source_of(crime_events=cases))
+    assert_rows(rates, [("THEFT", 1000, 0, 0)])
+    assert work.most_rows_shuffled == 10
+
+
+def test_odd_cases_count_once_across_chunks_and_batches(spark, source_of, target, as_if_huge):
+    # Made-up case numbers and types: missing, shorter than a block's name, or awkward in JSON.
+    cases = [None, "", "7", "07", "007", 7, 'J"A\\1', "JÄ\n01", "J\x00A01", "null", "JA01", "ja01"]
+    kinds = [None, "", "null", "NaN", 'THE"FT', "VOL À L'ÉTALAGE", "THEFT "]
+    chance = random.Random(3)
+    events = [
+        message(
+            2**60 + n,
+            chance.randrange(5),
+            case_number=chance.choice(cases),
+            primary_type=chance.choice(kinds),
+            arrest=chance.choice([None, "true", "True"]),
+        )
+        for n in range(300)
+    ]
+    source = source_of(crime_events=[raw_message(0, 0, None)])
+    for delivery in (events[100:] * 2, events[:150]):
+        write_tables(source, crime_events=delivery)
+        rates = live_arrest_rates_stream(spark, source, target)
+        assert_as_defined(rates, "live_arrest_rates_stream", source)
+
+
 def test_a_new_case_rewrites_only_the_rate_of_its_own_type(spark, source_of, target):
     cases = [message(n, n, primary_type=f"TYPE {n % 20}") for n in range(200)]
     source = source_of(crime_events=cases)
