near_repeat_incidents: shuffle incidents by region, not once per probe

Symptom: The search shuffled 427 MB for 34 MB of incidents.
Evidence: Every incident was copied into each cell that it can reach before the shuffle, which made 6.1 million probe rows (257 MB) of 1.57 million input rows. The members were then shuffled separately.
Fix: Incidents of quiet cells go once to each task that has a region of cells within their reach, and become probes and members there. Crowded cells are taken out first, so a region has a bounded size; they keep the block search and the salted join. near_repeat_series shares the search.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 738 -> 689 s, shuffle 5.02 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3987 -> 3404 s, shuffle 32.54 -> 15.14 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 717 -> 678 s, shuffle 5.02 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,7 +1,8 @@
 """Exact search for earlier incidents nearby, without pairing up the incidents of a busy place.
 
 Incidents are filed in cells of space and time, and each one probes the few cells within its reach.
-In a quiet cell, a probe is compared with the bounded number of members one by one.
+In a quiet cell, a probe is compared with the bounded number of members one by one. Cells are dealt
+to tasks in whole regions, so that most incidents are shuffled once for all their probes.
 
 In a crowded cell, members and probes are sorted into blocks of neighbours, and the boxes around two
 blocks mostly settle the matter: either no member is a predecessor of any probe, or all are of all.
@@ -11,8 +12,10 @@ Only the remaining pairs of blocks are looked into, each in a task of its own.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from beatwatch.operators.block_search import FOUND_COLUMNS, search_blocks
 from beatwatch.operators.frames import spread_groups, stack
 from beatwatch.operators.joins import join_lookup, salted_join
 from beatwatch.operators.running import SEQUENCE, sequenced
+from beatwatch.session import shuffle_partitions
 from beatwatch.workspace import checkpoint
 
 MAX_QUIET_MEMBERS = 128
@@ -30,6 +34,8 @@ MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 20_000, 1_000_000
 BLOCKS_PER_CELL = 64
 # A cell spans this many reaches along each axis and in time, so that a probe needs only a few.
 REACHES_PER_CELL = 4
+# A region spans 2**3 cells each way: few probes leave it, yet all its quiet cells fit in a task.
+REGION_BITS = 3
 
 _CELL = ["cell", "primary_type"]
 _BLOCK = [*_CELL, "is_probe", "block"]
@@ -80,41 +86,81 @@ def predecessor_groups(points: DataFrame, reach: Reach) -> DataFrame:
     crowded = checkpoint(members.groupBy(*_CELL).count().where(f"count > {MAX_QUIET_MEMBERS}"))
     fullest = crowded.agg(F.max("count")).first()[0]
     if fullest is None:
-        return _compared(probes.join(_as_neighbours(members), _CELL), reach)
+        return _compared(_pairs_by_region(points, reach), reach)
 
-    filed = join_lookup(stack([members, probes]), crowded, _CELL, "left")
-    quiet, crowds = filed.where("count IS NULL"), filed.where("count IS NOT NULL").drop("count")
+    quiet = join_lookup(members, crowded, _CELL, "left_anti")
+    filed = stack([members, probes.drop("region")])
+    crowds = checkpoint(join_lookup(filed, crowded, _CELL, "left_semi"))
     # A quiet cell can still be probed by all the members of a crowded one next to it.
-    neighbours = _as_neighbours(quiet.where("NOT is_probe"))
-    pairs = salted_join(quiet.where("is_probe").drop("patch"), neighbours, _CELL)
+    _, from_crowds = _filed(crowds.where("NOT is_probe").select(*_POINT), reach)
+    outward = join_lookup(from_crowds, crowded, _CELL, "left_anti")
+    bordering = join_lookup(quiet, outward.select("cell").distinct(), ["cell"], "left_semi")
     block_rows = min(max(fullest // BLOCKS_PER_CELL, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-    return _compared(pairs, reach).unionByName(_in_crowds(crowds, reach, block_rows))
+    return (
+        _compared(_pairs_by_region(quiet, reach), reach)
+        .unionByName(_compared(salted_join(outward, _as_neighbours(bordering), _CELL), reach))
+        .unionByName(_in_crowds(crowds, reach, block_rows))
+    )
 
 
-def _filed(points: DataFrame, reach: Reach) -> tuple[DataFrame, DataFrame]:
-    """Each point as a member of one cell, and as a probe of every cell that it can reach."""
+def _cell_indexes(reach: Reach) -> dict[str, list[str]]:
+    """SQL for the first cell that a point probes along each axis, its own cell, and the last."""
     chord = f"{reach.chord!r}D"
     # How far a probe looks back and ahead along each axis.
     sight = dict.fromkeys(AXES, (chord, chord)) | {"second": (reach.seconds, 0)}
-    probes, home = points, []
-    for axis, (back, ahead) in sight.items():
-        first, own, last = (
+    return {
+        axis: [
             f"floor(({position}) / ({REACHES_PER_CELL} * {back}))"
             for position in (f"{axis} - {back}", axis, f"{axis} + {ahead}")
-        )
+        ]
+        for axis, (back, ahead) in sight.items()
+    }
+
+
+def _filed(points: DataFrame, reach: Reach) -> tuple[DataFrame, DataFrame]:
+    """Each point as a member of one cell, and as a probe of every cell that it can reach."""
+    probes, home, probed = points, [], []
+    for axis, (first, own, last) in _cell_indexes(reach).items():
         home.append(own)
+        probed.append(f"probed_{axis}")
         probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS probed_{axis}")
-    probed = ", ".join(f"probed_{axis}" for axis in sight)
     patch = _cube(0.999 * reach.chord / math.sqrt(len(AXES)))
     members = points.selectExpr(
         "*", f"xxhash64({', '.join(home)}) AS cell", f"{patch} AS patch", "false AS is_probe"
     )
-    return members, probes.selectExpr(*_POINT, f"xxhash64({probed}) AS cell", "true AS is_probe")
+    region = _region(f"{index} >> {REGION_BITS}" for index in probed)
+    return members, probes.selectExpr(
+        *points.columns,
+        f"xxhash64({', '.join(probed)}) AS cell",
+        f"{region} AS region",
+        "true AS is_probe",
+    )
 
 
-def _as_neighbours(members: DataFrame) -> DataFrame:
-    positions = (f"{axis} AS other_{axis}" for axis in AXES)
-    return members.selectExpr(*_CELL, *positions, "patch", "(second, incident_id) AS latest")
+def _pairs_by_region(points: DataFrame, reach: Reach) -> DataFrame:
+    """Each probe with each member of its cell, among points that all lie in quiet cells.
+
+    A point goes once to each task that has a region within its reach, and becomes probes there.
+    """
+    # Regions differ more in size than cells do, so each task takes half the usual share.
+    tasks = 2 * shuffle_partitions(points.sparkSession)
+    indexes = _cell_indexes(reach)
+    for axis, (first, _, last) in indexes.items():
+        ends = f"{first} >> {REGION_BITS} AS from_{axis}", f"{last} >> {REGION_BITS} AS to_{axis}"
+        points = points.selectExpr("*", *ends)
+    corners = product(*((f"from_{axis}", f"to_{axis}") for axis in indexes))
+    reached = ", ".join(f"pmod({_region(corner)}, {tasks})" for corner in corners)
+    copies = points.selectExpr(*_POINT, f"explode(array_distinct(array({reached}))) AS task")
+    _, probes = _filed(copies.repartitionById(tasks, "task"), reach)
+    probes = probes.where(f"pmod(region, {tasks}) = task")
+    # Every point probes its own cell too, so the members need no shuffle of their own.
+    members, _ = _filed(probes.withColumnRenamed("cell", "probed"), reach)
+    return probes.join(_as_neighbours(members.where("cell = probed"), "task"), [*_CELL, "task"])
+
+
+def _as_neighbours(members: DataFrame, *kept: str) -> DataFrame:
+    columns = (*_CELL, *kept, *(f"{axis} AS other_{axis}" for axis in AXES))
+    return members.selectExpr(*columns, "patch", "(second, incident_id) AS latest")
 
 
 def _compared(pairs: DataFrame, reach: Reach) -> DataFrame:
@@ -189,6 +235,11 @@ def _block_meetings(rows: DataFrame, reach: Reach) -> DataFrame:
     )
 
 
+def _region(indexes: Iterable[str]) -> str:
+    """SQL for the number by which a region is dealt to a task. Regions may share one."""
+    return f"hash(primary_type, {', '.join(indexes)})"
+
+
 def _cube(side: float) -> str:
     """SQL for the id of the cube with that side in which a point lies."""
     indexes = (f"floor({axis} / {side!r}D)" for axis in AXES)

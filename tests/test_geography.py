@@ -14,7 +14,7 @@ from beatwatch.plans.geography.stations import nearest_station_load
 from beatwatch.sources.tables import read_table
 from tests import brute_force
 from tests.builders import at, incident
-from tests.checking import assert_rows
+from tests.checking import assert_as_defined, assert_rows, executed_plans
 
 DAY = 86_400
 
@@ -74,6 +74,28 @@ def test_the_incidents_of_one_address_are_not_paired_up(spark, source_of):
     assert_rows(groups, [(4999, 5000 * 4999 // 2)])
 
 
+@pytest.mark.parametrize("at_one_address", [0, 200])
+def test_an_incident_is_not_shuffled_once_per_probe(spark, source_of, at_one_address):
+    chance = random.Random(5)
+    spots = [(chance.uniform(38.36, 38.44), chance.uniform(-96.61, -96.59)) for _ in range(5000)]
+    rows = [incident(n, chance.randrange(70 * DAY), spot) for n, spot in enumerate(spots)]
+    rows += [incident(len(spots) + n, n) for n in range(at_one_address)]
+    source = source_of(incidents=rows)
+    with executed_plans(spark) as work:
+        assert_as_defined(near_repeat_incidents(spark, source), "near_repeat_incidents", source)
+    assert work.most_rows_shuffled < 1.5 * len(rows)
+
+
+def test_copies_count_once_and_unusable_incidents_not_at_all(spark, source_of):
+    # Made-up damage to incidents that would otherwise be near repeats.
+    flaws = [dict(primary_type=None), dict(date_text=None), dict(date_text="UNKNOWN")]
+    flaws += [dict(latitude=None), dict(longitude=""), dict(latitude="NaN"), dict(place=(0, 0))]
+    rows = [incident(n, **flaw) for n, flaw in enumerate(flaws * 2, 10)]
+    rows += [incident(n, primary_type=kind) for n, kind in enumerate(["THEFT", ""] * 2)] * 2
+    expected = [(2, "THEFT", 1, 0), (3, "", 1, 1)]
+    assert_rows(near_repeat_incidents(spark, source_of(incidents=rows)), expected)
+
+
 def test_near_repeats_go_by_the_latest_version_and_include_their_limits(spark, source_of):
     rows = [
         incident(1, 0),
