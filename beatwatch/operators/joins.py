alert_evidence: sum up each window in the task that joins it

Symptom: The job shuffled 116 MB for 28 MB of events.
Evidence: An alert's window lay in two periods, and so in two join tasks. Its partial lists of cases were shuffled again to be merged: 144,297 rows and 18 MB, which grow with the size of the windows.
Fix: An alert now lies in one longer period, and only the events at a period's end are repeated in the next, so the join's partitioning serves the aggregation too. Periods of over 20,000 events keep the join that spreads a busy key, and alerts are still broadcast only when they measure under the limit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 692 -> 641 s, shuffle 1.96 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 126 -> 122 MB; at 6 GB of input CPU 2388 -> 2007 s, shuffle 10.80 -> 6.20 GB, spill 5.08 -> 4.82 GB, read 1.72 -> 1.72 GB, longest task 32 -> 42 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 730 -> 647 s, shuffle 1.96 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 126 -> 122 MB.

@@ -45,6 +45,12 @@ def salted_join(
     return left.join(right, [*keys, "salt"], how).drop("salt")
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Checkpointed rows, marked for a broadcast if they measure under the session's limit."""
+    is_small = _measured_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    return F.broadcast(rows) if is_small else rows
+
+
 def _measured_bytes(rows: DataFrame) -> int:
     fixed = ROW_OVERHEAD_BYTES + 8 * len(rows.columns)
     varying = [

@@ -14,15 +14,20 @@ from beatwatch.operators.bursts import BurstRule, burst_alerts, trailing_counts
 from beatwatch.operators.cooldown import BREACHED, RULE, apply_cooldown
 from beatwatch.operators.events import ARRIVAL_ORDER, valid_events
 from beatwatch.operators.incidents import dated
-from beatwatch.operators.joins import join_lookup
+from beatwatch.operators.joins import broadcast_if_small, join_lookup
 from beatwatch.operators.running import SEQUENCE, SLICING, numbered
 from beatwatch.schemas import ALERTS
 from beatwatch.sources.stores import Target, open_store
 from beatwatch.sources.tables import Source, read_table
 from beatwatch.workspace import checkpoint
 
+# Longer periods repeat fewer events in the next one, but compare each event with more alerts.
+WINDOWS_PER_PERIOD = 8
+MAX_UNSPLIT_EVENTS = 20_000
+
 _ARRIVAL = ("message_id", "district", "arrived_at")
 _TRIAL = (RULE, "district")
+_PERIOD = ["district", "period"]
 
 
 def running_district_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -105,33 +110,52 @@ def alert_evidence(
     """Attach to each burst alert the cases in its window, their commonest type and the station.
 
     The cooldown bounds how many alerts can share an event, so the work stays in proportion to the
-    evidence that is returned.
+    evidence that is returned. An alert meets its whole window in one period of its district, so
+    the task that joins them also sums them up. Only a flooded period is spread over several.
     """
     events = _stored_events(spark, source, "case_number", "primary_type")
     triggers = burst_alerts(events.select(*_ARRIVAL), "arrived_at", ["message_id"], rule)
     window = microseconds(rule.window_seconds)
-    # In periods one window long, a window lies within its alert's period and the one before.
-    period = f"unix_micros(arrived_at) - pmod(unix_micros(arrived_at), {window}L)"
+    # An event belongs to its own period, and to the next if it is still in a window by then.
+    period, last_period = (
+        f"(unix_micros(arrived_at) + {age}L) div {WINDOWS_PER_PERIOD * window}L"
+        for age in (0, window - 1)
+    )
+    filed = events.selectExpr("*", f"explode(sequence({period}, {last_period})) AS period")
     stations = read_table(spark, source, "stations").select("district", "station_name")
-    windows = join_lookup(checkpoint(triggers), stations, ["district"], "left").selectExpr(
+    alerts = join_lookup(checkpoint(triggers), stations, ["district"], "left").selectExpr(
         "district",
         "station_name",
         "message_id AS trigger_id",
         "arrived_at AS raised_at",
-        f"explode(array({period}, {period} - {window}L)) AS period",
+        f"{period} AS period",
     )
-    in_window = (
-        join_lookup(events.withColumn("period", F.expr(period)), windows, ["district", "period"])
-        .where(f"unix_micros(raised_at) - unix_micros(arrived_at) BETWEEN 0 AND {window - 1}")
+    alerts = checkpoint(alerts)
+    sizes = filed.groupBy(*_PERIOD).count()
+    floods = checkpoint(sizes.where(f"count > {MAX_UNSPLIT_EVENTS}").drop("count"))
+    calm = join_lookup(filed, floods, _PERIOD, "left_anti")
+    evidence = _evidence(calm.join(broadcast_if_small(alerts), _PERIOD), window)
+    if floods.isEmpty():
+        return evidence
+    flood_alerts = join_lookup(alerts, floods, _PERIOD, "left_semi")
+    return evidence.unionByName(_evidence(join_lookup(filed, flood_alerts, _PERIOD), window))
+
+
+def _evidence(pairs: DataFrame, window: int) -> DataFrame:
+    """Sum up each alert's window, given the alert paired with every event of its period."""
+    age = "unix_micros(raised_at) - unix_micros(arrived_at)"
+    evidence = (
+        pairs.where(f"{age} BETWEEN 0 AND {window - 1}")
         .where("arrived_at < raised_at OR message_id <= trigger_id")
-    )
-    evidence = in_window.groupBy("trigger_id", "district", "raised_at", "station_name").agg(
-        F.expr("int(count(*)) AS event_count"),
-        F.sort_array(F.collect_set("case_number")).alias("case_numbers"),
-        F.mode(null_if_empty("primary_type"), deterministic=True).alias("top_type"),
+        .groupBy("trigger_id", *_PERIOD, "raised_at", "station_name")
+        .agg(
+            F.expr("int(count(*)) AS event_count"),
+            F.sort_array(F.collect_set("case_number")).alias("case_numbers"),
+            F.mode(null_if_empty("primary_type"), deterministic=True).alias("top_type"),
+        )
     )
     return evidence.selectExpr(
-        "trigger_id AS message_id", "* EXCEPT (trigger_id, station_name)", "station_name"
+        "trigger_id AS message_id", "* EXCEPT (trigger_id, period, station_name)", "station_name"
     )
 
 
