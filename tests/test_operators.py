@@ -3,11 +3,12 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from beatwatch.operators import running, sessions
+from beatwatch.operators import bursts, running, sessions
 from beatwatch.operators.bursts import BurstRule, burst_alerts, trailing_counts
 from beatwatch.operators.components import connected_components
 from beatwatch.operators.following import with_next_time
@@ -51,6 +52,24 @@ def test_an_event_exactly_one_window_old_no_longer_counts(spark):
     assert_rows(counted.select("id", "minute", "moment"), expected)
 
 
+@pytest.mark.parametrize("step", ["running", "apply_cooldown"])
+def test_the_time_is_not_shuffled_in_two_columns(spark, monkeypatch, step):
+    monkeypatch.setattr(bursts, step, watched := Mock(wraps=getattr(bursts, step)))
+    events = events_table(spark, in_one_district([0, 1, 2, 3, 4.000001]))
+    alerts = burst_alerts(events, "time", ["id"], BurstRule())
+    assert_rows(alerts, [(at(4.000001), 4, "007", 5)])
+    assert "time" not in watched.call_args.args[0].columns
+
+
+def test_counted_events_keep_their_exact_times_copies_and_nulls(spark):
+    early, late = at(0.000001), at(59.999999)
+    rows = [(early, 1, None), (early, 1, None), (late, None, None), (None, 2, "007")]
+    events = small_table(spark, rows, "time timestamp, id bigint, district string")
+    counted = trailing_counts(events, "time", ["id"], minute=60)
+    expected = [(*row, count) for row, count in zip(rows, [1, 2, 3, 0])]
+    assert_rows(counted.select(*events.columns, "minute"), expected)
+
+
 def test_muted_events_count_but_do_not_extend_the_mute(spark):
     events = events_table(spark, in_one_district([0, 1, 2, 3, 4, 9, 13, 14, 20, 24]))
     alerts = burst_alerts(events, "time", ["id"], BurstRule())
